@@ -20,6 +20,7 @@ from climaloom.queries import analysis, climate, estimates, ingest, quality, spa
 Query = Callable[[SparkSession, str], DataFrame]
 
 _TOPICS = (ingest, analysis, quality, updates, climate, spatial, streams, estimates)
+_SQL_FOLDER = resources.files(__name__) / "sql"
 
 
 def all_queries() -> dict[str, Query]:
@@ -34,9 +35,10 @@ def all_queries() -> dict[str, Query]:
 
 def plain_sql(name: str) -> str | None:
     """The query as one SQL statement over views named like the input tables, or None if SQL can't state it."""
-    folder = resources.files(__name__) / "sql"
-    statement = folder / f"{name}.sql"
-    if not statement.is_file():
-        return None
-    definitions = (folder / "_definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    statement = _SQL_FOLDER / f"{name}.sql"
+    return with_definitions(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_definitions(statement: str) -> str:
+    """A SQL statement with the shared terms, such as `observations` and `daily_values`, put in front of it."""
+    return f"{(_SQL_FOLDER / '_definitions.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

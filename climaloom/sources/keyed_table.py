@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +63,13 @@ class KeyedTable:
         keys = wanted.select(*self._key).distinct()
         return self.read(before).alias("stored").join(keys.alias("other"), F.expr(self._same_key), "left_semi")
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that were handed to `upsert` or `replace` for that version, those that emptied a key included."""
+        attempts = [folder for folder in takewhile(lambda f: f.number >= version, self._folders()) if folder.number == version]
+        # An upsert that went on to write the whole table left its changes in a folder before that one.
+        attempts.sort(key=lambda folder: folder.kind == "full")
+        return self._scan([folder for folder in attempts if self._is_complete(folder)][:1]).select(*self._columns)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
         version = self.next_version() if version is None else version
@@ -97,11 +105,14 @@ class KeyedTable:
             if parts := _FOLDER_NAME.fullmatch(name):
                 yield _Version(int(parts["number"]), int(parts["attempt"]), parts["kind"], f"{self._location}/{name}")
 
+    def _is_complete(self, folder: _Version) -> bool:
+        return Location(self._spark, f"{folder.path}/_SUCCESS").exists()
+
     def _versions(self, before: int | None = None) -> list[_Version]:
         """The complete versions that make up the table, from the newest back to the last full one."""
         versions = []
         for folder in self._folders():
-            if (before is None or folder.number < before) and Location(self._spark, f"{folder.path}/_SUCCESS").exists():
+            if (before is None or folder.number < before) and self._is_complete(folder):
                 versions.append(folder)
                 before = folder.number
                 if folder.kind == "full":

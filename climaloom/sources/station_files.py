@@ -54,7 +54,7 @@ def list_station_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(uri)
-        entries = store.get_file_info(arrow_fs.FileSelector(root))
+        entries = store.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
         files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(FILE_SUFFIX)]
         if files:
             listing = pa.table({"file_name": [f.base_name for f in files], "size_bytes": [f.size for f in files]})

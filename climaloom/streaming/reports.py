@@ -208,19 +208,17 @@ class HeatWaves(StreamingJob):
         maxima = current_reports(feed.where("element_code = 'TMAX'"))
         return maxima.writeStream.outputMode("update").foreachBatch(self._revise)
 
-    def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch) as changed:
-            days = scored_reports(changed, self._baseline).withColumnRenamed("obs_date", "date")
-            self._hot_days.upsert(days, batch_id, removed=F.col("level") <= 0)
-
-            touched = changed.select("station_id").distinct()
-            hot = self._hot_days.read(before=batch_id + 1).join(touched, "station_id", "left_semi")
-            runs = hot.withColumn("run", run_id("station_id")).groupBy("station_id", "run")
-            waves = runs.agg(
-                F.min("date").alias("start_date"),
-                F.max("date").alias("end_date"),
-                F.expr("int(count(*)) AS n_days"),
-                F.max("temperature").alias("peak_temperature"),
-            ).where(F.col("n_days") >= self._min_days)
-            # A row without dates empties the station first; where no wave is left it is the only row.
-            self._waves.upsert(waves.unionByName(touched, allowMissingColumns=True), batch_id, removed=F.col("n_days").isNull())
+    def _revise(self, changed: DataFrame, batch_id: int) -> None:
+        days = scored_reports(changed, self._baseline).withColumnRenamed("obs_date", "date")
+        self._hot_days.upsert(days, batch_id, removed=F.col("level") <= 0)
+
+        touched = self._hot_days.written_in(batch_id).select("station_id").distinct()
+        hot = self._hot_days.read(before=batch_id + 1).join(touched, "station_id", "left_semi")
+        runs = hot.withColumn("run", run_id("station_id")).groupBy("station_id", "run")
+        waves = runs.agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.expr("int(count(*)) AS n_days"),
+            F.max("temperature").alias("peak_temperature"),
+        ).where(F.col("n_days") >= self._min_days)
+        self._waves.upsert(touched.join(waves, "station_id", "left"), batch_id, removed=F.col("n_days").isNull())
