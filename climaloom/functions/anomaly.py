@@ -15,8 +15,6 @@ ANOMALY_TYPES = ("extreme_cold", "cold", "normal", "heat", "extreme_heat")
 UNUSUAL_Z = 1
 EXTREME_Z = 2
 
-COLD_TYPES = ANOMALY_TYPES[:2]
-HEAT_TYPES = ANOMALY_TYPES[3:]
 TOLERANCE = 0.5e-9
 
 
@@ -35,14 +33,12 @@ def billionths(value: Column) -> Column:
     return F.floor(value * 1e9 + 0.5)
 
 
-def anomaly_level(z_score: Column) -> Column:
-    """The class as a number from -2 (extreme cold) to 2 (extreme heat); 0 for normal and for a null score."""
-    return (
-        F.when(above(z_score, EXTREME_Z), 2)
-        .when(above(z_score, UNUSUAL_Z), 1)
-        .when(below(z_score, -EXTREME_Z), -2)
-        .when(below(z_score, -UNUSUAL_Z), -1)
-        .otherwise(0)
+def anomaly_level(z_score: str) -> Column:
+    """The class of a score as a number from -2 (extreme cold) to 2 (extreme heat); 0 for normal and for null."""
+    extreme, unusual = f"{EXTREME_Z + TOLERANCE}D", f"{UNUSUAL_Z + TOLERANCE}D"
+    return F.expr(
+        f"CASE WHEN {z_score} >= {extreme} THEN 2 WHEN {z_score} >= {unusual} THEN 1"
+        f" WHEN {z_score} <= -{extreme} THEN -2 WHEN {z_score} <= -{unusual} THEN -1 ELSE 0 END"
     )
 
 

@@ -6,6 +6,8 @@ three one-character flags. No expression here fails on damaged text; what can't
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,75 +27,84 @@ LINE_KEY = ("station_id", "year", "month", "element")
 DAYS = range(1, N_SLOTS + 1)
 EMPTY_SLOT = str(MISSING).ljust(SLOT_WIDTH)
 
-
-def _integer(field: str) -> str:
-    return rf"CASE WHEN {field} RLIKE '^ *[+-]?[0-9]+ *\\z' THEN try_cast({field} AS int) END"
-
-
-def _slot_start(day: int | str) -> str:
-    return f"{KEY_WIDTH + 1 - SLOT_WIDTH} + {SLOT_WIDTH} * ({day})"
-
-
-def _n_slots(text: str) -> str:
-    return f"greatest(int(ceil((length({text}) - {KEY_WIDTH}) / {SLOT_WIDTH})), 0)"
+_SLOTS_BEGUN = f"greatest(int(ceil((length(line_text) - {KEY_WIDTH}) / {SLOT_WIDTH})), 0)"
 
 
 def key_fields() -> dict[str, Column]:
     """The four key columns read from `line_text`. Text keeps its case and spaces."""
+
+    def integer(field: str) -> Column:
+        return F.expr(rf"CASE WHEN {field} RLIKE '^ *[+-]?[0-9]+ *\\z' THEN try_cast({field} AS int) END")
+
     return {
         "station_id": F.expr("substr(line_text, 1, 11)"),
-        "year": F.expr(_integer("substr(line_text, 12, 4)")),
-        "month": F.expr(_integer("substr(line_text, 16, 2)")),
+        "year": integer("substr(line_text, 12, 4)"),
+        "month": integer("substr(line_text, 16, 2)"),
         "element": F.expr("substr(line_text, 18, 4)"),
     }
 
 
 def slots_begun() -> Column:
     """How many slots `line_text` reaches into."""
-    return F.expr(_n_slots("line_text"))
+    return F.expr(_SLOTS_BEGUN)
 
 
-def line_bytes(text: str = "line_text") -> Column:
-    """The line in column `text` as exactly 269 bytes, one per character, ready for `slot_value`.
+def line_bytes() -> Column:
+    """`line_text` as exactly 269 bytes, one per character.
 
     Slicing a string walks it from its start, while slicing bytes takes constant time; over 31 slots that is an order
     of magnitude. Characters outside printable ASCII become '?', and slots past the end of a cut line read as missing.
     """
-    printable = f"binary(regexp_replace({text}, '[^ -~]', '?'))"
-    padded = f"rpad({printable}, {KEY_WIDTH} + {SLOT_WIDTH} * {_n_slots(text)}, binary(' '))"
-    return F.expr(f"rpad({padded}, {LINE_WIDTH}, binary('{EMPTY_SLOT}'))")
+    is_regular = rf"octet_length(line_text) = {LINE_WIDTH} AND line_text RLIKE '^[ -~]*\\z'"
+    printable = "binary(regexp_replace(line_text, '[^ -~]', '?'))"
+    whole_slots = f"rpad({printable}, {KEY_WIDTH} + {SLOT_WIDTH} * {_SLOTS_BEGUN}, binary(' '))"
+    return F.expr(f"IF({is_regular}, binary(line_text), rpad({whole_slots}, {LINE_WIDTH}, binary('{EMPTY_SLOT}')))")
 
 
-def slot_value(day: int | str, source: str = "line_bytes") -> Column:
-    """The raw integer of a day, given as a number or a SQL expression, from a `line_bytes` column."""
-    return F.expr(f"try_cast(string(substr({source}, {_slot_start(day)}, {VALUE_WIDTH})) AS int)")
+def slot_values() -> Column:
+    """The 31 raw integers of `line_bytes` as an array; an unreadable one is null."""
+    return _integers(_value_field(day) for day in DAYS)
 
 
-def slot_values(source: str = "line_bytes") -> Column:
-    """All 31 raw integers of a `line_bytes` column as an array."""
-    fields = ", ".join(f"substr({source}, {_slot_start(day)}, {VALUE_WIDTH})" for day in DAYS)
-    return F.expr(f"try_cast(CAST(array({fields}) AS array<string>) AS array<int>)")
+def unflagged_values() -> Column:
+    """`slot_values`, with null for every value that failed a quality check."""
+    return _integers(f"IF({_qflag_field(day)} = binary(' '), {_value_field(day)}, NULL)" for day in DAYS)
 
 
-def median_value(values: str) -> Column:
-    """The median of an array of raw integers (the lower of the middle two), ignoring missing and unreadable ones."""
-    ranked = f"sort_array(array_remove({values}, {MISSING}), false)"
-    return F.expr(f"transform(array({ranked}), ranked -> get(ranked, int(size(array_compact(ranked)) DIV 2)))[0]")
+def _integers(fields: Iterable[str]) -> Column:
+    # Casting the array generates one loop, where 31 casts would make the method too long for the JVM to compile.
+    return F.expr(f"try_cast(CAST(array({', '.join(fields)}) AS array<string>) AS array<int>)")
+
+
+def _slot_start(day: int) -> int:
+    return KEY_WIDTH + 1 + SLOT_WIDTH * (day - 1)
 
 
-def slot_flag(flag: str, day: str = "day") -> Column:
-    """One of the three flags of a day, null for a space. Only the rare non-ASCII flag is looked up in the text."""
-    position = f"{_slot_start(day)} + {VALUE_WIDTH + FLAGS.index(flag)}"
+def _value_field(day: int) -> str:
+    return f"substr(line_bytes, {_slot_start(day)}, {VALUE_WIDTH})"
+
+
+def _qflag_field(day: int) -> str:
+    return f"substr(line_bytes, {_slot_start(day) + VALUE_WIDTH + FLAGS.index('qflag')}, 1)"
+
+
+def slot_flag(flag: str) -> Column:
+    """One of the three flags of `day`, null for a space. Only the rare non-ASCII flag is looked up in the text."""
+    position = f"{_slot_start(0) + VALUE_WIDTH + FLAGS.index(flag)} + {SLOT_WIDTH} * day"
     byte = f"string(substr(line_bytes, {position}, 1))"
     return F.expr(f"CASE {byte} WHEN ' ' THEN NULL WHEN '?' THEN substr(line_text, {position}, 1) ELSE {byte} END")
 
 
-def without_rejected_slots(text: str, n_days: Column) -> Column:
-    """The line cut after `n_days` slots, with every slot that failed a quality check set to missing."""
-    body = F.substring(text, KEY_WIDTH + 1, n_days * SLOT_WIDTH)
-    # \G keeps the search aligned with the slots: skip those with a blank qflag, replace the next one.
-    unflagged = F.regexp_replace(body, r"(?s)\G((?:...... .)*+)......[^ ].?", f"$1{EMPTY_SLOT}")
-    return F.concat(F.substring(text, 1, KEY_WIDTH), unflagged)
+def value_on(day: int | str, values: str = "values") -> str:
+    """SQL for the raw integer that an array holds for a day; null if it is missing or the array has no such day."""
+    element = f"get({values}, {day} - 1)"
+    return f"IF({element} != {MISSING}, {element}, NULL)"
+
+
+def median_value(values: str = "values") -> Column:
+    """The median of an array of raw integers (the lower of the middle two), ignoring missing and unreadable ones."""
+    ranked = f"sort_array(array_remove({values}, {MISSING}), false)"
+    return F.expr(f"transform(array({ranked}), ranked -> get(ranked, int(size(array_compact(ranked)) DIV 2)))[0]")
 
 
 def format_line(value_by_day: Column) -> Column:
@@ -105,16 +116,6 @@ def format_line(value_by_day: Column) -> Column:
     return F.concat(F.format_string("%s%04d%02d%s", *LINE_KEY), F.array_join(slots, ""))
 
 
-def unless_missing(value: Column) -> Column:
-    """The raw integer, or null where it is the missing marker."""
-    return F.when(value != MISSING, value)
-
-
-def in_units(tenths: Column | str) -> Column:
-    """Degrees Celsius or millimetres from the raw tenths."""
-    return (F.col(tenths) if isinstance(tenths, str) else tenths) / 10.0
-
-
 def country_code(station_id: str = "station_id") -> Column:
     """The country part of a station id."""
     return F.substring(station_id, 1, 2)

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 _SIMPSON_STEPS = 4096
 
 
-def mean_of_tenths(n: Column, total: Column) -> Column:
-    """The mean in whole units from the count and the sum of raw tenths."""
-    return F.try_divide(total, n * 10.0)
+def mean_of_tenths(sums: str) -> str:
+    """SQL for the mean in whole units, from a struct with the count `n` and the `total` of raw tenths."""
+    return f"try_divide({sums}.total, 10D * {sums}.n)"
 
 
-def stddev_of_tenths(n: Column, total: Column, squares: Column) -> Column:
-    """The sample standard deviation in whole units from integer sums of raw tenths; null for a single value.
+def stddev_of_tenths(sums: str) -> str:
+    """SQL for the sample standard deviation in whole units, if the struct has the `squares` too; null for one value.
 
     The squares are first centred on the whole part of the mean, still in integers. Nothing cancels in floating
     point, and equal values give exactly 0.
     """
-    whole, rest = F.call_function("div", total, n), total % n
-    centred = (squares - whole * (total + rest)) - rest / n * rest
-    return F.when(n > 1, F.sqrt(centred / (n - 1)) / 10)
+    n, total, squares = f"{sums}.n", f"{sums}.total", f"{sums}.squares"
+    whole, rest = f"({total} DIV {n})", f"({total} % {n})"
+    centred = f"({squares} - {whole} * ({total} + {rest})) - {rest} / {n} * {rest}"
+    return f"IF({n} > 1, sqrt(({centred}) / ({n} - 1)) / 10, NULL)"
 
 
 def share_within(count: str, *keys: str) -> Column:

@@ -6,12 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.functions.layout import ELEMENTS, LINE_KEY
 from climaloom.operators.baseline import normals
 from climaloom.operators.decades import class_counts, class_totals, heat_against_cold
-from climaloom.operators.lines import observations
+from climaloom.operators.lines import observations, with_values
 from climaloom.operators.sampling import SEED, sample_lines
 from climaloom.operators.scoring import anomaly_table, score_against
 from climaloom.operators.temp_precip import network_correlation, station_months, yearly_summary
@@ -59,15 +60,19 @@ def analyse_files(
     return analyse_lines(read_station_files(spark, input_pattern), store, settings)
 
 
-def analyse_lines(lines: DataFrame, store: ResultStore, settings: AnalysisSettings = DEFAULT_SETTINGS) -> dict[str, int]:
+def analyse_lines(
+    lines: DataFrame, store: ResultStore, settings: AnalysisSettings = DEFAULT_SETTINGS
+) -> dict[str, int]:
     """Overwrite the four result tables and the correlation. Returns the row counts of the stages and of the tables.
 
-    The source is read once, into a compact scratch table, and the baseline is computed once for all results.
+    The text is read and decoded once, into a compact scratch table, and one baseline serves all results.
     """
     spark = lines.sparkSession
     if settings.sample_fraction is not None:
         lines = sample_lines(lines, settings.sample_fraction, settings.seed)
-    lines = scratch_table(lines.select(*LINE_KEY, "line_text"))
+    # Lines of other elements are only counted, so they needn't be decoded.
+    analysed = lines.withColumn("line_text", F.when(F.col("element").isin(*ELEMENTS), F.col("line_text")))
+    lines = scratch_table(with_values(analysed).select(*LINE_KEY, "values"))
 
     n_lines, n_observations, (n_baseline, n_anomalies), _ = side_by_side(
         spark,
@@ -91,7 +96,9 @@ def _store_anomalies(lines: DataFrame, store: ResultStore, settings: AnalysisSet
 
     def by_decade() -> int:
         totals = checkpoint(class_totals(score_against(lines, baseline)))
-        store.overwrite_all({"anomalies_by_decade": class_counts(totals), "heat_cold_comparison": heat_against_cold(totals)})
+        store.overwrite_all(
+            {"anomalies_by_decade": class_counts(totals), "heat_cold_comparison": heat_against_cold(totals)}
+        )
         return totals.selectExpr("coalesce(sum(count), 0)").first()[0]
 
     n_baseline, n_anomalies, _ = side_by_side(
@@ -105,11 +112,14 @@ def _store_anomalies(lines: DataFrame, store: ResultStore, settings: AnalysisSet
 
 def _store_temp_precip(lines: DataFrame, store: ResultStore) -> None:
     months = checkpoint(station_months(lines))
-    store.overwrite_all({"temp_precip_yearly": yearly_summary(months), "temp_precip_correlation": network_correlation(months)})
+    store.overwrite_all(
+        {"temp_precip_yearly": yearly_summary(months), "temp_precip_correlation": network_correlation(months)}
+    )
 
 
 def _show_summaries(store: ResultStore) -> None:
-    log.info("Correlation of temperature and precipitation: %s", store.read("temp_precip_correlation").first()["correlation"])
+    correlation = store.read("temp_precip_correlation").first()["correlation"]
+    log.info("Correlation of temperature and precipitation: %s", correlation)
     for name, (key, n_rows) in _PREVIEWS.items():
         first_rows = store.read(name).orderBy(*key).limit(n_rows).toPandas()
         log.info("%s\n%s", name, first_rows.to_string(index=False))

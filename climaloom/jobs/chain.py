@@ -27,8 +27,14 @@ STAGES = ("extract", "analyse", "publish", "report")
 
 
 class ArchiveToReport:
+    """The chain for one folder of archives and one output folder, whose stores it exposes."""
+
     def __init__(
-        self, spark: SparkSession, archive_folder: str, output_folder: str, settings: AnalysisSettings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        archive_folder: str,
+        output_folder: str,
+        settings: AnalysisSettings = DEFAULT_SETTINGS,
     ):
         self._spark = spark
         self._archive_folder = archive_folder
@@ -55,7 +61,7 @@ class ArchiveToReport:
         return self.records()
 
     def records(self) -> dict[str, dict]:
-        """The run log: `status`, `input`, and `counts` and `seconds` or the `error`, for each stage that still holds."""
+        """For each stage that still holds: its `status` and `input`, and its `counts` and `seconds` or the `error`."""
         if not self._run_log.exists():
             return {}
         try:

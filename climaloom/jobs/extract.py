@@ -48,7 +48,8 @@ def extract_archives(spark: SparkSession, archive_folder: str, output_folder: st
         raise IncompleteExtraction(f"{output_folder} holds {n_complete} of the {n_written} files written to it")
 
     elapsed = time.monotonic() - started
-    log.info("Wrote %d files in %.1f s (%.1f files/s); the folder holds %d", n_written, elapsed, n_written / elapsed, n_in_folder)
+    log.info("Wrote %d files in %.1f s (%.1f files/s)", n_written, elapsed, n_written / elapsed)
+    log.info("%s now holds %d station files", output_folder, n_in_folder)
     files = found.repartition(spark.sparkContext.defaultParallelism, "file_name").select(
         "file_name", "archive_id", "size_bytes", file_digest(spark, output_folder).alias("sha256")
     )

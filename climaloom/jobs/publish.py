@@ -20,9 +20,9 @@ log = logging.getLogger(__name__)
 PUBLISHED_TABLES = ("anomalies_by_decade", "heat_cold_comparison", "temp_precip_correlation")
 
 
-def publish(class_counts: DataFrame, heat_cold: DataFrame, correlation: DataFrame, store: ResultStore) -> dict[str, int]:
+def publish(by_class: DataFrame, heat_cold: DataFrame, correlation: DataFrame, store: ResultStore) -> dict[str, int]:
     """Replace the three tables, adding percentages and ratios, and return how many rows each holds afterwards."""
-    contents = (with_percentage(class_counts), with_ratio(heat_cold), correlation)
+    contents = (with_percentage(by_class), with_ratio(heat_cold), correlation)
     store.overwrite_all(dict(zip(PUBLISHED_TABLES, contents, strict=True)))
     counts = store.row_counts(PUBLISHED_TABLES)
     log.info("Published %s", counts)

@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, LINE_KEY
-from climaloom.operators.baseline import DAY_KEY, baseline_table, day_sums
-from climaloom.operators.decades import class_counts, class_totals
-from climaloom.operators.lines import of_elements
+from climaloom.functions.layout import LINE_KEY
+from climaloom.operators.baseline import (
+    BLOCK_SCHEMA,
+    MONTH_KEY,
+    adjusted_sums,
+    baseline_lines,
+    baseline_table,
+    block_sums,
+)
+from climaloom.operators.decades import CLASS_KEY, CLASS_SCHEMA, added_counts, class_counts, class_totals
+from climaloom.operators.lines import with_values
 from climaloom.operators.scoring import scored_observations
 from climaloom.operators.updates import last_updates, merged_lines, not_yet_applied, unusable_updates
 from climaloom.plans.concurrency import side_by_side
@@ -26,8 +33,8 @@ _LINES = (
     "station_id string, year int, month int, element string,"
     " line_id bigint, update_id bigint, issued_at timestamp, line_text string"
 )
-_DAY_SUMS = "station_id string, month int, day int, element string, n bigint, total bigint, squares bigint"
-_CLASS_COUNTS = "decade int, anomaly_type string, count bigint"
+_QUARANTINE = f"{SCHEMAS['line_updates']}, reason string"
+_STATION_COUNTS = f"station_id string, {CLASS_SCHEMA}"
 
 
 class LineTable:
@@ -40,7 +47,7 @@ class LineTable:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self.rows = KeyedTable(spark, f"{location}/lines", _LINES, LINE_KEY)
-        self.quarantine = KeyedTable(spark, f"{location}/quarantine", f"{SCHEMAS['line_updates']}, reason string", ["update_id"])
+        self.quarantine = KeyedTable(spark, f"{location}/quarantine", _QUARANTINE, ["update_id"])
 
     def load(self, lines: DataFrame) -> None:
         """Start afresh from these lines."""
@@ -59,26 +66,26 @@ class LineTable:
         return not_yet_applied(last, self.rows.read(before=version))
 
     def apply(self, pending: DataFrame, version: int | None = None) -> None:
+        """Write the `pending` updates."""
         self.rows.upsert(pending.selectExpr("*", "bigint(NULL) AS line_id"), version)
 
     def lines(self) -> DataFrame:
         """The lines as they now stand."""
-        return self.rows.read().where("line_text IS NOT NULL")
+        return with_values(self.rows.read().where("line_text IS NOT NULL"))
 
 
 class StoredBaseline:
     """A calendar-day baseline that follows updates by adding the new lines to its sums and taking out the old ones."""
 
     def __init__(self, spark: SparkSession, location: str, period: Period = BASELINE_PERIOD):
-        self._spark = spark
         self._period = period
         self._lines = LineTable(spark, location)
-        self._sums = KeyedTable(spark, f"{location}/baseline", _DAY_SUMS, DAY_KEY)
+        self._sums = KeyedTable(spark, f"{location}/baseline", BLOCK_SCHEMA, MONTH_KEY)
 
     def load(self, lines: DataFrame) -> None:
         """Build the first baseline, and keep the lines that it rests on."""
-        counted, version = self._counted(lines), self._lines.rows.next_version()
-        self._sums.replace(day_sums(counted, self._period), version)
+        counted, version = baseline_lines(lines, self._period), self._lines.rows.next_version()
+        self._sums.replace(block_sums(counted, self._period), version)
         self._lines.load(counted)
 
     def take_in(self, updates: DataFrame) -> None:
@@ -88,33 +95,28 @@ class StoredBaseline:
         not read, so a run that stops in between can simply be repeated.
         """
         version = self._lines.rows.next_version()
-        pending = scratch_table(self._lines.pending(self._counted(last_updates(updates))))
-        replaced = self._lines.lines().join(pending, list(LINE_KEY), "left_semi")
-        gained = day_sums(pending.where("line_text IS NOT NULL"), self._period)
-        lost = day_sums(replaced, self._period).selectExpr(*DAY_KEY, "-n", "-total", "-squares")
-        changes = checkpoint(gained.union(lost))
-
-        affected = self._sums.read_keys(changes, before=version)
-        sums = affected.union(changes).groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in ("n", "total", "squares")))
-        self._sums.upsert(sums, version, removed=F.col("n") == 0)
+        pending = scratch_table(self._lines.pending(baseline_lines(last_updates(updates), self._period)))
+        gained = block_sums(with_values(pending), self._period)
+        lost = block_sums(self._lines.lines().join(pending, list(LINE_KEY), "left_semi"), self._period)
+        sums = adjusted_sums(self._sums.read_keys(pending, before=version), gained, lost)
+        self._sums.upsert(sums, version, removed=F.expr("array_max(days.n) = 0"))
         self._lines.apply(pending, version)
 
     def read(self) -> DataFrame:
+        """The baseline as it now stands, one row per calendar day."""
         return baseline_table(self._sums.read(before=self._lines.rows.next_version()))
 
-    def _counted(self, lines: DataFrame) -> DataFrame:
-        return of_elements(lines, *ELEMENTS).where(self._period.holds_year())
-
 
 class StoredDecadeCounts:
     """Counts by decade and class, kept per station as well. A station's scores depend on its own lines alone."""
 
     def __init__(self, spark: SparkSession, location: str, period: Period = BASELINE_PERIOD):
         self._period = period
-        self._by_station = KeyedTable(spark, f"{location}/by_station", f"station_id string, {_CLASS_COUNTS}", ["station_id"])
-        self._totals = KeyedTable(spark, f"{location}/anomalies_by_decade", _CLASS_COUNTS, ["decade", "anomaly_type"])
+        self._by_station = KeyedTable(spark, f"{location}/by_station", _STATION_COUNTS, ["station_id"])
+        self._totals = KeyedTable(spark, f"{location}/anomalies_by_decade", CLASS_SCHEMA, CLASS_KEY)
 
     def load(self, lines: DataFrame) -> None:
+        """Count all stations afresh."""
         self._by_station.replace(self._count(lines))
         self._add_up()
 
@@ -134,13 +136,14 @@ class StoredDecadeCounts:
         )
 
     def read(self) -> DataFrame:
+        """The counts of the whole network as they now stand."""
         return self._totals.read()
 
     def _count(self, lines: DataFrame) -> DataFrame:
         return class_counts(class_totals(scored_observations(lines, self._period), "station_id"), "station_id")
 
     def _add_up(self) -> None:
-        self._totals.replace(self._by_station.read().groupBy("decade", "anomaly_type").agg(F.sum("count").alias("count")))
+        self._totals.replace(added_counts(self._by_station.read()))
 
 
 def in_order_of_arrival(updates: DataFrame, n_batches: int) -> Iterator[DataFrame]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from climaloom.operators.report import classes_side_by_side, decade_summary, headline_figures
 from climaloom.sources.results import ResultStore
 
@@ -11,11 +13,11 @@ log = logging.getLogger(__name__)
 
 
 def build_report(published: ResultStore, report: ResultStore) -> list[str]:
-    """Write `decade_pivot`, `decade_summary`, `key_findings` and, if it was published, `correlation`; return the names."""
+    """Write `decade_pivot`, `decade_summary`, `key_findings` and, if published, `correlation`; return their names."""
     heat_cold = published.read("heat_cold_comparison")
     tables = {
-        "decade_pivot": classes_side_by_side(published.read("anomalies_by_decade")).coalesce(1).sortWithinPartitions("decade"),
-        "decade_summary": decade_summary(heat_cold).coalesce(1).sortWithinPartitions("decade"),
+        "decade_pivot": _in_decade_order(classes_side_by_side(published.read("anomalies_by_decade"))),
+        "decade_summary": _in_decade_order(decade_summary(heat_cold)),
         "key_findings": headline_figures(heat_cold),
     }
     if published.exists("temp_precip_correlation"):
@@ -25,3 +27,8 @@ def build_report(published: ResultStore, report: ResultStore) -> list[str]:
         for name in tables:
             log.info("%s\n%s", name, report.read(name).toPandas().to_string(index=False))
     return list(tables)
+
+
+def _in_decade_order(table: DataFrame) -> DataFrame:
+    """A table with one row per decade, to be written as one sorted file that people can open."""
+    return table.coalesce(1).sortWithinPartitions("decade")

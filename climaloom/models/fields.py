@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def leading_pattern(cells: DataFrame) -> DataFrame:
-    """The first principal component of the area-weighted monthly field: a `loading` per cell, and its variance share."""
+    """The first principal component of the area-weighted monthly field: a `loading` per cell and its share."""
     field = checkpoint(cells.withColumn("cell", cell_index()))
     labels = np.sort(field.select("cell").distinct().toArrow()["cell"].to_numpy())
     centred = (F.col("anomaly") - F.avg("anomaly").over(Window.partitionBy("cell"))) * F.sqrt(cell_area())
@@ -66,7 +66,7 @@ class Covariance:
 
 
 def infilled_field(cells: DataFrame, reach_km: float | None = 800) -> DataFrame:
-    """A kriged `anomaly` and its `std_error` for every month from the first to the last, in every cell near the network.
+    """A kriged `anomaly` and its `std_error` for every month of the record, in every cell near the network.
 
     The domain is all cells within `reach_km` of one that ever reported, or the whole globe for None. `observed` and
     `n_stations` say what the cell itself reported that month. Far from any report the estimate falls back to the
@@ -93,15 +93,16 @@ def infilled_field(cells: DataFrame, reach_km: float | None = 800) -> DataFrame:
     span = (reporting["first"].min(), reporting["last"].max() + 1) if len(labels) else (0, 0)
     reports = field.groupBy("number").agg(F.expr("sort_array(collect_list(struct(cell, anomaly, n_stations))) AS seen"))
     months = spark.range(*map(int, span)).toDF("number").join(reports, "number", "left")
+    arrays = (f"coalesce(seen.{name}, array()) AS {name}" for name in ("cell", "anomaly", "n_stations"))
     estimates = (
-        months.selectExpr("number", *(f"coalesce(seen.{name}, array()) AS {name}" for name in ("cell", "anomaly", "n_stations")))
+        months.selectExpr("number", *arrays)
         .repartition(spark.sparkContext.defaultParallelism, "number")
         .mapInArrow(
             lambda batches: _krige(batches, domain, covariance),
             "number long, cell long, n_stations long, observed double, anomaly double, std_error double",
         )
     )
-    return estimates.select(*cell_of_index("cell"), *year_and_month("number"), "n_stations", "observed", "anomaly", "std_error")
+    return estimates.select(*cell_of_index("cell"), *year_and_month("number"), "*").drop("cell", "number")
 
 
 def fit_covariance(distance_km: np.ndarray, products: np.ndarray, n_shared: np.ndarray, noisiness: float) -> Covariance:

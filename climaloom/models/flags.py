@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import is_real_month
-from climaloom.functions.layout import LINE_KEY, MISSING, TEMPERATURES, line_bytes, slot_flag, slot_value
-from climaloom.operators.lines import latest_lines, of_elements, slots, with_median
-from climaloom.plans.linear import weighted_sum
+from climaloom.functions.layout import LINE_KEY, TEMPERATURES, median_value, slot_flag, value_on
+from climaloom.operators.lines import latest_lines, of_elements, slots, with_values
+from climaloom.plans.linear import logistic_weights, weighted_sum
 from climaloom.plans.shaping import join_summary
 
 FIRST_SCORED_YEAR = 2015
@@ -24,7 +23,7 @@ _SYMPTOMS = {
     # How many of the four days around it have the very same value.
     "repeats": (" + ".join(f"int(value <=> get(values, day + {offset - 1}))" for offset in (-2, -1, 1, 2)), 5),
     # Whether the minimum of the day exceeds its maximum.
-    "crossed": (f"int(partner != {MISSING} AND IF(element = 'TMAX', partner > value, partner < value))", 2),
+    "crossed": ("int(IF(element = 'TMAX', partner > value, partner < value))", 2),
 }
 
 
@@ -44,16 +43,15 @@ def flag_scores(lines: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) ->
 
 def _with_symptoms(lines: DataFrame) -> DataFrame:
     partners = latest_lines(lines).selectExpr(
-        "station_id", "year", "month", "IF(element = 'TMAX', 'TMIN', 'TMAX') AS element", "line_text AS partner_text"
+        "station_id", "year", "month", "IF(element = 'TMAX', 'TMIN', 'TMAX') AS element", "values AS partner_values"
     )
-    paired = join_summary(lines, partners, LINE_KEY, "left").withColumn("partner_bytes", line_bytes("partner_text"))
-    days = slots(with_median(paired)).where("date IS NOT NULL")
-    in_context = days.withColumns(
+    paired = with_values(join_summary(lines, partners, LINE_KEY, "left")).withColumn("median", median_value())
+    in_context = slots(paired).where("date IS NOT NULL").withColumns(
         {
             "flagged": slot_flag("qflag").isNotNull(),
-            "partner": slot_value("day", "partner_bytes"),
-            "before": F.expr(f"nullif(get(values, day - 2), {MISSING})"),
-            "after": F.expr(f"nullif(get(values, day), {MISSING})"),
+            "partner": F.expr(value_on("day", "partner_values")),
+            "before": F.expr(value_on("day - 1")),
+            "after": F.expr(value_on("day + 1")),
         }
     )
     return in_context.selectExpr(
@@ -63,15 +61,12 @@ def _with_symptoms(lines: DataFrame) -> DataFrame:
 
 def _fit(counts: DataFrame) -> Column:
     """The fitted probability as an expression over the symptoms. Without examples of both kinds it is 0.5."""
-    # In a fixed order, the same counts always give the same weights.
-    table = counts.toArrow().sort_by([(name, "ascending") for name in counts.columns])
-    if len(table["flagged"].unique()) < 2:
+    table = counts.toArrow().sort_by([(name, "ascending") for name in counts.columns]).to_pandas()
+    if table["flagged"].nunique() < 2:
         return F.lit(0.5)
     # Each step up a symptom has a weight of its own, so a level never seen in training scores like the one below it.
-    steps = [f"double({name} >= {level})" for name, (_, n) in _SYMPTOMS.items() for level in range(1, n)]
-    examples = counts.sparkSession.createDataFrame(table).coalesce(1)
-    examples = examples.select(
-        array_to_vector(F.expr(f"array({', '.join(steps)})")).alias("features"), F.expr("double(flagged) AS label"), "count"
-    )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
-    return 1 / (1 + F.exp(-(model.intercept + weighted_sum(steps, model.coefficients.toArray()))))
+    steps = [(name, level) for name, (_, n) in _SYMPTOMS.items() for level in range(1, n)]
+    features = np.column_stack([np.ones(len(table)), *(table[name] >= level for name, level in steps)])
+    weights = logistic_weights(features, table["flagged"].to_numpy(), table["count"].to_numpy())
+    log_odds = weighted_sum(["1", *(f"int({name} >= {level})" for name, level in steps)], weights)
+    return 1 / (1 + F.exp(-log_odds))

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from climaloom.functions.layout import median_value, value_on
 from climaloom.functions.statistics import root_mean_square
-from climaloom.operators.lines import slots, station_records, with_median
-from climaloom.plans.lineage import scratch_table
+from climaloom.operators.lines import slots, station_records, with_lead_in
+from climaloom.plans.lineage import checkpoint
 from climaloom.plans.linear import fit_linear
 
 log = logging.getLogger(__name__)
@@ -23,47 +24,50 @@ _PULLS = ("day_before", "recent", "climate")
 
 
 def next_day_forecasts(lines: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
-    """A `forecast` for every TMAX daily value from `first_test_year` on that follows one, by a model of the years before.
+    """A `forecast` for every TMAX daily value from `first_test_year` on that follows one, learned from earlier years.
 
     The model starts from the last value, unless that looks faulty, and learns how far the next one is pulled towards
     the value before it, the recent mean, and the same month of earlier years. One model serves all stations. The test
     error is logged beside that of simply repeating the last value.
     """
-    earlier_years = Window.partitionBy("station_id", "month").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    months = with_median(station_records(lines, "TMAX")).withColumn("climate", F.avg("median").over(earlier_years) / 10)
-
-    training = _features(months.where(F.col("year") < first_test_year))
-    change = fit_linear(training, [f"to_{pull}" for pull in _PULLS], _limited("actual - start"))
-    with_lead_in = months.where(f"year * 12 + month >= {first_test_year * 12:d}")
-    test = _features(with_lead_in).where(F.year("date") >= first_test_year)
-    forecasts = scratch_table(
-        test.select("station_id", "date", "actual", "previous", (F.col("start") + change).alias("forecast"))
-    )
+    same_month = Window.partitionBy("station_id", "month").orderBy("year")
+    climate = F.avg(median_value()).over(same_month.rowsBetween(Window.unboundedPreceding, -1)) / 10
+    records = station_records(lines, "TMAX").withColumn("climate", climate)
+    days = _with_features(checkpoint(with_lead_in(records, _RECENT_DAYS, "station_id")))
+
+    training, test = days.where(F.col("year") < first_test_year), days.where(F.col("year") >= first_test_year)
+    change = fit_linear(training, [f"to_{pull}" for pull in _PULLS], "change")
+    forecasts = test.select("station_id", "date", "actual", "previous", (F.col("start") + change).alias("forecast"))
 
     errors = (root_mean_square(F.col(guess) - F.col("actual")) for guess in ("forecast", "previous"))
-    log.info("%s forecasts: RMSE %s °C, against %s for repeating the day before", *forecasts.agg(F.count("*"), *errors).first())
+    summary = forecasts.agg(F.count("*"), *errors).first()
+    log.info("%s forecasts: RMSE %s °C, against %s for repeating the day before", *summary)
     return forecasts
 
 
-def _limited(change: str) -> str:
-    return f"least(greatest(coalesce({change}, 0), -{_MAX_CHANGE}), {_MAX_CHANGE})"
+def _with_features(months: DataFrame) -> DataFrame:
+    """A row for each day that follows one with a value: where to `start` from, the pulls, and the real `change`."""
 
+    def days_ago(n_days: int) -> str:
+        return f"{value_on(f'day + {_RECENT_DAYS - n_days}', 'lead_in')} / 10D"
 
-def _features(months: DataFrame) -> DataFrame:
-    days = slots(months).selectExpr("station_id", "date", "unix_date(date) AS number", "value / 10D AS actual", "climate")
-    record = Window.partitionBy("station_id").orderBy("number")
-    looking_back = days.select(
-        "*",
-        F.lag("number").over(record).alias("previous_number"),
-        F.lag("actual").over(record).alias("previous"),
-        F.max("actual").over(record.rangeBetween(-2, -2)).alias("day_before"),
-        F.avg("actual").over(record.rangeBetween(-_RECENT_DAYS, -2)).alias("recent"),
-    )
+    def limited(change: str) -> str:
+        return f"least(greatest(coalesce({change}, 0), -{_MAX_CHANGE}), {_MAX_CHANGE})"
+
+    earlier = {f"ago_{n_days}": days_ago(n_days) for n_days in range(2, _RECENT_DAYS + 1)}
+    total = " + ".join(f"coalesce({name}, 0)" for name in earlier)
+    count = " + ".join(f"int({name} IS NOT NULL)" for name in earlier)
     # The last value is faulty if it is far from everything else that is known; then the nearest of those stands in.
-    nearest = ", ".join(f"IF({pull} IS NULL, NULL, struct(abs({pull} - previous) AS gap, {pull} AS value))" for pull in _PULLS)
+    least_gap = f"least({', '.join(f'abs({pull} - previous)' for pull in _PULLS)})"
+    nearest = f"CASE least_gap {' '.join(f'WHEN abs({pull} - previous) THEN {pull}' for pull in _PULLS)} END"
     return (
-        looking_back.where("previous_number = number - 1")
-        .selectExpr("*", f"least({nearest}) AS nearest")
-        .selectExpr("*", f"IF(nearest.gap > {_MAX_CHANGE}, nearest.value, previous) AS start")
-        .selectExpr("*", *(f"{_limited(f'{pull} - start')} AS to_{pull}" for pull in _PULLS))
+        slots(months)
+        .selectExpr("*", "value / 10D AS actual", f"{days_ago(1)} AS previous")
+        .where("previous IS NOT NULL")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in earlier.items()))
+        .selectExpr("*", "ago_2 AS day_before", f"try_divide({total}, {count}) AS recent")
+        .selectExpr("*", f"{least_gap} AS least_gap")
+        .selectExpr("*", f"IF(least_gap > {_MAX_CHANGE}, {nearest}, previous) AS start")
+        .selectExpr("*", *(f"{limited(f'{pull} - start')} AS to_{pull}" for pull in _PULLS))
+        .selectExpr("*", f"{limited('actual - start')} AS change")
     )

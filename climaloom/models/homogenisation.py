@@ -39,7 +39,8 @@ def homogenise(lines: DataFrame, stations: DataFrame, k: int = 10, passes: int =
         monthly_means(lines, *TEMPERATURES)
         .groupBy(*key)
         .agg(entries)
-        .selectExpr(*key, "entries.month AS months", "entries.mean AS means", "array_repeat(0D, size(entries)) AS adjustments")
+        .selectExpr(*key, "entries.month AS months", "entries.mean AS means")
+        .selectExpr("*", "array_repeat(0D, size(months)) AS adjustments")
     )
     long_enough = series.where(F.size("months") >= 3 * MIN_MONTHS_PER_SIDE)
     comparable = located_stations(stations).join(long_enough, "station_id", "left_semi")

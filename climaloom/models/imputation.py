@@ -7,14 +7,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import month_length
-from climaloom.functions.layout import MISSING, TEMPERATURES, line_bytes, median_value, slot_values, without_rejected_slots
+from climaloom.functions.layout import MISSING, TEMPERATURES, median_value, value_on
 from climaloom.functions.statistics import root_mean_square
 from climaloom.operators.lines import lines_abreast
 from climaloom.operators.monthly import MIN_DAYS_PER_MONTH
 from climaloom.plans.lineage import checkpoint
 from climaloom.plans.linear import fit_linear
-from climaloom.plans.shaping import computed_once
 
 log = logging.getLogger(__name__)
 
@@ -34,23 +32,17 @@ def imputed_tmax(lines: DataFrame, hidden_day: int = HIDDEN_DAY) -> DataFrame:
     the days and nights around it. The hidden day is blanked before anything is computed; its `actual` value only
     serves to measure the error, which is logged.
     """
-    months = lines_abreast(lines, *TEMPERATURES).withColumn("n_days", month_length())
-    for name in ("tmax", "tmin"):
-        months = months.withColumn(name, without_rejected_slots(name, F.col("n_days"))).withColumn(name, line_bytes(name))
-        months = months.withColumn(f"{name}_values", computed_once(slot_values(name))).drop(name)
-    visible = months.where(f"size(array_remove(tmax_values, {MISSING})) >= {MIN_DAYS_PER_MONTH}").selectExpr(
-        "*",
-        f"nullif(tmax_values[{hidden_day - 1:d}], {MISSING}) AS hidden",
-        f"transform(tmax_values, (value, i) -> IF(i = {hidden_day - 1:d}, NULL, nullif(value, {MISSING}))) AS tmax",
-        "tmin_values AS tmin",
-    )
-    visible = visible.where(f"size(array_compact(tmax)) + int(hidden IS NOT NULL) >= {MIN_DAYS_PER_MONTH}")
+    n_values = F.expr(f"size(filter(tmax, value -> value != {MISSING}))")
+    blanked = f"transform(tmax, (value, i) -> IF(i = {hidden_day - 1:d} OR value = {MISSING}, NULL, value))"
     levelled = checkpoint(
-        visible.withColumns({f"{name}_level": median_value(name) for name in ("tmax", "tmin")}).drop("tmax_values", "tmin_values")
+        lines_abreast(lines, *TEMPERATURES)
+        .where(n_values >= MIN_DAYS_PER_MONTH)
+        .withColumns({"hidden": F.expr(value_on(hidden_day, "tmax")), "tmax": F.expr(blanked)})
+        .withColumns({f"{name}_level": median_value(name) for name in ("tmax", "tmin")})
     )
 
     features = {f"witness_{number}": _departure(*witness) for number, witness in enumerate(_WITNESSES)}
-    days = levelled.selectExpr("*", "explode(sequence(1, n_days)) AS day").selectExpr(
+    days = levelled.selectExpr("*", "explode(sequence(1, size(tmax))) AS day").selectExpr(
         "*", f"{_departure('tmax', 0)} AS departure", *(f"{feature} AS {name}" for name, feature in features.items())
     )
     departure = fit_linear(days.where("tmax[day - 1] IS NOT NULL"), list(features), "departure")

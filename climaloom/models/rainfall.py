@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,7 +21,7 @@ MAX_INDEX = 3.09
 
 
 def return_levels(lines: DataFrame, return_periods: Sequence[int] = (10, 100), min_years: int = 10) -> DataFrame:
-    """A Gumbel fit, by L-moments, to each station's yearly wettest days, and the rain expected once in so many years."""
+    """The daily rain expected once in so many years, from a Gumbel fit by L-moments to a station's yearly maxima."""
     days = slots(clean_lines(lines, "PRCP")).where(PLAUSIBLE_RAIN)
     years = days.groupBy("station_id", "year").agg(F.count("*").alias("n_days"), F.max("value").alias("wettest"))
     ranked = years.where(F.col("n_days") >= MIN_DAYS_PER_YEAR).withColumn(
@@ -39,9 +38,8 @@ def return_levels(lines: DataFrame, return_periods: Sequence[int] = (10, 100), m
         .selectExpr("*", "differences / (n * (n - 1) * ln(2)) AS scale")
         .selectExpr("station_id", "int(n) AS n_years", f"mean - {EULER_CONSTANT}D * scale AS location", "scale")
     )
-    return fitted.withColumns(
-        {f"level_{years}": F.col("location") - F.col("scale") * math.log(-math.log1p(-1 / years)) for years in return_periods}
-    )
+    levels = (f"location - scale * ln(-ln(1 - 1 / {years:d})) AS level_{years}" for years in return_periods)
+    return fitted.selectExpr("*", *levels)
 
 
 def standardized_precipitation(
@@ -59,7 +57,8 @@ def standardized_precipitation(
     # The log of the mean less the mean log, in a form that doesn't cancel when the months are nearly alike.
     excess = wet / F.col("wet_mean") - 1
     fitted = (
-        months.withColumns({"dry_share": F.avg(is_dry).over(group), "wet_mean": F.avg(wet).over(group), "can_fit": can_fit})
+        months.withColumns({"dry_share": F.avg(is_dry).over(group), "wet_mean": F.avg(wet).over(group)})
+        .withColumn("can_fit", can_fit)
         .where("can_fit")
         .withColumn("log_gap", F.avg(excess - F.log1p(excess)).over(group))
     )

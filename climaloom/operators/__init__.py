@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame operators.
 
-`lines` always means station lines with `line_text` and the parsed line key, as the sources return them. Work stays at
-that level, one row per month, for as long as it can: a shuffle of lines moves a thirtieth of the rows that a shuffle
-of days would.
+`lines` always means parsed station lines, as `lines.parse_lines` and the sources return them: one row per month, with
+the line key and the array `values`. Work stays at that level for as long as it can, since a shuffle, sort or window
+over lines handles a thirtieth of the rows that one over days would.
 """

@@ -11,16 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, MISSING, N_SLOTS, TEMPERATURES, line_bytes, slot_value
+from climaloom.functions.layout import ELEMENTS, N_SLOTS, TEMPERATURES, value_on
 from climaloom.functions.statistics import mean_of_tenths, stddev_of_tenths
 from climaloom.operators.lines import of_elements
 
 MONTH_KEY = ("station_id", "month", "element")
-DAY_KEY = ("station_id", "month", "day", "element")
+BLOCK_KEY = (*MONTH_KEY, "first_day")
+BLOCK_SCHEMA = (
+    "station_id string, month int, element string, first_day int,"
+    " days array<struct<n: bigint, total: bigint, squares: bigint>>"
+)
 
 # Days summed side by side in one row. Eight cost an eighth of the hash lookups of a row per day; all 31 would make
 # the generated method too long for the JVM to compile.
 _BLOCK_DAYS = 8
+_PLACES = range(_BLOCK_DAYS)
+
+
+def baseline_lines(lines: DataFrame, period: Period, elements: tuple[str, ...] = ELEMENTS) -> DataFrame:
+    """The lines that a baseline rests on."""
+    return of_elements(lines, *elements).where(period.holds_year())
 
 
 def block_sums(lines: DataFrame, period: Period) -> DataFrame:
@@ -30,54 +40,54 @@ def block_sums(lines: DataFrame, period: Period) -> DataFrame:
     which could then no longer be shared with the side that is to be scored.
     """
     first_days = F.when(period.holds_year(), F.expr(f"sequence(1, {N_SLOTS}, {_BLOCK_DAYS})"))
-    blocks = lines.withColumn("line_bytes", line_bytes()).withColumn("first_day", F.explode(first_days))
-    places = range(_BLOCK_DAYS)
-    raw = blocks.withColumns({f"raw_{i}": slot_value(f"least(first_day + {i}, {N_SLOTS})") for i in places})
-    values = raw.selectExpr(
-        *MONTH_KEY,
-        "first_day",
-        *(f"IF(raw_{i} != {MISSING} AND first_day + {i} <= {N_SLOTS}, bigint(raw_{i}), NULL) AS v{i}" for i in places),
-    )
-    sums = ", ".join(f"struct(count(v{i}) AS n, sum(v{i}) AS total, sum(v{i} * v{i}) AS squares)" for i in places)
-    return values.groupBy(*MONTH_KEY, "first_day").agg(F.expr(f"array({sums}) AS days"))
+    blocks = lines.withColumn("first_day", F.explode(first_days))
+    values = blocks.selectExpr(*BLOCK_KEY, *(f"bigint({value_on(f'first_day + {i}')}) AS v{i}" for i in _PLACES))
+    sums = ", ".join(f"struct(count(v{i}) AS n, sum(v{i}) AS total, sum(v{i} * v{i}) AS squares)" for i in _PLACES)
+    return values.groupBy(*BLOCK_KEY).agg(F.expr(f"array({sums}) AS days"))
+
 
+def adjusted_sums(blocks: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """`block_sums` with those of `gained` added and those of `lost` taken out."""
+    signed = blocks.union(gained).selectExpr("*", "1 AS sign").union(lost.selectExpr("*", "-1 AS sign"))
 
-def day_sums(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:
-    """`n`, `total` and `squares` for each station, month, day and element with observations in the period."""
-    return days_of_blocks(block_sums(of_elements(lines, *ELEMENTS).where(period.holds_year()), period))
+    def day(place: int) -> str:
+        sums = (f"sum(sign * days[{place}].{name}) AS {name}" for name in ("n", "total", "squares"))
+        return f"struct({', '.join(sums)})"
 
+    return signed.groupBy(*BLOCK_KEY).agg(F.expr(f"array({', '.join(map(day, _PLACES))}) AS days"))
 
-def days_of_blocks(blocks: DataFrame) -> DataFrame:
-    """`block_sums` in the form of `day_sums`."""
+
+def baseline_table(blocks: DataFrame) -> DataFrame:
+    """The baseline as people read it: one row per station, month, day and element with observations."""
     days = blocks.selectExpr("*", "posexplode_outer(days) AS (place, sums)").where("sums.n > 0")
-    return days.selectExpr("station_id", "month", "first_day + place AS day", "element", "sums.*")
-
-
-def baseline_table(sums: DataFrame) -> DataFrame:
-    """The baseline as people read it, from `day_sums`."""
-    n, total, squares = F.col("n"), F.col("total"), F.col("squares")
-    is_temperature = F.col("element").isin(*TEMPERATURES)
-    return sums.select(
-        *DAY_KEY,
-        n.alias("n_observations"),
-        F.when(is_temperature, mean_of_tenths(n, total)).alias("avg_temperature"),
-        F.when(~is_temperature, mean_of_tenths(n, total)).alias("avg_precipitation"),
-        F.when(is_temperature, stddev_of_tenths(n, total, squares)).alias("stddev_temperature"),
+    return days.selectExpr(
+        "station_id",
+        "month",
+        "first_day + place AS day",
+        "element",
+        "sums.n AS n_observations",
+        f"IF(element != 'PRCP', {mean_of_tenths('sums')}, NULL) AS avg_temperature",
+        f"IF(element = 'PRCP', {mean_of_tenths('sums')}, NULL) AS avg_precipitation",
+        f"IF(element != 'PRCP', {stddev_of_tenths('sums')}, NULL) AS stddev_temperature",
     )
 
 
+def calendar_days(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:
+    """The `baseline_table` of all observations within the period."""
+    return baseline_table(block_sums(baseline_lines(lines, period), period))
+
+
 def pack_normals(blocks: DataFrame) -> DataFrame:
     """The baseline as lines join it: per station, month and element, the arrays `means` and `stddevs` by day - 1."""
-    months = blocks.groupBy(*MONTH_KEY).agg(
-        F.expr("flatten(sort_array(collect_list(struct(first_day, days))).days) AS days")
-    )
-    return months.select(
+    days = F.expr("flatten(sort_array(collect_list(struct(first_day, days))).days) AS days")
+    months = blocks.groupBy(*MONTH_KEY).agg(days)
+    return months.selectExpr(
         *MONTH_KEY,
-        F.transform("days", lambda day: mean_of_tenths(day["n"], day["total"])).alias("means"),
-        F.transform("days", lambda day: stddev_of_tenths(day["n"], day["total"], day["squares"])).alias("stddevs"),
+        f"transform(days, sums -> {mean_of_tenths('sums')}) AS means",
+        f"transform(days, sums -> {stddev_of_tenths('sums')}) AS stddevs",
     )
 
 
 def normals(lines: DataFrame, period: Period = BASELINE_PERIOD, elements: tuple[str, ...] = TEMPERATURES) -> DataFrame:
     """The packed baseline of all observations of these elements."""
-    return pack_normals(block_sums(of_elements(lines, *elements).where(period.holds_year()), period))
+    return pack_normals(block_sums(baseline_lines(lines, period, elements), period))

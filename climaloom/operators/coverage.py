@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import BASELINE_PERIOD, Period, is_real_month, month_start
+from climaloom.functions.calendar import BASELINE_PERIOD, Period, month_start
 from climaloom.functions.layout import ELEMENTS, LINE_KEY, N_SLOTS
 from climaloom.operators.lines import clean_lines, of_elements, slots
 
 # 2^14 registers give the distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+# Aggregate over the slots of a month: a number whose bit d - 1 is set if day d is among them.
+_DAYS_PRESENT = "bit_or(1L << (day - 1)) AS present"
+
 
 def _days_present(lines: DataFrame) -> DataFrame:
-    """Per line key with a daily value, `present`: a number whose bit d - 1 is set if day d has one."""
-    months = slots(clean_lines(lines, *ELEMENTS)).groupBy(*LINE_KEY).agg(F.expr("bit_or(1L << (day - 1)) AS present"))
+    """Per line key with a daily value: which days are `present`, and the `first_date` and `last_date` of them."""
+    months = slots(clean_lines(lines, *ELEMENTS)).groupBy(*LINE_KEY).agg(F.expr(_DAYS_PRESENT))
     return months.withColumn("month_start", month_start()).selectExpr(
         "*",
         "date_add(month_start, bit_count((present & -present) - 1)) AS first_date",
@@ -92,25 +95,21 @@ def observation_totals(observations: DataFrame) -> DataFrame:
 
 
 def network_coverage(lines: DataFrame) -> DataFrame:
-    """Observations with estimated distinct stations and station-days, by element and by year, decade and overall.
+    """Observations, distinct station-days and estimated distinct stations, by element and by year, decade and overall.
 
-    One scan builds a HyperLogLog sketch per element and year. Only sketches are shuffled, and the longer periods
-    are unions of them.
+    Station-days are counted exactly, a month at a time. Stations go into a HyperLogLog sketch per element and year,
+    and the longer periods are unions of those.
     """
-    dated = of_elements(lines, *ELEMENTS).where(is_real_month()).withColumn("station", F.xxhash64("station_id"))
-    years = (
-        slots(dated)
-        .where("date IS NOT NULL")
-        .groupBy("element", "year")
-        .agg(
-            F.count("*").alias("n_observations"),
-            F.hll_sketch_agg("station", _SKETCH_BITS).alias("stations"),
-            F.hll_sketch_agg(F.xxhash64("station", "date"), _SKETCH_BITS).alias("station_days"),
-        )
+    dated = slots(of_elements(lines, *ELEMENTS)).where("day <= month_length")
+    months = dated.groupBy(*LINE_KEY).agg(F.count("*").alias("n_observations"), F.expr(_DAYS_PRESENT))
+    years = months.groupBy("element", "year").agg(
+        F.sum("n_observations").alias("n_observations"),
+        F.hll_sketch_agg(F.xxhash64("station_id"), _SKETCH_BITS).alias("stations"),
+        F.sum(F.bit_count("present")).alias("n_station_days"),
     )
     periods = years.selectExpr("*", "stack(3, 'year', year, 'decade', year - year % 10, 'all', 0) AS (level, period)")
     return periods.groupBy("element", "level", "period").agg(
         F.sum("n_observations").alias("n_observations"),
         F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("n_stations"),
-        F.hll_sketch_estimate(F.hll_union_agg("station_days")).alias("n_station_days"),
+        F.sum("n_station_days").alias("n_station_days"),
     )

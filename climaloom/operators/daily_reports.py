@@ -1,14 +1,26 @@
-"""Single daily readings, as stations send them before a month is complete. All of this also works on streams."""
+"""Single daily readings, as stations send them before a month is complete."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import is_real_month
-from climaloom.functions.layout import FILE_SUFFIX, LINE_KEY, MISSING, VALUE_WIDTH, format_line
+from climaloom.functions.calendar import is_real_month, utc_date
+from climaloom.functions.layout import (
+    ELEMENTS,
+    FILE_SUFFIX,
+    LINE_KEY,
+    MISSING,
+    N_SLOTS,
+    VALUE_WIDTH,
+    country_code,
+    format_line,
+    value_on,
+)
 from climaloom.operators.baseline import MONTH_KEY
+from climaloom.operators.lines import clean_lines, of_elements
 from climaloom.operators.scoring import with_scores
+from climaloom.plans.lineage import checkpoint
 
 
 def current_reading(among: str = "true") -> Column:
@@ -16,6 +28,11 @@ def current_reading(among: str = "true") -> Column:
     return F.expr(f"nullif(max(IF({among}, struct(received_at, report_id, reading), NULL)).reading, {MISSING})")
 
 
+def delay_days() -> Column:
+    """How many days after the day measured a report arrived, in UTC; negative if it is dated in the future."""
+    return F.datediff(utc_date("received_at"), "obs_date")
+
+
 def current_reports(reports: DataFrame) -> DataFrame:
     """The `reading` that now stands for each station, date and element. A missing correction withdraws the value."""
     key = ["station_id", "obs_date", "element_code"]
@@ -38,18 +55,55 @@ def scored_reports(reports: DataFrame, baseline: DataFrame) -> DataFrame:
     return with_scores(_in_line_terms(reports).join(baseline, list(MONTH_KEY), "left"))
 
 
+def _by_month(days: DataFrame) -> DataFrame:
+    return days.groupBy(*LINE_KEY).agg(F.expr("map_from_entries(collect_list(struct(day, value))) AS value_by_day"))
+
+
 def monthly_lines(reports: DataFrame) -> DataFrame:
-    """The current reports packed into station lines, with their `file_name`. What the layout can't hold is left out."""
+    """The current reports packed into station lines with their `file_name`. What the layout can't hold is left out."""
     fits = (
         F.col("station_id").rlike(r"^[A-Za-z0-9]{11}\z")
         & F.col("element").rlike(r"^[A-Za-z0-9]{4}\z")
         & is_real_month()
         & F.col("value").between(MISSING + 1, 10**VALUE_WIDTH - 1)
     )
-    days = _in_line_terms(current_reports(reports)).where(fits)
-    months = days.groupBy(*LINE_KEY).agg(F.expr("map_from_entries(collect_list(struct(day, value))) AS value_by_day"))
-    return months.select(
+    return _by_month(_in_line_terms(current_reports(reports)).where(fits)).select(
         F.concat("station_id", F.lit(FILE_SUFFIX)).alias("file_name"),
         *LINE_KEY,
         format_line(F.col("value_by_day")).alias("line_text"),
     )
+
+
+def compared_with_lines(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each month with current readings, on how many days they agree with the daily values of the month's line."""
+    readings = of_elements(_in_line_terms(current_reports(reports)), *ELEMENTS).where("value IS NOT NULL")
+    reported = checkpoint(_by_month(readings))
+    recorded = clean_lines(lines.join(reported, list(LINE_KEY), "left_semi"), *ELEMENTS)
+    days = (
+        reported.join(recorded, list(LINE_KEY), "left")
+        .selectExpr("*", f"explode(sequence(1, {N_SLOTS})) AS day")
+        .selectExpr(*LINE_KEY, "bigint(value_by_day[day]) AS reported", f"{value_on('day')} AS recorded")
+    )
+    return days.groupBy(*LINE_KEY).agg(
+        F.expr("int(count_if(reported = recorded)) AS n_agreeing"),
+        F.expr("int(count_if(reported != recorded)) AS n_differing"),
+        F.expr("int(count_if(reported IS NOT NULL AND recorded IS NULL)) AS n_only_reported"),
+        F.expr("int(count_if(reported IS NULL AND recorded IS NOT NULL)) AS n_only_in_line"),
+        F.expr("max(abs(reported - recorded)) / 10D AS largest_difference"),
+    )
+
+
+def delays_by_country(reports: DataFrame) -> DataFrame:
+    """How promptly each country reports: exact percentiles of the delay in days, and the repeats and future dates."""
+    dated = reports.dropna(subset=["station_id", "obs_date"])
+    once = dated.groupBy("report_id", country_code().alias("country_code"), delay_days().alias("delay")).count()
+    histogram = once.groupBy("country_code", "delay").agg(F.count("*").alias("n"), F.sum("count").alias("n_deliveries"))
+    past = "IF(delay >= 0, delay, NULL)"
+    return histogram.groupBy("country_code").agg(
+        F.expr("sum(n) AS n_reports"),
+        F.expr("sum(n_deliveries - n) AS n_repeats"),
+        F.expr("sum(IF(delay < 0, n, 0)) AS n_future"),
+        F.expr(f"percentile({past}, 0.5, n) AS median_days"),
+        F.expr(f"percentile({past}, 0.99, n) AS p99_days"),
+        F.expr(f"max({past}) AS max_days"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from climaloom.functions.anomaly import TOLERANCE, anomaly_level, anomaly_type, heat_cold_ratio
 from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade, season
 from climaloom.functions.layout import TEMPERATURES, country_code
+from climaloom.functions.statistics import share_within
 from climaloom.operators.baseline import MONTH_KEY, normals
 from climaloom.operators.lines import of_elements, slots
 from climaloom.operators.neighbours import located_stations
@@ -15,6 +16,9 @@ from climaloom.plans.shaping import join_summary
 
 LATER_BASELINE_PERIOD = Period(1991, 2020)
 
+CLASS_KEY = ("decade", "anomaly_type")
+CLASS_SCHEMA = "decade int, anomaly_type string, count bigint"
+
 
 def heat_and_cold_counts() -> list[Column]:
     """Aggregates over scored rows; both counts include the extreme class."""
@@ -30,7 +34,12 @@ def class_totals(scored: DataFrame, *keys: str) -> DataFrame:
 
 def class_counts(totals: DataFrame, *keys: str) -> DataFrame:
     """The number of observations by decade and class, from `class_totals`."""
-    return totals.select(*keys, "decade", "anomaly_type", "count")
+    return totals.select(*keys, *CLASS_KEY, "count")
+
+
+def added_counts(parts: DataFrame) -> DataFrame:
+    """The `class_counts` of several stations or batches as one table."""
+    return parts.groupBy(*CLASS_KEY).agg(F.sum("count").alias("count"))
 
 
 def heat_against_cold(totals: DataFrame) -> DataFrame:
@@ -54,6 +63,59 @@ def heat_against_cold(totals: DataFrame) -> DataFrame:
     )
 
 
+def station_decades(scored: DataFrame) -> DataFrame:
+    """`heat_count` and `cold_count` for each station and known decade that has either."""
+    counts = scored.where("year IS NOT NULL").groupBy("station_id", decade()).agg(*heat_and_cold_counts())
+    return counts.where("heat_count + cold_count > 0")
+
+
+def dominance_among_stations(scored: DataFrame) -> DataFrame:
+    """Heat against cold by decade with one vote per station, so that a very busy id can't decide the outcome.
+
+    `largest_station_pct` is the part of the decade's anomalies that its busiest station holds.
+    """
+    return station_decades(scored).groupBy("decade").agg(
+        F.count("*").alias("n_stations"),
+        F.expr("count_if(heat_count > cold_count) AS heat_dominated"),
+        F.expr("count_if(heat_count < cold_count) AS cold_dominated"),
+        F.expr("avg(100D * heat_count / (heat_count + cold_count)) AS mean_heat_pct"),
+        F.expr("100D * max(heat_count + cold_count) / sum(heat_count + cold_count) AS largest_station_pct"),
+    )
+
+
+def scoring_outcomes(scored: DataFrame) -> DataFrame:
+    """By decade, how many observations got a z-score and why the others didn't. Those all count as normal."""
+    outcome = (
+        F.when(F.col("z_score").isNotNull(), "scored")
+        .when(F.col("temperature").isNull(), "precipitation")
+        .when(F.col("avg_temperature").isNull(), "no_baseline")
+        .when(F.col("stddev_temperature").isNull(), "single_value")
+        .otherwise("no_spread")
+    )
+    counts = scored.groupBy(decade(), outcome.alias("outcome")).count()
+    return counts.withColumn("percentage", 100 * share_within("count", "decade"))
+
+
+def sample_against_whole(sample: DataFrame, whole: DataFrame) -> DataFrame:
+    """What sampling does to the findings: each class's percentage of a decade's z-scores in two scored tables."""
+
+    def shares(scored: DataFrame, name: str) -> DataFrame:
+        counts = scored.where("z_score IS NOT NULL AND year IS NOT NULL").groupBy(decade(), "level").count()
+        percentage = 100 * share_within("count", "decade")
+        return counts.select("decade", "level", F.col("count").alias(f"{name}_count"), percentage.alias(f"{name}_pct"))
+
+    both = shares(whole, "whole").join(shares(sample, "sample"), ["decade", "level"], "full").fillna(0)
+    return both.select(
+        "decade",
+        anomaly_type().alias("anomaly_type"),
+        "whole_count",
+        "sample_count",
+        "whole_pct",
+        "sample_pct",
+        F.expr("sample_pct - whole_pct AS error"),
+    )
+
+
 def heat_cold_by_area(scored: DataFrame, countries: DataFrame) -> DataFrame:
     """Heat and cold counts by decade for each country, rolled up to its continent and to the world."""
     by_country = (
@@ -97,16 +159,15 @@ def class_changes(
     def baseline(period: Period, name: str) -> DataFrame:
         return normals(lines, period).select(*MONTH_KEY, F.struct("means", "stddevs").alias(name))
 
-    def level(name: str) -> Column:
-        z_score = F.expr(f"try_divide(value / 10D - {name}.means[day - 1], {name}.stddevs[day - 1])")
-        return anomaly_level(z_score).alias(f"{name}_level")
+    def z_score(name: str) -> str:
+        return f"try_divide(value / 10D - {name}.means[day - 1], {name}.stddevs[day - 1]) AS {name}_z"
 
     both = baseline(old_period, "old").join(baseline(new_period, "new"), list(MONTH_KEY), "full")
     temperatures = of_elements(lines, *TEMPERATURES).where("year IS NOT NULL")
-    counts = slots(join_summary(temperatures, both, MONTH_KEY, "left")).groupBy(decade(), level("old"), level("new"))
-    return counts.count().select(
-        "decade", anomaly_type("old_level").alias("old_type"), anomaly_type("new_level").alias("new_type"), "count"
-    )
+    days = slots(join_summary(temperatures, both, MONTH_KEY, "left")).selectExpr("year", z_score("old"), z_score("new"))
+    counts = days.groupBy(decade(), anomaly_level("old_z").alias("old"), anomaly_level("new_z").alias("new")).count()
+    types = anomaly_type("old").alias("old_type"), anomaly_type("new").alias("new_type")
+    return counts.select("decade", *types, "count")
 
 
 def z_score_histogram(scored: DataFrame, bins_per_side: int = 10) -> DataFrame:

@@ -19,7 +19,8 @@ def duplicate_groups(lines: DataFrame, min_values: int = 20, min_distinct: int =
     lowest id with the same month, so a month shared by n ids gives n links, not n².
     """
     temperatures = of_elements(lines, *TEMPERATURES).where("year IS NOT NULL AND month IS NOT NULL")
-    months = with_comparable_values(temperatures).withColumn("observed", computed_once(F.array_remove("values", MISSING)))
+    observed = computed_once(F.array_remove("values", MISSING))
+    months = with_comparable_values(temperatures).withColumn("observed", observed)
     telling = months.where(f"size(observed) >= {min_values:d} AND size(array_distinct(observed)) >= {min_distinct:d}")
     # Two 64-bit hashes stand in for the month: among 10^12 months the chance of any false match is below 10^-14.
     fingerprint = ["high", "low"]

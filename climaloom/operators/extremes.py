@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.anomaly import anomaly_type, billionths
-from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade
+from climaloom.functions.anomaly import anomaly_level, anomaly_type, billionths
+from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade, month_number
 from climaloom.functions.layout import MISSING, N_SLOTS, TEMPERATURES, country_code
 from climaloom.functions.statistics import share_within
-from climaloom.operators.lines import clean_lines, slots, station_days, station_records, with_values
-from climaloom.operators.scoring import scored_daily_values
+from climaloom.operators.baseline import MONTH_KEY
+from climaloom.operators.lines import clean_lines, slots, station_days, station_records
+from climaloom.operators.neighbours import located_stations
+from climaloom.operators.scoring import records_with_normals, scored_daily_values, with_scores, z_score_on
 from climaloom.plans.ordering import run_id, top_rows
 from climaloom.plans.shaping import join_in_place
 
+# For percentiles, dates are placed in a year without a leap day; 29 February counts as the 28th.
+_COMMON_YEAR = 2001
+_COMMON_MONTH_LENGTH = f"day(last_day(make_date({_COMMON_YEAR}, month, 1)))"
+
 
 def waves(lines: DataFrame, period: Period = BASELINE_PERIOD, min_days: int = 3) -> DataFrame:
     """Runs of consecutive days with unusually high maxima (`kind` 'heat') or unusually low minima ('cold')."""
@@ -60,17 +66,17 @@ def record_counts(lines: DataFrame, min_earlier_years: int = 10) -> DataFrame:
 
     Minima are negated, so that every record is a new maximum. The window runs over lines, with all 31 days abreast.
     """
-    signed = with_values(clean_lines(lines, *TEMPERATURES)).selectExpr(
+    signed = clean_lines(lines, *TEMPERATURES).selectExpr(
         "station_id",
         "year",
         "month",
         "element",
         f"transform(values, value -> IF(value = {MISSING}, NULL, IF(element = 'TMAX', value, -value))) AS value",
     )
-    earlier = "OVER (PARTITION BY station_id, month, element ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = "PARTITION BY station_id, month, element ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
     def by_day(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(value[{place}]) {earlier}' for place in range(N_SLOTS))})"
+        return f"array({', '.join(f'{aggregate}(get(value, {place})) OVER ({earlier})' for place in range(N_SLOTS))})"
 
     eligible = (
         signed.selectExpr("year", "element", "value", f"{by_day('max')} AS record", f"{by_day('count')} AS n_earlier")
@@ -89,13 +95,13 @@ def record_counts(lines: DataFrame, min_earlier_years: int = 10) -> DataFrame:
 def percentile_exceedance(lines: DataFrame, period: Period = BASELINE_PERIOD, min_pooled: int = 25) -> DataFrame:
     """Per station, element and year, the days above the 90th and below the 10th percentile of their time of year."""
     records = station_records(lines, *TEMPERATURES)
-    thresholds = _percentile_thresholds(records, period, min_pooled)
+    thresholds = _percentile_thresholds(_samples_by_day(records, period), min_pooled)
     days = slots(join_in_place(records, thresholds, "station_id", ["month", "element"]))
     return (
-        days.selectExpr("*", f"by_day[{_COMMON_YEAR_DAY}] AS limits")
+        days.selectExpr("*", "by_day[least(day, size(by_day)) - 1] AS limits")
         .groupBy("station_id", "element", "year")
         .agg(
-            F.expr("int(count(limits)) AS n_days"),
+            F.expr("int(count(limits.low)) AS n_days"),
             F.expr("int(count_if(value > limits.high)) AS warm_days"),
             F.expr("int(count_if(value < limits.low)) AS cool_days"),
         )
@@ -103,39 +109,48 @@ def percentile_exceedance(lines: DataFrame, period: Period = BASELINE_PERIOD, mi
     )
 
 
-# Dates are placed in a year without a leap day; 29 February counts as the 28th.
-_COMMON_YEAR = 2001
-_COMMON_YEAR_DAY = "IF(month = 2, least(day, 28), day)"
-
-
-def _percentile_thresholds(records: DataFrame, period: Period, min_pooled: int) -> DataFrame:
-    """Per station, element and month, a map `by_day` to the `low` and `high` of the five days around that day."""
-    series = ("station_id", "element")
-    day_of_year = F.expr(f"dayofyear(make_date({_COMMON_YEAR}, month, {_COMMON_YEAR_DAY})) - 1 AS day_of_year")
-    days = slots(records).groupBy(*series, day_of_year)
-    samples = days.agg(F.collect_list(F.when(period.holds_year(), F.col("value"))).alias("sample"))
-    pools = (
-        samples.selectExpr("*", "explode(sequence(-2, 2)) AS shift")
-        .groupBy(*series, F.expr(f"date_add(DATE'{_COMMON_YEAR}-01-01', pmod(day_of_year + shift, 365)) AS centre"))
-        .agg(F.expr("sort_array(flatten(collect_list(sample))) AS pool"), F.expr("int(sum(size(sample))) AS n"))
-        .where(F.col("n") >= min_pooled)
+def _samples_by_day(records: DataFrame, period: Period) -> DataFrame:
+    """Per station and element, `samples`: for each of the 365 days an array of its values within the period."""
+
+    def values_on(day: str) -> str:
+        return f"transform(years, year -> get(year, {day} - 1))"
+
+    with_leap_day = f"IF(month = 2 AND day = 28, concat({values_on('28')}, {values_on('29')}), {values_on('day')})"
+    by_day = f"transform(sequence(1, {_COMMON_MONTH_LENGTH}), day -> array_compact({with_leap_day}))"
+    years = F.collect_list(F.when(period.holds_year(), F.col("values"))).alias("years")
+    months = records.groupBy(*MONTH_KEY).agg(years).selectExpr(*MONTH_KEY, f"{by_day} AS by_day")
+    series = months.groupBy("station_id", "element").agg(
+        F.expr("map_from_entries(collect_list(struct(month, by_day))) AS months")
     )
-    limits = "struct(pool[(n + 9) DIV 10 - 1] AS low, pool[(9 * n + 9) DIV 10 - 1] AS high)"
-    return (
-        pools.selectExpr(*series, "month(centre) AS month", f"struct(day(centre), {limits}) AS entry")
-        .groupBy(*series, "month")
-        .agg(F.expr("map_from_entries(collect_list(entry)) AS by_day"))
+    or_empty = f"coalesce(months[month], array_repeat(array(), {_COMMON_MONTH_LENGTH}))"
+    return series.selectExpr("*", f"flatten(transform(sequence(1, 12), month -> {or_empty})) AS samples").drop("months")
+
+
+def _percentile_thresholds(series: DataFrame, min_pooled: int) -> DataFrame:
+    """Per station, element and month, the array `by_day` with the `low` and `high` of the five days around each day."""
+    five_days = ", ".join(f"samples[pmod(centre + {shift}, 365)]" for shift in range(-2, 3))
+    pools = series.selectExpr("*", "explode(sequence(0, 364)) AS centre").selectExpr(
+        "*", f"sort_array(array_remove(concat({five_days}), {MISSING})) AS pool"
     )
 
+    def decile(number: int) -> str:
+        return f"IF(size(pool) >= {min_pooled:d}, get(pool, int(({number} * size(pool) + 9) DIV 10 - 1)), NULL)"
+
+    month = F.expr(f"month(date_add(DATE'{_COMMON_YEAR}-01-01', centre)) AS month")
+    limits = pools.select("*", month, F.expr(f"struct(centre, {decile(1)} AS low, {decile(9)} AS high) AS limits"))
+    return limits.groupBy(*MONTH_KEY).agg(F.expr("sort_array(collect_list(limits)) AS by_day"))
+
 
 def class_transitions(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:
     """By decade, how often and how likely each class of the daily maximum is followed by each class the next day."""
-    record = Window.partitionBy("station_id").orderBy("date")
-    days = scored_daily_values(lines, "TMAX", period=period).where("z_score IS NOT NULL")
-    pairs = days.select("station_id", "date", "year", "level").select(
-        "*", F.lead("date").over(record).alias("next_date"), F.lead("level").over(record).alias("next_level")
+    record = Window.partitionBy("station_id").orderBy("year", "month")
+    has_next_month = F.lead(month_number()).over(record) == month_number() + 1
+    months = records_with_normals(lines, "TMAX", period=period).withColumn(
+        "z_after_month", F.when(has_next_month, F.lead(z_score_on(1)).over(record))
     )
-    counts = pairs.where("next_date = date + 1").groupBy(decade(), "level", "next_level").count()
+    next_z = F.when(F.expr("day < month_length"), z_score_on("day + 1")).otherwise(F.col("z_after_month"))
+    pairs = with_scores(slots(months)).withColumn("next_z", next_z).where("z_score IS NOT NULL AND next_z IS NOT NULL")
+    counts = pairs.groupBy(decade(), "level", anomaly_level("next_z").alias("next_level")).count()
     return counts.select(
         "decade",
         anomaly_type("level").alias("from_type"),
@@ -160,3 +175,24 @@ def annual_indices(lines: DataFrame, min_days: int = 300) -> DataFrame:
         F.expr("sum(greatest((tmax + tmin) - 360, 0)) / 20D AS cooling_degree_days"),
     )
     return indices.where(F.col("n_days") >= min_days)
+
+
+def frost_free_seasons(lines: DataFrame, stations: DataFrame, min_days: int = 300) -> DataFrame:
+    """The last frost before midyear, the first one after it, and the days in between, per located station and year.
+
+    South of the equator a year runs from July to June, and bears the number of the year in which it starts. Where a
+    half has no frost, the season reaches that end of the year.
+    """
+    shifts = located_stations(stations).selectExpr("station_id", "IF(latitude < 0, 6, 0) AS months_late")
+    months = clean_lines(lines, "TMIN").join(shifts, "station_id")
+    days = slots(months.withColumn("local_month", month_number() - F.col("months_late")))
+    years = days.groupBy("station_id", "months_late", F.expr("int(local_month DIV 12) AS year")).agg(
+        F.expr("int(count(*)) AS n_days"),
+        F.expr("max(IF(value < 0 AND local_month % 12 < 6, date, NULL)) AS last_frost"),
+        F.expr("min(IF(value < 0 AND local_month % 12 >= 6, date, NULL)) AS first_frost"),
+    )
+    start = "coalesce(last_frost + 1, make_date(year, months_late + 1, 1))"
+    end = "coalesce(first_frost, make_date(year + 1, months_late + 1, 1))"
+    return years.where(F.col("n_days") >= min_days).selectExpr(
+        "station_id", "year", "n_days", "last_frost", "first_frost", f"datediff({end}, {start}) AS frost_free_days"
+    )

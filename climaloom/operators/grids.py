@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade
@@ -34,19 +34,30 @@ def cell_means(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
 
 def global_series(cells: DataFrame, years_per_side: int = 2) -> DataFrame:
     """The yearly mean of the area-weighted monthly means of `cell_means`, with a centred running mean."""
-    months = cells.groupBy("year", "month").agg(
-        (F.sum(cell_area() * F.col("anomaly")) / F.sum(cell_area())).alias("anomaly"),
-        F.collect_set(cell_index()).alias("cells"),
-    )
+    months = cells.groupBy("year", "month").agg(_area_mean(), F.collect_set(cell_index()).alias("cells"))
     years = months.groupBy("year").agg(
         F.expr("int(count(*)) AS n_months"),
         F.expr("size(array_distinct(flatten(collect_list(cells)))) AS n_cells"),
         F.avg("anomaly").alias("anomaly"),
     )
+    # One row per year is left, so a window over all of them is harmless.
     around = Window.orderBy("year").rangeBetween(-years_per_side, years_per_side)
     return years.withColumn("running_mean", F.avg("anomaly").over(around))
 
 
+def zonal_means(cells: DataFrame, band_degrees: int = 30) -> DataFrame:
+    """The area-weighted anomaly of `cell_means` by decade and band of latitude, which is named by its southern edge."""
+    band = F.expr(f"cell_lat - pmod(cell_lat + 90, {band_degrees:d}) AS band_lat")
+    months = cells.groupBy(band, "year", "month").agg(_area_mean(), F.count("*").alias("n_cells"))
+    return months.groupBy("band_lat", decade()).agg(
+        F.expr("int(count(*)) AS n_months"), F.avg("n_cells").alias("mean_cells"), F.avg("anomaly").alias("anomaly")
+    )
+
+
+def _area_mean() -> Column:
+    return (F.sum(cell_area() * F.col("anomaly")) / F.sum(cell_area())).alias("anomaly")
+
+
 def decade_map(anomalies: DataFrame, stations: DataFrame, reach_km: float = 300, min_months: int = 24) -> DataFrame:
     """Each decade's anomaly at whole degrees, from the stations within reach, the nearer ones weighing more.
 
@@ -56,7 +67,8 @@ def decade_map(anomalies: DataFrame, stations: DataFrame, reach_km: float = 300,
     placed = decades.where(F.col("n") >= min_months).join(located_stations(stations), "station_id")
     angle = reach_km / EARTH_RADIUS_KM
     height = f"{math.degrees(angle)}D"
-    width = f"IF(abs(latitude) + {height} < 90, degrees(asin(least({math.sin(angle)}D / cos(radians(latitude)), 1))), 180)"
+    off_the_pole = f"degrees(asin(least({math.sin(angle)}D / cos(radians(latitude)), 1)))"
+    width = f"IF(abs(latitude) + {height} < 90, {off_the_pole}, 180)"
     rows = f"sequence(greatest(int(floor(latitude - {height})), -89), least(int(ceil(latitude + {height})), 89))"
     points = (
         placed.selectExpr("*", f"int(floor(longitude - {width})) AS west", f"int(ceil(longitude + {width})) AS east")

@@ -1,4 +1,4 @@
-"""From monthly lines to days.
+"""From text to monthly lines, and from lines to days.
 
 Two readings of the data are in use. *Observations* are everything that was sent: repeated lines, flagged values and
 impossible dates all count. *Daily values* are the trusted part: the last line sent for each month, without its
@@ -7,10 +7,10 @@ flagged values and impossible dates, so at most one per station, date and elemen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import is_real_month, month_length, month_start
+from climaloom.functions.calendar import is_real_month, month_length, month_number, month_start
 from climaloom.functions.layout import (
     DAYS,
     ELEMENTS,
@@ -18,54 +18,57 @@ from climaloom.functions.layout import (
     LINE_KEY,
     MISSING,
     N_SLOTS,
-    in_units,
+    key_fields,
     line_bytes,
-    median_value,
     slot_flag,
-    slot_value,
     slot_values,
     slots_begun,
-    without_rejected_slots,
+    unflagged_values,
+    value_on,
 )
 from climaloom.plans.shaping import computed_once
 
 
-def of_elements(lines: DataFrame, *elements: str) -> DataFrame:
-    return lines.where(F.col("element").isin(*elements))
+def parse_lines(texts: DataFrame) -> DataFrame:
+    """Turn rows with a `line_text` into the `lines` that the operators take. Also works on streams."""
+    return with_values(with_line_key(texts))
+
 
+def with_line_key(texts: DataFrame) -> DataFrame:
+    """Add `station_id`, `year`, `month` and `element`."""
+    station_id, year, month, element = (field.alias(name) for name, field in key_fields().items())
+    # As plain columns, the two numbers would be parsed again for every comparison in a later filter.
+    return texts.select("*", station_id, F.inline(F.array(F.struct(year, month))), element)
 
-def with_values(lines: DataFrame) -> DataFrame:
-    """Add `values`, the 31 raw integers of the line; unreadable ones are null."""
-    return lines.withColumn("line_bytes", line_bytes()).withColumn("values", computed_once(slot_values()))
+
+def with_values(texts: DataFrame) -> DataFrame:
+    """Add `values`, the 31 raw integers of the line. A day without one holds the missing marker or null."""
+    return texts.withColumn("line_bytes", line_bytes()).withColumn("values", slot_values())
 
 
 def with_comparable_values(lines: DataFrame) -> DataFrame:
-    """`with_values`, with unreadable values set to missing: lines that say the same get equal arrays."""
-    return with_values(lines).withColumn("values", F.expr(f"transform(values, value -> coalesce(value, {MISSING}))"))
+    """Set unreadable `values` to missing, so that lines that say the same get equal arrays."""
+    return lines.withColumn("values", F.expr(f"transform(values, value -> coalesce(value, {MISSING}))"))
 
 
-def with_median(lines: DataFrame) -> DataFrame:
-    """`with_values` and their `median`: the level of the month, which a few wild values don't move."""
-    return with_values(lines).withColumn("median", computed_once(median_value("values")))
+def of_elements(lines: DataFrame, *elements: str) -> DataFrame:
+    """The lines of these elements."""
+    return lines.where(F.col("element").isin(*elements))
 
 
 def wide_days(lines: DataFrame) -> DataFrame:
     """One row per line with the columns `day_1` to `day_31`, exactly as they stand in the text."""
-    present = with_values(lines).withColumn("values", F.slice("values", 1, slots_begun()))
-    return present.selectExpr("line_id", *LINE_KEY, *(f"get(values, {day - 1}) AS day_{day}" for day in DAYS))
+    present = lines.withColumn("present", computed_once(F.slice("values", 1, slots_begun())))
+    return present.selectExpr("line_id", *LINE_KEY, *(f"get(present, {day - 1}) AS day_{day}" for day in DAYS))
 
 
 def slots(lines: DataFrame) -> DataFrame:
     """One row per slot that holds a value, adding `day`, the raw `value` and `date` (null if there is no such day)."""
-    per_line = {"line_bytes": line_bytes(), "month_start": month_start(), "month_length": month_length()}
     return (
-        lines.withColumns(per_line)
-        .selectExpr("*", f"explode(sequence(1, {N_SLOTS})) AS day")
-        .select(
-            "*",
-            computed_once(slot_value("day")).alias("value"),
-            F.expr("IF(day <= month_length, date_add(month_start, day - 1), NULL) AS date"),
-        )
+        lines.withColumns({"month_start": month_start(), "month_length": month_length()})
+        # Before an inner explode, Spark would decode the line twice more, to check that the array isn't empty.
+        .selectExpr("*", "posexplode_outer(values) AS (slot, value)")
+        .selectExpr("*", "slot + 1 AS day", "IF(slot < month_length, date_add(month_start, slot), NULL) AS date")
         .where(f"value != {MISSING}")
     )
 
@@ -89,9 +92,15 @@ def observations(lines: DataFrame) -> DataFrame:
     )
 
 
+def trusted_lines(lines: DataFrame, *elements: str) -> DataFrame:
+    """The lines of these elements in real months, their `values` cut to the month and without the flagged ones."""
+    real = of_elements(lines, *elements).where(is_real_month())
+    return real.withColumn("values", F.slice(unflagged_values(), 1, month_length()))
+
+
 def latest_lines(lines: DataFrame) -> DataFrame:
-    """The line key and `line_text` of the line loaded last for each key. Copies are reduced before the shuffle."""
-    return lines.groupBy(*LINE_KEY).agg(F.max_by("line_text", "line_id").alias("line_text"))
+    """The line key and `values` of the line loaded last for each key. Copies are reduced before the shuffle."""
+    return lines.groupBy(*LINE_KEY).agg(F.max_by("values", "line_id").alias("values"))
 
 
 def clean_lines(lines: DataFrame, *elements: str) -> DataFrame:
@@ -100,8 +109,7 @@ def clean_lines(lines: DataFrame, *elements: str) -> DataFrame:
     A station now has at most one line per month and element, however many it sent. From here on it is safe to bring
     a whole station into one task.
     """
-    latest = latest_lines(of_elements(lines, *elements).where(is_real_month()))
-    return latest.withColumn("line_text", without_rejected_slots("line_text", month_length()))
+    return latest_lines(trusted_lines(lines, *elements))
 
 
 def station_records(lines: DataFrame, *elements: str) -> DataFrame:
@@ -109,10 +117,31 @@ def station_records(lines: DataFrame, *elements: str) -> DataFrame:
     return clean_lines(lines, *elements).repartition("station_id")
 
 
+def with_lead_in(clean: DataFrame, n_days: int, *series: str) -> DataFrame:
+    """Add `lead_in`: the last `n_days` of the month before in the same series, followed by the line's own `values`.
+
+    Day d is at place `n_days` + d in it, so that looking back across the start of a month needs no window over days.
+    """
+    in_time = Window.partitionBy(*series).orderBy("year", "month")
+    is_next_month = F.lag(month_number()).over(in_time) == month_number() - 1
+    before = F.when(is_next_month, F.slice(F.lag("values").over(in_time), -n_days, n_days))
+    return clean.withColumn("lead_in", F.concat(before.otherwise(F.lit([MISSING] * n_days)), "values"))
+
+
 def lines_abreast(lines: DataFrame, *elements: str) -> DataFrame:
-    """One row per station and real month with the latest text of each element, in a column named in lower case."""
-    latest = (F.expr(f"max_by(line_text, IF(element = '{e}', line_id, NULL)) AS {e.lower()}") for e in elements)
-    return of_elements(lines, *elements).where(is_real_month()).groupBy("station_id", "year", "month").agg(*latest)
+    """One row per station and real month, with the daily values of each element as an array named in lower case."""
+    latest = (F.expr(f"max_by(values, IF(element = '{e}', line_id, NULL)) AS {e.lower()}") for e in elements)
+    return trusted_lines(lines, *elements).groupBy("station_id", "year", "month").agg(*latest)
+
+
+def paired_days(months: DataFrame, *arrays: str) -> DataFrame:
+    """Read several arrays of a real month together: a row per `date` on which any of them has a value.
+
+    Each array is replaced by its raw value for that date, or null.
+    """
+    days = months.withColumn("month_start", month_start()).selectExpr("*", f"explode(sequence(1, {N_SLOTS})) AS day")
+    values = days.withColumns({name: F.expr(value_on("day", name)) for name in arrays})
+    return values.dropna("all", subset=list(arrays)).selectExpr("*", "date_add(month_start, day - 1) AS date")
 
 
 def station_days(lines: DataFrame, *elements: str) -> DataFrame:
@@ -121,27 +150,7 @@ def station_days(lines: DataFrame, *elements: str) -> DataFrame:
     return paired_days(lines_abreast(lines, *elements), *names).select("station_id", "year", "date", *names)
 
 
-def paired_days(months: DataFrame, *texts: str) -> DataFrame:
-    """Read several lines of a real month, one per column, together: a row per `date` on which any has a daily value.
-
-    Each column of text is replaced by its raw value for that date, or null.
-    """
-    cleaned = months.withColumns({text: without_rejected_slots(text, month_length()) for text in texts})
-    as_bytes = cleaned.withColumns({"month_start": month_start(), **{f"{t}_bytes": line_bytes(t) for t in texts}})
-    days = as_bytes.drop(*texts).selectExpr("*", f"explode(sequence(1, {N_SLOTS})) AS day")
-    raw = F.struct(*(slot_value("day", f"{text}_bytes").alias(f"{text}_raw") for text in texts))
-    return (
-        days.select("*", F.inline(F.array(raw)))
-        .selectExpr(
-            "*",
-            "date_add(month_start, day - 1) AS date",
-            *(f"IF({text}_raw != {MISSING}, {text}_raw, NULL) AS {text}" for text in texts),
-        )
-        .where(F.coalesce(*texts).isNotNull())
-    )
-
-
 def clean_days(lines: DataFrame) -> DataFrame:
     """One row per station and date with the daily values of `tmax`, `tmin` (°C) and `prcp` (mm)."""
-    names = [element.lower() for element in ELEMENTS]
-    return station_days(lines, *ELEMENTS).select("station_id", "date", *(in_units(name).alias(name) for name in names))
+    in_units = (f"{element.lower()} / 10D AS {element.lower()}" for element in ELEMENTS)
+    return station_days(lines, *ELEMENTS).selectExpr("station_id", "date", *in_units)

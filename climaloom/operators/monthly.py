@@ -51,7 +51,7 @@ def monthly_anomalies(
 
 
 def tmax_anomalies(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:
-    """`station_id`, `year`, `month` and `anomaly` of the maximum temperature: what trends, grids and maps are made of."""
+    """`station_id`, `year`, `month` and `anomaly` of the maximum temperature: the input of trends, grids and maps."""
     months = monthly_anomalies(lines, period, ("TMAX",)).where("anomaly IS NOT NULL")
     return months.select("station_id", "year", "month", "anomaly")
 

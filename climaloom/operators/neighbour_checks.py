@@ -10,7 +10,6 @@ from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.functions.geo import CELL
 from climaloom.functions.layout import MISSING, N_SLOTS
 from climaloom.functions.statistics import pearson
-from climaloom.operators.lines import with_values
 from climaloom.operators.monthly import packed_series
 from climaloom.operators.neighbours import located_stations, nearest_neighbours, pairs_within
 from climaloom.operators.scoring import records_with_normals
@@ -23,7 +22,7 @@ def daily_outliers(
 ) -> DataFrame:
     """Days on which a station's TMAX anomaly is far from the median of at least two of its `k` nearest neighbours."""
     by_day = f"zip_with(values, means, (value, mean) -> IF(value != {MISSING}, value / 10D - mean, NULL)) AS anomalies"
-    records = with_values(records_with_normals(lines, "TMAX", period=period))
+    records = records_with_normals(lines, "TMAX", period=period)
     months = checkpoint(records.selectExpr("station_id", "year", "month", by_day))
     months = months.where("array_max(anomalies) IS NOT NULL")
 
@@ -61,17 +60,19 @@ def daily_outliers(
     return compared.where(above(F.expr("abs(anomaly - neighbour_median)"), max_difference))
 
 
-def pair_correlations(anomalies: DataFrame, stations: DataFrame, max_km: float = 100, min_months: int = 24) -> DataFrame:
+def pair_correlations(
+    anomalies: DataFrame, stations: DataFrame, max_km: float = 100, min_months: int = 24
+) -> DataFrame:
     """The correlation of monthly anomalies for every pair of stations within `max_km` that share enough months.
 
     Each series travels through the search as one array, so a pair is reduced in the task that finds it.
     """
-    gap = "IF(i = 0, 0, month - months[i - 1] - 1)"
+    gap = "array_repeat(double(NULL), IF(i = 0, 0, month - months[i - 1] - 1))"
     series = packed_series(anomalies).selectExpr(
         "station_id",
         "months[0] AS first",
         "element_at(months, -1) AS last",
-        f"flatten(transform(months, (month, i) -> array_append(array_repeat(double(NULL), {gap}), anomalies[i]))) AS by_month",
+        f"flatten(transform(months, (month, i) -> array_append({gap}, anomalies[i]))) AS by_month",
     )
     places = located_stations(stations).select("station_id", "latitude", "longitude")
     pairs = pairs_within(series.join(places, "station_id"), max_km).selectExpr(

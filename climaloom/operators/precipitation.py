@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.anomaly import above, below
-from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade
+from climaloom.functions.calendar import BASELINE_PERIOD, MONTHS, Period, decade
 from climaloom.operators.baseline import MONTH_KEY, normals
-from climaloom.operators.lines import clean_lines, of_elements, slots, station_records
+from climaloom.operators.lines import clean_lines, of_elements, slots, with_lead_in
 from climaloom.operators.monthly import MIN_DAYS_PER_MONTH, month_totals, normal_of
 from climaloom.plans.shaping import join_summary
 
@@ -18,32 +18,28 @@ WET_DAY_TENTHS = 10
 
 def yearly_extremes(lines: DataFrame, min_days: int = MIN_DAYS_PER_YEAR) -> DataFrame:
     """Per station-year: total, wet days, the wettest day, the wettest five days in a row and the longest dry spell."""
-    days = slots(station_records(lines, "PRCP")).where("value >= 0").select("station_id", "year", "date", "value")
-    year = Window.partitionBy("station_id", "year").orderBy("date")
-    is_dry = F.col("value") < WET_DAY_TENTHS
-    five_days = sum((F.lag("value", back).over(year) for back in range(1, 5)), F.col("value"))
-    marked = days.select(
-        "*",
-        F.when(F.datediff("date", F.lag("date", 4).over(year)) == 4, five_days).alias("five_days"),
-        # The calendar gains on the count of dry days at every wet or missing day, and only then.
-        (F.unix_date("date") - F.count_if(is_dry).over(year.rowsBetween(Window.unboundedPreceding, 0))).alias("spell"),
-    )
-    spells = marked.groupBy("station_id", "year", "spell").agg(
+    days = slots(with_lead_in(clean_lines(lines, "PRCP"), 4, "station_id", "year")).where("value >= 0")
+    five_days = [f"lead_in[day + {offset}]" for offset in range(-1, 4)]
+    months = days.groupBy("station_id", "year", "month", "month_length").agg(
         F.count("*").alias("n_days"),
-        F.count_if(is_dry).alias("dry_days"),
         F.sum("value").alias("total"),
         F.max("value").alias("one_day"),
-        F.max("five_days").alias("five_days"),
+        F.expr(f"max(IF(least({', '.join(five_days)}) >= 0, {' + '.join(five_days)}, NULL)) AS five_days"),
+        F.expr(f"bit_or(IF(value < {WET_DAY_TENTHS}, 1L << (month_length - day), 0)) AS dry_bits"),
     )
-    years = spells.groupBy("station_id", "year").agg(
+    # The year is spelled out with a 1 for each dry day, and its longest dry spell is its longest stretch of ones.
+    dry_days = "map_from_entries(collect_list(struct(month, lpad(bin(dry_bits), month_length, '0'))))"
+    calendar = ", ".join(f"coalesce(dry_days[{month}], '0')" for month in MONTHS)
+    years = months.groupBy("station_id", "year").agg(
         F.expr("int(sum(n_days)) AS n_days"),
         F.expr("sum(total) / 10D AS total_precip"),
-        F.expr("int(sum(n_days - dry_days)) AS wet_days"),
+        F.expr("int(sum(n_days - bit_count(dry_bits))) AS wet_days"),
         F.expr("max(one_day) / 10D AS max_1day"),
         F.expr("max(five_days) / 10D AS max_5day"),
-        F.expr("int(max(dry_days)) AS longest_dry_spell"),
+        F.expr(f"{dry_days} AS dry_days"),
     )
-    return years.where(F.col("n_days") >= min_days)
+    longest = f"length(array_max(split(concat({calendar}), '0+'))) AS longest_dry_spell"
+    return years.where(F.col("n_days") >= min_days).selectExpr("*", longest).drop("dry_days")
 
 
 def monthly_departures(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:

@@ -6,24 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import FIRST_YEAR, decade, month_length
-from climaloom.functions.layout import (
-    ELEMENTS,
-    FILE_SUFFIX,
-    FLAGS,
-    LINE_KEY,
-    LINE_WIDTH,
-    MISSING,
-    N_SLOTS,
-    line_bytes,
-    slot_value,
-    unless_missing,
-)
+from climaloom.functions.layout import ELEMENTS, FILE_SUFFIX, FLAGS, LINE_KEY, LINE_WIDTH, MISSING, N_SLOTS, value_on
 from climaloom.functions.statistics import share_within
 from climaloom.operators.lines import (
     flagged_slots,
+    lines_abreast,
     of_elements,
     slots,
-    station_records,
     with_comparable_values,
     with_values,
 )
@@ -46,21 +35,21 @@ def with_fault(lines: DataFrame, element_codes: DataFrame) -> DataFrame:
         .when(F.expr("exists(values, value -> value IS NULL)"), "bad_value")
         .when(F.size(F.array_remove(beyond_month, MISSING)) > 0, "impossible_day")
     )
-    judged = with_values(lines.join(known, "element", "left"))
+    judged = lines.join(known, "element", "left")
     return judged.select("line_id", "file_name", computed_once(reason).alias("reason"), "line_text")
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Line keys sent more than once: how often, in how many versions, and on how many days the versions disagree."""
-    keyed = lines.where("year IS NOT NULL AND month IS NOT NULL")
+    keyed = lines.where("year IS NOT NULL AND month IS NOT NULL").select(*LINE_KEY, "line_id", "line_text")
     repeated = keyed.groupBy(*LINE_KEY).count().where("count > 1")
     versions = (
-        with_comparable_values(join_summary(keyed, repeated, LINE_KEY, "left_semi"))
+        with_comparable_values(with_values(join_summary(keyed, repeated, LINE_KEY, "left_semi")))
         .groupBy(*LINE_KEY, "values")
         .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_line_id"))
     )
     # Every version has all 31 days, so each day of a key arrives at the same totals.
-    value = unless_missing(F.col("value"))
+    value = F.expr(f"nullif(value, {MISSING})")
     days = (
         versions.selectExpr("*", "posexplode_outer(values) AS (day, value)")
         .groupBy(*LINE_KEY, "day")
@@ -88,24 +77,24 @@ def flag_counts(lines: DataFrame) -> DataFrame:
 
 def implausible_values(lines: DataFrame, element_codes: DataFrame, stuck_days: int = 7) -> DataFrame:
     """One row per daily value and `problem`: 'out_of_range', 'min_above_max' or 'stuck' for `stuck_days` or more."""
-    month = Window.partitionBy("station_id", "year", "month")
-    tmax, tmin = (F.max(F.expr(f"IF(element = '{e}', line_text, NULL)")).over(month) for e in ("TMAX", "TMIN"))
-    element, value = F.col("element"), F.col("value")
+    with_partners = "stack(3, 'TMAX', tmax, tmin, 'TMIN', tmin, tmax, 'PRCP', prcp, NULL) AS (element, values, partner)"
     paired = (
-        station_records(lines, *ELEMENTS)
-        .withColumn("partner_text", F.when(element == "TMAX", tmin).when(element == "TMIN", tmax))
+        lines_abreast(lines, *ELEMENTS)
+        .selectExpr("station_id", "year", "month", with_partners)
         .join(element_codes.withColumnRenamed("element_code", "element"), "element", "left")
-        .withColumn("partner_bytes", line_bytes("partner_text"))
+        .selectExpr("*", "CASE element WHEN 'TMAX' THEN 1 WHEN 'TMIN' THEN -1 END AS side")
     )
-    partner = unless_missing(slot_value("day", "partner_bytes"))
-    # Only a value at the edge of its line or equal to one beside it can be part of a run; the rest skip the sort.
-    may_repeat = F.expr("day = 1 OR day = month_length") | value.isin(slot_value("day - 1"), slot_value("day + 1"))
-    suspicions = F.struct(
-        F.expr("value < lowest_reading OR value > highest_reading AS out_of_range"),
-        F.when(element == "TMAX", partner > value).otherwise(partner < value).alias("min_above_max"),
-        ((element != "PRCP") & may_repeat).alias("may_be_stuck"),
+    # Only a value at the edge of its line or equal to one beside it can be part of a run; the rest skip the shuffle.
+    may_repeat = "day IN (1, month_length) OR value IN (get(values, day - 2), get(values, day))"
+    suspects = slots(paired).selectExpr(
+        "station_id",
+        "date",
+        "element",
+        "value",
+        "value < lowest_reading OR value > highest_reading AS out_of_range",
+        f"side * (value - {value_on('day', 'partner')}) < 0 AS min_above_max",
+        f"side IS NOT NULL AND ({may_repeat}) AS may_be_stuck",
     )
-    suspects = slots(paired).select("station_id", "date", "element", "value", F.inline(F.array(suspicions)))
     same_value = ("station_id", "element", "value")
     run_length = F.count("*").over(Window.partitionBy(*same_value, "run"))
     judged = (

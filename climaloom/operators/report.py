@@ -35,7 +35,7 @@ def decade_summary(heat_cold: DataFrame) -> DataFrame:
         "ratio",
         F.expr("100D * heat_count / (heat_count + cold_count) AS heat_pct"),
         F.expr("100D * cold_count / (heat_count + cold_count) AS cold_pct"),
-        F.expr("CASE WHEN ratio > 1 THEN 'heat' WHEN ratio < 1 THEN 'cold' WHEN ratio = 1 THEN 'equal' END AS dominance"),
+        F.expr("CASE sign(ratio - 1) WHEN 1 THEN 'heat' WHEN -1 THEN 'cold' WHEN 0 THEN 'equal' END AS dominance"),
         (100 * (F.try_divide("ratio", previous_ratio) - 1)).alias("ratio_change_pct"),
     )
 

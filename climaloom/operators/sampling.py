@@ -33,7 +33,8 @@ def sample_lines(lines: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
 def sample_files(lines: DataFrame, percent: int = SAMPLE_PERCENT, seed: int = SEED) -> DataFrame:
     """Choose that percentage of each country's files, at least one. `weight` is the number of files each stands for."""
     files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
-    lots = checkpoint(files.withColumns({"country_code": country_code("file_name"), "lot": uniform_hash(seed, "file_name")}))
+    lot, country = uniform_hash(seed, "file_name"), country_code("file_name")
+    lots = checkpoint(files.withColumns({"country_code": country, "lot": lot}))
     quotas = lots.groupBy("country_code").agg(
         F.count("*").alias("n_files"), F.expr(f"({percent:d} * count(*) + 99) DIV 100 AS quota")
     )

@@ -5,12 +5,12 @@ A line meets its month's baseline in one join, and only then is split into days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.anomaly import anomaly_level, anomaly_type
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, TEMPERATURES
+from climaloom.functions.layout import ELEMENTS, TEMPERATURES, value_on
 from climaloom.operators.baseline import MONTH_KEY, block_sums, normals, pack_normals
 from climaloom.operators.lines import of_elements, slots, station_records
 from climaloom.plans.shaping import join_in_place, join_summary
@@ -20,18 +20,22 @@ def with_scores(readings: DataFrame) -> DataFrame:
     """Score rows that have an `element`, a `day`, a raw `value` and the `means` and `stddevs` of their month.
 
     Adds `temperature`, `avg_temperature`, `stddev_temperature`, `anomaly`, `z_score` and the class as a `level`.
+    Precipitation must come without a baseline.
     """
     scored = readings.selectExpr(
         "*",
         "IF(element != 'PRCP', value / 10D, NULL) AS temperature",
         "means[day - 1] AS avg_temperature",
         "stddevs[day - 1] AS stddev_temperature",
-    ).selectExpr(
-        "*",
-        "temperature - avg_temperature AS anomaly",
-        "try_divide(temperature - avg_temperature, stddev_temperature) AS z_score",
+        "value / 10D - means[day - 1] AS anomaly",
+        "try_divide(value / 10D - means[day - 1], stddevs[day - 1]) AS z_score",
     )
-    return scored.withColumn("level", anomaly_level(F.col("z_score")))
+    return scored.withColumn("level", anomaly_level("z_score"))
+
+
+def z_score_on(day: int | str) -> Column:
+    """The z-score of any day of a line that has its `means` and `stddevs`."""
+    return F.expr(f"try_divide({value_on(day)} / 10D - get(means, {day} - 1), get(stddevs, {day} - 1))")
 
 
 def score_against(lines: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def records_with_normals(lines: DataFrame, *elements: str, period: Period = BASE
 
 
 def scored_daily_values(lines: DataFrame, *elements: str, period: Period = BASELINE_PERIOD) -> DataFrame:
-    """Daily values scored against the daily values of the period, partitioned by station."""
+    """Daily temperatures scored against the daily values of the period, partitioned by station."""
     return with_scores(slots(records_with_normals(lines, *elements, period=period)))
 
 

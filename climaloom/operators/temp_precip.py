@@ -47,7 +47,9 @@ def network_correlation(months: DataFrame) -> DataFrame:
 def interpretation(r: Column) -> Column:
     """Strength and sign of a correlation in words, by the customary limits of 0.1, 0.3 and 0.5 (Cohen, 1988)."""
     size = F.abs(r)
-    strength = F.when(size < 0.1, "Negligible").when(size < 0.3, "Weak").when(size < 0.5, "Moderate").otherwise("Strong")
+    strength = (
+        F.when(size < 0.1, "Negligible").when(size < 0.3, "Weak").when(size < 0.5, "Moderate").otherwise("Strong")
+    )
     sign = F.when(r < 0, "negative").when(r > 0, "positive")
     return F.when(r.isNull(), "Undefined correlation").otherwise(F.concat_ws(" ", strength, sign, F.lit("correlation")))
 

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import decade
-from climaloom.operators.decades import heat_and_cold_counts
+from climaloom.operators.decades import station_decades
 from climaloom.operators.sampling import SEED
 from climaloom.plans.lineage import checkpoint
 
@@ -34,40 +34,31 @@ def heat_share_interval(
 ) -> DataFrame:
     """Each decade's share of heat among its anomalies, with a 95 percent bootstrap interval.
 
-    Whole stations are drawn, because the days of one station are far from independent. The draw is the exact
-    multinomial one, made in two steps so that no task sees all stations: first how many draws fall on each bucket of
-    stations, then on which stations of the bucket.
+    Whole stations are drawn, because the days of one station are far from independent. They are dealt into buckets
+    that are resampled independently, so no task sees more than about `stations_per_bucket` of them.
     """
-    counts = scored.where("year IS NOT NULL").groupBy("station_id", decade()).agg(*heat_and_cold_counts())
-    stations = checkpoint(counts.where("heat_count + cold_count > 0"))
+    stations = checkpoint(station_decades(scored))
     decades = stations.groupBy("decade").agg(
         F.count("*").alias("n_stations"), F.expr("100D * sum(heat_count) / sum(heat_count + cold_count) AS heat_pct")
     )
+    figures = ("decade", "n_stations", "heat_pct")
     bucket = F.expr(f"pmod(xxhash64(station_id), ceil(n_stations / {stations_per_bucket:d})) AS bucket")
-    members = F.sort_array(F.collect_list(F.array("heat_count", "cold_count")))
-    # Four-digit years make at most 1,100 decades.
-    buckets = stations.join(F.broadcast(decades), "decade").groupBy("decade", "n_stations", "heat_pct", bucket)
-    in_order = Window.partitionBy("decade").orderBy("bucket")
-    every_bucket = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layout = buckets.count().select(
-        "decade",
-        "bucket",
-        (F.row_number().over(in_order) - 1).alias("place"),
-        F.collect_list("count").over(every_bucket).alias("sizes"),
-    )
+    members = F.sort_array(F.collect_list(F.array("heat_count", "cold_count"))).alias("members")
+    # Years of four characters make at most 1,100 decades.
+    buckets = stations.join(F.broadcast(decades), "decade").groupBy(*figures, bucket).agg(members)
 
     @F.pandas_udf("array<array<bigint>>")
-    def resample(members: pd.Series, sizes: pd.Series, place: pd.Series) -> pd.Series:
-        rows = zip(members, sizes, place, strict=True)
-        return pd.Series([list(_resample_bucket(np.stack(m), s, p, n_resamples, seed)) for m, s, p in rows])
+    def resample(members: pd.Series, n_stations: pd.Series, buckets: pd.Series) -> pd.Series:
+        return pd.Series(
+            list(_resampled_counts(np.stack(counts), n, n_resamples, np.random.default_rng([seed, number])))
+            for counts, n, number in zip(members, n_stations, buckets, strict=True)
+        )
 
-    figures = ("decade", "n_stations", "heat_pct")
+    resamples = F.posexplode_outer(resample("members", "n_stations", "bucket")).alias("resample", "counts")
     shares = (
-        buckets.agg(members.alias("members"))
-        .join(layout, ["decade", "bucket"])
-        .select(*figures, F.posexplode_outer(resample("members", "sizes", "place")).alias("resample", "counts"))
+        buckets.select(*figures, resamples)
         .groupBy(*figures, "resample")
-        .agg(F.expr("100D * sum(counts[0]) / sum(counts[0] + counts[1]) AS share"))
+        .agg(F.expr("try_divide(100D * sum(counts[0]), sum(counts[0] + counts[1])) AS share"))
     )
     return shares.groupBy(*figures).agg(
         F.expr("percentile_disc(0.025) WITHIN GROUP (ORDER BY share) AS low_pct"),
@@ -75,8 +66,12 @@ def heat_share_interval(
     )
 
 
-def _resample_bucket(counts: np.ndarray, sizes: np.ndarray, place: int, n_resamples: int, seed: int) -> np.ndarray:
-    """This bucket's heat and cold counts in each resample. All buckets repeat the first step with the same seed."""
-    draws = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), n_resamples)[:, place]
-    times_drawn = np.random.default_rng([seed, 1 + place]).multinomial(draws, np.full(len(counts), 1 / len(counts)))
-    return times_drawn @ counts
+def _resampled_counts(counts: np.ndarray, n_stations: int, n_resamples: int, random: np.random.Generator) -> np.ndarray:
+    """A bucket's heat and cold counts in each resample.
+
+    Among many stations, the number of times that each is drawn is as good as independent of the others and follows a
+    Poisson distribution (Hanley and MacGibbon, 2006). Few stations share one bucket, and their draw is exact.
+    """
+    if len(counts) == n_stations:
+        return random.multinomial(n_stations, np.full(n_stations, 1 / n_stations), n_resamples) @ counts
+    return random.poisson(1, (n_resamples, len(counts))) @ counts

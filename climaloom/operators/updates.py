@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import is_real_month
-from climaloom.functions.layout import ELEMENTS, KEY_WIDTH, LINE_KEY, key_fields
-from climaloom.operators.lines import latest_lines, of_elements, paired_days
+from climaloom.functions.layout import ELEMENTS, KEY_WIDTH, LINE_KEY
+from climaloom.operators.lines import clean_lines, of_elements, paired_days, trusted_lines, with_line_key, with_values
 from climaloom.plans.ordering import numbered
 
 ISSUE_ORDER = ("issued_at", "update_id")
@@ -26,13 +26,13 @@ def _defect() -> Column:
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates that can be applied: line key, `issued_at`, `update_id` and `line_text`, null for a withdrawal."""
-    usable = updates.withColumns(key_fields()).where(_defect().isNull())
+    usable = with_line_key(updates).where(_defect().isNull())
     return usable.selectExpr(*LINE_KEY, *ISSUE_ORDER, "IF(change_type = 'upsert', line_text, NULL) AS line_text")
 
 
 def unusable_updates(updates: DataFrame) -> DataFrame:
     """The other updates, each once, with the `reason`."""
-    judged = updates.withColumns(key_fields()).select(*updates.columns, _defect().alias("reason"))
+    judged = with_line_key(updates).select(*updates.columns, _defect().alias("reason"))
     return judged.where("reason IS NOT NULL").distinct()
 
 
@@ -50,9 +50,11 @@ def not_yet_applied(last: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merged_lines(lines: DataFrame, last: DataFrame) -> DataFrame:
-    """Line key and `line_text` of the lines after the `last_updates`."""
-    untouched = lines.join(last, list(LINE_KEY), "left_anti").select(*LINE_KEY, "line_text")
-    return untouched.union(last.where("line_text IS NOT NULL").select(*LINE_KEY, "line_text"))
+    """The lines as they stand after the `last_updates`."""
+    untouched = lines.select(*LINE_KEY, "line_id", "line_text").join(last, list(LINE_KEY), "left_anti")
+    # An updated line is the only one of its key, so it needs no particular place in the load order.
+    updated = last.where("line_text IS NOT NULL").selectExpr(*LINE_KEY, "0L AS line_id", "line_text")
+    return with_values(untouched.union(updated))
 
 
 def version_history(lines: DataFrame, updates: DataFrame) -> DataFrame:
@@ -85,8 +87,9 @@ def version_history(lines: DataFrame, updates: DataFrame) -> DataFrame:
 def value_revisions(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The daily values that the updates add, change or remove. Only lines that an update touches are parsed."""
     last = of_elements(last_updates(updates), *ELEMENTS).where(is_real_month())
-    before = latest_lines(lines.join(last, list(LINE_KEY), "left_semi")).withColumnRenamed("line_text", "old_value")
-    both = last.withColumnRenamed("line_text", "new_value").join(before, list(LINE_KEY), "left")
+    before = clean_lines(lines.join(last, list(LINE_KEY), "left_semi"), *ELEMENTS)
+    after = trusted_lines(with_values(last), *ELEMENTS).selectExpr(*LINE_KEY, "values AS new_value")
+    both = after.join(before.withColumnRenamed("values", "old_value"), list(LINE_KEY), "left")
     revision = "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END"
     return (
         paired_days(both, "old_value", "new_value")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Rows of the matrix that a task holds in dense form at a time.
 _DENSE_ROWS = 1024
 
+_MAX_NEWTON_STEPS = 200
+
 
 def cross_products(variables: Sequence[str]) -> Column:
     """Aggregate: the upper triangle of X'X, row by row, for a few double columns or SQL expressions."""
@@ -32,7 +34,7 @@ def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
 
 
 def gram_matrix(sparse_rows: DataFrame, labels: np.ndarray) -> np.ndarray:
-    """X'X of a tall matrix whose columns have these sorted labels. A row is an array `entries` of (`label`, `value`)."""
+    """X'X of a tall matrix with these sorted column labels. A row is an array `entries` of (`label`, `value`)."""
     size = len(labels)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +68,21 @@ def ridge_weights(gram: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
     return np.linalg.solve(gram[:-1, :-1] + penalty * np.eye(n_features), gram[:-1, -1]).round(6)
 
 
+def logistic_weights(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Ridge logistic regression by Newton's method, on distinct examples that each occurred `counts` times."""
+    weights = np.zeros(features.shape[1])
+    for _ in range(_MAX_NEWTON_STEPS):
+        probability = 0.5 + 0.5 * np.tanh(features @ weights / 2)
+        slope = features.T @ (counts * (labels - probability)) - penalty * weights
+        curvature = (features.T * (counts * probability * (1 - probability))) @ features
+        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
+        # Far from the optimum a full step can overshoot.
+        weights += step / max(1.0, np.abs(features @ step).max())
+        if np.abs(step).max() < 1e-8:
+            break
+    return weights
+
+
 def fit_linear(rows: DataFrame, features: Sequence[str], target: str, penalty: float = 1.0) -> Column:
     """Ridge regression on a few non-null features in one aggregation. Returns the prediction as an expression."""
     variables = [*features, target]

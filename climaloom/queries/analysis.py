@@ -7,12 +7,13 @@ from collections.abc import Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.jobs.analyse import FIRST_RECENT_YEAR, AnalysisSettings, analyse_files, analyse_lines
 from climaloom.jobs.chain import ArchiveToReport
 from climaloom.jobs.publish import publish_lines
 from climaloom.jobs.report import build_report
 from climaloom.operators import baseline, decades, report, scoring, temp_precip
-from climaloom.operators.sampling import SAMPLE_FRACTION
+from climaloom.operators.sampling import SAMPLE_FRACTION, SEED, sample_lines
 from climaloom.plans.lineage import scratch_folder
 from climaloom.sources.archives import write_archives
 from climaloom.sources.results import ResultStore
@@ -20,9 +21,9 @@ from climaloom.sources.station_files import FILE_PATTERN, write_station_files
 from climaloom.sources.tables import read_archives, read_lines, read_table
 
 
-def calendar_day_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each station's 1981-2010 mean and spread for every calendar day and element."""
-    table = baseline.baseline_table(baseline.day_sums(read_lines(spark, data_dir)))
+def calendar_day_baseline(spark: SparkSession, data_dir: str, period: Period = BASELINE_PERIOD) -> DataFrame:
+    """Store each station's mean and spread within the period for every calendar day and element."""
+    table = baseline.calendar_days(read_lines(spark, data_dir), period)
     return ResultStore.scratch(spark).overwrite("baseline", table.drop("n_observations"))
 
 
@@ -63,6 +64,18 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.headline_figures(_heat_against_cold(spark, data_dir))
 
 
+def unscored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By decade, how many observations count as normal only because they can't be scored, and why."""
+    return decades.scoring_outcomes(scoring.scored_observations(read_lines(spark, data_dir)))
+
+
+def sampling_error(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+    """How far each decade's class shares are off when lines and baseline come from a sample."""
+    lines = read_lines(spark, data_dir)
+    sample = scoring.scored_temperatures(sample_lines(lines, fraction))
+    return decades.sample_against_whole(sample, scoring.scored_temperatures(lines))
+
+
 def temp_precip_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean maximum temperature and total precipitation of each station and month."""
     return temp_precip.station_months(read_lines(spark, data_dir))
@@ -86,10 +99,12 @@ def climate_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts_table(spark, "name", analyse_files(spark, f"{folder}/daily/{FILE_PATTERN}", f"{folder}/results"))
 
 
-def sampled_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job on a 13 percent sample of the lines; return its counts by decade and class."""
+def sampled_analysis_job(
+    spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """Run the main job on a sample of the lines, by default 13 percent; return its counts by decade and class."""
     store = ResultStore.scratch(spark)
-    analyse_lines(read_lines(spark, data_dir), store, AnalysisSettings(sample_fraction=SAMPLE_FRACTION))
+    analyse_lines(read_lines(spark, data_dir), store, AnalysisSettings(sample_fraction=fraction, seed=seed))
     return store.read("anomalies_by_decade")
 
 
@@ -107,12 +122,12 @@ def climate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain on the archives, as files; return the published comparison of heat and cold."""
+    """Run the whole chain on the archives, as files; return the published heat and cold of each known decade."""
     folder = scratch_folder(spark)
     write_archives(read_archives(spark, data_dir), f"{folder}/archives")
     chain = ArchiveToReport(spark, f"{folder}/archives", f"{folder}/output")
     chain.run()
-    return chain.published.read("heat_cold_comparison")
+    return chain.published.read("heat_cold_comparison").where("decade IS NOT NULL")
 
 
 def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

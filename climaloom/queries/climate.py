@@ -22,6 +22,11 @@ def heat_cold_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return decades.heat_cold_by_season(scored, read_table(spark, data_dir, "stations"))
 
 
+def heat_dominance_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At how many stations heat outweighs cold in each decade, every station counting once."""
+    return decades.dominance_among_stations(scored_temperatures(read_lines(spark, data_dir)))
+
+
 def baseline_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How temperatures change class when the baseline moves from 1981-2010 to 1991-2020."""
     return decades.class_changes(read_lines(spark, data_dir))
@@ -62,6 +67,11 @@ def annual_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.annual_indices(read_lines(spark, data_dir))
 
 
+def frost_free_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last spring frost, the first autumn frost and the growing season between them, per station and year."""
+    return extremes.frost_free_seasons(read_lines(spark, data_dir), read_table(spark, data_dir, "stations"))
+
+
 def monthly_station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly mean temperatures with their normals and anomalies."""
     return monthly.monthly_anomalies(read_lines(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climaloom.jobs.validate import validate_lines
-from climaloom.operators import coverage, duplicates, lines, quality
+from climaloom.operators import coverage, daily_reports, duplicates, lines, quality, updates
 from climaloom.sources.results import ResultStore
 from climaloom.sources.tables import read_lines, read_table
 
@@ -49,3 +49,15 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station ids that carry the same site's data, grouped."""
     return duplicates.duplicate_groups(read_lines(spark, data_dir))
+
+
+def reports_against_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the daily reports and the updated monthly lines tell different stories, by station and month."""
+    last = updates.last_updates(read_table(spark, data_dir, "line_updates"))
+    merged = updates.merged_lines(read_lines(spark, data_dir), last)
+    return daily_reports.compared_with_lines(read_table(spark, data_dir, "daily_reports"), merged)
+
+
+def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each country's daily reports take to arrive, and how many come twice or with a future date."""
+    return daily_reports.delays_by_country(read_table(spark, data_dir, "daily_reports"))

@@ -45,6 +45,11 @@ def global_anomaly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.global_series(gridded_anomalies(spark, data_dir))
 
 
+def zonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decade's anomaly by band of latitude, which shows whether the poles warm faster than the tropics."""
+    return grids.zonal_means(gridded_anomalies(spark, data_dir))
+
+
 def interpolated_anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decade's anomaly on a one-degree grid."""
     return grids.decade_map(*_anomalies_and_stations(spark, data_dir))

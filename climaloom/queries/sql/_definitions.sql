@@ -28,8 +28,9 @@ merged_lines AS (
 
 -- The names starting with both_ cover two editions of the data: as loaded, and merged with the updates.
 both_lines AS NOT MATERIALIZED (
-    SELECT *, line_id IS NOT DISTINCT FROM max(line_id) OVER (PARTITION BY edition, station_id, year, month, element) AS is_latest
+    SELECT *, line_id IS NOT DISTINCT FROM max(line_id) OVER same_key AS is_latest
     FROM (SELECT 'loaded' AS edition, * FROM lines UNION ALL BY NAME SELECT 'merged' AS edition, * FROM merged_lines)
+    WINDOW same_key AS (PARTITION BY edition, station_id, year, month, element)
 ),
 both_slots AS NOT MATERIALIZED (
     SELECT edition, line_id, is_latest, station_id, year, month, day, element,
@@ -136,10 +137,12 @@ cell_months AS (
 reports AS (SELECT DISTINCT *, nullif(reading, -9999) / 10 AS measured FROM daily_reports),
 current_reports AS (
     FROM reports WHERE station_id IS NOT NULL AND obs_date IS NOT NULL AND element_code IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element_code ORDER BY received_at DESC, report_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY station_id, obs_date, element_code ORDER BY received_at DESC, report_id DESC) = 1
 ),
 scored_reports AS (
     SELECT r.*, (measured - avg_temperature) / nullif(stddev_temperature, 0) AS z_score, round(z_score, 9) AS z
     FROM reports AS r JOIN baseline AS b
-        ON (b.station_id = r.station_id AND b.month = month(obs_date) AND b.day = day(obs_date) AND b.element = element_code)
+        ON b.station_id = r.station_id AND b.element = element_code
+        AND b.month = month(obs_date) AND b.day = day(obs_date)
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE kept AS (
     UNION ALL
     SELECT station_id, month, element, fewer, n, rounds + 1 FROM (
         SELECT *, [v FOR v IN readings IF round(abs(v - mean) / deviation, 9) <= 3] AS fewer
-        FROM (SELECT *, list_avg(readings) AS mean, list_stddev_samp(readings) AS deviation FROM kept) WHERE deviation > 0
+        FROM (SELECT *, list_avg(readings) AS mean, list_stddev_samp(readings) AS deviation FROM kept)
+        WHERE deviation > 0
     ) WHERE len(fewer) < len(readings)
 )
 SELECT station_id, month, element, len(readings) AS n_kept, n - n_kept AS n_removed, rounds,

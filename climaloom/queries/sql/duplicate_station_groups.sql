@@ -1,5 +1,6 @@
 WITH RECURSIVE months AS (
-    SELECT DISTINCT station_id, year, month, element, string_agg(coalesce(value, -9999)::VARCHAR, ',' ORDER BY day) AS readings
+    SELECT DISTINCT station_id, year, month, element,
+        string_agg(coalesce(value, -9999)::VARCHAR, ',' ORDER BY day) AS readings
     FROM slots WHERE element IN ('TMAX', 'TMIN')
     GROUP BY line_id, station_id, year, month, element HAVING count(value) >= 20 AND count(DISTINCT value) >= 5
 ), links AS (

@@ -1,12 +1,15 @@
 WITH RECURSIVE hot AS (
     SELECT *, row_number() OVER (ORDER BY date, cell_lat, cell_lon) AS id FROM (
         SELECT date, cell_lat, cell_lon FROM scored_daily JOIN located USING (station_id)
-        WHERE element = 'TMAX' AND z IS NOT NULL GROUP BY date, cell_lat, cell_lon HAVING 2 * count(*) FILTER (z > 2) >= count(*)
+        WHERE element = 'TMAX' AND z IS NOT NULL
+        GROUP BY date, cell_lat, cell_lon HAVING 2 * count(*) FILTER (z > 2) >= count(*)
     )
 ), touching AS MATERIALIZED (
     SELECT a.id, b.id AS other
-    FROM hot AS a, (VALUES (1, 0, 0), (-1, 0, 0), (0, 5, 0), (0, -5, 0), (0, 0, 5), (0, 0, -5)) AS steps(days, north, east), hot AS b
-    WHERE b.date = a.date + days AND b.cell_lat = a.cell_lat + north AND b.cell_lon = (a.cell_lon + east + 540) % 360 - 180
+    FROM hot AS a, hot AS b,
+        (VALUES (1, 0, 0), (-1, 0, 0), (0, 5, 0), (0, -5, 0), (0, 0, 5), (0, 0, -5)) AS steps(days, north, east)
+    WHERE b.date = a.date + days AND b.cell_lat = a.cell_lat + north
+        AND b.cell_lon = (a.cell_lon + east + 540) % 360 - 180
 ), reached AS (
     SELECT id, id AS other FROM hot
     UNION

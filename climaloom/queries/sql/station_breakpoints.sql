@@ -10,6 +10,7 @@ differences AS (
     WINDOW earlier AS (PARTITION BY station_id ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
         later AS (PARTITION BY station_id ORDER BY year, month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 )
-SELECT station_id, n::INT AS n_months, year AS break_year, month AS break_month, shift, shift ^ 2 * k * (n - k) / n AS score
+SELECT station_id, n::INT AS n_months, year AS break_year, month AS break_month,
+    shift, shift ^ 2 * k * (n - k) / n AS score
 FROM splits WHERE k >= 24 AND n - k >= 24
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY round(score, 9) DESC, k) = 1

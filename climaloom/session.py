@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints are only needed while a DataFrame still points at them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state grows with the stations, so it belongs on disk rather than in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The jobs share most of their generated code; keeping it saves compiling and warming it up again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column operation doubles the time it takes to build a plan.

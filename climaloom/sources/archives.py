@@ -152,7 +152,7 @@ def extract_members(archives: DataFrame, wanted: DataFrame, folder: str) -> int:
 
 
 def _shares_of_work(archives: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Archives with the `member_nos` that one task is to read. The rows are tiny for their work, hence the spreading."""
+    """Archives with the `member_nos` that one task is to read. Being tiny for their work, they are spread."""
     share = F.expr(f"member_no DIV {MEMBERS_PER_TASK} AS share")
     shares = wanted.groupBy("archive_id", share).agg(F.collect_list("member_no").alias("member_nos"))
     cores = archives.sparkSession.sparkContext.defaultParallelism

@@ -65,7 +65,8 @@ class KeyedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that were handed to `upsert` or `replace` for that version, those that emptied a key included."""
-        attempts = [folder for folder in takewhile(lambda f: f.number >= version, self._folders()) if folder.number == version]
+        recent = takewhile(lambda folder: folder.number >= version, self._folders())
+        attempts = [folder for folder in recent if folder.number == version]
         # An upsert that went on to write the whole table left its changes in a folder before that one.
         attempts.sort(key=lambda folder: folder.kind == "full")
         return self._scan([folder for folder in attempts if self._is_complete(folder)][:1]).select(*self._columns)

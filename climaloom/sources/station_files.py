@@ -19,33 +19,34 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaloom.functions.layout import FILE_SUFFIX, key_fields
+from climaloom.functions.layout import FILE_SUFFIX
+from climaloom.operators.lines import parse_lines
 from climaloom.sources.filesystem import CHUNK_BYTES, Location, open_store, read_chunks, write_staged
 
 FILE_PATTERN = f"*{FILE_SUFFIX}"
 
 
 def read_station_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every line of the files that match a pattern such as `folder/*.dly`: `file_name`, `line_text` and the line key.
+    """Every line of the files that match a pattern such as `folder/*.dly`, parsed and with its `file_name`.
 
     The name part of the pattern filters one listing of the folder; as a glob it would cost a request per file.
     """
     folder, name_pattern = posixpath.split(pattern)
-    return _keyed_lines(spark.read.option("pathGlobFilter", name_pattern).text(folder or "."))
+    return _parsed(spark.read.option("pathGlobFilter", name_pattern).text(folder or "."))
 
 
 def stream_station_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
     """`read_station_files` as a stream that picks up files as they land."""
     folder, name_pattern = posixpath.split(pattern)
     reader = spark.readStream.options(pathGlobFilter=name_pattern, maxFilesPerTrigger=files_per_batch)
-    return _keyed_lines(reader.text(folder or "."))
+    return _parsed(reader.text(folder or "."))
 
 
-def _keyed_lines(text: DataFrame) -> DataFrame:
+def _parsed(text: DataFrame) -> DataFrame:
     named = text.selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "make_valid_utf8(value) AS line_text"
     )
-    return named.withColumns(key_fields())
+    return parse_lines(named)
 
 
 def list_station_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,7 @@ def read_station_folder(spark: SparkSession, folder: str) -> DataFrame:
                         yield pa.record_batch({"file_name": [name] * len(lines), "line_text": lines})
 
     hidden = list_station_files(spark, folder).where("left(file_name, 1) IN ('.', '_')")
-    hidden_lines = hidden.mapInArrow(read, "file_name string, line_text string").withColumns(key_fields())
+    hidden_lines = parse_lines(hidden.mapInArrow(read, "file_name string, line_text string"))
     return read_station_files(spark, f"{folder}/{FILE_PATTERN}").union(hidden_lines)
 
 
@@ -131,7 +132,8 @@ def _write_range(batches: Iterator[pa.RecordBatch], target_uri: str, staging_uri
         if len(ends) == 2:
             whole = ends.pop()
             store.move(whole["path"], f"{target}/{whole['file_name']}")
-        ends.append({"file_name": name, "place": place, "path": write_staged(store, staging, map(itemgetter(1), chunks))})
+        path = write_staged(store, staging, map(itemgetter(1), chunks))
+        ends.append({"file_name": name, "place": place, "path": path})
     if ends:
         yield pa.RecordBatch.from_pylist(ends)
 

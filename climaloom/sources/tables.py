@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climaloom.functions.layout import key_fields
+from climaloom.operators.lines import with_line_key, with_values
 from climaloom.plans.shaping import spread
 
 SCHEMAS = {
     "station_lines": "line_id bigint, file_name string, line_text string",
     "station_archives": "archive_id bigint, archive_path string, uploaded_at timestamp, archive_bytes binary",
     "stored_objects": "object_key string, size_bytes bigint, modified_at timestamp",
-    "line_updates": "update_id bigint, change_type string, line_text string, issued_at timestamp, received_at timestamp",
+    "line_updates": (
+        "update_id bigint, change_type string, line_text string, issued_at timestamp, received_at timestamp"
+    ),
     "daily_reports": (
         "report_id bigint, station_id string, obs_date date, element_code string, reading int, received_at timestamp"
     ),
@@ -29,10 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`station_lines` with the line key parsed, which is the form that the operators take."""
-    lines = read_table(spark, data_dir, "station_lines").withColumns(key_fields())
+    """`station_lines`, parsed into the form that the operators take."""
+    keyed = with_line_key(read_table(spark, data_dir, "station_lines"))
     # These keys cut a hot station into 36 parts, and most later groupings can use the partitioning as it is.
-    return spread(lines, "station_id", "month", "element")
+    return with_values(spread(keyed, "station_id", "month", "element"))
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:

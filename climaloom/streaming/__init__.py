@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-None of them uses a watermark: old years and late corrections are the normal case for this data, and the results must
-not depend on the order or the batches in which input arrives.
+By default none of them uses a watermark: old years and late corrections are the normal case for this data, and the
+results must not depend on the order or the batches in which input arrives. The jobs that remember every report id
+take a `max_disorder`, such as '45 days', which bounds that state for a feed that is known to stay within it.
 """

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from climaloom.functions.layout import ELEMENTS, key_fields
+from climaloom.functions.layout import ELEMENTS
 from climaloom.operators.deliveries import COPY_ORDER, broken_archives, delivered_files, newest_copies
-from climaloom.operators.lines import of_elements, slots
+from climaloom.operators.lines import of_elements, parse_lines, slots
 from climaloom.plans.concurrency import side_by_side
 from climaloom.plans.lineage import checkpoint
 from climaloom.sources.archives import catalog_archives, read_member_lines
 from climaloom.streaming.job import StreamingJob
 
+_FILES = "file_name string, uploaded_at timestamp, archive_id bigint, member_no int, n_lines bigint"
+
 
 class ArchiveIngest(StreamingJob):
     """Keeps `lines`, the newest copy of every station file, from a stream of archives in any order.
@@ -24,15 +26,13 @@ class ArchiveIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.files = self._table(
-            "files", "file_name string, uploaded_at timestamp, archive_id bigint, member_no int, n_lines bigint", ["file_name"]
-        )
+        self.files = self._table("files", _FILES, ["file_name"])
         self.lines = self._table("lines", "file_name string, line_no bigint, line_text string", ["file_name"])
         self.quarantine = self._table("quarantine", "archive_id bigint, problem string", ["archive_id"])
 
     def result(self) -> DataFrame:
         """Each file with its `archive_id`, `n_lines` and the `n_observations` in its stored lines."""
-        observed = slots(of_elements(self.lines.read().withColumns(key_fields()), *ELEMENTS))
+        observed = slots(of_elements(parse_lines(self.lines.read()), *ELEMENTS))
         counted = self.files.read().join(observed.groupBy("file_name").count(), "file_name", "left")
         return counted.selectExpr("file_name", "archive_id", "n_lines", "coalesce(count, 0) AS n_observations")
 

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, LINE_KEY
+from climaloom.functions.layout import LINE_KEY
 from climaloom.jobs.refresh import LineTable
-from climaloom.operators.baseline import MONTH_KEY, baseline_table, block_sums, days_of_blocks
-from climaloom.operators.decades import class_counts, class_totals
-from climaloom.operators.lines import observations, of_elements
+from climaloom.operators.baseline import BLOCK_KEY, BLOCK_SCHEMA, baseline_lines, baseline_table, block_sums
+from climaloom.operators.decades import CLASS_KEY, CLASS_SCHEMA, added_counts, class_counts, class_totals
+from climaloom.operators.lines import observations
 from climaloom.operators.scoring import score_against
 from climaloom.streaming.job import StreamingJob
 
 _OBSERVATIONS = (
-    "station_id string, date date, year int, month int, day int, element string, temperature double, precipitation double"
-)
-_BLOCK_SUMS = (
-    "station_id string, month int, element string, first_day int, days array<struct<n: bigint, total: bigint, squares: bigint>>"
+    "station_id string, date date, year int, month int, day int, element string,"
+    " temperature double, precipitation double"
 )
 
 
@@ -39,14 +36,14 @@ class RunningBaseline(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, period: Period = BASELINE_PERIOD):
         super().__init__(spark, location)
         self._period = period
-        self._sums = self._table("baseline", _BLOCK_SUMS, [*MONTH_KEY, "first_day"])
+        self._sums = self._table("baseline", BLOCK_SCHEMA, BLOCK_KEY)
 
     def result(self) -> DataFrame:
-        return baseline_table(days_of_blocks(self._sums.read()))
+        return baseline_table(self._sums.read())
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        counted = of_elements(feed, *ELEMENTS).where(self._period.holds_year())
-        return block_sums(counted, self._period).writeStream.outputMode("update").foreachBatch(self._sums.upsert)
+        sums = block_sums(baseline_lines(feed, self._period), self._period)
+        return sums.writeStream.outputMode("update").foreachBatch(self._sums.upsert)
 
 
 class RunningDecadeCounts(StreamingJob):
@@ -55,9 +52,7 @@ class RunningDecadeCounts(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, baseline: DataFrame):
         super().__init__(spark, location)
         self._baseline = baseline
-        self._counts = self._table(
-            "anomalies_by_decade", "decade int, anomaly_type string, count bigint", ["decade", "anomaly_type"]
-        )
+        self._counts = self._table("anomalies_by_decade", CLASS_SCHEMA, CLASS_KEY)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -67,8 +62,8 @@ class RunningDecadeCounts(StreamingJob):
         return feed.writeStream.foreachBatch(self._add)
 
     def _add(self, lines: DataFrame, batch_id: int) -> None:
-        both = self._counts.read(before=batch_id).union(class_counts(class_totals(score_against(lines, self._baseline))))
-        self._counts.replace(both.groupBy("decade", "anomaly_type").agg(F.sum("count").alias("count")), batch_id)
+        arrived = class_counts(class_totals(score_against(lines, self._baseline)))
+        self._counts.replace(added_counts(self._counts.read(before=batch_id).union(arrived)), batch_id)
 
 
 class LineUpserts(StreamingJob):

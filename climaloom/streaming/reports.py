@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from climaloom.functions.anomaly import anomaly_type
-from climaloom.functions.calendar import utc_date
 from climaloom.functions.layout import ELEMENTS, MISSING, TEMPERATURES, country_code
-from climaloom.operators.daily_reports import current_reading, current_reports, scored_reports
+from climaloom.operators.daily_reports import current_reading, current_reports, delay_days, scored_reports
 from climaloom.plans.concurrency import side_by_side
 from climaloom.plans.ordering import run_id
 from climaloom.sources.tables import SCHEMAS
@@ -28,8 +27,19 @@ def _cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _each_once(reports: DataFrame, max_disorder: str | None) -> DataFrame:
+    """Drop repeated deliveries. Ids are remembered for ever, unless the feed is only so far out of order."""
+    if max_disorder is None:
+        return reports.dropDuplicates(["report_id"])
+    return reports.withWatermark("received_at", max_disorder).dropDuplicatesWithinWatermark(["report_id"])
+
+
 class ExtremeAlerts(StreamingJob):
-    """Appends one alert per temperature report in an extreme class. Only the ids of alerts are kept as state."""
+    """Appends one alert per temperature report in an extreme class.
+
+    The stored alerts are the only memory that this needs. Without a state store, adaptive execution stays free to
+    split a busy station's reports in the join with the baseline.
+    """
 
     _SCHEMA = (
         "report_id bigint, station_id string, obs_date date, element_code string,"
@@ -39,16 +49,19 @@ class ExtremeAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, baseline: DataFrame):
         super().__init__(spark, location)
         self._baseline = baseline
+        self.alerts = self._table("alerts", self._SCHEMA, ["report_id"])
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.location}/alerts")
+        return self.alerts.read()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        scored = scored_reports(feed.where(F.col("element_code").isin(*TEMPERATURES)), self._baseline)
-        alerts = scored.where("abs(level) = 2").select(
-            "report_id", "station_id", "obs_date", "element_code", "temperature", "z_score", anomaly_type().alias("anomaly_type")
-        )
-        return alerts.dropDuplicates(["report_id"]).writeStream.format("parquet").option("path", f"{self.location}/alerts")
+        return feed.where(F.col("element_code").isin(*TEMPERATURES)).writeStream.foreachBatch(self._alert)
+
+    def _alert(self, reports: DataFrame, batch_id: int) -> None:
+        raised = self.alerts.read(before=batch_id)
+        extreme = scored_reports(reports, self._baseline).where("abs(level) = 2")
+        due = extreme.withColumn("anomaly_type", anomaly_type()).select(*raised.columns).distinct()
+        self.alerts.upsert(due.join(raised, "report_id", "left_anti"), batch_id)
 
 
 class WeeklySummary(StreamingJob):
@@ -60,8 +73,9 @@ class WeeklySummary(StreamingJob):
 
     _KEY = ("country_code", "week_start", "element_code")
 
-    def __init__(self, spark: SparkSession, location: str, max_delay_days: int = 7):
+    def __init__(self, spark: SparkSession, location: str, max_delay_days: int = 7, max_disorder: str | None = None):
         super().__init__(spark, location)
+        self._max_disorder = max_disorder
         self._max_delay_days = max_delay_days
         self._weeks = self._table(
             "weeks",
@@ -85,9 +99,9 @@ class WeeklySummary(StreamingJob):
         usable = feed.dropna(subset=["station_id", "obs_date"]).where(
             F.col("element_code").isin(*ELEMENTS) & (F.col("reading") != MISSING)
         )
-        delay = F.datediff(utc_date("received_at"), "obs_date")
+        delay = delay_days()
         timing = F.when(delay < 0, "future").when(delay > self._max_delay_days, "late").otherwise("on_time")
-        return usable.dropDuplicates(["report_id"]).withColumn("timing", timing).writeStream.foreachBatch(self._add)
+        return _each_once(usable, self._max_disorder).withColumn("timing", timing).writeStream.foreachBatch(self._add)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         with _cached(batch) as reports:
@@ -118,7 +132,8 @@ class DailyRange(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._pairs = self._table("pairs", "station_id string, obs_date date, tmax int, tmin int", ["station_id", "obs_date"])
+        schema = "station_id string, obs_date date, tmax int, tmin int"
+        self._pairs = self._table("pairs", schema, ["station_id", "obs_date"])
 
     def result(self) -> DataFrame:
         return self._pairs.read().selectExpr(
@@ -148,19 +163,21 @@ class ReportingSessions(StreamingJob):
     end. So the sessions of a very busy station are put together from a few spans, not from all of its reports.
     """
 
-    def __init__(self, spark: SparkSession, location: str, max_silence_hours: int = 48):
+    def __init__(
+        self, spark: SparkSession, location: str, max_silence_hours: int = 48, max_disorder: str | None = None
+    ):
         super().__init__(spark, location)
+        self._max_disorder = max_disorder
         self._max_silence_micros = max_silence_hours * 3600 * 10**6
-        self._sessions = self._table(
-            "sessions", "station_id string, first_received timestamp, last_received timestamp, n_reports bigint", ["station_id"]
-        )
+        schema = "station_id string, first_received timestamp, last_received timestamp, n_reports bigint"
+        self._sessions = self._table("sessions", schema, ["station_id"])
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         contacts = feed.where("station_id IS NOT NULL").select("report_id", "station_id", "received_at")
-        return contacts.dropDuplicates(["report_id"]).writeStream.foreachBatch(self._extend)
+        return _each_once(contacts, self._max_disorder).writeStream.foreachBatch(self._extend)
 
     def _extend(self, batch: DataFrame, batch_id: int) -> None:
         joined = (
@@ -172,12 +189,11 @@ class ReportingSessions(StreamingJob):
         in_time = Window.partitionBy("station_id").orderBy("first_received", "last_received")
         silence = first - F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         with _cached(batch) as contacts:
-            spans = (
-                contacts.selectExpr("station_id", "received_at AS first_received", "received_at AS last_received", "1L AS n_reports")
-                .groupBy("station_id", F.floor(first / self._max_silence_micros).alias("stretch"))
-                .agg(*joined)
-                .drop("stretch")
+            instants = contacts.selectExpr(
+                "station_id", "received_at AS first_received", "received_at AS last_received", "1L AS n_reports"
             )
+            stretch = F.floor(first / self._max_silence_micros).alias("stretch")
+            spans = instants.groupBy("station_id", stretch).agg(*joined).drop("stretch")
             sessions = (
                 self._sessions.read_keys(contacts, before=batch_id)
                 .union(spans)
@@ -196,10 +212,10 @@ class HeatWaves(StreamingJob):
         super().__init__(spark, location)
         self._baseline = baseline
         self._min_days = min_days
-        self._hot_days = self._table("hot_days", "station_id string, date date, temperature double", ["station_id", "date"])
-        self._waves = self._table(
-            "waves", "station_id string, start_date date, end_date date, n_days int, peak_temperature double", ["station_id"]
-        )
+        day_schema = "station_id string, date date, temperature double"
+        wave_schema = "station_id string, start_date date, end_date date, n_days int, peak_temperature double"
+        self._hot_days = self._table("hot_days", day_schema, ["station_id", "date"])
+        self._waves = self._table("waves", wave_schema, ["station_id"])
 
     def result(self) -> DataFrame:
         return self._waves.read()

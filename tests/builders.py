@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from climaloom.functions.layout import key_fields
+from climaloom.operators.lines import parse_lines
 from climaloom.sources.tables import SCHEMAS
 
 STATION = "XA000000001"
@@ -57,7 +57,7 @@ def line_rows(texts: Iterable[str]) -> list[tuple]:
 
 def lines_of(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
     """Texts as the operators take them, loaded in this order."""
-    return table(spark, "station_lines", line_rows(texts)).withColumns(key_fields())
+    return parse_lines(table(spark, "station_lines", line_rows(texts)))
 
 
 def stations_at(spark: SparkSession, places: Mapping[str, tuple[float, float]]) -> DataFrame:

@@ -14,8 +14,15 @@ from tests.odd_tables import odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # Generated code runs too briefly here to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

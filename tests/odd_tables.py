@@ -10,6 +10,7 @@ import tarfile
 from collections.abc import Iterator
 from datetime import date, timedelta
 
+from climaloom.functions.layout import ELEMENTS
 from tests.builders import at, line, tar
 
 BUSY = "XAW00000000"
@@ -30,6 +31,7 @@ PLACES = {
     "XA000000011": (math.nan, 5.0),
 }
 WITH_LONG_RECORDS = list(PLACES)[:10]
+HEIGHTS = [None, -999.9, 12.0, 800.0]
 
 
 def odd_tables() -> dict[str, list[tuple]]:
@@ -42,7 +44,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "stored_objects": list(_objects(lines)),
         "line_updates": list(_updates(draw, texts)),
         "daily_reports": list(_reports(draw)),
-        "stations": [(name, *place, draw.choice([None, -999.9, 12.0, 800.0]), " Å ") for name, place in PLACES.items()],
+        "stations": [(name, *place, draw.choice(HEIGHTS), " Å ") for name, place in PLACES.items()],
         "countries": [("XA", "Aland", "North"), ("XB", "Beland", "North")],
         "element_codes": [
             ("TMAX", "highest", "degC", 10, -900, 600),
@@ -73,13 +75,13 @@ def _ordinary_lines(draw: random.Random) -> Iterator[str]:
     for station in [*WITH_LONG_RECORDS, *[BUSY] * 4]:
         for year in (1969, 1980, 1981, *range(2004, 2012), 2019, 2020):
             for month in range(1, 13):
-                yield from (_month(draw, station, year, month, e) for e in ("TMAX", "TMIN", "PRCP") if draw.random() < 0.98)
+                yield from (_month(draw, station, year, month, e) for e in ELEMENTS if draw.random() < 0.98)
 
 
 def _planted_lines() -> Iterator[str]:
     for year in range(1999, 2011):
         for month in range(1, 13):
-            yield from (line(year, month, [77] * 31, element, "XACONSTANT0") for element in ("TMAX", "TMIN", "PRCP"))
+            yield from (line(year, month, [77] * 31, element, "XACONSTANT0") for element in ELEMENTS)
     # Stuck for exactly seven days across the new year, and for only six.
     yield line(1995, 12, {**dict.fromkeys(range(1, 7), 5), 31: 8})
     yield line(1996, 1, [8] * 6 + [9])
@@ -164,6 +166,7 @@ def _archives(texts: list[str]) -> Iterator[tuple]:
 def _objects(lines: list[tuple]) -> Iterator[tuple]:
     loaded = sum(len(text.encode()) + 1 for _, name, text in lines if name == "XA000000003.dly")
     sizes = {"daily/XA000000003.dly": loaded, "daily/XA000000002.dly": 5, "daily/empty.dly": 0, "daily/other.dly": 9}
-    elsewhere = ("daily/", "daily/old/XA000000001.dly", "Daily/XB000000004.dly", "daily/a.dly.tmp", "b.dly", "/c.dly", "")
+    look_alikes = ("daily/", "daily/old/XA000000001.dly", "Daily/XB000000004.dly", "daily/a.dly.tmp")
+    elsewhere = (*look_alikes, "b.dly", "/c.dly", "")
     for hours, (key, size) in enumerate({**sizes, **dict.fromkeys(elsewhere, 0)}.items()):
         yield key, size, at(hours)
