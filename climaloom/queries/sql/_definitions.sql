@@ -119,7 +119,8 @@ located AS (
     SELECT *,
         least(5 * floor(latitude / 5), 85)::INT AS cell_lat,
         CASE WHEN longitude = 180 THEN -180 ELSE 5 * floor(longitude / 5) END::INT AS cell_lon
-    FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    FROM stations
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT isnan(latitude + longitude)
 ),
 distances AS (
     SELECT a.station_id, b.station_id AS neighbour_id,

@@ -22,7 +22,8 @@ from climaloom.streaming.job import StreamingJob
 def _cached(batch: DataFrame) -> Iterator[DataFrame]:
     """A batch that is used twice would otherwise go through the state store twice."""
     try:
-        yield batch.persist()
+        batch.persist().count()
+        yield batch
     finally:
         batch.unpersist()
 

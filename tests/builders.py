@@ -6,6 +6,7 @@ import io
 import tarfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,13 @@ def tar(*members: tuple[str, bytes | str], **special: bytes) -> bytes:
     return buffer.getvalue()
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    collected = (frame.select(*columns) if columns else frame).collect()
-    return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
+    chosen = frame.select(list(columns)) if columns else frame
+    found = (row.values() for row in chosen.to_pylist()) if isinstance(chosen, pa.Table) else chosen.collect()
+    return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_in(folder: Path) -> dict[str, bytes]:
+    """Everything that a flat folder holds; a subfolder left behind is an error."""
+    return {path.name: path.read_bytes() for path in folder.iterdir()}

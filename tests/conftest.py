@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,10 +48,25 @@ def dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> It
         tables.close()
 
 
-@pytest.fixture(params=["odd", "sf0.01"])
-def data(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset]) -> Dataset:
-    """Runs the test on the awkward tables and on realistic ones."""
-    return dataset(request.param)
+@pytest.fixture(scope="module", autouse=True)
+def start_queries_early(request: pytest.FixtureRequest, dataset: Callable[[str], Dataset]) -> None:
+    """Sets off the queries of all the module's tests that are parametrized by a query `name` and `tables`."""
+    for test in request.session.items:
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if test.module is request.module and {"name", "tables"} <= parameters.keys():
+            dataset(parameters["tables"]).start(parameters["name"])
+
+
+@pytest.fixture
+def data(dataset: Callable[[str], Dataset], tables: str) -> Dataset:
+    """The input tables that the test is parametrized with."""
+    return dataset(tables)
+
+
+@pytest.fixture
+def result(data: Dataset, name: str) -> pd.DataFrame:
+    """What the query that the test is parametrized with makes of those tables."""
+    return data.result(name).to_pandas()
 
 
 @pytest.fixture

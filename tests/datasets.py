@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import SparkSession
 
 from climaloom.queries import all_queries, with_definitions
@@ -19,8 +20,14 @@ from climaloom.sources.tables import SCHEMAS
 from tests.builders import arrow_table
 
 
+def query(name: str, *tables: str) -> pytest.MarkDecorator:
+    """Gives a test the `result` of a query and its `data`, by default on the awkward tables and on realistic ones."""
+    return pytest.mark.parametrize(("name", "tables"), [(name, each) for each in tables or ("odd", "sf0.01")])
+
+
 def write_tables(folder: Path, rows_by_table: Mapping[str, Iterable[tuple]]) -> Path:
     """All input tables; those that aren't given are empty."""
+    folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, rows_by_table.get(name, ())), folder / f"{name}.parquet")
     return folder
@@ -51,9 +58,6 @@ class Dataset:
         """The query's result, computed once per test session."""
         return self.start(name).result()
 
-    def frame(self, name: str) -> pd.DataFrame:
-        return self.result(name).to_pandas()
-
     def sql(self, statement: str) -> pa.Table:
         """A statement that may use the shared terms, such as `daily_values`."""
         return self.duckdb.sql(with_definitions(statement)).to_arrow_table()

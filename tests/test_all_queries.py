@@ -9,21 +9,13 @@ WITH_SQL = [name for name in all_queries() if plain_sql(name)]
 WITHOUT_SQL = [name for name in all_queries() if name not in WITH_SQL]
 
 
-@pytest.fixture(scope="module", autouse=True)
-def start_selected_queries(request, dataset):
-    for item in request.session.items:
-        if item.module is request.module:
-            dataset(item.callspec.params["tables"]).start(item.callspec.params["name"])
-
-
 @pytest.mark.parametrize("tables", ["odd", "sf0.01", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_states(dataset, name, tables):
-    data = dataset(tables)
+def test_query_returns_what_its_sql_states(data, name):
     assert_same_rows(data.result(name), data.duckdb.sql(plain_sql(name)).to_arrow_table())
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_gives_no_rows_without_input(dataset, name, tables):
-    assert dataset(tables).result(name).num_rows == 0
+def test_query_gives_no_rows_without_input(result):
+    assert result.empty
