@@ -13,7 +13,9 @@ from climaloom.jobs.analyse import FIRST_RECENT_YEAR, AnalysisSettings, analyse_
 from climaloom.jobs.chain import STAGES, ArchiveToReport
 from climaloom.jobs.extract import expand_archives, extract_archives, resume_extraction
 from climaloom.jobs.publish import publish_analysis
+from climaloom.jobs.refresh import LineTable, StoredBaseline
 from climaloom.jobs.report import build_report
+from climaloom.jobs.validate import validate_lines
 from climaloom.operators.baseline import normals
 from climaloom.operators.sampling import SEED
 from climaloom.queries import all_queries
@@ -21,6 +23,7 @@ from climaloom.session import build_session
 from climaloom.sources.archives import find_archives
 from climaloom.sources.results import ResultStore
 from climaloom.sources.station_files import FILE_PATTERN, list_station_files, read_station_files, stream_station_files
+from climaloom.sources.tables import read_lines, read_table
 from climaloom.streaming.archives import ArchiveIngest
 from climaloom.streaming.feeds import read_feed
 from climaloom.streaming.lines import LineUpserts, ObservationIngest, RunningBaseline, RunningDecadeCounts
@@ -40,11 +43,13 @@ _STREAMS = {
     "heat-waves": (HeatWaves, "daily_reports"),
 }
 _NEED_A_BASELINE = (RunningDecadeCounts, ExtremeAlerts, HeatWaves)
+_REFRESHABLE = {"lines": LineTable, "baseline": StoredBaseline}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; a failed job ends it with an exception."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("climaloom").setLevel(logging.INFO)
@@ -88,6 +93,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     ArchiveToReport(spark, args.archives, args.output, _settings(args)).run(args.only, args.resume)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sort the table of station lines into accepted and quarantined ones."""
+    element_codes = read_table(spark, args.data_dir, "element_codes")
+    validate_lines(read_lines(spark, args.data_dir), element_codes, ResultStore(spark, args.output, args.format))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the line updates into stored lines or a stored baseline, which the first run builds."""
+    stored = _REFRESHABLE[args.table](spark, args.output)
+    if not stored.is_loaded():
+        stored.load(read_lines(spark, args.data_dir))
+    stored.merge(read_table(spark, args.data_dir, "line_updates"))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from the files that land in a folder."""
     job_type, table = _STREAMS[args.job]
@@ -136,9 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     extract, expand, run = (add(command, "archives", "output") for command in (_extract, _expand, _run))
     analyse = add(_analyse, "pattern", "output")
     publish, report = (add(command, "results", "output") for command in (_publish, _report))
-    stream, query = add(_stream), add(_query)
+    validate = add(_validate, "data_dir", "output")
+    refresh, stream, query = add(_refresh), add(_stream), add(_query)
 
-    for options in (expand, analyse, publish, report, query):
+    for options in (expand, analyse, publish, report, validate, query):
         options.add_argument("--format", default="parquet", help="format of the tables written (default: parquet)")
     for options in (publish, report):
         options.add_argument("--input-format", default="parquet", help="format of the tables read (default: parquet)")
@@ -152,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     run.add_argument("--only", nargs="+", choices=STAGES, default=STAGES, help="run just these stages")
 
+    refresh.add_argument("table", choices=_REFRESHABLE)
+    refresh.add_argument("data_dir")
+    refresh.add_argument("output")
+
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("feed")
     stream.add_argument("output")

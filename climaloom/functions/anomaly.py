@@ -30,7 +30,7 @@ def below(value: Column, limit: float) -> Column:
 
 def billionths(value: Column) -> Column:
     """A sort key under which values that agree to nine decimals tie."""
-    return F.floor(value * 1e9 + 0.5)
+    return F.rint(value * 1e9)
 
 
 def anomaly_level(z_score: str) -> Column:

@@ -6,8 +6,6 @@ three one-character flags. No expression here fails on damaged text; what can't
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ LINE_KEY = ("station_id", "year", "month", "element")
 DAYS = range(1, N_SLOTS + 1)
 EMPTY_SLOT = str(MISSING).ljust(SLOT_WIDTH)
 
+_SLOT_VALUE = f"try_cast(string(substr(bytes, start, {VALUE_WIDTH})) AS int)"
 _SLOTS_BEGUN = f"greatest(int(ceil((length(line_text) - {KEY_WIDTH}) / {SLOT_WIDTH})), 0)"
 
 
@@ -63,34 +62,30 @@ def line_bytes() -> Column:
 
 def slot_values() -> Column:
     """The 31 raw integers of `line_bytes` as an array; an unreadable one is null."""
-    return _integers(_value_field(day) for day in DAYS)
+    return _each_slot(_SLOT_VALUE)
 
 
 def unflagged_values() -> Column:
     """`slot_values`, with null for every value that failed a quality check."""
-    return _integers(f"IF({_qflag_field(day)} = binary(' '), {_value_field(day)}, NULL)" for day in DAYS)
-
-
-def _integers(fields: Iterable[str]) -> Column:
-    # Casting the array generates one loop, where 31 casts would make the method too long for the JVM to compile.
-    return F.expr(f"try_cast(CAST(array({', '.join(fields)}) AS array<string>) AS array<int>)")
+    return _each_slot(f"IF(substr(bytes, start + {_flag_offset('qflag')}, 1) = binary(' '), {_SLOT_VALUE}, NULL)")
 
 
-def _slot_start(day: int) -> int:
-    return KEY_WIDTH + 1 + SLOT_WIDTH * (day - 1)
+def _each_slot(reading: str) -> Column:
+    """An array of what a SQL expression makes of the line's `bytes` and the `start` of each slot.
 
-
-def _value_field(day: int) -> str:
-    return f"substr(line_bytes, {_slot_start(day)}, {VALUE_WIDTH})"
+    The outer `transform` only gives the bytes a name. Without it, Spark would work them out anew for every slot.
+    """
+    starts = f"sequence({KEY_WIDTH + 1}, {LINE_WIDTH}, {SLOT_WIDTH})"
+    return F.expr(f"transform(array(line_bytes), bytes -> transform({starts}, start -> {reading}))[0]")
 
 
-def _qflag_field(day: int) -> str:
-    return f"substr(line_bytes, {_slot_start(day) + VALUE_WIDTH + FLAGS.index('qflag')}, 1)"
+def _flag_offset(flag: str) -> int:
+    return VALUE_WIDTH + FLAGS.index(flag)
 
 
 def slot_flag(flag: str) -> Column:
     """One of the three flags of `day`, null for a space. Only the rare non-ASCII flag is looked up in the text."""
-    position = f"{_slot_start(0) + VALUE_WIDTH + FLAGS.index(flag)} + {SLOT_WIDTH} * day"
+    position = f"{KEY_WIDTH + 1 + _flag_offset(flag)} + {SLOT_WIDTH} * (day - 1)"
     byte = f"string(substr(line_bytes, {position}, 1))"
     return F.expr(f"CASE {byte} WHEN ' ' THEN NULL WHEN '?' THEN substr(line_text, {position}, 1) ELSE {byte} END")
 

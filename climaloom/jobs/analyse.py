@@ -70,9 +70,7 @@ def analyse_lines(
     spark = lines.sparkSession
     if settings.sample_fraction is not None:
         lines = sample_lines(lines, settings.sample_fraction, settings.seed)
-    # Lines of other elements are only counted, so they needn't be decoded.
-    analysed = lines.withColumn("line_text", F.when(F.col("element").isin(*ELEMENTS), F.col("line_text")))
-    lines = scratch_table(with_values(analysed).select(*LINE_KEY, "values"))
+    lines = _decoded_once(lines)
 
     n_lines, n_observations, (n_baseline, n_anomalies), _ = side_by_side(
         spark,
@@ -90,6 +88,14 @@ def analyse_lines(
     return counts
 
 
+def _decoded_once(lines: DataFrame) -> DataFrame:
+    """The lines in a scratch table of evenly sized files, however small or large the files that they came from."""
+    # Lines of other elements are only counted, so their text can stay behind.
+    text = F.when(F.col("element").isin(*ELEMENTS), F.col("line_text")).alias("line_text")
+    evened = lines.select(*LINE_KEY, text).hint("rebalance", "station_id", "month")
+    return scratch_table(with_values(evened).select(*LINE_KEY, "values"))
+
+
 def _store_anomalies(lines: DataFrame, store: ResultStore, settings: AnalysisSettings) -> tuple[int, int]:
     baseline = checkpoint(normals(lines, settings.baseline_period, ELEMENTS))
     recent = score_against(lines.where(f"year >= {settings.first_recent_year:d}"), baseline)

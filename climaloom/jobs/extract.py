@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climaloom.operators.deliveries import broken_archives, delivered_files, extraction_plan, newest_copies
 from climaloom.plans.lineage import checkpoint
+from climaloom.plans.shaping import deal_out
 from climaloom.sources.archives import catalog_archives, extract_members, find_archives, read_member_lines
 from climaloom.sources.results import ResultStore
 from climaloom.sources.station_files import file_digest, list_station_files
 
 log = logging.getLogger(__name__)
 
+# The log names this many broken archives and counts the rest.
 _BROKEN_ARCHIVES_NAMED = 100
 
 
@@ -25,9 +27,14 @@ class IncompleteExtraction(RuntimeError):
 
 @dataclass(frozen=True)
 class Extraction:
-    """The outcome of a run. `files` is what the folder holds: `file_name`, `archive_id`, `size_bytes` and `sha256`."""
+    """The outcome of a run.
+
+    `files` is what the folder holds: `file_name`, `archive_id`, `size_bytes` and `sha256`. `broken_archives` has the
+    `archive_id` and `problem` of every archive that was skipped.
+    """
 
     files: DataFrame
+    broken_archives: DataFrame
     n_written: int
     n_in_folder: int
     n_broken_archives: int
@@ -50,10 +57,10 @@ def extract_archives(spark: SparkSession, archive_folder: str, output_folder: st
     elapsed = time.monotonic() - started
     log.info("Wrote %d files in %.1f s (%.1f files/s)", n_written, elapsed, n_written / elapsed)
     log.info("%s now holds %d station files", output_folder, n_in_folder)
-    files = found.repartition(spark.sparkContext.defaultParallelism, "file_name").select(
+    files = deal_out(found, "file_name").select(
         "file_name", "archive_id", "size_bytes", file_digest(spark, output_folder).alias("sha256")
     )
-    return Extraction(files, n_written, n_in_folder, n_broken)
+    return Extraction(files, broken_archives(catalog), n_written, n_in_folder, n_broken)
 
 
 def resume_extraction(archives: DataFrame, stored: DataFrame, output_folder: str) -> DataFrame:

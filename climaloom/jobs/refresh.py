@@ -25,7 +25,7 @@ from climaloom.operators.lines import with_values
 from climaloom.operators.scoring import scored_observations
 from climaloom.operators.updates import last_updates, merged_lines, not_yet_applied, unusable_updates
 from climaloom.plans.concurrency import side_by_side
-from climaloom.plans.lineage import checkpoint, scratch_table
+from climaloom.plans.lineage import scratch_table
 from climaloom.sources.keyed_table import KeyedTable
 from climaloom.sources.tables import SCHEMAS
 
@@ -49,6 +49,10 @@ class LineTable:
         self.rows = KeyedTable(spark, f"{location}/lines", _LINES, LINE_KEY)
         self.quarantine = KeyedTable(spark, f"{location}/quarantine", _QUARANTINE, ["update_id"])
 
+    def is_loaded(self) -> bool:
+        """Whether the table has ever been written."""
+        return self.rows.next_version() > 0
+
     def load(self, lines: DataFrame) -> None:
         """Start afresh from these lines."""
         self.rows.replace(lines.selectExpr("*", "bigint(NULL) AS update_id", "timestamp(NULL) AS issued_at"))
@@ -69,7 +73,7 @@ class LineTable:
         """Write the `pending` updates."""
         self.rows.upsert(pending.selectExpr("*", "bigint(NULL) AS line_id"), version)
 
-    def lines(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The lines as they now stand."""
         return with_values(self.rows.read().where("line_text IS NOT NULL"))
 
@@ -82,13 +86,17 @@ class StoredBaseline:
         self._lines = LineTable(spark, location)
         self._sums = KeyedTable(spark, f"{location}/baseline", BLOCK_SCHEMA, MONTH_KEY)
 
+    def is_loaded(self) -> bool:
+        """Whether a first baseline has been stored."""
+        return self._lines.is_loaded()
+
     def load(self, lines: DataFrame) -> None:
         """Build the first baseline, and keep the lines that it rests on."""
         counted, version = baseline_lines(lines, self._period), self._lines.rows.next_version()
         self._sums.replace(block_sums(counted, self._period), version)
         self._lines.load(counted)
 
-    def take_in(self, updates: DataFrame) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Rewrite only the baseline rows that the batch affects.
 
         Both tables get the same version number, and the lines are written last. Until they are, the new sums are
@@ -97,7 +105,7 @@ class StoredBaseline:
         version = self._lines.rows.next_version()
         pending = scratch_table(self._lines.pending(baseline_lines(last_updates(updates), self._period)))
         gained = block_sums(with_values(pending), self._period)
-        lost = block_sums(self._lines.lines().join(pending, list(LINE_KEY), "left_semi"), self._period)
+        lost = block_sums(self._lines.read().join(pending, list(LINE_KEY), "left_semi"), self._period)
         sums = adjusted_sums(self._sums.read_keys(pending, before=version), gained, lost)
         self._sums.upsert(sums, version, removed=F.expr("array_max(days.n) = 0"))
         self._lines.apply(pending, version)
@@ -121,7 +129,10 @@ class StoredDecadeCounts:
         self._add_up()
 
     def refresh(self, lines: DataFrame, updates: DataFrame) -> DataFrame:
-        """Score the stations touched by the updates to `lines` again; return `count_before` and `count_after`."""
+        """Score the stations that the updates touch again, and return `count_before` and `count_after`.
+
+        `lines` are those that the stored counts rest on, so they include all earlier updates.
+        """
         before = self.read()
         last = scratch_table(last_updates(updates))
         touched = last.select("station_id").distinct()

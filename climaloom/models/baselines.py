@@ -13,7 +13,7 @@ from climaloom.functions.geo import CELL
 from climaloom.functions.layout import TEMPERATURES
 from climaloom.functions.statistics import clamp
 from climaloom.operators.baseline import MONTH_KEY
-from climaloom.operators.lines import clean_lines, of_elements, slots
+from climaloom.operators.lines import clean_lines, line_totals, of_elements, slots
 from climaloom.operators.neighbours import located_stations
 from climaloom.plans.lineage import checkpoint
 from climaloom.plans.linear import cross_products, fit_linear, symmetric
@@ -104,8 +104,9 @@ def normals_from_location(
     A regression on latitude, height and season gives the broad picture, and each grid cell adds what its stations
     have in common beyond that. Stations whose id ends in 3 or 7 are `held_out` of the fit, to measure its error.
     """
-    days = slots(clean_lines(lines.where(period.holds_year()), "TMAX"))
-    normals = days.groupBy(*MONTH_KEY).agg(F.expr(f"IF(count(*) >= {min_days:d}, avg(value) / 10, NULL) AS normal"))
+    months = line_totals(clean_lines(lines.where(period.holds_year()), "TMAX"))
+    normal = f"IF(sum(n_days) >= {min_days:d}, try_divide(sum(total), 10 * sum(n_days)), NULL) AS normal"
+    normals = months.groupBy(*MONTH_KEY).agg(F.expr(normal))
     sites = located_stations(stations).selectExpr(
         "station_id",
         "latitude",

@@ -27,6 +27,7 @@ from climaloom.functions.geo import (
 from climaloom.plans.concurrency import side_by_side
 from climaloom.plans.lineage import checkpoint
 from climaloom.plans.linear import gram_matrix
+from climaloom.plans.shaping import deal_out
 
 log = logging.getLogger(__name__)
 
@@ -94,13 +95,9 @@ def infilled_field(cells: DataFrame, reach_km: float | None = 800) -> DataFrame:
     reports = field.groupBy("number").agg(F.expr("sort_array(collect_list(struct(cell, anomaly, n_stations))) AS seen"))
     months = spark.range(*map(int, span)).toDF("number").join(reports, "number", "left")
     arrays = (f"coalesce(seen.{name}, array()) AS {name}" for name in ("cell", "anomaly", "n_stations"))
-    estimates = (
-        months.selectExpr("number", *arrays)
-        .repartition(spark.sparkContext.defaultParallelism, "number")
-        .mapInArrow(
-            lambda batches: _krige(batches, domain, covariance),
-            "number long, cell long, n_stations long, observed double, anomaly double, std_error double",
-        )
+    estimates = deal_out(months.selectExpr("number", *arrays), "number").mapInArrow(
+        lambda batches: _krige(batches, domain, covariance),
+        "number long, cell long, n_stations long, observed double, anomaly double, std_error double",
     )
     return estimates.select(*cell_of_index("cell"), *year_and_month("number"), "*").drop("cell", "number")
 

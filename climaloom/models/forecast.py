@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.layout import median_value, value_on
+from climaloom.functions.layout import MISSING, median_value
 from climaloom.functions.statistics import root_mean_square
 from climaloom.operators.lines import slots, station_records, with_lead_in
 from climaloom.plans.lineage import checkpoint
@@ -33,7 +33,9 @@ def next_day_forecasts(lines: DataFrame, first_test_year: int = FIRST_TEST_YEAR)
     same_month = Window.partitionBy("station_id", "month").orderBy("year")
     climate = F.avg(median_value()).over(same_month.rowsBetween(Window.unboundedPreceding, -1)) / 10
     records = station_records(lines, "TMAX").withColumn("climate", climate)
-    days = _with_features(checkpoint(with_lead_in(records, _RECENT_DAYS, "station_id")))
+    in_degrees = F.expr(f"transform(lead_in, value -> IF(value != {MISSING}, value / 10D, NULL))")
+    months = with_lead_in(records, _RECENT_DAYS, "station_id").withColumn("lead_in", in_degrees)
+    days = _with_features(checkpoint(months))
 
     training, test = days.where(F.col("year") < first_test_year), days.where(F.col("year") >= first_test_year)
     change = fit_linear(training, [f"to_{pull}" for pull in _PULLS], "change")
@@ -49,7 +51,7 @@ def _with_features(months: DataFrame) -> DataFrame:
     """A row for each day that follows one with a value: where to `start` from, the pulls, and the real `change`."""
 
     def days_ago(n_days: int) -> str:
-        return f"{value_on(f'day + {_RECENT_DAYS - n_days}', 'lead_in')} / 10D"
+        return f"get(lead_in, slot + {_RECENT_DAYS - n_days})"
 
     def limited(change: str) -> str:
         return f"least(greatest(coalesce({change}, 0), -{_MAX_CHANGE}), {_MAX_CHANGE})"

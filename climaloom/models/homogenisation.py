@@ -17,7 +17,7 @@ from climaloom.functions.layout import TEMPERATURES
 from climaloom.operators.monthly import monthly_means
 from climaloom.operators.neighbours import located_stations, nearest_neighbours
 from climaloom.plans.lineage import checkpoint
-from climaloom.plans.shaping import join_in_parts
+from climaloom.plans.shaping import deal_out, join_in_parts
 
 # A shift needs this many shared months on each side, this many standard errors, and this many degrees.
 MIN_MONTHS_PER_SIDE = 18
@@ -53,7 +53,7 @@ def homogenise(lines: DataFrame, stations: DataFrame, k: int = 10, passes: int =
         )
         served = join_in_parts(links, offered, ["neighbour_id"], "station_id", _NEIGHBOURS_PER_PART)
         circles = served.groupBy(*key).agg(F.collect_list("other").alias("others"))
-        judged = series.join(circles, key, "left").repartition(lines.sparkSession.sparkContext.defaultParallelism, *key)
+        judged = deal_out(series.join(circles, key, "left"), *key)
         series = checkpoint(judged.withColumn("adjustments", adjust("months", "means", "others")).drop("others"))
 
     months = series.selectExpr("*", "posexplode(months) AS (i, number)")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.functions.gamma import cumulative_probability, fit_shape, normal_quantile
 from climaloom.operators.baseline import MONTH_KEY
-from climaloom.operators.lines import clean_lines, slots
-from climaloom.operators.monthly import PLAUSIBLE_RAIN, month_totals
+from climaloom.operators.lines import clean_lines, line_totals
+from climaloom.operators.monthly import PLAUSIBLE_RAIN, with_mean
 from climaloom.operators.precipitation import MIN_DAYS_PER_YEAR
 
 EULER_CONSTANT = 0.5772156649
@@ -22,8 +22,8 @@ MAX_INDEX = 3.09
 
 def return_levels(lines: DataFrame, return_periods: Sequence[int] = (10, 100), min_years: int = 10) -> DataFrame:
     """The daily rain expected once in so many years, from a Gumbel fit by L-moments to a station's yearly maxima."""
-    days = slots(clean_lines(lines, "PRCP")).where(PLAUSIBLE_RAIN)
-    years = days.groupBy("station_id", "year").agg(F.count("*").alias("n_days"), F.max("value").alias("wettest"))
+    months = line_totals(clean_lines(lines, "PRCP"), PLAUSIBLE_RAIN).repartition("station_id")
+    years = months.groupBy("station_id", "year").agg(F.sum("n_days").alias("n_days"), F.max("highest").alias("wettest"))
     ranked = years.where(F.col("n_days") >= MIN_DAYS_PER_YEAR).withColumn(
         "rank", F.row_number().over(Window.partitionBy("station_id").orderBy("wettest"))
     )
@@ -49,7 +49,7 @@ def standardized_precipitation(
 
     This is the one-month Standardized Precipitation Index (McKee, Doesken and Kleist, 1993).
     """
-    months = month_totals(slots(clean_lines(lines, "PRCP")).where(PLAUSIBLE_RAIN)).where(F.col("n_days") >= min_days)
+    months = with_mean(line_totals(clean_lines(lines, "PRCP"), PLAUSIBLE_RAIN), min_days)
     group = Window.partitionBy(*MONTH_KEY)
     wet = F.when(period.holds_year() & (F.col("total") > 0), F.col("mean"))
     is_dry = F.when(period.holds_year(), (F.col("total") == 0).cast("double"))

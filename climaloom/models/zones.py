@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climaloom.functions.layout import MISSING
 from climaloom.operators.baseline import MONTH_KEY
-from climaloom.operators.lines import clean_lines, slots
+from climaloom.operators.lines import clean_lines, line_totals
 from climaloom.operators.monthly import PLAUSIBLE_RAIN
 from climaloom.operators.sampling import SEED
 from climaloom.plans.lineage import checkpoint
@@ -29,10 +30,12 @@ _MAX_REFINEMENTS = 100
 
 def zones(lines: DataFrame, k: int = 6, seed: int = SEED) -> DataFrame:
     """The `zone` of each station that has TMAX and PRCP in all twelve months, and its `distance` to the zone's mean."""
-    days = slots(clean_lines(lines, "TMAX", "PRCP")).where(f"element = 'TMAX' OR ({PLAUSIBLE_RAIN})")
+    usable = f"({PLAUSIBLE_RAIN}) OR (value != {MISSING} AND element = 'TMAX')"
     cycles = (
-        days.groupBy(*MONTH_KEY)
-        .agg(F.avg("value").alias("mean"))
+        line_totals(clean_lines(lines, "TMAX", "PRCP"), usable)
+        .where("n_days > 0")
+        .groupBy(*MONTH_KEY)
+        .agg(F.expr("sum(total) / sum(n_days) AS mean"))
         .groupBy("station_id")
         .agg(F.expr("sort_array(collect_list(struct(element, month, mean))).mean AS features"))
     )

@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import BASELINE_PERIOD, Period, month_start
-from climaloom.functions.layout import ELEMENTS, LINE_KEY, N_SLOTS
-from climaloom.operators.lines import clean_lines, of_elements, slots
+from climaloom.functions.calendar import BASELINE_PERIOD, Period, is_real_month, month_length, month_start
+from climaloom.functions.layout import ELEMENTS, LINE_KEY, MISSING, N_SLOTS
+from climaloom.operators.lines import clean_lines, of_elements
+from climaloom.plans.shaping import computed_once
 
 # 2^14 registers give the distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
-# Aggregate over the slots of a month: a number whose bit d - 1 is set if day d is among them.
-_DAYS_PRESENT = "bit_or(1L << (day - 1)) AS present"
+
+def _as_bits(lines: DataFrame) -> DataFrame:
+    """The key of each line that has a value, and `present`: a number whose bit d - 1 is set if day d has one."""
+    bits = F.expr(f"aggregate(reverse(values), 0L, (bits, value) -> (bits << 1) | IF(value != {MISSING}, 1L, 0L))")
+    return lines.select(*LINE_KEY, computed_once(bits).alias("present")).where("present != 0")
 
 
 def _days_present(lines: DataFrame) -> DataFrame:
     """Per line key with a daily value: which days are `present`, and the `first_date` and `last_date` of them."""
-    months = slots(clean_lines(lines, *ELEMENTS)).groupBy(*LINE_KEY).agg(F.expr(_DAYS_PRESENT))
+    months = _as_bits(clean_lines(lines, *ELEMENTS))
     return months.withColumn("month_start", month_start()).selectExpr(
         "*",
         "date_add(month_start, bit_count((present & -present) - 1)) AS first_date",
@@ -100,8 +104,11 @@ def network_coverage(lines: DataFrame) -> DataFrame:
     Station-days are counted exactly, a month at a time. Stations go into a HyperLogLog sketch per element and year,
     and the longer periods are unions of those.
     """
-    dated = slots(of_elements(lines, *ELEMENTS)).where("day <= month_length")
-    months = dated.groupBy(*LINE_KEY).agg(F.count("*").alias("n_observations"), F.expr(_DAYS_PRESENT))
+    real = of_elements(lines, *ELEMENTS).where(is_real_month())
+    dated = _as_bits(real.withColumn("values", F.slice("values", 1, month_length())))
+    months = dated.groupBy(*LINE_KEY).agg(
+        F.sum(F.bit_count("present")).alias("n_observations"), F.bit_or("present").alias("present")
+    )
     years = months.groupBy("element", "year").agg(
         F.sum("n_observations").alias("n_observations"),
         F.hll_sketch_agg(F.xxhash64("station_id"), _SKETCH_BITS).alias("stations"),

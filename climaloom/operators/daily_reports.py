@@ -21,6 +21,7 @@ from climaloom.operators.baseline import MONTH_KEY
 from climaloom.operators.lines import clean_lines, of_elements
 from climaloom.operators.scoring import with_scores
 from climaloom.plans.lineage import checkpoint
+from climaloom.plans.shaping import computed_once, with_keys_in
 
 
 def current_reading(among: str = "true") -> Column:
@@ -56,7 +57,8 @@ def scored_reports(reports: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def _by_month(days: DataFrame) -> DataFrame:
-    return days.groupBy(*LINE_KEY).agg(F.expr("map_from_entries(collect_list(struct(day, value))) AS value_by_day"))
+    months = days.groupBy(*LINE_KEY).agg(F.expr("collect_list(struct(day, value)) AS entries"))
+    return months.select(*LINE_KEY, computed_once(F.map_from_entries("entries")).alias("value_by_day"))
 
 
 def monthly_lines(reports: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def compared_with_lines(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """For each month with current readings, on how many days they agree with the daily values of the month's line."""
     readings = of_elements(_in_line_terms(current_reports(reports)), *ELEMENTS).where("value IS NOT NULL")
     reported = checkpoint(_by_month(readings))
-    recorded = clean_lines(lines.join(reported, list(LINE_KEY), "left_semi"), *ELEMENTS)
+    recorded = clean_lines(with_keys_in(lines, reported, LINE_KEY), *ELEMENTS)
     days = (
         reported.join(recorded, list(LINE_KEY), "left")
         .selectExpr("*", f"explode(sequence(1, {N_SLOTS})) AS day")

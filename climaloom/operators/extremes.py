@@ -12,7 +12,13 @@ from climaloom.functions.statistics import share_within
 from climaloom.operators.baseline import MONTH_KEY
 from climaloom.operators.lines import clean_lines, slots, station_days, station_records
 from climaloom.operators.neighbours import located_stations
-from climaloom.operators.scoring import records_with_normals, scored_daily_values, with_scores, z_score_on
+from climaloom.operators.scoring import (
+    anomalies_by_day,
+    records_with_normals,
+    scored_daily_values,
+    with_scores,
+    z_score_on,
+)
 from climaloom.plans.ordering import run_id, top_rows
 from climaloom.plans.shaping import join_in_place
 
@@ -44,20 +50,22 @@ def waves(lines: DataFrame, period: Period = BASELINE_PERIOD, min_days: int = 3)
 
 
 def largest_departures(lines: DataFrame, period: Period = BASELINE_PERIOD, k: int = 10) -> DataFrame:
-    """The `k` largest warm and cold anomalies of each country and decade."""
-    departures = scored_daily_values(lines, *TEMPERATURES, period=period).select(
-        country_code().alias("country_code"),
-        decade(),
-        F.expr("IF(anomaly > 0, 'heat', 'cold') AS kind"),
-        billionths(F.abs("anomaly")).alias("size"),
-        "station_id",
-        "date",
-        "element",
-        "temperature",
-        "anomaly",
-    )
+    """The `k` largest warm and cold anomalies of each country and decade.
+
+    They lie within the `k` months whose own largest rank highest, so only those months are split into days.
+    """
     group = ["country_code", "decade", "kind"]
-    ranked = top_rows(departures.where("size > 0"), group, [F.desc("size"), "date", "station_id", "element"], k)
+    months = (
+        records_with_normals(lines, *TEMPERATURES, period=period)
+        .withColumn("sizes", F.transform(anomalies_by_day(), billionths))
+        .select("*", country_code().alias("country_code"), decade())
+        .selectExpr("*", "stack(2, 'heat', 1, array_max(sizes), 'cold', -1, array_min(sizes)) AS (kind, sign, peak)")
+        .selectExpr("*", "sign * peak AS size", "array_position(sizes, peak) AS peak_day")
+    )
+    by_peak = [F.desc("size"), "year", "month", "peak_day", "station_id", "element"]
+    days = with_scores(slots(top_rows(months.where("size > 0"), group, by_peak, k)))
+    departures = days.withColumn("size", F.col("sign") * billionths(F.col("anomaly"))).where("size > 0")
+    ranked = top_rows(departures, group, [F.desc("size"), "date", "station_id", "element"], k)
     return ranked.select(*group, "rank", "station_id", "date", "element", "temperature", "anomaly")
 
 

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade
+from climaloom.functions.anomaly import EXTREME_Z, above
+from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade, month_start
 from climaloom.functions.geo import (
     CELL,
     CELL_COLUMNS,
@@ -19,11 +20,12 @@ from climaloom.functions.geo import (
     distance_km,
     whole_metres,
 )
-from climaloom.operators.lines import slots
+from climaloom.functions.layout import N_SLOTS
 from climaloom.operators.neighbours import located_stations
-from climaloom.operators.scoring import records_with_normals, with_scores
+from climaloom.operators.scoring import anomalies_by_day, records_with_normals
 from climaloom.plans.components import connected_components
 from climaloom.plans.lineage import checkpoint
+from climaloom.plans.shaping import computed_once
 
 
 def cell_means(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
@@ -92,12 +94,8 @@ def heat_events(lines: DataFrame, stations: DataFrame, period: Period = BASELINE
     date and its lowest cell on that date.
     """
     cells = located_stations(stations).select("station_id", cell_index().alias("cell"))
-    days = with_scores(slots(records_with_normals(lines, "TMAX", period=period).join(cells, "station_id")))
-    # Cell-days are numbered by date, then cell, so the lowest number of an event is its name.
-    cell_days = days.groupBy(F.expr(f"bigint(unix_date(date)) * {N_CELLS} + cell AS node")).agg(
-        F.count("z_score").alias("n_scored"), F.expr("count_if(level = 2) AS n_extreme")
-    )
-    hot = checkpoint(cell_days.where("n_extreme > 0 AND 2 * n_extreme >= n_scored").select("node"))
+    months = records_with_normals(lines, "TMAX", period=period).join(cells, "station_id")
+    hot = checkpoint(_hot_cell_days(months))
 
     east = f"IF(pmod(node + 1, {CELL_COLUMNS}) = 0, node + 1 - {CELL_COLUMNS}, node + 1)"
     north = f"IF(pmod(node, {N_CELLS}) + {CELL_COLUMNS} < {N_CELLS}, node + {CELL_COLUMNS}, node)"
@@ -117,3 +115,21 @@ def heat_events(lines: DataFrame, stations: DataFrame, period: Period = BASELINE
         "n_cells",
         "n_cell_days",
     )
+
+
+def _hot_cell_days(months: DataFrame) -> DataFrame:
+    """Each hot cell-day as a `node`. They are numbered by date, then cell, so the lowest of an event is its name."""
+
+    def vote(anomaly: Column, stddev: Column) -> Column:
+        return 2 * above(F.try_divide(anomaly, stddev), EXTREME_Z).cast("int") - 1
+
+    # A station with a score votes 1 for extreme heat, or else -1. Votes are counted a month at a time.
+    tallies = ", ".join(f"sum(get(votes, {slot}))" for slot in range(N_SLOTS))
+    return (
+        months.withColumn("votes", computed_once(F.zip_with(anomalies_by_day(), "stddevs", vote)))
+        .groupBy("cell", month_start().alias("month_start"))
+        .agg(F.expr(f"array({tallies}) AS tallies"))
+        .selectExpr("*", "posexplode_outer(tallies) AS (slot, tally)")
+        .where("tally >= 0")
+        .selectExpr(f"bigint(unix_date(month_start) + slot) * {N_CELLS} + cell AS node")
+    )

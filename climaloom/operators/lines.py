@@ -58,12 +58,12 @@ def of_elements(lines: DataFrame, *elements: str) -> DataFrame:
 
 def wide_days(lines: DataFrame) -> DataFrame:
     """One row per line with the columns `day_1` to `day_31`, exactly as they stand in the text."""
-    present = lines.withColumn("present", computed_once(F.slice("values", 1, slots_begun())))
+    present = lines.withColumn("present", F.slice("values", 1, slots_begun()))
     return present.selectExpr("line_id", *LINE_KEY, *(f"get(present, {day - 1}) AS day_{day}" for day in DAYS))
 
 
 def slots(lines: DataFrame) -> DataFrame:
-    """One row per slot that holds a value, adding `day`, the raw `value` and `date` (null if there is no such day)."""
+    """One row per `slot` (from 0) that holds a raw `value`, with its `day` and `date`, null if there is no such day."""
     return (
         lines.withColumns({"month_start": month_start(), "month_length": month_length()})
         # Before an inner explode, Spark would decode the line twice more, to check that the array isn't empty.
@@ -73,6 +73,13 @@ def slots(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_totals(lines: DataFrame, keep: str = f"value != {MISSING}") -> DataFrame:
+    """Per line, `n_days` with a raw `value` that meets the SQL condition, their `total` and the `highest` of them."""
+    kept = lines.withColumn("kept", computed_once(F.expr(f"filter(values, value -> {keep})")))
+    total = "aggregate(kept, 0, (so_far, value) -> so_far + value)"
+    return kept.selectExpr(*LINE_KEY, "size(kept) AS n_days", f"{total} AS total", "array_max(kept) AS highest")
+
+
 def flagged_slots(lines: DataFrame) -> DataFrame:
     """`slots` with the three flags."""
     return slots(lines).withColumns({flag: slot_flag(flag) for flag in FLAGS})

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period, month_number
-from climaloom.functions.layout import LINE_KEY, TEMPERATURES
-from climaloom.operators.lines import clean_lines, slots
+from climaloom.functions.layout import TEMPERATURES
+from climaloom.operators.lines import clean_lines, line_totals
 
 MIN_DAYS_PER_MONTH = 20
 MIN_YEARS_PER_NORMAL = 5
@@ -16,15 +16,14 @@ MIN_YEARS_PER_NORMAL = 5
 PLAUSIBLE_RAIN = "value >= 0 AND value <= 20000"
 
 
-def month_totals(days: DataFrame) -> DataFrame:
-    """`n_days`, the raw `total` and the `mean` in whole units for each line key among the slots."""
-    totals = days.groupBy(*LINE_KEY).agg(F.expr("int(count(*)) AS n_days"), F.sum("value").alias("total"))
-    return totals.selectExpr("*", "total / (10D * n_days) AS mean")
+def with_mean(totals: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:
+    """Those `line_totals` that have enough days for a `mean`, which is in whole units."""
+    return totals.where(F.col("n_days") >= min_days).selectExpr("*", "try_divide(total, 10D * n_days) AS mean")
 
 
 def monthly_means(lines: DataFrame, *elements: str) -> DataFrame:
-    """`month_totals` of the months that have enough daily values for a mean."""
-    return month_totals(slots(clean_lines(lines, *elements))).where(F.col("n_days") >= MIN_DAYS_PER_MONTH)
+    """The `mean` of the daily values of each month that has enough of them."""
+    return with_mean(line_totals(clean_lines(lines, *elements)))
 
 
 def normal_of(mean: str, period: Period, *keys: str) -> Column:
@@ -57,7 +56,13 @@ def tmax_anomalies(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFr
 
 
 def packed_series(anomalies: DataFrame) -> DataFrame:
-    """One row per station with the arrays `months` (month numbers, ascending) and `anomalies`."""
+    """One row per station: its `first` and `last` month number, and the array `by_month`, with null in the gaps."""
     entries = F.sort_array(F.collect_list(F.struct(month_number().alias("month"), "anomaly")))
+    gap = "array_repeat(double(NULL), IF(i = 0, 0, entry.month - entries[i - 1].month - 1))"
     packed = anomalies.groupBy("station_id").agg(entries.alias("entries"))
-    return packed.selectExpr("station_id", "entries.month AS months", "entries.anomaly AS anomalies")
+    return packed.selectExpr(
+        "station_id",
+        "entries[0].month AS first",
+        "element_at(entries, -1).month AS last",
+        f"flatten(transform(entries, (entry, i) -> array_append({gap}, entry.anomaly))) AS by_month",
+    )

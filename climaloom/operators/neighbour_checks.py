@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 from climaloom.functions.anomaly import above, billionths
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.functions.geo import CELL
-from climaloom.functions.layout import MISSING, N_SLOTS
 from climaloom.functions.statistics import pearson
 from climaloom.operators.monthly import packed_series
 from climaloom.operators.neighbours import located_stations, nearest_neighbours, pairs_within
-from climaloom.operators.scoring import records_with_normals
+from climaloom.operators.scoring import anomalies_by_day, records_with_normals
 from climaloom.plans.lineage import checkpoint
-from climaloom.plans.shaping import join_summary
+from climaloom.plans.shaping import computed_once, join_summary
 
 
 def daily_outliers(
     lines: DataFrame, stations: DataFrame, period: Period = BASELINE_PERIOD, max_difference: float = 6, k: int = 5
 ) -> DataFrame:
     """Days on which a station's TMAX anomaly is far from the median of at least two of its `k` nearest neighbours."""
-    by_day = f"zip_with(values, means, (value, mean) -> IF(value != {MISSING}, value / 10D - mean, NULL)) AS anomalies"
     records = records_with_normals(lines, "TMAX", period=period)
-    months = checkpoint(records.selectExpr("station_id", "year", "month", by_day))
-    months = months.where("array_max(anomalies) IS NOT NULL")
+    months = records.select("station_id", "year", "month", computed_once(anomalies_by_day()).alias("anomalies"))
+    months = checkpoint(months.where("array_max(anomalies) IS NOT NULL"))
 
     usable = located_stations(stations).join(months.select("station_id").distinct(), "station_id", "left_semi")
     circles = nearest_neighbours(usable, k).groupBy("station_id").agg(F.collect_list("neighbour_id").alias("others"))
@@ -38,21 +36,18 @@ def daily_outliers(
         F.expr("collect_list(IF(source_id = station_id, anomalies, NULL))[0] AS own"),
         F.expr("collect_list(IF(source_id != station_id, anomalies, NULL)) AS theirs"),
     )
-    theirs = [f"get(theirs, {place})[day - 1]" for place in range(k)]
+    others = [f"other_{place}[slot]" for place in range(k)]
     days = (
-        gathered.selectExpr("*", f"explode(sequence(1, {N_SLOTS})) AS day")
-        .selectExpr("*", "own[day - 1] AS anomaly")
+        gathered.selectExpr("*", *(f"get(theirs, {place}) AS other_{place}" for place in range(k)))
+        .selectExpr("*", "posexplode_outer(own) AS (slot, anomaly)")
         # The median can only be that far off if one of the neighbours is.
-        .where(" OR ".join(f"abs({other} - anomaly) > {max_difference}" for other in theirs))
-        .selectExpr(
-            "*",
-            f"sort_array(array({', '.join(theirs)}), false) AS ranked",
-            f"{' + '.join(f'int({other} IS NOT NULL)' for other in theirs)} AS n",
-        )
+        .where(" OR ".join(f"abs({other} - anomaly) > {max_difference}" for other in others))
+        .withColumn("ranked", computed_once(F.expr(f"sort_array(array_compact(array({', '.join(others)})))")))
+        .withColumn("n", F.size("ranked"))
     )
     compared = days.where("n >= 2").selectExpr(
         "station_id",
-        "make_date(year, month, day) AS date",
+        "make_date(year, month, slot + 1) AS date",
         "anomaly",
         "(get(ranked, int((n - 1) DIV 2)) + get(ranked, int(n DIV 2))) / 2 AS neighbour_median",
         "n AS n_neighbours",
@@ -67,13 +62,7 @@ def pair_correlations(
 
     Each series travels through the search as one array, so a pair is reduced in the task that finds it.
     """
-    gap = "array_repeat(double(NULL), IF(i = 0, 0, month - months[i - 1] - 1))"
-    series = packed_series(anomalies).selectExpr(
-        "station_id",
-        "months[0] AS first",
-        "element_at(months, -1) AS last",
-        f"flatten(transform(months, (month, i) -> array_append({gap}, anomalies[i]))) AS by_month",
-    )
+    series = packed_series(anomalies)
     places = located_stations(stations).select("station_id", "latitude", "longitude")
     pairs = pairs_within(series.join(places, "station_id"), max_km).selectExpr(
         "*", "greatest(a.first, b.first) AS first", "least(a.last, b.last) AS last"

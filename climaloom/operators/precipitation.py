@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from climaloom.functions.anomaly import above, below
 from climaloom.functions.calendar import BASELINE_PERIOD, MONTHS, Period, decade
+from climaloom.functions.layout import MISSING
 from climaloom.operators.baseline import MONTH_KEY, normals
-from climaloom.operators.lines import clean_lines, of_elements, slots, with_lead_in
-from climaloom.operators.monthly import MIN_DAYS_PER_MONTH, month_totals, normal_of
+from climaloom.operators.lines import clean_lines, line_totals, of_elements, slots, with_lead_in
+from climaloom.operators.monthly import normal_of, with_mean
 from climaloom.plans.shaping import join_summary
 
 MIN_DAYS_PER_YEAR = 300
@@ -62,10 +63,9 @@ def hot_dry_counts(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFr
 
     `dependence` is how many times more often both came together than they would by chance.
     """
-    days = slots(clean_lines(lines, "TMAX", "PRCP")).where("value >= 0 OR element = 'TMAX'")
+    usable = f"value >= 0 OR (value != {MISSING} AND element = 'TMAX')"
     months = (
-        month_totals(days)
-        .where(F.col("n_days") >= MIN_DAYS_PER_MONTH)
+        with_mean(line_totals(clean_lines(lines, "TMAX", "PRCP"), usable))
         .repartition("station_id", "month")
         .groupBy("station_id", "year", "month")
         .agg(*(F.expr(f"max(IF(element = '{e}', mean, NULL)) AS {e.lower()}") for e in ("TMAX", "PRCP")))

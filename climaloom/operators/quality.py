@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import FIRST_YEAR, decade, month_length
-from climaloom.functions.layout import ELEMENTS, FILE_SUFFIX, FLAGS, LINE_KEY, LINE_WIDTH, MISSING, N_SLOTS, value_on
+from climaloom.functions.layout import (
+    DAYS,
+    ELEMENTS,
+    FILE_SUFFIX,
+    FLAGS,
+    LINE_KEY,
+    LINE_WIDTH,
+    MISSING,
+    N_SLOTS,
+    value_on,
+)
 from climaloom.functions.statistics import share_within
 from climaloom.operators.lines import (
     flagged_slots,
@@ -17,7 +27,7 @@ from climaloom.operators.lines import (
     with_values,
 )
 from climaloom.plans.ordering import run_id
-from climaloom.plans.shaping import computed_once, join_summary
+from climaloom.plans.shaping import computed_once, with_keys_in
 
 
 def with_fault(lines: DataFrame, element_codes: DataFrame) -> DataFrame:
@@ -44,26 +54,16 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     keyed = lines.where("year IS NOT NULL AND month IS NOT NULL").select(*LINE_KEY, "line_id", "line_text")
     repeated = keyed.groupBy(*LINE_KEY).count().where("count > 1")
     versions = (
-        with_comparable_values(with_values(join_summary(keyed, repeated, LINE_KEY, "left_semi")))
+        with_comparable_values(with_values(with_keys_in(keyed, repeated, LINE_KEY)))
         .groupBy(*LINE_KEY, "values")
         .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_line_id"))
     )
-    # Every version has all 31 days, so each day of a key arrives at the same totals.
-    value = F.expr(f"nullif(value, {MISSING})")
-    days = (
-        versions.selectExpr("*", "posexplode_outer(values) AS (day, value)")
-        .groupBy(*LINE_KEY, "day")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.count("*").alias("n_versions"),
-            (F.min(value) != F.max(value)).alias("conflicts"),
-            F.max("last_line_id").alias("last_line_id"),
-        )
-    )
+    days = versions.selectExpr("*", *(f"{value_on(day)} AS day_{day}" for day in DAYS))
+    agreements = ", ".join(f"min(day_{day}) <=> max(day_{day})" for day in DAYS)
     return days.groupBy(*LINE_KEY).agg(
-        F.max("n_lines").alias("n_lines"),
-        F.max("n_versions").alias("n_versions"),
-        F.expr("int(count_if(conflicts)) AS conflicting_days"),
+        F.sum("n_lines").alias("n_lines"),
+        F.count("*").alias("n_versions"),
+        F.expr(f"size(array_remove(array({agreements}), true)) AS conflicting_days"),
         F.max("last_line_id").alias("last_line_id"),
     )
 

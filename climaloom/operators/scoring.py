@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from climaloom.functions.anomaly import anomaly_level, anomaly_type
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, TEMPERATURES, value_on
+from climaloom.functions.layout import ELEMENTS, MISSING, TEMPERATURES, value_on
 from climaloom.operators.baseline import MONTH_KEY, block_sums, normals, pack_normals
 from climaloom.operators.lines import of_elements, slots, station_records
 from climaloom.plans.shaping import join_in_place, join_summary
@@ -33,6 +33,11 @@ def with_scores(readings: DataFrame) -> DataFrame:
     return scored.withColumn("level", anomaly_level("z_score"))
 
 
+def anomalies_by_day() -> Column:
+    """The anomalies of a line that has its `means`, as an array; null for a day without a value or a baseline."""
+    return F.expr(f"zip_with(values, means, (value, mean) -> IF(value != {MISSING}, value / 10D - mean, NULL))")
+
+
 def z_score_on(day: int | str) -> Column:
     """The z-score of any day of a line that has its `means` and `stddevs`."""
     return F.expr(f"try_divide({value_on(day)} / 10D - get(means, {day} - 1), get(stddevs, {day} - 1))")

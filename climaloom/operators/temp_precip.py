@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.statistics import correlation_p_value, pearson, slope
-from climaloom.operators.lines import of_elements, slots
+from climaloom.operators.lines import line_totals, of_elements
 
 SMALLEST_P_VALUE = 1e-12
 
@@ -14,11 +14,13 @@ SMALLEST_P_VALUE = 1e-12
 def station_months(lines: DataFrame) -> DataFrame:
     """`avg_tmax` and `total_precip` of every station-month that has observations of both."""
     return (
-        slots(of_elements(lines, "TMAX", "PRCP").selectExpr("*", "element = 'TMAX' AS is_tmax"))
+        line_totals(of_elements(lines, "TMAX", "PRCP"))
+        .where("n_days > 0")
+        .selectExpr("*", "element = 'TMAX' AS is_tmax")
         .groupBy("station_id", "year", "month")
         .agg(
-            F.expr("try_divide(sum(IF(is_tmax, value, NULL)), 10D * count_if(is_tmax)) AS avg_tmax"),
-            F.expr("sum(IF(is_tmax, NULL, value)) / 10D AS total_precip"),
+            F.expr("sum(IF(is_tmax, total, NULL)) / (10D * sum(IF(is_tmax, n_days, NULL))) AS avg_tmax"),
+            F.expr("sum(IF(is_tmax, NULL, total)) / 10D AS total_precip"),
         )
         .where("avg_tmax IS NOT NULL AND total_precip IS NOT NULL")
     )

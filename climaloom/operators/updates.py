@@ -12,6 +12,7 @@ from climaloom.functions.calendar import is_real_month
 from climaloom.functions.layout import ELEMENTS, KEY_WIDTH, LINE_KEY
 from climaloom.operators.lines import clean_lines, of_elements, paired_days, trusted_lines, with_line_key, with_values
 from climaloom.plans.ordering import numbered
+from climaloom.plans.shaping import with_keys_in, without_keys_in
 
 ISSUE_ORDER = ("issued_at", "update_id")
 
@@ -51,7 +52,7 @@ def not_yet_applied(last: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merged_lines(lines: DataFrame, last: DataFrame) -> DataFrame:
     """The lines as they stand after the `last_updates`."""
-    untouched = lines.select(*LINE_KEY, "line_id", "line_text").join(last, list(LINE_KEY), "left_anti")
+    untouched = without_keys_in(lines, last, LINE_KEY).select(*LINE_KEY, "line_id", "line_text")
     # An updated line is the only one of its key, so it needs no particular place in the load order.
     updated = last.where("line_text IS NOT NULL").selectExpr(*LINE_KEY, "0L AS line_id", "line_text")
     return with_values(untouched.union(updated))
@@ -87,7 +88,7 @@ def version_history(lines: DataFrame, updates: DataFrame) -> DataFrame:
 def value_revisions(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The daily values that the updates add, change or remove. Only lines that an update touches are parsed."""
     last = of_elements(last_updates(updates), *ELEMENTS).where(is_real_month())
-    before = clean_lines(lines.join(last, list(LINE_KEY), "left_semi"), *ELEMENTS)
+    before = clean_lines(with_keys_in(lines, last, LINE_KEY), *ELEMENTS)
     after = trusted_lines(with_values(last), *ELEMENTS).selectExpr(*LINE_KEY, "values AS new_value")
     both = after.join(before.withColumnRenamed("values", "old_value"), list(LINE_KEY), "left")
     revision = "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END"

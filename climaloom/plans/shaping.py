@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 
 _NO_LIMIT = 2**31 - 1
 
+# A scan that leaves cores idle has splits of a few megabytes, so one task could hold this many of them.
+_FEW_SPLITS = 16
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan among all cores if it has too few splits to occupy them. Large inputs are left as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """Share a small scan among all cores if it has too few splits to occupy them. Any other is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= min(cores // 2, _FEW_SPLITS) else scan
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small for the work they cause. Going by size, adaptive execution would merge them."""
+    spark = rows.sparkSession
+    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_partitions, *keys)
 
 
 def computed_once(column: Column) -> Column:
@@ -22,12 +32,27 @@ def computed_once(column: Column) -> Column:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, one of whose keys may be hot, to an aggregate by the same keys that is too large to broadcast.
+    """Join rows, one of whose keys may be hot, to an aggregate by the same keys that is too large to broadcast."""
+    return rows.join(_forget_partitioning(summary).hint("merge"), list(keys), how)
+
+
+def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join in which a hot key can be split, even if the result goes on to be grouped by the same keys."""
+    return _forget_partitioning(rows.join(_forget_partitioning(wanted.select(*keys)), list(keys), "left_semi"))
+
+
+def without_keys_in(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The opposite of `with_keys_in`."""
+    return _forget_partitioning(rows.join(_forget_partitioning(unwanted.select(*keys)), list(keys), "left_anti"))
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """A `coalesce` that merges nothing, but hides how the rows are partitioned.
 
-    Adaptive execution splits a hot key only if both sides arrive through a shuffle of their own. An aggregate is
-    already partitioned by its keys and would not; the `coalesce`, which merges nothing, hides that partitioning.
+    Adaptive execution splits a hot join key only if both sides arrive through a shuffle of their own, and if nothing
+    after the join relies on its partitioning.
     """
-    return rows.join(summary.coalesce(_NO_LIMIT).hint("merge"), list(keys), how)
+    return rows.coalesce(_NO_LIMIT)
 
 
 def join_in_place(left: DataFrame, right: DataFrame, partition_key: str, other_keys: Sequence[str]) -> DataFrame:
@@ -49,8 +74,8 @@ def join_in_parts(
     The rows of a crowded key in `many` are dealt into parts by a hash of `spread_by`, and the matching rows of
     `other` are sent to each part. `many` is read twice.
     """
-    keys = list(keys)
     crowding = many.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("n_parts"))
     dealt = join_summary(many, crowding, keys).withColumn("part", F.pmod(F.xxhash64(spread_by), F.col("n_parts")))
     copied = join_summary(other, crowding, keys).selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part")
-    return dealt.drop("n_parts").join(copied.drop("n_parts").hint("merge"), [*keys, "part"]).drop("part")
+    left, right = (deal_out(side.drop("n_parts"), *keys, "part") for side in (dealt, copied))
+    return left.join(right.hint("merge"), [*keys, "part"]).drop("part")

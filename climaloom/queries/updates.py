@@ -16,7 +16,7 @@ def line_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = LineTable(spark, scratch_folder(spark))
     table.load(read_lines(spark, data_dir))
     table.merge(read_table(spark, data_dir, "line_updates"))
-    return table.lines().select("line_id", "update_id", "line_text")
+    return table.read().select("line_id", "update_id", "line_text")
 
 
 def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def baseline_refresh(spark: SparkSession, data_dir: str, n_batches: int = 3) ->
     baseline = StoredBaseline(spark, scratch_folder(spark))
     baseline.load(read_lines(spark, data_dir))
     for batch in in_order_of_arrival(read_table(spark, data_dir, "line_updates"), n_batches):
-        baseline.take_in(batch)
+        baseline.merge(batch)
     return baseline.read()
 
 

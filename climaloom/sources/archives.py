@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from climaloom.functions.layout import FILE_SUFFIX
-from climaloom.plans.shaping import spread
+from climaloom.plans.shaping import deal_out
 from climaloom.sources.filesystem import CHUNK_BYTES, Location, open_store, write_staged
 from climaloom.sources.station_files import line_blocks
 
@@ -76,7 +76,7 @@ def find_archives(spark: SparkSession, folder: str) -> DataFrame:
         found = files.load(folder).selectExpr(
             "xxhash64(path) AS archive_id", "modificationTime AS uploaded_at", "_metadata.file_path AS archive_uri"
         )
-    return spread(found, "archive_id")
+    return deal_out(found, "archive_id")
 
 
 def write_archives(archives: DataFrame, folder: str) -> None:
@@ -152,11 +152,10 @@ def extract_members(archives: DataFrame, wanted: DataFrame, folder: str) -> int:
 
 
 def _shares_of_work(archives: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Archives with the `member_nos` that one task is to read. Being tiny for their work, they are spread."""
+    """Archives with the `member_nos` that one task is to read."""
     share = F.expr(f"member_no DIV {MEMBERS_PER_TASK} AS share")
     shares = wanted.groupBy("archive_id", share).agg(F.collect_list("member_no").alias("member_nos"))
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    return archives.join(shares, "archive_id").repartition(cores, "archive_id", "share")
+    return deal_out(archives.join(shares, "archive_id"), "archive_id", "share")
 
 
 def _wanted_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], BinaryIO]]:

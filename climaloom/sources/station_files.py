@@ -93,7 +93,7 @@ def read_station_folder(spark: SparkSession, folder: str) -> DataFrame:
                     for lines in line_blocks(stream):
                         yield pa.record_batch({"file_name": [name] * len(lines), "line_text": lines})
 
-    hidden = list_station_files(spark, folder).where("left(file_name, 1) IN ('.', '_')")
+    hidden = list_station_files(spark, folder).where("left(file_name, 1) IN ('.', '_')").repartition("file_name")
     hidden_lines = parse_lines(hidden.mapInArrow(read, "file_name string, line_text string"))
     return read_station_files(spark, f"{folder}/{FILE_PATTERN}").union(hidden_lines)
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,21 +10,12 @@ from climaloom.functions.anomaly import anomaly_type
 from climaloom.functions.layout import ELEMENTS, MISSING, TEMPERATURES, country_code
 from climaloom.operators.daily_reports import current_reading, current_reports, delay_days, scored_reports
 from climaloom.plans.concurrency import side_by_side
+from climaloom.plans.lineage import checkpoint
 from climaloom.plans.ordering import run_id
 from climaloom.sources.tables import SCHEMAS
 from climaloom.streaming.job import StreamingJob
 
 
-@contextmanager
-def _cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that is used twice would otherwise go through the state store twice."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def _each_once(reports: DataFrame, max_disorder: str | None) -> DataFrame:
     """Drop repeated deliveries. Ids are remembered for ever, unless the feed is only so far out of order."""
     if max_disorder is None:
@@ -105,27 +93,28 @@ class WeeklySummary(StreamingJob):
         return _each_once(usable, self._max_disorder).withColumn("timing", timing).writeStream.foreachBatch(self._add)
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch) as reports:
-            on_time = F.expr("IF(timing = 'on_time', reading, NULL)")
-            arrived = reports.where("timing != 'future'").select(
-                country_code().alias("country_code"),
-                F.expr("obs_date - weekday(obs_date) AS week_start"),
-                "element_code",
-                F.expr("bigint(timing = 'on_time') AS n_on_time"),
-                F.expr("bigint(timing = 'late') AS n_late"),
-                *(on_time.alias(name) for name in ("total", "lowest", "highest")),
-            )
-            weeks = self._weeks.read_keys(arrived, before=batch_id).union(arrived).groupBy(*self._KEY)
-            totals = weeks.agg(
-                *(F.sum(name).alias(name) for name in ("n_on_time", "n_late", "total")),
-                F.min("lowest").alias("lowest"),
-                F.max("highest").alias("highest"),
-            )
-            side_by_side(
-                self.spark,
-                lambda: self._weeks.upsert(totals, batch_id),
-                lambda: self.set_aside.upsert(reports.where("timing != 'on_time'"), batch_id),
-            )
+        # Each use of the batch itself would be another pass through the state store.
+        reports = checkpoint(batch)
+        on_time = F.expr("IF(timing = 'on_time', reading, NULL)")
+        arrived = reports.where("timing != 'future'").select(
+            country_code().alias("country_code"),
+            F.expr("obs_date - weekday(obs_date) AS week_start"),
+            "element_code",
+            F.expr("bigint(timing = 'on_time') AS n_on_time"),
+            F.expr("bigint(timing = 'late') AS n_late"),
+            *(on_time.alias(name) for name in ("total", "lowest", "highest")),
+        )
+        weeks = self._weeks.read_keys(arrived, before=batch_id).union(arrived).groupBy(*self._KEY)
+        totals = weeks.agg(
+            *(F.sum(name).alias(name) for name in ("n_on_time", "n_late", "total")),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
+        side_by_side(
+            self.spark,
+            lambda: self._weeks.upsert(totals, batch_id),
+            lambda: self.set_aside.upsert(reports.where("timing != 'on_time'"), batch_id),
+        )
 
 
 class DailyRange(StreamingJob):
@@ -180,7 +169,7 @@ class ReportingSessions(StreamingJob):
         contacts = feed.where("station_id IS NOT NULL").select("report_id", "station_id", "received_at")
         return _each_once(contacts, self._max_disorder).writeStream.foreachBatch(self._extend)
 
-    def _extend(self, batch: DataFrame, batch_id: int) -> None:
+    def _extend(self, contacts: DataFrame, batch_id: int) -> None:
         joined = (
             F.min("first_received").alias("first_received"),
             F.max("last_received").alias("last_received"),
@@ -189,21 +178,20 @@ class ReportingSessions(StreamingJob):
         first, last = F.unix_micros("first_received"), F.unix_micros("last_received")
         in_time = Window.partitionBy("station_id").orderBy("first_received", "last_received")
         silence = first - F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        with _cached(batch) as contacts:
-            instants = contacts.selectExpr(
-                "station_id", "received_at AS first_received", "received_at AS last_received", "1L AS n_reports"
-            )
-            stretch = F.floor(first / self._max_silence_micros).alias("stretch")
-            spans = instants.groupBy("station_id", stretch).agg(*joined).drop("stretch")
-            sessions = (
-                self._sessions.read_keys(contacts, before=batch_id)
-                .union(spans)
-                .withColumn("opens", silence > self._max_silence_micros)
-                .withColumn("session", F.count_if("opens").over(in_time))
-                .groupBy("station_id", "session")
-                .agg(*joined)
-            )
-            self._sessions.upsert(sessions, batch_id)
+        instants = contacts.selectExpr(
+            "station_id", "received_at AS first_received", "received_at AS last_received", "1L AS n_reports"
+        )
+        stretch = F.floor(first / self._max_silence_micros).alias("stretch")
+        spans = checkpoint(instants.groupBy("station_id", stretch).agg(*joined).drop("stretch"))
+        sessions = (
+            self._sessions.read_keys(spans, before=batch_id)
+            .union(spans)
+            .withColumn("opens", silence > self._max_silence_micros)
+            .withColumn("session", F.count_if("opens").over(in_time))
+            .groupBy("station_id", "session")
+            .agg(*joined)
+        )
+        self._sessions.upsert(sessions, batch_id)
 
 
 class HeatWaves(StreamingJob):

@@ -43,7 +43,7 @@ class Dataset:
         self.duckdb = duckdb.connect()
         self.duckdb.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            self.duckdb.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            self.duckdb.sql(f"FROM read_parquet('{folder}/{name}.parquet', can_have_nan = true)").create_view(name)
 
     def start(self, name: str) -> Future:
         if name not in self._results:

@@ -62,7 +62,8 @@ def test_resumption_is_planned_from_the_listed_sizes(data, name):
 def test_streamed_archives_end_in_the_newest_copies(spark, tmp_path, data, name):
     copies = newest_copies(data)
     unpacked = Dataset(spark, write_tables(tmp_path, {"station_lines": as_line_rows(copies)}))
-    counts = dict(rows(unpacked.sql("SELECT file_name, count(*) FROM observations JOIN lines USING (line_id) GROUP BY 1")))
+    by_file = "SELECT file_name, count(*) FROM observations JOIN lines USING (line_id) GROUP BY file_name"
+    counts = dict(rows(unpacked.sql(by_file)))
     assert rows(data.result(name)) == [
         (copy.file_name, copy.archive_id, len(copy.lines), counts.get(copy.file_name, 0)) for copy in copies
     ]

@@ -155,7 +155,8 @@ def test_drought_index_agrees_with_a_numerical_fit(data, result):
 @query("leading_anomaly_pattern")
 def test_leading_pattern_is_the_first_singular_vector(data, result):
     cells = data.sql_frame("""
-        SELECT *, (anomaly - avg(anomaly) OVER (PARTITION BY cell_lat, cell_lon)) * sqrt(cos(radians(cell_lat + 2.5))) AS x
+        SELECT *, (anomaly - avg(anomaly) OVER (PARTITION BY cell_lat, cell_lon))
+            * sqrt(cos(radians(cell_lat + 2.5))) AS x
         FROM cell_months""")
     matrix = cells.pivot(index=["year", "month"], columns=["cell_lat", "cell_lon"], values="x").fillna(0)
     _, sizes, patterns = np.linalg.svd(matrix, full_matrices=False)

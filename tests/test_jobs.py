@@ -11,8 +11,8 @@ from climaloom.jobs import chain
 from climaloom.jobs.analyse import RESULT_TABLES, AnalysisSettings, analyse_lines
 from climaloom.jobs.chain import STAGES, ArchiveToReport
 from climaloom.jobs.publish import publish_analysis
+from climaloom.jobs.refresh import LineTable
 from climaloom.jobs.report import build_report
-from climaloom.jobs.validate import validate_lines
 from climaloom.queries import all_queries, plain_sql
 from climaloom.sources.results import ResultStore
 from climaloom.sources.tables import read_lines, read_table
@@ -60,14 +60,6 @@ def test_publishing_refuses_to_overwrite_its_own_input(spark, tmp_path):
         publish_analysis(ResultStore(spark, str(tmp_path)), ResultStore(spark, str(tmp_path)))
 
 
-def test_every_line_is_either_accepted_or_quarantined(spark, tmp_path, dataset):
-    folder, store = dataset("odd").folder, ResultStore(spark, str(tmp_path))
-    lines = read_lines(spark, folder)
-    quarantined = validate_lines(lines, read_table(spark, folder, "element_codes"), store)
-    accepted = store.read("accepted_lines")
-    assert rows(accepted.union(quarantined.drop("reason"))) == rows(lines, *accepted.columns)
-
-
 def test_chain_stops_at_a_failed_stage_and_resumes_from_there(spark, tmp_path, delivery, monkeypatch):
     def fail(*_):
         raise OSError("store unreachable")
@@ -128,6 +120,21 @@ def test_commands_run_one_stage_and_stream_its_files(tmp_path, run, capsys):
     assert "extreme_heat" in capsys.readouterr().out
 
 
+def test_validation_puts_every_line_in_one_of_two_tables(spark, tmp_path, run, dataset):
+    folder, store = dataset("odd").folder, ResultStore(spark, str(tmp_path))
+    run(f"validate {folder} ~")
+    both = store.read("accepted_lines").union(store.read("quarantined_lines").drop("reason"))
+    assert rows(both) == rows(read_table(spark, folder, "station_lines"))
+
+
+def test_a_second_refresh_from_the_same_feed_writes_no_lines(spark, tmp_path, run, dataset):
+    data, stored = dataset("odd"), LineTable(spark, str(tmp_path))
+    for _ in range(2):
+        run(f"refresh lines {data.folder} ~")
+    assert rows(stored.read(), "line_text") == rows(data.sql("SELECT line_text FROM merged_lines"))
+    assert stored.rows.next_version() == 3 and stored.rows.written_in(2).isEmpty()
+
+
 def test_commands_list_and_store_queries(tmp_path, run, dataset, capsys):
     run("list")
     assert [entry.split()[0] for entry in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -145,7 +145,8 @@ def test_planted_shifts_are_removed_and_shared_warming_is_kept(spark):
     weather = 15 - 10 * np.cos(months * np.pi / 6) + months / 100 + draw.normal(0, 1.5, len(months))
     shifts = np.zeros((7, len(months)))
     shifts[0, :100], shifts[1, :60], shifts[1, 60:170] = 1.5, -1, 0.8
-    records = {f"XA00000000{i}": weather + i + shift + draw.normal(0, 0.2, len(months)) for i, shift in enumerate(shifts)}
+    measured = weather + shifts + draw.normal(0, 0.2, shifts.shape)
+    records = {f"XA00000000{i}": record + i for i, record in enumerate(measured)}
     texts = [
         line(1990 + month // 12, month % 12 + 1, [round(10 * record[month])] * 20, station=station)
         for station, record in records.items()

@@ -20,7 +20,7 @@ def test_a_late_update_neither_overrides_nor_revives(spark, tmp_path, updates):
     older = updates((1, "upsert", line(2000, 1, [10])), (2, "upsert", line(2000, 2, [20])), (3, "delete", "short"))
     for batch in (newer, older, newer):
         stored.merge(batch)
-        assert rows(stored.lines(), "line_id", "update_id", "line_text") == [
+        assert rows(stored.read(), "line_id", "update_id", "line_text") == [
             (None, 5, line(2000, 1, [50])),
             (4, None, "damaged"),
         ]
@@ -38,10 +38,10 @@ def test_a_batch_changes_the_baseline_once_however_often_it_is_begun(spark, tmp_
         (1, "upsert", line(2001, 1, {1: 10, 31: 9})), (2, "delete", line(2000, 2)), (3, "upsert", line(2020, 1, [99]))
     )
     with crash_after_a_write():
-        baseline.take_in(batch)
+        baseline.merge(batch)
     assert summary() == before
     for _ in range(2):
-        baseline.take_in(batch)
+        baseline.merge(batch)
         assert summary() == [(1, 1, 2, 1.0, 0.0), (1, 31, 1, 0.9, None)]
 
 

@@ -62,7 +62,8 @@ def test_p_values_match_the_table_of_the_t_distribution(spark):
     critical = [(1, 12.706205, 0.05), (2, 9.924843, 0.01), (10, 2.228139, 0.05), (30, 3.645959, 0.001)]
     critical.append((10**11, 1.959964, 0.05))
     samples = [(df + 2, -t / math.sqrt(df + t * t)) for df, t, _ in critical]
-    found = spark.createDataFrame(samples, "n bigint, r double").select("n", correlation_p_value(F.col("r"), F.col("n")))
+    p_value = correlation_p_value(F.col("r"), F.col("n"))
+    found = spark.createDataFrame(samples, "n bigint, r double").select("n", p_value)
     assert [p for _, p in rows(found)] == pytest.approx([p for _, _, p in critical], rel=1e-5)
 
 

@@ -23,7 +23,9 @@ def test_about_13_percent_of_the_lines_are_kept_in_every_stratum(data, result, s
 
 @query("sample_stations")
 def test_each_country_gets_its_exact_quota_of_whole_files(data, result):
-    files = data.sql_frame("SELECT file_name, file_name[:2] AS country_code, count(*) AS n_lines FROM lines GROUP BY ALL")
+    files = data.sql_frame(
+        "SELECT file_name, file_name[:2] AS country_code, count(*) AS n_lines FROM lines GROUP BY ALL"
+    )
     assert len(files.merge(result)) == len(result) == result["file_name"].nunique()
     n_files, chosen = files.groupby("country_code").size(), result.groupby("country_code")["weight"]
     assert chosen.size().to_dict() == {country: math.ceil(13 * n / 100) for country, n in n_files.items()}

@@ -45,8 +45,8 @@ def unpack(archive_id: int, packed: bytes | None) -> Unpacked | None:
 
 def unpack_all(data: Dataset) -> dict[int, Unpacked | None]:
     """Every archive by its id, in the order of upload."""
-    archives = data.duckdb.sql("SELECT archive_id, archive_bytes FROM station_archives ORDER BY uploaded_at, archive_id")
-    return {archive_id: unpack(archive_id, packed) for archive_id, packed in archives.fetchall()}
+    in_order = "SELECT archive_id, archive_bytes FROM station_archives ORDER BY uploaded_at, archive_id"
+    return {archive_id: unpack(archive_id, packed) for archive_id, packed in data.duckdb.sql(in_order).fetchall()}
 
 
 def newest_copies(data: Dataset) -> list[Copy]:
