@@ -48,7 +48,8 @@ def extract_archives(spark: SparkSession, archive_folder: str, output_folder: st
     copies = checkpoint(newest_copies(delivered_files(catalog)))
     n_written = extract_members(archives, copies, output_folder)
 
-    expected = copies.selectExpr("file_name", "archive_id", "size_bytes AS expected_bytes")
+    # Spark sizes the copies by the few archives that they came from, and would broadcast however many there are.
+    expected = copies.selectExpr("file_name", "archive_id", "size_bytes AS expected_bytes").hint("merge")
     found = checkpoint(list_station_files(spark, output_folder).join(expected, "file_name", "left"))
     n_in_folder, n_complete = found.selectExpr("count(*)", "count_if(size_bytes = expected_bytes)").first()
     if n_complete != n_written:

@@ -56,7 +56,8 @@ def extraction_plan(copies: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `stored_bytes` and the `action` that each file needs: 'write' if absent, 'rewrite' if its size is off."""
     action = "CASE WHEN stored_bytes IS NULL THEN 'write' WHEN stored_bytes = size_bytes THEN 'skip' ELSE 'rewrite' END"
     sizes = stored.selectExpr("file_name", "size_bytes AS stored_bytes")
-    return copies.join(sizes, "file_name", "left").withColumn("action", F.expr(action))
+    # Spark sizes a listing by the one row that it is made from, and would broadcast it however long it is.
+    return copies.join(sizes.hint("merge"), "file_name", "left").withColumn("action", F.expr(action))
 
 
 def prefix_inventory(objects: DataFrame) -> DataFrame:

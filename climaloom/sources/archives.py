@@ -155,7 +155,7 @@ def _shares_of_work(archives: DataFrame, wanted: DataFrame) -> DataFrame:
     """Archives with the `member_nos` that one task is to read."""
     share = F.expr(f"member_no DIV {MEMBERS_PER_TASK} AS share")
     shares = wanted.groupBy("archive_id", share).agg(F.collect_list("member_no").alias("member_nos"))
-    return deal_out(archives.join(shares, "archive_id"), "archive_id", "share")
+    return deal_out(archives.join(shares.hint("merge"), "archive_id"), "archive_id", "share")
 
 
 def _wanted_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], BinaryIO]]:

@@ -39,6 +39,10 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files in the folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)
 

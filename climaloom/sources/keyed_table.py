@@ -1,18 +1,14 @@
 """Upserts on plain Parquet folders.
 
-Every write adds a numbered version folder, which counts only once Spark has marked it complete. A version holds
-either the whole table or just the keys that changed, so an upsert costs as much as its changes, and a reader sees the
-table before or after a write, never in between. One writer at a time is assumed.
-
-Nothing is ever deleted. Folders older than the two newest full versions are no longer read and can be left to the
-retention rules of the store.
+Every write adds a numbered version folder, which counts only once Spark has marked it complete. An upsert writes just
+the keys that changed, so it costs as much as its changes, and a reader sees the table before or after it, never in
+between. One writer at a time is assumed. Nothing is ever deleted; `obsolete_folders` says what could be.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +17,18 @@ from pyspark.sql.types import StructType
 
 from climaloom.sources.filesystem import Location
 
-# After this many versions of changes the next upsert writes the whole table, which keeps reads short.
-MAX_CHANGE_VERSIONS = 16
+# Once a read would need more folders than this, the newest are folded into one.
+MAX_FOLDERS_READ = 16
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d{12})-(?P<attempt>\d{4})-(?P<kind>full|changes)")
+_FOLDER_NAME = re.compile(r"(\d{12})-(\d{4})-since-(\d+)")
 
 
 class _Version(NamedTuple):
+    """A folder that holds the changes from version `since` to version `number`; since 0, that is the whole table."""
+
     number: int
     attempt: int
-    kind: str
+    since: int
     path: str
 
 
@@ -52,11 +50,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the version with that number."""
-        versions = self._versions(before)
-        rows = self._scan(versions)
-        if len(versions) > 1:
-            rows = self._without_superseded(rows, self._scan(versions[:-1]))
-        return rows.where("NOT _removed").select(*self._columns)
+        return self._newest_rows(self._versions(before)).where("NOT _removed").select(*self._columns)
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """`read`, for only the keys that occur in `wanted`."""
@@ -65,16 +59,12 @@ class KeyedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that were handed to `upsert` or `replace` for that version, those that emptied a key included."""
-        recent = takewhile(lambda folder: folder.number >= version, self._folders())
-        attempts = [folder for folder in recent if folder.number == version]
-        # An upsert that went on to write the whole table left its changes in a folder before that one.
-        attempts.sort(key=lambda folder: folder.kind == "full")
-        return self._scan([folder for folder in attempts if self._is_complete(folder)][:1]).select(*self._columns)
+        return self._scan(self._versions(version + 1)[:1]).where(f"_version = {version:d}").select(*self._columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
         version = self.next_version() if version is None else version
-        self._write(self._stamp(rows, version, None), version, "full")
+        self._write(self._stamp(rows, version, None), version, since=0)
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed: Column | None = None) -> None:
         """Put `rows` in place of all stored rows of their keys. A row for which `removed` is true empties its key.
@@ -82,42 +72,51 @@ class KeyedTable:
         A stream passes its batch id as the `version`, so that a batch run again takes the place of its first attempt.
         """
         version = self.next_version() if version is None else version
-        changes = self._stamp(rows, version, removed)
-        earlier = self._versions(version)
-        if len(earlier) > MAX_CHANGE_VERSIONS:
-            self._write(changes, version, "changes")
-            self.replace(self.read(version + 1), version)
-        else:
-            self._write(changes, version, "changes" if earlier else "full")
+        self._write(self._stamp(rows, version, removed), version, since=version)
+        versions = self._versions(version + 1)
+        if len(versions) > MAX_FOLDERS_READ:
+            self._fold(versions)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither a read of the table nor a repeat of its last write would use."""
+        last = self.next_version() - 1
+        needed = {*self._versions(), *self._versions(last)}
+        return [folder.path for folder in self._folders() if folder.number <= last and folder not in needed]
+
+    def _fold(self, versions: Sequence[_Version]) -> None:
+        """Merge the newest folders. A large old one is rewritten only once the changes on it reach half its size."""
+        sizes = [Location(self._spark, version.path).size_bytes() for version in versions]
+        n_folded = next((n for n in range(2, len(sizes)) if sizes[n] > 2 * sum(sizes[:n])), len(sizes))
+        number, rows = versions[0].number, self._newest_rows(versions[:n_folded])
+        if n_folded == len(versions):
+            rows = rows.where(f"NOT _removed OR _version = {number:d}")
+        self._write(rows, number, versions[n_folded - 1].since)
 
     def _stamp(self, rows: DataFrame, version: int, removed: Column | None) -> DataFrame:
         gone = F.lit(False) if removed is None else removed.eqNullSafe(True)
         return rows.select(*self._columns, gone.alias("_removed"), F.expr(f"{version:d}L AS _version"))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, since: int) -> None:
         """Each attempt at a version gets a folder of its own, and the last complete one counts."""
         latest = next((folder for folder in self._folders() if folder.number <= version), None)
         attempt = latest.attempt + 1 if latest and latest.number == version else 0
         writer = rows.to(self._stored_schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._location}/{version:012d}-{attempt:04d}-{kind}")
+        writer.parquet(f"{self._location}/{version:012d}-{attempt:04d}-since-{since}")
 
     def _folders(self) -> Iterator[_Version]:
         for name in Location(self._spark, self._location).names_descending():
             if parts := _FOLDER_NAME.fullmatch(name):
-                yield _Version(int(parts["number"]), int(parts["attempt"]), parts["kind"], f"{self._location}/{name}")
-
-    def _is_complete(self, folder: _Version) -> bool:
-        return Location(self._spark, f"{folder.path}/_SUCCESS").exists()
+                yield _Version(*map(int, parts.groups()), f"{self._location}/{name}")
 
     def _versions(self, before: int | None = None) -> list[_Version]:
-        """The complete versions that make up the table, from the newest back to the last full one."""
+        """The complete folders that make up the table, newest first."""
         versions = []
         for folder in self._folders():
-            if (before is None or folder.number < before) and self._is_complete(folder):
+            if before == 0:
+                break
+            if (before is None or folder.number < before) and Location(self._spark, f"{folder.path}/_SUCCESS").exists():
                 versions.append(folder)
-                before = folder.number
-                if folder.kind == "full":
-                    break
+                before = folder.since
         return versions
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
@@ -126,7 +125,10 @@ class KeyedTable:
             return self._spark.range(1).select(*nulls).where(F.lit(False))
         return self._spark.read.schema(self._stored_schema).parquet(*(version.path for version in versions))
 
-    def _without_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self._key).agg(F.max("_version").alias("_version"))
+    def _newest_rows(self, versions: Sequence[_Version]) -> DataFrame:
+        """The rows that no later version supersedes. The oldest folder, usually the largest, is read only once."""
+        if len(versions) <= 1:
+            return self._scan(versions)
+        newest = self._scan(versions[:-1]).groupBy(*self._key).agg(F.max("_version").alias("_version"))
         superseded = F.expr(f"{self._same_key} AND stored._version < other._version")
-        return rows.alias("stored").join(newest.alias("other"), superseded, "left_anti")
+        return self._scan(versions).alias("stored").join(newest.alias("other"), superseded, "left_anti")

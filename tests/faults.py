@@ -30,8 +30,8 @@ def crash_after_a_write() -> Iterator[None]:
     """Expect the block to write to a `KeyedTable`, and end it right after that write has succeeded."""
     write = KeyedTable._write
 
-    def write_and_crash(*arguments):
-        write(*arguments)
+    def write_and_crash(*arguments, **named):
+        write(*arguments, **named)
         raise RuntimeError("power cut")
 
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(Exception, match="power cut"):

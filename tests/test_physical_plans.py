@@ -8,6 +8,8 @@ import pytest
 
 from climaloom.operators import decades, extremes, lines, monthly, precipitation, quality, scoring, temp_precip
 from climaloom.operators.baseline import calendar_days
+from climaloom.operators.deliveries import extraction_plan
+from climaloom.sources.station_files import list_station_files
 from climaloom.sources.tables import read_table
 from tests.builders import line, lines_of, rows
 
@@ -71,18 +73,25 @@ def test_a_top_ten_is_cut_before_its_shuffle(parsed):
     assert re.search(r"WindowGroupLimit .* 10, Partial", explained(extremes.largest_departures(parsed)))
 
 
-def test_a_hot_station_is_split_among_tasks_in_the_join_with_its_baseline(spark, configure):
-    busy = [line(1981 + i % 40, 1, [i * day % 977 for day in range(31)]) for i in range(4000)]
+def test_a_folder_listing_is_never_broadcast(spark, tmp_path):
+    listing = list_station_files(spark, str(tmp_path))
+    assert "Broadcast" not in explained(extraction_plan(listing, listing))
+
+
+@pytest.mark.parametrize("operator", [counts_by_decade, quality.repeated_lines])
+def test_a_hot_line_key_is_split_among_tasks_in_a_join(spark, configure, operator):
+    busy = [line(2000, 1, [i * day % 977 for day in range(31)]) for i in range(4000)]
     others = [line(2000, 1, range(31), station=f"XB{i:09d}") for i in range(100)]
     skewed = lines_of(spark, busy + others).repartition(8)
-    expected = rows(counts_by_decade(skewed))
+    expected = rows(operator(skewed))
     configure(
         {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    counts = counts_by_decade(skewed)
-    assert rows(counts) == expected
-    assert "SortMergeJoin(skew=true)" in explained(counts)
+    found = operator(skewed)
+    assert rows(found) == expected
+    assert "SortMergeJoin(skew=true)" in explained(found)

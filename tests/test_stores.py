@@ -1,6 +1,7 @@
 """Result tables that are replaced as a whole, and keyed tables that take upserts."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,10 +63,30 @@ def test_a_write_that_fails_leaves_the_old_table(spark, stored):
     assert stored.next_version() == 1
 
 
-def test_many_upserts_are_folded_into_one_version(stored, pairs, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_VERSIONS", 2)
-    for key in (1, 3, 4):
-        stored.upsert(pairs((key, "new")))
-    assert rows(stored.read()) == [(None, "d"), (1, "new"), (2, "c"), (3, "new"), (4, "new")]
-    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 1
-    assert rows(stored.written_in(3)) == [(4, "new")]
+def test_changes_that_outgrow_the_table_are_folded_into_it(stored, pairs, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS_READ", 3)
+    for change in ((1, "new"), (2, None), (None, None)):
+        stored.upsert(pairs(change), removed=F.col("value").isNull())
+    assert rows(stored.read()) == [(1, "new")]
+    assert folder_names(stored.read().inputFiles()) == ["000000000003-0001-since-0"]
+    assert rows(stored.written_in(3)) == [(None, None)]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, stored, pairs, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS_READ", 2)
+    stored.replace(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for change in ((0, None), (1, "new"), (2, None)):
+        stored.upsert(pairs(change), removed=F.col("value").isNull())
+    assert rows(stored.read().where("key < 3")) == [(1, "new")]
+    assert stored.read().count() == 4998
+    assert folder_names(stored.read().inputFiles()) == ["000000000001-0000-since-0", "000000000004-0001-since-2"]
+    assert [Path(path).name for path in stored.obsolete_folders()] == [
+        "000000000004-0000-since-4",
+        "000000000003-0000-since-3",
+        "000000000002-0000-since-2",
+        "000000000000-0000-since-0",
+    ]
+
+
+def folder_names(files):
+    return sorted({Path(path).parent.name for path in files})
