@@ -62,15 +62,15 @@ def line_bytes() -> Column:
 
 def slot_values() -> Column:
     """The 31 raw integers of `line_bytes` as an array; an unreadable one is null."""
-    return _each_slot(_SLOT_VALUE)
+    return _read_slots(_SLOT_VALUE)
 
 
 def unflagged_values() -> Column:
     """`slot_values`, with null for every value that failed a quality check."""
-    return _each_slot(f"IF(substr(bytes, start + {_flag_offset('qflag')}, 1) = binary(' '), {_SLOT_VALUE}, NULL)")
+    return _read_slots(f"IF(substr(bytes, start + {_flag_offset('qflag')}, 1) = binary(' '), {_SLOT_VALUE}, NULL)")
 
 
-def _each_slot(reading: str) -> Column:
+def _read_slots(reading: str) -> Column:
     """An array of what a SQL expression makes of the line's `bytes` and the `start` of each slot.
 
     The outer `transform` only gives the bytes a name. Without it, Spark would work them out anew for every slot.
@@ -96,6 +96,11 @@ def value_on(day: int | str, values: str = "values") -> str:
     return f"IF({element} != {MISSING}, {element}, NULL)"
 
 
+def for_each_slot(aggregate: str) -> Column:
+    """An array of 31 SQL aggregates, with 0 to 30 in place of `{slot}`: the days of many lines, reduced abreast."""
+    return F.expr(f"array({', '.join(aggregate.format(slot=slot) for slot in range(N_SLOTS))})")
+
+
 def median_value(values: str = "values") -> Column:
     """The median of an array of raw integers (the lower of the middle two), ignoring missing and unreadable ones."""
     ranked = f"sort_array(array_remove({values}, {MISSING}), false)"

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.functions.layout import LINE_KEY
 from climaloom.operators.baseline import (
-    BLOCK_SCHEMA,
     MONTH_KEY,
+    SUMS_SCHEMA,
     adjusted_sums,
     baseline_lines,
     baseline_table,
-    block_sums,
+    month_sums,
 )
 from climaloom.operators.decades import CLASS_KEY, CLASS_SCHEMA, added_counts, class_counts, class_totals
 from climaloom.operators.lines import with_values
@@ -84,7 +84,7 @@ class StoredBaseline:
     def __init__(self, spark: SparkSession, location: str, period: Period = BASELINE_PERIOD):
         self._period = period
         self._lines = LineTable(spark, location)
-        self._sums = KeyedTable(spark, f"{location}/baseline", BLOCK_SCHEMA, MONTH_KEY)
+        self._sums = KeyedTable(spark, f"{location}/baseline", SUMS_SCHEMA, MONTH_KEY)
 
     def is_loaded(self) -> bool:
         """Whether a first baseline has been stored."""
@@ -93,7 +93,7 @@ class StoredBaseline:
     def load(self, lines: DataFrame) -> None:
         """Build the first baseline, and keep the lines that it rests on."""
         counted, version = baseline_lines(lines, self._period), self._lines.rows.next_version()
-        self._sums.replace(block_sums(counted, self._period), version)
+        self._sums.replace(month_sums(counted, self._period), version)
         self._lines.load(counted)
 
     def merge(self, updates: DataFrame) -> None:
@@ -104,10 +104,9 @@ class StoredBaseline:
         """
         version = self._lines.rows.next_version()
         pending = scratch_table(self._lines.pending(baseline_lines(last_updates(updates), self._period)))
-        gained = block_sums(with_values(pending), self._period)
-        lost = block_sums(self._lines.read().join(pending, list(LINE_KEY), "left_semi"), self._period)
-        sums = adjusted_sums(self._sums.read_keys(pending, before=version), gained, lost)
-        self._sums.upsert(sums, version, removed=F.expr("array_max(days.n) = 0"))
+        replaced = self._lines.read().join(pending, list(LINE_KEY), "left_semi")
+        sums = adjusted_sums(self._sums.read_keys(pending, before=version), gained=with_values(pending), lost=replaced)
+        self._sums.upsert(sums, version, removed=F.expr("array_max(n) = 0"))
         self._lines.apply(pending, version)
 
     def read(self) -> DataFrame:

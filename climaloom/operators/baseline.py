@@ -2,7 +2,8 @@
 
 Everything derives from three integer sums of the raw tenths per station, day and element: `n`, `total` and `squares`.
 They are exact, so results don't depend on partitioning, and they can be added to and subtracted from, so a stored
-baseline can follow a stream or a correction.
+baseline can follow a stream or a correction. The days of a month are summed side by side in one row, which takes one
+hash lookup per line rather than one per day.
 """
 
 from __future__ import annotations
@@ -11,21 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, N_SLOTS, TEMPERATURES, value_on
+from climaloom.functions.layout import ELEMENTS, MISSING, TEMPERATURES, for_each_slot
 from climaloom.functions.statistics import mean_of_tenths, stddev_of_tenths
 from climaloom.operators.lines import of_elements
 
 MONTH_KEY = ("station_id", "month", "element")
-BLOCK_KEY = (*MONTH_KEY, "first_day")
-BLOCK_SCHEMA = (
-    "station_id string, month int, element string, first_day int,"
-    " days array<struct<n: bigint, total: bigint, squares: bigint>>"
+SUMS_SCHEMA = (
+    "station_id string, month int, element string, n array<bigint>, total array<bigint>, squares array<bigint>"
 )
 
-# Days summed side by side in one row. Eight cost an eighth of the hash lookups of a row per day; all 31 would make
-# the generated method too long for the JVM to compile.
-_BLOCK_DAYS = 8
-_PLACES = range(_BLOCK_DAYS)
+_SUMS_BY_DAY = "arrays_zip(n, total, squares)"
 
 
 def baseline_lines(lines: DataFrame, period: Period, elements: tuple[str, ...] = ELEMENTS) -> DataFrame:
@@ -33,37 +29,40 @@ def baseline_lines(lines: DataFrame, period: Period, elements: tuple[str, ...] =
     return of_elements(lines, *elements).where(period.holds_year())
 
 
-def block_sums(lines: DataFrame, period: Period) -> DataFrame:
-    """The sums of the lines within the period, as an array `days` for each block of days from `first_day` on.
+def month_sums(lines: DataFrame, period: Period) -> DataFrame:
+    """Per station, month and element, the arrays `n`, `total` and `squares` of the lines within the period.
 
-    Other years yield no blocks rather than being filtered out. A filter would be pushed below any shuffle of `lines`,
-    which could then no longer be shared with the side that is to be scored.
+    Other years explode to nothing rather than being filtered out. A filter would be pushed below any shuffle of
+    `lines`, which could then no longer be shared with the side that is to be scored.
     """
-    first_days = F.when(period.holds_year(), F.expr(f"sequence(1, {N_SLOTS}, {_BLOCK_DAYS})"))
-    blocks = lines.withColumn("first_day", F.explode(first_days))
-    values = blocks.selectExpr(*BLOCK_KEY, *(f"bigint({value_on(f'first_day + {i}')}) AS v{i}" for i in _PLACES))
-    sums = ", ".join(f"struct(count(v{i}) AS n, sum(v{i}) AS total, sum(v{i} * v{i}) AS squares)" for i in _PLACES)
-    return values.groupBy(*BLOCK_KEY).agg(F.expr(f"array({sums}) AS days"))
+    values = F.expr(f"transform(values, value -> IF(value != {MISSING}, bigint(value), NULL))")
+    counted = lines.select(*MONTH_KEY, F.explode(F.when(period.holds_year(), F.array(values))).alias("values"))
+    return counted.groupBy(*MONTH_KEY).agg(
+        for_each_slot("count(get(values, {slot}))").alias("n"),
+        for_each_slot("sum(get(values, {slot}))").alias("total"),
+        for_each_slot("sum(get(values, {slot}) * get(values, {slot}))").alias("squares"),
+    )
 
 
-def adjusted_sums(blocks: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
-    """`block_sums` with those of `gained` added and those of `lost` taken out."""
-    signed = blocks.union(gained).selectExpr("*", "1 AS sign").union(lost.selectExpr("*", "-1 AS sign"))
+def adjusted_sums(sums: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """`month_sums` with the `gained` lines added and the `lost` lines taken out."""
+    terms = {"n": "1L", "total": "bigint(value)", "squares": "bigint(value) * value"}
 
-    def day(place: int) -> str:
-        sums = (f"sum(sign * days[{place}].{name}) AS {name}" for name in ("n", "total", "squares"))
-        return f"struct({', '.join(sums)})"
+    def as_sums(lines: DataFrame, sign: int) -> DataFrame:
+        arrays = (f"transform(values, value -> IF(value != {MISSING}, {sign} * {term}, 0))" for term in terms.values())
+        return lines.selectExpr(*MONTH_KEY, *arrays)
 
-    return signed.groupBy(*BLOCK_KEY).agg(F.expr(f"array({', '.join(map(day, _PLACES))}) AS days"))
+    parts = sums.union(as_sums(gained, 1)).union(as_sums(lost, -1))
+    return parts.groupBy(*MONTH_KEY).agg(*(for_each_slot(f"sum(get({name}, {{slot}}))").alias(name) for name in terms))
 
 
-def baseline_table(blocks: DataFrame) -> DataFrame:
+def baseline_table(sums: DataFrame) -> DataFrame:
     """The baseline as people read it: one row per station, month, day and element with observations."""
-    days = blocks.selectExpr("*", "posexplode_outer(days) AS (place, sums)").where("sums.n > 0")
+    days = sums.selectExpr("*", f"posexplode_outer({_SUMS_BY_DAY}) AS (slot, sums)").where("sums.n > 0")
     return days.selectExpr(
         "station_id",
         "month",
-        "first_day + place AS day",
+        "slot + 1 AS day",
         "element",
         "sums.n AS n_observations",
         f"IF(element != 'PRCP', {mean_of_tenths('sums')}, NULL) AS avg_temperature",
@@ -74,20 +73,18 @@ def baseline_table(blocks: DataFrame) -> DataFrame:
 
 def calendar_days(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:
     """The `baseline_table` of all observations within the period."""
-    return baseline_table(block_sums(baseline_lines(lines, period), period))
+    return baseline_table(month_sums(baseline_lines(lines, period), period))
 
 
-def pack_normals(blocks: DataFrame) -> DataFrame:
+def pack_normals(sums: DataFrame) -> DataFrame:
     """The baseline as lines join it: per station, month and element, the arrays `means` and `stddevs` by day - 1."""
-    days = F.expr("flatten(sort_array(collect_list(struct(first_day, days))).days) AS days")
-    months = blocks.groupBy(*MONTH_KEY).agg(days)
-    return months.selectExpr(
+    return sums.selectExpr(
         *MONTH_KEY,
-        f"transform(days, sums -> {mean_of_tenths('sums')}) AS means",
-        f"transform(days, sums -> {stddev_of_tenths('sums')}) AS stddevs",
+        f"transform({_SUMS_BY_DAY}, sums -> {mean_of_tenths('sums')}) AS means",
+        f"transform({_SUMS_BY_DAY}, sums -> {stddev_of_tenths('sums')}) AS stddevs",
     )
 
 
 def normals(lines: DataFrame, period: Period = BASELINE_PERIOD, elements: tuple[str, ...] = TEMPERATURES) -> DataFrame:
     """The packed baseline of all observations of these elements."""
-    return pack_normals(block_sums(baseline_lines(lines, period, elements), period))
+    return pack_normals(month_sums(baseline_lines(lines, period, elements), period))

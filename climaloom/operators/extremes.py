@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from climaloom.functions.anomaly import anomaly_level, anomaly_type, billionths
 from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade, month_number
-from climaloom.functions.layout import MISSING, N_SLOTS, TEMPERATURES, country_code
+from climaloom.functions.layout import MISSING, TEMPERATURES, country_code, for_each_slot
 from climaloom.functions.statistics import share_within
 from climaloom.operators.baseline import MONTH_KEY
 from climaloom.operators.lines import clean_lines, slots, station_days, station_records
@@ -82,12 +82,10 @@ def record_counts(lines: DataFrame, min_earlier_years: int = 10) -> DataFrame:
         f"transform(values, value -> IF(value = {MISSING}, NULL, IF(element = 'TMAX', value, -value))) AS value",
     )
     earlier = "PARTITION BY station_id, month, element ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def by_day(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(get(value, {place})) OVER ({earlier})' for place in range(N_SLOTS))})"
-
+    record = for_each_slot(f"max(get(value, {{slot}})) OVER ({earlier})").alias("record")
+    n_earlier = for_each_slot(f"count(get(value, {{slot}})) OVER ({earlier})").alias("n_earlier")
     eligible = (
-        signed.selectExpr("year", "element", "value", f"{by_day('max')} AS record", f"{by_day('count')} AS n_earlier")
+        signed.select("year", "element", "value", record, n_earlier)
         .selectExpr("year", "element", "inline(arrays_zip(value, record, n_earlier))")
         .where(f"value IS NOT NULL AND n_earlier >= {min_earlier_years:d}")
     )

@@ -20,7 +20,7 @@ from climaloom.functions.geo import (
     distance_km,
     whole_metres,
 )
-from climaloom.functions.layout import N_SLOTS
+from climaloom.functions.layout import for_each_slot
 from climaloom.operators.neighbours import located_stations
 from climaloom.operators.scoring import anomalies_by_day, records_with_normals
 from climaloom.plans.components import connected_components
@@ -124,11 +124,10 @@ def _hot_cell_days(months: DataFrame) -> DataFrame:
         return 2 * above(F.try_divide(anomaly, stddev), EXTREME_Z).cast("int") - 1
 
     # A station with a score votes 1 for extreme heat, or else -1. Votes are counted a month at a time.
-    tallies = ", ".join(f"sum(get(votes, {slot}))" for slot in range(N_SLOTS))
     return (
         months.withColumn("votes", computed_once(F.zip_with(anomalies_by_day(), "stddevs", vote)))
         .groupBy("cell", month_start().alias("month_start"))
-        .agg(F.expr(f"array({tallies}) AS tallies"))
+        .agg(for_each_slot("sum(get(votes, {slot}))").alias("tallies"))
         .selectExpr("*", "posexplode_outer(tallies) AS (slot, tally)")
         .where("tally >= 0")
         .selectExpr(f"bigint(unix_date(month_start) + slot) * {N_CELLS} + cell AS node")

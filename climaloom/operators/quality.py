@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import FIRST_YEAR, decade, month_length
 from climaloom.functions.layout import (
-    DAYS,
     ELEMENTS,
     FILE_SUFFIX,
     FLAGS,
@@ -15,6 +14,7 @@ from climaloom.functions.layout import (
     LINE_WIDTH,
     MISSING,
     N_SLOTS,
+    for_each_slot,
     value_on,
 )
 from climaloom.functions.statistics import share_within
@@ -58,12 +58,12 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         .groupBy(*LINE_KEY, "values")
         .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_line_id"))
     )
-    days = versions.selectExpr("*", *(f"{value_on(day)} AS day_{day}" for day in DAYS))
-    agreements = ", ".join(f"min(day_{day}) <=> max(day_{day})" for day in DAYS)
-    return days.groupBy(*LINE_KEY).agg(
+    value = value_on("{slot} + 1")
+    agreements = for_each_slot(f"min({value}) <=> max({value})")
+    return versions.groupBy(*LINE_KEY).agg(
         F.sum("n_lines").alias("n_lines"),
         F.count("*").alias("n_versions"),
-        F.expr(f"size(array_remove(array({agreements}), true)) AS conflicting_days"),
+        F.size(F.array_remove(agreements, True)).alias("conflicting_days"),
         F.max("last_line_id").alias("last_line_id"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from climaloom.functions.anomaly import anomaly_level, anomaly_type
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.functions.layout import ELEMENTS, MISSING, TEMPERATURES, value_on
-from climaloom.operators.baseline import MONTH_KEY, block_sums, normals, pack_normals
+from climaloom.operators.baseline import MONTH_KEY, month_sums, normals, pack_normals
 from climaloom.operators.lines import of_elements, slots, station_records
 from climaloom.plans.shaping import join_in_place, join_summary
 
@@ -62,7 +62,7 @@ def scored_temperatures(lines: DataFrame, period: Period = BASELINE_PERIOD) -> D
 def records_with_normals(lines: DataFrame, *elements: str, period: Period = BASELINE_PERIOD) -> DataFrame:
     """`station_records` with the packed baseline of their own daily values, still partitioned by station."""
     records = station_records(lines, *elements)
-    return join_in_place(records, pack_normals(block_sums(records, period)), "station_id", ["month", "element"])
+    return join_in_place(records, pack_normals(month_sums(records, period)), "station_id", ["month", "element"])
 
 
 def scored_daily_values(lines: DataFrame, *elements: str, period: Period = BASELINE_PERIOD) -> DataFrame:

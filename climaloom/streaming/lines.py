@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.functions.layout import LINE_KEY
 from climaloom.jobs.refresh import LineTable
-from climaloom.operators.baseline import BLOCK_KEY, BLOCK_SCHEMA, baseline_lines, baseline_table, block_sums
+from climaloom.operators.baseline import MONTH_KEY, SUMS_SCHEMA, baseline_lines, baseline_table, month_sums
 from climaloom.operators.decades import CLASS_KEY, CLASS_SCHEMA, added_counts, class_counts, class_totals
 from climaloom.operators.lines import observations
 from climaloom.operators.scoring import score_against
@@ -36,13 +36,13 @@ class RunningBaseline(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, period: Period = BASELINE_PERIOD):
         super().__init__(spark, location)
         self._period = period
-        self._sums = self._table("baseline", BLOCK_SCHEMA, BLOCK_KEY)
+        self._sums = self._table("baseline", SUMS_SCHEMA, MONTH_KEY)
 
     def result(self) -> DataFrame:
         return baseline_table(self._sums.read())
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        sums = block_sums(baseline_lines(feed, self._period), self._period)
+        sums = month_sums(baseline_lines(feed, self._period), self._period)
         return sums.writeStream.outputMode("update").foreachBatch(self._sums.upsert)
 
 

@@ -42,7 +42,7 @@ def parsed(spark, dataset, configure):
         (lines.clean_days, 1, 1),
         (calendar_days, 1, 1),
         (temp_precip.station_months, 1, 1),
-        (counts_by_decade, 2, 5),
+        (counts_by_decade, 2, 4),
         (quality.flag_counts, 1, 2),
         (monthly.monthly_anomalies, 1, 2),
         (precipitation.yearly_extremes, 1, 2),
