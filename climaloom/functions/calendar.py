@@ -12,6 +12,9 @@ LAST_YEAR = 9999
 MONTHS = range(1, 13)
 SEASONS = ("winter", "spring", "summer", "autumn")
 
+# A year with fewer values than this is too incomplete for yearly totals and extremes.
+MIN_DAYS_PER_YEAR = 300
+
 
 @dataclass(frozen=True)
 class Period:

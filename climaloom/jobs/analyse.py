@@ -127,5 +127,4 @@ def _show_summaries(store: ResultStore) -> None:
     correlation = store.read("temp_precip_correlation").first()["correlation"]
     log.info("Correlation of temperature and precipitation: %s", correlation)
     for name, (key, n_rows) in _PREVIEWS.items():
-        first_rows = store.read(name).orderBy(*key).limit(n_rows).toPandas()
-        log.info("%s\n%s", name, first_rows.to_string(index=False))
+        log.info("%s\n%s", name, store.preview(name, key, n_rows))

@@ -141,7 +141,7 @@ class StoredDecadeCounts:
         return (
             before.withColumnRenamed("count", "count_before")
             .unionByName(self.read().withColumnRenamed("count", "count_after"), allowMissingColumns=True)
-            .groupBy("decade", "anomaly_type")
+            .groupBy(*CLASS_KEY)
             .agg(*(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in ("count_before", "count_after")))
         )
 

@@ -11,6 +11,8 @@ from climaloom.sources.results import ResultStore
 
 log = logging.getLogger(__name__)
 
+_DECADES_LOGGED = 50
+
 
 def build_report(published: ResultStore, report: ResultStore) -> list[str]:
     """Write `decade_pivot`, `decade_summary`, `key_findings` and, if published, `correlation`; return their names."""
@@ -24,8 +26,8 @@ def build_report(published: ResultStore, report: ResultStore) -> list[str]:
         tables["correlation"] = published.read("temp_precip_correlation")
     report.overwrite_all(tables)
     if log.isEnabledFor(logging.INFO):
-        for name in tables:
-            log.info("%s\n%s", name, report.read(name).toPandas().to_string(index=False))
+        for name, table in tables.items():
+            log.info("%s\n%s", name, report.preview(name, table.columns[:1], _DECADES_LOGGED))
     return list(tables)
 
 

@@ -18,14 +18,12 @@ class LinesUnaccountedFor(RuntimeError):
 
 def validate_lines(lines: DataFrame, element_codes: DataFrame, store: ResultStore) -> DataFrame:
     """Overwrite `accepted_lines` and `quarantined_lines`, check that no line got lost, and return the quarantine."""
-    judged = with_fault(lines, element_codes)
-    tables = {
-        "accepted_lines": judged.where("reason IS NULL").drop("reason"),
-        "quarantined_lines": judged.where("reason IS NOT NULL"),
-    }
-    store.overwrite_all(tables)
-    counts, n_lines = store.row_counts(tables), lines.count()
+    quarantined = store.overwrite("quarantined_lines", with_fault(lines, element_codes).where("reason IS NOT NULL"))
+    # Leaving out the quarantined ids costs far less than judging every line a second time.
+    others = lines.select("line_id", "file_name", "line_text").join(quarantined, "line_id", "left_anti")
+    store.overwrite("accepted_lines", others)
+    counts, n_lines = store.row_counts(["accepted_lines", "quarantined_lines"]), lines.count()
     if sum(counts.values()) != n_lines:
         raise LinesUnaccountedFor(f"{n_lines} lines were read, but the tables hold {counts}")
     log.info("Of %d lines: %s", n_lines, counts)
-    return store.read("quarantined_lines")
+    return quarantined

@@ -9,12 +9,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import BASELINE_PERIOD, Period
+from climaloom.functions.calendar import BASELINE_PERIOD, MIN_DAYS_PER_YEAR, Period
 from climaloom.functions.gamma import cumulative_probability, fit_shape, normal_quantile
 from climaloom.operators.baseline import MONTH_KEY
 from climaloom.operators.lines import clean_lines, line_totals
 from climaloom.operators.monthly import PLAUSIBLE_RAIN, with_mean
-from climaloom.operators.precipitation import MIN_DAYS_PER_YEAR
 
 EULER_CONSTANT = 0.5772156649
 MAX_INDEX = 3.09

@@ -1,4 +1,4 @@
-"""Temperature extremes in the daily values: waves, records, percentiles and yearly indices."""
+"""Temperature extremes in the daily values: waves, largest departures, records, and how classes persist."""
 
 from __future__ import annotations
 
@@ -9,9 +9,7 @@ from climaloom.functions.anomaly import anomaly_level, anomaly_type, billionths
 from climaloom.functions.calendar import BASELINE_PERIOD, Period, decade, month_number
 from climaloom.functions.layout import MISSING, TEMPERATURES, country_code, for_each_slot
 from climaloom.functions.statistics import share_within
-from climaloom.operators.baseline import MONTH_KEY
-from climaloom.operators.lines import clean_lines, slots, station_days, station_records
-from climaloom.operators.neighbours import located_stations
+from climaloom.operators.lines import clean_lines, slots
 from climaloom.operators.scoring import (
     anomalies_by_day,
     records_with_normals,
@@ -20,11 +18,6 @@ from climaloom.operators.scoring import (
     z_score_on,
 )
 from climaloom.plans.ordering import run_id, top_rows
-from climaloom.plans.shaping import join_in_place
-
-# For percentiles, dates are placed in a year without a leap day; 29 February counts as the 28th.
-_COMMON_YEAR = 2001
-_COMMON_MONTH_LENGTH = f"day(last_day(make_date({_COMMON_YEAR}, month, 1)))"
 
 
 def waves(lines: DataFrame, period: Period = BASELINE_PERIOD, min_days: int = 3) -> DataFrame:
@@ -52,7 +45,7 @@ def waves(lines: DataFrame, period: Period = BASELINE_PERIOD, min_days: int = 3)
 def largest_departures(lines: DataFrame, period: Period = BASELINE_PERIOD, k: int = 10) -> DataFrame:
     """The `k` largest warm and cold anomalies of each country and decade.
 
-    They lie within the `k` months whose own largest rank highest, so only those months are split into days.
+    They all lie in the `k` months with the highest peaks, so only those months are split into days.
     """
     group = ["country_code", "decade", "kind"]
     months = (
@@ -98,55 +91,6 @@ def record_counts(lines: DataFrame, min_earlier_years: int = 10) -> DataFrame:
     return counts.withColumn("ratio", F.try_divide("record_highs", "record_lows"))
 
 
-def percentile_exceedance(lines: DataFrame, period: Period = BASELINE_PERIOD, min_pooled: int = 25) -> DataFrame:
-    """Per station, element and year, the days above the 90th and below the 10th percentile of their time of year."""
-    records = station_records(lines, *TEMPERATURES)
-    thresholds = _percentile_thresholds(_samples_by_day(records, period), min_pooled)
-    days = slots(join_in_place(records, thresholds, "station_id", ["month", "element"]))
-    return (
-        days.selectExpr("*", "by_day[least(day, size(by_day)) - 1] AS limits")
-        .groupBy("station_id", "element", "year")
-        .agg(
-            F.expr("int(count(limits.low)) AS n_days"),
-            F.expr("int(count_if(value > limits.high)) AS warm_days"),
-            F.expr("int(count_if(value < limits.low)) AS cool_days"),
-        )
-        .where("n_days > 0")
-    )
-
-
-def _samples_by_day(records: DataFrame, period: Period) -> DataFrame:
-    """Per station and element, `samples`: for each of the 365 days an array of its values within the period."""
-
-    def values_on(day: str) -> str:
-        return f"transform(years, year -> get(year, {day} - 1))"
-
-    with_leap_day = f"IF(month = 2 AND day = 28, concat({values_on('28')}, {values_on('29')}), {values_on('day')})"
-    by_day = f"transform(sequence(1, {_COMMON_MONTH_LENGTH}), day -> array_compact({with_leap_day}))"
-    years = F.collect_list(F.when(period.holds_year(), F.col("values"))).alias("years")
-    months = records.groupBy(*MONTH_KEY).agg(years).selectExpr(*MONTH_KEY, f"{by_day} AS by_day")
-    series = months.groupBy("station_id", "element").agg(
-        F.expr("map_from_entries(collect_list(struct(month, by_day))) AS months")
-    )
-    or_empty = f"coalesce(months[month], array_repeat(array(), {_COMMON_MONTH_LENGTH}))"
-    return series.selectExpr("*", f"flatten(transform(sequence(1, 12), month -> {or_empty})) AS samples").drop("months")
-
-
-def _percentile_thresholds(series: DataFrame, min_pooled: int) -> DataFrame:
-    """Per station, element and month, the array `by_day` with the `low` and `high` of the five days around each day."""
-    five_days = ", ".join(f"samples[pmod(centre + {shift}, 365)]" for shift in range(-2, 3))
-    pools = series.selectExpr("*", "explode(sequence(0, 364)) AS centre").selectExpr(
-        "*", f"sort_array(array_remove(concat({five_days}), {MISSING})) AS pool"
-    )
-
-    def decile(number: int) -> str:
-        return f"IF(size(pool) >= {min_pooled:d}, get(pool, int(({number} * size(pool) + 9) DIV 10 - 1)), NULL)"
-
-    month = F.expr(f"month(date_add(DATE'{_COMMON_YEAR}-01-01', centre)) AS month")
-    limits = pools.select("*", month, F.expr(f"struct(centre, {decile(1)} AS low, {decile(9)} AS high) AS limits"))
-    return limits.groupBy(*MONTH_KEY).agg(F.expr("sort_array(collect_list(limits)) AS by_day"))
-
-
 def class_transitions(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:
     """By decade, how often and how likely each class of the daily maximum is followed by each class the next day."""
     record = Window.partitionBy("station_id").orderBy("year", "month")
@@ -164,41 +108,3 @@ def class_transitions(lines: DataFrame, period: Period = BASELINE_PERIOD) -> Dat
         "count",
         share_within("count", "decade", "level").alias("probability"),
     )
-
-
-def annual_indices(lines: DataFrame, min_days: int = 300) -> DataFrame:
-    """The customary temperature indices of each station-year, from the days that have both a maximum and a minimum."""
-    days = station_days(lines, *TEMPERATURES).where("tmax IS NOT NULL AND tmin IS NOT NULL")
-    # Limits are in tenths. Degree days count from a daily mean of 18 °C, that is tmax + tmin = 360.
-    indices = days.groupBy("station_id", "year").agg(
-        F.expr("int(count(*)) AS n_days"),
-        F.expr("int(count_if(tmin < 0)) AS frost_days"),
-        F.expr("int(count_if(tmax < 0)) AS ice_days"),
-        F.expr("int(count_if(tmax > 250)) AS summer_days"),
-        F.expr("int(count_if(tmin > 200)) AS tropical_nights"),
-        F.expr("sum(tmax - tmin) / (10D * count(*)) AS mean_range"),
-        F.expr("sum(greatest(360 - (tmax + tmin), 0)) / 20D AS heating_degree_days"),
-        F.expr("sum(greatest((tmax + tmin) - 360, 0)) / 20D AS cooling_degree_days"),
-    )
-    return indices.where(F.col("n_days") >= min_days)
-
-
-def frost_free_seasons(lines: DataFrame, stations: DataFrame, min_days: int = 300) -> DataFrame:
-    """The last frost before midyear, the first one after it, and the days in between, per located station and year.
-
-    South of the equator a year runs from July to June, and bears the number of the year in which it starts. Where a
-    half has no frost, the season reaches that end of the year.
-    """
-    shifts = located_stations(stations).selectExpr("station_id", "IF(latitude < 0, 6, 0) AS months_late")
-    months = clean_lines(lines, "TMIN").join(shifts, "station_id")
-    days = slots(months.withColumn("local_month", month_number() - F.col("months_late")))
-    years = days.groupBy("station_id", "months_late", F.expr("int(local_month DIV 12) AS year")).agg(
-        F.expr("int(count(*)) AS n_days"),
-        F.expr("max(IF(value < 0 AND local_month % 12 < 6, date, NULL)) AS last_frost"),
-        F.expr("min(IF(value < 0 AND local_month % 12 >= 6, date, NULL)) AS first_frost"),
-    )
-    start = "coalesce(last_frost + 1, make_date(year, months_late + 1, 1))"
-    end = "coalesce(first_frost, make_date(year + 1, months_late + 1, 1))"
-    return years.where(F.col("n_days") >= min_days).selectExpr(
-        "station_id", "year", "n_days", "last_frost", "first_frost", f"datediff({end}, {start}) AS frost_free_days"
-    )

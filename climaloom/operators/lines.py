@@ -42,7 +42,10 @@ def with_line_key(texts: DataFrame) -> DataFrame:
 
 
 def with_values(texts: DataFrame) -> DataFrame:
-    """Add `values`, the 31 raw integers of the line. A day without one holds the missing marker or null."""
+    """Add `values`, the 31 raw integers of the line. A day without one holds the missing marker or null.
+
+    Also adds `line_bytes`, from which flags are read. Neither column costs anything in a plan that doesn't use it.
+    """
     return texts.withColumn("line_bytes", line_bytes()).withColumn("values", slot_values())
 
 

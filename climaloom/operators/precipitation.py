@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.anomaly import above, below
-from climaloom.functions.calendar import BASELINE_PERIOD, MONTHS, Period, decade
+from climaloom.functions.calendar import BASELINE_PERIOD, MIN_DAYS_PER_YEAR, MONTHS, Period, decade
 from climaloom.functions.layout import MISSING
 from climaloom.operators.baseline import MONTH_KEY, normals
 from climaloom.operators.lines import clean_lines, line_totals, of_elements, slots, with_lead_in
 from climaloom.operators.monthly import normal_of, with_mean
 from climaloom.plans.shaping import join_summary
 
-MIN_DAYS_PER_YEAR = 300
 WET_DAY_TENTHS = 10
 
 

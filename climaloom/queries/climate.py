@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climaloom.models.trends import trends_by_station
-from climaloom.operators import decades, extremes, monthly, precipitation, temp_precip
+from climaloom.operators import decades, extremes, indices, monthly, percentiles, precipitation, temp_precip
 from climaloom.operators.scoring import scored_temperatures
 from climaloom.sources.tables import read_lines, read_table
 
@@ -54,7 +54,7 @@ def record_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually warm and cool days and nights by baseline percentiles, per station and year."""
-    return extremes.percentile_exceedance(read_lines(spark, data_dir))
+    return percentiles.percentile_exceedance(read_lines(spark, data_dir))
 
 
 def anomaly_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def anomaly_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frost and summer days, daily range and degree days of each station and year."""
-    return extremes.annual_indices(read_lines(spark, data_dir))
+    return indices.annual_indices(read_lines(spark, data_dir))
 
 
 def frost_free_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last spring frost, the first autumn frost and the growing season between them, per station and year."""
-    return extremes.frost_free_seasons(read_lines(spark, data_dir), read_table(spark, data_dir, "stations"))
+    return indices.frost_free_seasons(read_lines(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
 def monthly_station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
@@ -60,6 +60,7 @@ class ResultStore:
         side_by_side(self.spark, *(partial(self.overwrite, name, rows) for name, rows in tables.items()))
 
     def read(self, name: str) -> DataFrame:
+        """The table as it is stored."""
         reader = self.spark.read.format(self._format).options(**self._address(name))
         if self._format in _TEXT_FORMAT_OPTIONS:
             reader = reader.schema(StructType.fromJson(json.loads(self._schema_file(name).read_text())))
@@ -68,6 +69,7 @@ class ResultStore:
         return reader.load()
 
     def exists(self, name: str) -> bool:
+        """Whether the table has been written."""
         if self._format not in _DATABASE_OPTIONS:
             return Location(self.spark, f"{self.location}/{name}").exists()
         try:
@@ -82,6 +84,11 @@ class ResultStore:
         found = dict(reduce(DataFrame.union, labelled).groupBy("name").count().collect())
         return {name: found.get(name, 0) for name in names}
 
+    def preview(self, name: str, order: Sequence[str], n_rows: int) -> str:
+        """The first rows of the table as text, for a log."""
+        first_rows = self.read(name).orderBy(*order).limit(n_rows).toArrow()
+        return first_rows.to_pandas(integer_object_nulls=True).to_string(index=False)
+
     def _address(self, name: str) -> dict[str, str]:
         if self._format in _DATABASE_OPTIONS:
             database, table = _DATABASE_OPTIONS[self._format]

@@ -17,21 +17,19 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay_feed(rows: DataFrame, folder: str, table: str, arrival: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored rows of an input table as a stream of several batches, to backfill a job or to try one out."""
-    slices, files_per_batch = _sliced(rows, arrival, n_batches)
-    slices.write.parquet(folder)
+    """Stored rows of an input table as a stream, to backfill a job or to try one out.
+
+    Each file holds one stretch of `arrival`, but files come in no particular order; don't use this with a watermark.
+    """
+    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
+    rows.repartitionByRange(n_batches * files_per_batch, arrival, F.xxhash64(rows.columns[0])).write.parquet(folder)
     return read_feed(rows.sparkSession, folder, table, files_per_batch)
 
 
 def replay_lines(lines: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored station lines as a stream of text files."""
-    slices, files_per_batch = _sliced(lines, "line_id", n_batches)
-    slices.select("line_text").write.text(folder)
-    return stream_station_files(lines.sparkSession, f"{folder}/*.txt", files_per_batch)
-
-
-def _sliced(rows: DataFrame, arrival: str, n_batches: int) -> tuple[DataFrame, int]:
-    """Equal slices by arrival, so many that each batch is as parallel as a scan of the table."""
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    tie_break = F.xxhash64(rows.columns[0])
-    return rows.repartitionByRange(n_batches * files_per_batch, arrival, tie_break), files_per_batch
+    """Stored station lines as a stream of compressed text files, so many that each batch occupies all cores."""
+    spark = lines.sparkSession
+    files_per_batch = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    slices = lines.repartitionByRange(n_batches * files_per_batch, "line_id")
+    slices.select("line_text").write.text(folder, compression="snappy")
+    return stream_station_files(spark, f"{folder}/*.txt.snappy", files_per_batch)

@@ -82,6 +82,10 @@ def _planted_lines() -> Iterator[str]:
     for year in range(1999, 2011):
         for month in range(1, 13):
             yield from (line(year, month, [77] * 31, element, "XACONSTANT0") for element in ELEMENTS)
+    # Only rain: a dry January in some years, a nearly constant February, and a March that is wet too seldom for a fit.
+    for year in range(1990, 2013):
+        rain = {1: [year % 4 * year % 89] * 31, 2: [500] * 27 + [500 + 9 * (year % 7)], 3: [year % 3 // 2 * year] * 31}
+        yield from (line(year, month, values, "PRCP", "XARAINONLY0") for month, values in rain.items())
     # Stuck for exactly seven days across the new year, and for only six.
     yield line(1995, 12, {**dict.fromkeys(range(1, 7), 5), 31: 8})
     yield line(1996, 1, [8] * 6 + [9])

@@ -11,8 +11,9 @@ WITHOUT_SQL = [name for name in all_queries() if name not in WITH_SQL]
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_states(data, name):
+def test_query_returns_what_its_sql_states(data, name, tables):
     assert_same_rows(data.result(name), data.duckdb.sql(plain_sql(name)).to_arrow_table())
+    assert data.result(name).num_rows > 0 or tables == "empty"
 
 
 @pytest.mark.parametrize("tables", ["empty"])

@@ -117,16 +117,17 @@ def most_likely_shape(sample):
     def likelihood(shape):
         return shape * (np.log(shape * sample / sample.mean()).mean() - 1) - math.lgamma(shape)
 
-    low, high = -5.0, 12.0
+    low, high = -5.0, 20.0
     while high - low > 1e-7:
-        third = (high - low) / 3
-        rises = likelihood(math.exp(low + third)) < likelihood(math.exp(high - third))
-        low, high = (low + third, high) if rises else (low, high - third)
+        middle = (low + high) / 2
+        rises = likelihood(math.exp(middle - 1e-3)) < likelihood(math.exp(middle + 1e-3))
+        low, high = (middle, high) if rises else (low, middle)
     return math.exp(low)
 
 
 def gamma_probability(shape, points):
-    logs = np.linspace(math.log(shape) - 30 / shape - 10 / math.sqrt(shape), math.log(3 * shape + 50), 40_000)
+    reach = 30 / shape + 10 / math.sqrt(shape)
+    logs = math.log(shape) + np.linspace(-reach, math.log1p(reach), 40_000)
     density = np.exp(shape * logs - np.exp(logs) - math.lgamma(shape))
     return np.interp(points, np.exp(logs), (np.cumsum(density) - density / 2) / density.sum(), left=0)
 
@@ -144,9 +145,6 @@ def test_drought_index_agrees_with_a_numerical_fit(data, result):
             below = 1 - wet_share + wet_share * gamma_probability(shape, group["mean_precip"] * shape / wet.mean())
             index = [NormalDist().inv_cdf(p) for p in below.clip(1e-6, 1 - 1e-6)]
             fitted.append(group.assign(precip_index=np.clip(index, -3.09, 3.09)))
-    if not fitted:
-        assert result.empty
-        return
     both = matched(result, pd.concat(fitted), ["station_id", "year", "month"])
     np.testing.assert_allclose(both["mean_precip"], both["mean_precip_true"])
     np.testing.assert_allclose(both["precip_index"], both["precip_index_true"], atol=1e-4)

@@ -13,10 +13,12 @@ from climaloom.jobs.chain import STAGES, ArchiveToReport
 from climaloom.jobs.publish import publish_analysis
 from climaloom.jobs.refresh import LineTable
 from climaloom.jobs.report import build_report
+from climaloom.jobs.validate import LinesUnaccountedFor, validate_lines
+from climaloom.operators.lines import parse_lines
 from climaloom.queries import all_queries, plain_sql
 from climaloom.sources.results import ResultStore
 from climaloom.sources.tables import read_lines, read_table
-from tests.builders import STATION, files_in, line, rows, tar
+from tests.builders import STATION, files_in, line, rows, table, tar
 from tests.datasets import assert_same_rows
 
 # Around a mean of 2 °C, give or take 1: one hot day in 2015, and two hot days and a cold one in 2021.
@@ -127,6 +129,13 @@ def test_validation_puts_every_line_in_one_of_two_tables(spark, tmp_path, run, d
     assert rows(both) == rows(read_table(spark, folder, "station_lines"))
 
 
+def test_validation_fails_if_lines_go_missing(spark, tmp_path):
+    same_id_twice = table(spark, "station_lines", [(1, f"{STATION}.dly", text) for text in (TEXTS[0], "damaged")])
+    known = table(spark, "element_codes", [("TMAX", "highest", "degC", 10, None, None)])
+    with pytest.raises(LinesUnaccountedFor):
+        validate_lines(parse_lines(same_id_twice), known, ResultStore(spark, str(tmp_path)))
+
+
 def test_a_second_refresh_from_the_same_feed_writes_no_lines(spark, tmp_path, run, dataset):
     data, stored = dataset("odd"), LineTable(spark, str(tmp_path))
     for _ in range(2):

@@ -9,6 +9,8 @@ import pytest
 from climaloom.operators import decades, extremes, lines, monthly, precipitation, quality, scoring, temp_precip
 from climaloom.operators.baseline import calendar_days
 from climaloom.operators.deliveries import extraction_plan
+from climaloom.operators.indices import annual_indices
+from climaloom.operators.percentiles import percentile_exceedance
 from climaloom.sources.station_files import list_station_files
 from climaloom.sources.tables import read_table
 from tests.builders import line, lines_of, rows
@@ -46,9 +48,9 @@ def parsed(spark, dataset, configure):
         (quality.flag_counts, 1, 2),
         (monthly.monthly_anomalies, 1, 2),
         (precipitation.yearly_extremes, 1, 2),
-        (extremes.annual_indices, 1, 2),
+        (annual_indices, 1, 2),
         (extremes.waves, 1, 2),
-        (extremes.percentile_exceedance, 1, 2),
+        (percentile_exceedance, 1, 2),
         (extremes.largest_departures, 1, 3),
         (extremes.record_counts, 1, 3),
         (extremes.class_transitions, 1, 4),
