@@ -43,22 +43,23 @@ def heat_share_interval(
     )
     figures = ("decade", "n_stations", "heat_pct")
     bucket = F.expr(f"pmod(xxhash64(station_id), ceil(n_stations / {stations_per_bucket:d})) AS bucket")
-    members = F.sort_array(F.collect_list(F.array("heat_count", "cold_count"))).alias("members")
+    members = F.sort_array(F.collect_list(F.struct("heat_count", "cold_count"))).alias("members")
     # Years of four characters make at most 1,100 decades.
     buckets = stations.join(F.broadcast(decades), "decade").groupBy(*figures, bucket).agg(members)
 
-    @F.pandas_udf("array<array<bigint>>")
-    def resample(members: pd.Series, n_stations: pd.Series, buckets: pd.Series) -> pd.Series:
-        return pd.Series(
-            list(_resampled_counts(np.stack(counts), n, n_resamples, np.random.default_rng([seed, number])))
-            for counts, n, number in zip(members, n_stations, buckets, strict=True)
-        )
+    @F.pandas_udf("heat array<bigint>, cold array<bigint>")
+    def resample(heat: pd.Series, cold: pd.Series, n_stations: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+        totals = []
+        for heat_counts, cold_counts, n, number in zip(heat, cold, n_stations, numbers, strict=True):
+            draws = _times_drawn(len(heat_counts), n, n_resamples, np.random.default_rng([seed, number]))
+            totals.append((draws @ heat_counts, draws @ cold_counts))
+        return pd.DataFrame(totals, columns=["heat", "cold"])
 
-    resamples = F.posexplode_outer(resample("members", "n_stations", "bucket")).alias("resample", "counts")
     shares = (
-        buckets.select(*figures, resamples)
+        buckets.withColumn("totals", resample("members.heat_count", "members.cold_count", "n_stations", "bucket"))
+        .selectExpr("*", "posexplode_outer(totals.heat) AS (resample, heat)")
         .groupBy(*figures, "resample")
-        .agg(F.expr("try_divide(100D * sum(counts[0]), sum(counts[0] + counts[1])) AS share"))
+        .agg(F.expr("try_divide(100D * sum(heat), sum(heat + totals.cold[resample])) AS share"))
     )
     return shares.groupBy(*figures).agg(
         F.expr("percentile_disc(0.025) WITHIN GROUP (ORDER BY share) AS low_pct"),
@@ -66,12 +67,12 @@ def heat_share_interval(
     )
 
 
-def _resampled_counts(counts: np.ndarray, n_stations: int, n_resamples: int, random: np.random.Generator) -> np.ndarray:
-    """A bucket's heat and cold counts in each resample.
+def _times_drawn(n_members: int, n_stations: int, n_resamples: int, random: np.random.Generator) -> np.ndarray:
+    """How often each member of a bucket is drawn in each resample.
 
-    Among many stations, the number of times that each is drawn is as good as independent of the others and follows a
-    Poisson distribution (Hanley and MacGibbon, 2006). Few stations share one bucket, and their draw is exact.
+    Among many stations, these numbers are as good as independent of each other and follow a Poisson distribution
+    (Hanley and MacGibbon, 2006). Few stations share one bucket, and their draw is exact.
     """
-    if len(counts) == n_stations:
-        return random.multinomial(n_stations, np.full(n_stations, 1 / n_stations), n_resamples) @ counts
-    return random.poisson(1, (n_resamples, len(counts))) @ counts
+    if n_members == n_stations:
+        return random.multinomial(n_stations, np.full(n_stations, 1 / n_stations), n_resamples)
+    return random.poisson(1, (n_resamples, n_members))

@@ -58,6 +58,7 @@ _WRITTEN = pa.schema({"file_name": pa.string()})
 
 # What damaged bytes raise. A failure of the store itself is none of these: it fails the task, which Spark retries.
 _DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
+_HEADER_DAMAGE = (tarfile.EmptyHeaderError, tarfile.TruncatedHeaderError, tarfile.InvalidHeaderError, ValueError)
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,9 +193,13 @@ class _StrictHeader(tarfile.TarInfo):
     @classmethod
     def fromtarfile(cls, tar: tarfile.TarFile) -> tarfile.TarInfo:
         try:
-            return tarfile.TarInfo.fromtarfile(tar)
-        except (tarfile.EmptyHeaderError, tarfile.TruncatedHeaderError, tarfile.InvalidHeaderError) as error:
+            header = tarfile.TarInfo.fromtarfile(tar)
+        except _HEADER_DAMAGE as error:
             raise tarfile.ReadError(str(error)) from error
+        # A negative size would lead back to the same header for ever.
+        if not 0 <= header.size < 2**62:
+            raise tarfile.ReadError(f"impossible member size {header.size}")
+        return header
 
 
 def _open(archive: dict[str, Any]) -> BinaryIO:

@@ -82,7 +82,7 @@ def file_digest(spark: SparkSession, folder: str) -> Column:
 
 
 def read_station_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_station_files` for a whole folder, including names that start with '.' or '_', which Spark would skip."""
+    """`read_station_files` for a whole folder, including files that Spark would skip or fail on for their names."""
     uri = Location(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +93,10 @@ def read_station_folder(spark: SparkSession, folder: str) -> DataFrame:
                     for lines in line_blocks(stream):
                         yield pa.record_batch({"file_name": [name] * len(lines), "line_text": lines})
 
-    hidden = list_station_files(spark, folder).where("left(file_name, 1) IN ('.', '_')").repartition("file_name")
-    hidden_lines = parse_lines(hidden.mapInArrow(read, "file_name string, line_text string"))
-    return read_station_files(spark, f"{folder}/{FILE_PATTERN}").union(hidden_lines)
+    is_awkward = F.col("file_name").rlike("^[._]|:")
+    awkward = list_station_files(spark, folder).where(is_awkward).repartition("file_name")
+    ordinary = read_station_files(spark, f"{folder}/{FILE_PATTERN}").where(~is_awkward)
+    return ordinary.union(parse_lines(awkward.mapInArrow(read, "file_name string, line_text string")))
 
 
 def line_blocks(stream: BinaryIO) -> Iterator[list[str]]:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from climaloom.sources.filesystem import Location
 from climaloom.sources.keyed_table import KeyedTable
 
 
@@ -21,6 +22,8 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._checkpoint = Location(spark, location) / "checkpoint"
+        self._tables: list[KeyedTable] = []
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -32,8 +35,10 @@ class StreamingJob(ABC):
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch at every `interval`, such as '1 minute'; without one, work off what has arrived and stop."""
+        if not self._checkpoint.exists() and any(table.next_version() > 0 for table in self._tables):
+            raise ValueError(f"{self.location} holds tables, but no checkpoint that says which input is in them")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self._writer(feed).option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
+        return self._writer(feed).option("checkpointLocation", str(self._checkpoint)).trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off what has arrived and return the result."""
@@ -41,4 +46,5 @@ class StreamingJob(ABC):
         return self.result()
 
     def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/{name}", schema, key)
+        self._tables.append(KeyedTable(self.spark, f"{self.location}/{name}", schema, key))
+        return self._tables[-1]

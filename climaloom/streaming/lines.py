@@ -67,7 +67,7 @@ class RunningDecadeCounts(StreamingJob):
 
 
 class LineUpserts(StreamingJob):
-    """Keeps the latest state of every line key from a stream of `line_updates`."""
+    """Keeps the latest state of every line key from a stream of `line_updates`, on top of any stored lines."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -79,4 +79,9 @@ class LineUpserts(StreamingJob):
         )
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(self.table.merge)
+        # Batch ids start at 0, while the table's versions go on from where they stood when the stream first started.
+        marker = self._checkpoint / "first_version"
+        if not marker.exists():
+            marker.write_text(str(self.table.rows.next_version()))
+        first = int(marker.read_text())
+        return feed.writeStream.foreachBatch(lambda updates, batch_id: self.table.merge(updates, first + batch_id))

@@ -163,10 +163,19 @@ def _archives(texts: list[str]) -> Iterator[tuple]:
     cut_tars = [gzip.compress(lost[:length]) for length in (0, 700, 1024, 1100)]
     garbled_header = gzip.compress(lost[:1024] + b"#" * 512 + lost[1536:])
     broken = [None, b"", b"not gzip", plain, whole[:-20], wrong_checksum, garbled_header, *cut_tars]
+    broken += [_with_header(size=-512), _with_header(size=2**70), _with_header(pax={"GNU.sparse.map": "x,y"})]
     for archive_id, (hours, content) in enumerate([*intact, *((9, content) for content in broken)], 1):
         yield archive_id, "archives/same_name.tar.gz", at(hours), content
 
 
+def _with_header(size: int = 0, pax: dict[str, str] | None = None) -> bytes:
+    """An archive whose second header has a valid checksum but says something impossible."""
+    entry = tarfile.TarInfo("impossible.bin")
+    entry.size, entry.pax_headers = size, pax or {}
+    header = entry.tobuf(tarfile.PAX_FORMAT if pax else tarfile.GNU_FORMAT)
+    return gzip.compress(tarfile.TarInfo("lost.dly").tobuf() + header + bytes(1024))
+
+
 def _objects(lines: list[tuple]) -> Iterator[tuple]:
     loaded = sum(len(text.encode()) + 1 for _, name, text in lines if name == "XA000000003.dly")
     sizes = {"daily/XA000000003.dly": loaded, "daily/XA000000002.dly": 5, "daily/empty.dly": 0, "daily/other.dly": 9}

@@ -19,6 +19,7 @@ FILES = {
     "a b+c%20é.dly": ["", "  ", "🌡"],
     "_hidden.dly": ["underscore"],
     ".hidden.dly": ["dot"],
+    "12:30.dly": ["colon"],
     **{f"small{number}.dly": [f"only {number}"] for number in range(40)},
 }
 

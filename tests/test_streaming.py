@@ -93,7 +93,22 @@ def test_archives_in_any_order_leave_the_lines_of_the_newest_copies(rough_run, d
         for copy in newest_copies(dataset("odd"))
         for line_no, text in enumerate(copy.lines, 1)
     ]
-    assert rows(job.quarantine.read(), "archive_id") == [(number,) for number in range(7, 18)]
+    assert rows(job.quarantine.read(), "archive_id") == [(number,) for number in range(7, 21)]
+
+
+def test_streamed_updates_go_on_top_of_loaded_lines(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "feed", "line_updates"), LineUpserts(spark, str(tmp_path / "job"))
+    job.table.load(lines_of(spark, [line(2000, month, [1]) for month in (1, 2, 3)]))
+    job.catch_up(feed.land([(1, "upsert", line(2000, 2, [5]), at(1), at(1))]))
+    job.catch_up(feed.land([(2, "delete", line(2000, 3), at(2), at(2))]))
+    assert rows(job.table.read(), "line_text") == [(line(2000, 1, [1]),), (line(2000, 2, [5]),)]
+
+
+def test_a_job_refuses_tables_that_have_no_checkpoint(spark, tmp_path):
+    job = ArchiveIngest(spark, str(tmp_path / "job"))
+    job.quarantine.replace(spark.createDataFrame([(1, "cut short")], "archive_id bigint, problem string"))
+    with pytest.raises(ValueError, match="no checkpoint"):
+        job.start(Feed(spark, tmp_path / "feed", "station_archives").land([]))
 
 
 def maximum(report_id, day, reading, hours=None):

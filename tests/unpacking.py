@@ -6,6 +6,7 @@ import gzip
 import io
 import tarfile
 import zlib
+from itertools import takewhile
 from typing import NamedTuple
 
 from tests.datasets import Dataset
@@ -31,14 +32,14 @@ def unpack(archive_id: int, packed: bytes | None) -> Unpacked | None:
     try:
         plain = gzip.decompress(packed or b"")
         with tarfile.open(fileobj=io.BytesIO(plain), mode="r:") as archive:
-            members = archive.getmembers()
+            members = list(takewhile(lambda member: member.size >= 0, archive))
             is_complete = plain[archive.offset :].startswith(bytes(tarfile.BLOCKSIZE))
             copies = [
                 Copy(archive_id, member.name.split("/")[-1], archive.extractfile(member).read())
                 for member in members
                 if member.isfile() and member.name.endswith(".dly")
             ]
-    except (OSError, EOFError, zlib.error, tarfile.TarError):
+    except (OSError, EOFError, ValueError, OverflowError, zlib.error, tarfile.TarError):
         return None
     return Unpacked(copies, len(members)) if is_complete else None
 
