@@ -51,19 +51,20 @@ class Template:
 
     def parse(self, rendered: Column) -> Column:
         """The turns (`role`, `text`) of a rendered text. A malformed turn is null; so is all after a wrong start."""
-        closing = "|".join(re.escape(control) for control in (self.end, *self.reserved))
+        other_controls = "|".join(re.escape(control) for control in (self.end, *self.reserved))
 
-        def turn(piece: Column) -> Column:
-            content = F.split(piece, closing, 2)[0]
-            role = F.substring_index(piece, "\n", 1)
+        def turn(content: Column) -> Column:
+            role = F.substring_index(content, "\n", 1)
             text = F.substr(content, F.length(role) + 2)
-            is_closed = F.octet_length(piece) == F.octet_length(content) + len(self.end.encode()) + 1
-            has_header = F.octet_length(role) + 1 < F.octet_length(piece)
             fields = self.unescape(role).alias("role"), self.unescape(text).alias("text")
-            return F.when(piece.endswith(self.end + "\n") & is_closed & has_header, F.struct(*fields))
+            return F.when(content.contains("\n") & ~content.rlike(other_controls), F.struct(*fields))
+
+        def closed(piece: Column) -> Column:
+            return F.when(piece.endswith(self.end + "\n"), F.left(piece, F.length(piece) - len(self.end) - 1))
 
         pieces = F.filter(F.split(rendered, re.escape(self.start)), lambda _, place: place > 0)
-        return F.when(rendered.startswith(self.start) | (rendered == ""), F.transform(pieces, turn))
+        turns = F.transform(F.transform(pieces, closed), turn)
+        return F.when(rendered.startswith(self.start) | (rendered == ""), turns)
 
     def unescape(self, content: Column) -> Column:
         """What a role or text was before it was escaped, at whatever level."""
@@ -110,8 +111,9 @@ def format_conversations(
     rendered = source.repartition("conv_id", "part").select(
         "*", F.inline(F.array(template.render(F.col("role"), F.col("text"))))
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
-    placed = rendered.withColumn("end", F.sum(F.length("rendered")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rendered.withColumn("end", F.sum(F.length("rendered")).over(so_far))
 
     start = F.col("end") - len(template.end) - 1 - F.col("text_chars")
     span = F.when(F.col("role").isin(*loss_roles), F.struct(start.alias("start"), F.col("text_chars").alias("length")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def valid_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def row_key(id_column: str = "doc_id") -> Column:
     """16 bytes that name a row by its id and text. Unlike the id, they are never null and never mean two texts."""
     named = F.concat_ws(":", F.coalesce(F.col(id_column).cast("string"), F.lit("")), "text")

@@ -132,7 +132,7 @@ def _promising_pairs(suspects: DataFrame, items: DataFrame, leak: Leak) -> DataF
     Joining on stock wording would pair every document that has it with every item. So an item's stock seeds are taken
     as matched without a join, unless they alone could make a leak. No leak is lost that way.
     """
-    seeds = items.select("item_key", F.size("item_words").alias("n_words"), F.posexplode("seeds").alias("place", "seed"))
+    seeds = items.selectExpr("item_key", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)")
     is_stock = F.col("count") > _STOCK_REPEATS
     covered = F.sequence("place", F.col("place") + leak.min_match - 1)
     sorted_out = (

@@ -9,13 +9,12 @@ A fingerprint is one expression of built-in functions over its own row, so nothi
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climaloom.llm.columns import valid_text
+from climaloom.llm.columns import let, valid_text
 from climaloom.llm.words import WORD_PATTERN
 
 # Hashes are even numbers of this many bits, which leaves the odd ones free to mark the ends of bins.
@@ -45,8 +44,8 @@ class Fingerprinter:
         Case and punctuation don't matter. A text of fewer words has one shingle of them all, and a text without words
         has itself, null being empty. So every text has a fingerprint, and equal texts have equal ones.
         """
-        hashes = _let(valid_text(text), self._shingle_hashes)
-        return _let(_let(self._bin_minima(hashes), self._densified), self._packed)
+        hashes = let(valid_text(text), self._shingle_hashes)
+        return let(let(self._bin_minima(hashes), self._densified), self._packed)
 
     def similarity(self, left: Column | str, right: Column | str) -> Column:
         """The estimated similarity of two fingerprints' texts, from 0 to 1, less what their bits share by chance."""
@@ -68,7 +67,7 @@ class Fingerprinter:
             hashes = F.transform(starts, lambda start: _hash(F.slice(words, start, self.shingle_words)))
             return F.when(F.size(words) > 0, hashes).otherwise(F.array(_hash(text)))
 
-        return _let(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0), shingles)
+        return let(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0), shingles)
 
     def _bin_minima(self, hashes: Column) -> Column:
         """The least hash of each bin, or null. Sorted among the bins' end marks, it is what follows the last mark."""
@@ -78,7 +77,7 @@ class Fingerprinter:
         def firsts(ordered: Column) -> Column:
             return F.filter(ordered, lambda _, place: (place == 0) | _is_mark(F.get(ordered, place - 1)))
 
-        minima = _let(F.sort_array(F.concat(hashes, end_marks)), firsts)
+        minima = let(F.sort_array(F.concat(hashes, end_marks)), firsts)
         return F.transform(minima, lambda least: F.when(~_is_mark(least), least))
 
     def _densified(self, bins: Column) -> Column:
@@ -90,7 +89,7 @@ class Fingerprinter:
 
         def fill(filled: Column) -> Column:
             def value(own: Column, place: Column) -> Column:
-                probes = (F.hash(place, F.lit(attempt)).bitwiseAND(self.n_bins - 1) for attempt in range(_DIRECT_PROBES))
+                probes = (F.hash(place, F.lit(step)).bitwiseAND(self.n_bins - 1) for step in range(_DIRECT_PROBES))
                 ranks = F.transform(filled, lambda other: F.xxhash64(place, other).bitwiseAND(-self.n_bins) + other)
                 last_resort = F.array_min(ranks).bitwiseAND(self.n_bins - 1).cast("int")
                 return F.coalesce(own, *(F.get(bins, probe) for probe in (*probes, last_resort)))
@@ -98,7 +97,7 @@ class Fingerprinter:
             return F.transform(bins, value)
 
         places = F.sequence(F.lit(0), F.lit(self.n_bins - 1))
-        return _let(F.filter(places, lambda place: F.get(bins, place).isNotNull()), fill)
+        return let(F.filter(places, lambda place: F.get(bins, place).isNotNull()), fill)
 
     def _packed(self, bins: Column) -> Column:
         """Values are hashed with their bin's number first, or all copies of one would agree by chance together."""
@@ -119,11 +118,6 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0")), ""))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _hash(value: Column) -> Column:
     return F.xxhash64(value).bitwiseAND((1 << _HASH_BITS) - 2)
 

@@ -60,7 +60,8 @@ class LanguageModel:
         Only the text is used, and all languages are equally likely beforehand; of tied ones the first by name wins.
         A text that is null or has no letter gets `und`, 0 and null, as does any text if nothing was learned.
         """
-        return with_fields(docs, from_text(self._identify_chunk, "lang_pred string, score double, bits_per_byte double"))
+        schema = "lang_pred string, score double, bits_per_byte double"
+        return with_fields(docs, from_text(self._identify_chunk, schema))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65, max_bits_per_byte: float = 8.0) -> DataFrame:
         """The rows that are in one of the learned languages, unchanged.

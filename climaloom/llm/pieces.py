@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import numpy as np
@@ -65,17 +66,20 @@ class _Decoder:
         for byte, place in model.byte_ids().items():
             surfaces[place] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._is_spoken = np.array([piece.kind != CONTROL for piece in model.pieces])
+        self._is_control = np.array([piece.kind == CONTROL for piece in model.pieces])
         strips = model.add_dummy_prefix or model.collapse_spaces
-        self._prefix_bytes = [int(strips and piece.text.startswith(SPACE)) for piece in model.pieces]
+        self._has_dummy_prefix = [strips and piece.text.startswith(SPACE) for piece in model.pieces]
 
     def __call__(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-        ids = ids[self._is_spoken[ids]]
-        if not len(ids):
-            return ""
-        spelled = joined_bytes(self._surfaces.take(ids))[self._prefix_bytes[ids[0]] :]
-        try:
-            return spelled.decode()
-        except UnicodeDecodeError:
-            return _ESCAPED_BYTE.sub("�", spelled.decode(errors="surrogateescape"))
+        borders = [-1, *np.flatnonzero(self._is_control[ids]), len(ids)]
+        runs = [ids[before + 1 : after] for before, after in itertools.pairwise(borders) if after > before + 1]
+        text = "".join(_as_text(joined_bytes(self._surfaces.take(run))) for run in runs)
+        return text[1:] if runs and self._has_dummy_prefix[runs[0][0]] else text
+
+
+def _as_text(spelled: bytes) -> str:
+    try:
+        return spelled.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", spelled.decode(errors="surrogateescape"))

@@ -4,6 +4,8 @@ Resampling", 2023).
 Two bag-of-n-grams models are counted, one on text of the wanted kind and one on the raw corpus. A document's weight is
 the ratio of its likelihoods under them. Adding Gumbel noise to the log weights and taking the top k draws k documents
 without replacement, each in proportion to its weight.
+
+Words keep their case, and punctuation counts, because that is where much junk gives itself away.
 """
 
 from __future__ import annotations
@@ -30,16 +32,16 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, target: DataFrame, raw: DataFrame, n_buckets: int = 10_000, smoothing: float = 5.0) -> ImportanceModel:
+    def fit(cls, target: DataFrame, raw: DataFrame, n_buckets: int = 2**17, smoothing: float = 5.0) -> ImportanceModel:
         """Count every text of both tables. Only the totals of the buckets leave the tasks.
 
-        Both models get `smoothing` made-up n-grams per bucket, the target's shared out as in the raw corpus. So a
-        small target gives weights near 1 where it has seen little, and an empty one gives a uniform sample.
+        The raw counts are scaled to the size of the target, and both get `smoothing` added in each bucket. So a small
+        target gives ratios near 1 where it has seen little, and an empty one gives a uniform sample.
         """
-        in_raw = _bucket_counts(raw, n_buckets) + smoothing
-        raw_model = in_raw / in_raw.sum()
-        in_target = _bucket_counts(target, n_buckets) + smoothing * n_buckets * raw_model
-        return cls(np.log(in_target / in_target.sum() / raw_model))
+        in_target, in_raw = _bucket_counts(target, n_buckets), _bucket_counts(raw, n_buckets)
+        target_model = in_target + smoothing
+        raw_model = in_raw * (in_target.sum() / max(in_raw.sum(), 1)) + smoothing
+        return cls(np.log(target_model / target_model.sum()) - np.log(raw_model / raw_model.sum()))
 
     def weigh(self, docs: DataFrame) -> DataFrame:
         """Add `log_weight`, and `quality`, which is the same per n-gram and so doesn't grow with the text.
@@ -83,7 +85,7 @@ def _gumbel_noise(seed: int) -> Column:
 
 def _features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """For every word and pair of neighbouring words, the number of its text and its bucket."""
-    words = split_words(texts)
+    words = split_words(texts, as_written=True)
     first, pairs = words.ngrams(2)
     buckets = ((np.concatenate([words.hashes, pairs]) >> 32) * np.uint64(n_buckets)) >> 32
     return np.concatenate([words.owner, words.owner[first]]), buckets.view(np.int64)

@@ -17,7 +17,7 @@ from climaloom.llm.batches import expand, joined_bytes, offsets_of
 from climaloom.llm.hashing import KarpRabin
 
 # The same words, as a Java regular expression.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[\p{L}\p{M}\p{N}]"
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\p{L}\p{M}\p{N}]"
 
 _UNSPACED = range(0x3040, 0xA000)
 _SEPARATOR, _JOINING, _ALONE = range(3)
@@ -40,11 +40,15 @@ class Words:
         return first, KarpRabin(self.hashes).spans(first, first + n)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Each word's hash, the number of its text, and where it starts and ends there, in code points."""
-    characters = np.frombuffer(joined_bytes(pc.utf8_lower(texts)).decode().encode("utf-32-le"), np.uint32)
+def split_words(texts: pa.Array, as_written: bool = False) -> Words:
+    """Each word's hash, the number of its text, and where it starts and ends there, in code points.
+
+    With `as_written`, case is kept, and each further character that isn't white space counts as a word too.
+    """
+    spelled = joined_bytes(texts if as_written else pc.utf8_lower(texts)).decode()
+    characters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
     borders = offsets_of(pc.utf8_length(texts).to_numpy())
-    kinds = _kinds(characters)
+    kinds = _kinds(characters, as_written)
     joins_previous = np.zeros(len(characters) + 1, bool)
     joins_previous[1:-1] = (kinds[1:] == _JOINING) & (kinds[:-1] == _JOINING)
     joins_previous[borders] = False
@@ -57,10 +61,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(KarpRabin(characters).spans(starts, ends), offsets, owner, starts - origin, ends - origin)
 
 
-def _kinds(characters: np.ndarray) -> np.ndarray:
+def _kinds(characters: np.ndarray, with_signs: bool) -> np.ndarray:
     occurrences = np.bincount(characters)
     kinds = np.full(len(occurrences), _SEPARATOR, np.uint8)
     for code in np.flatnonzero(occurrences).tolist():
         if unicodedata.category(chr(code))[0] in "LMN":
             kinds[code] = _ALONE if code in _UNSPACED else _JOINING
+        elif with_signs and not chr(code).isspace():
+            kinds[code] = _ALONE
     return kinds.take(characters)

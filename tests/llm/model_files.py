@@ -11,7 +11,7 @@ ALGORITHMS = {"unigram": 1, "bpe": 2, "word": 3}
 
 
 def model_file(
-    folder: Path, scores: dict[str, float], algorithm: str, byte_fallback: bool, collapse_spaces: bool, base: bytes = b""
+    folder: Path, scores: dict, algorithm: str, byte_fallback: bool, collapse_spaces: bool, base: bytes = b""
 ) -> Path:
     """Write a model. Its settings are merged into those of the serialised model `base`."""
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]

@@ -36,9 +36,8 @@ def test_texts_without_boilerplate_are_untouched_and_long_ones_are_cleaned_to_th
 
 def test_coarse_sketches_are_corrected_near_the_threshold(spark):
     spreads = [*range(480, 521), 5, 2000]
-    docs = spark.range(2000).select(
-        F.col("id").alias("source"), F.explode(F.lit(spreads)).alias("spread")
-    ).where("source < spread").selectExpr("spread || '-' || source AS source", "'on ' || spread AS text")
+    sightings = spark.range(2000).select("id", F.explode(F.lit(spreads)).alias("spread")).where("id < spread")
+    docs = sightings.selectExpr("spread || '-' || id AS source", "'on ' || spread AS text")
     found = widespread_lines(docs, min_sites=500, precision=7).collect()
     assert sorted(row.n_sites for row in found if row.is_exact) == list(range(500, 521))
     (estimate,) = (row.n_sites for row in found if not row.is_exact)

@@ -61,7 +61,7 @@ def test_hostile_conversations_read_back_as_they_were(spark, template):
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(None, None, "a", "last"), (None, 1, "b", "y"), (None, 1, "b", "x"), (None, 1, "b", "x"), (None, -1, None, None)]
+    rows = [(None, None, "a", "last"), (None, 1, "b", "y"), *[(None, 1, "b", "x")] * 2, (None, -1, None, None)]
     formatted = format_conversations(with_clutter(turns(spark, rows), "part", "end"), Template("<", ">", ()))
     assert "".join(column(formatted, "text", by="part")) == "<\n>\n<b\nx>\n<b\nx>\n<b\ny>\n<a\nlast>\n"
     assert read_back(format_conversations(turns(spark, []))).count() == 0

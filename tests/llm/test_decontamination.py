@@ -104,4 +104,5 @@ def test_odd_rows(spark):
 def test_whole_table_against_brute_force(spark):
     texts, items = ([row["text"] for row in given(table)] for table in ("documents", "benchmark"))
     expected = sorted({doc_id for doc_id, _ in leaks_by_brute_force(texts, items)})
-    assert expected and column(benchmark_contamination(spark, data_folder()).where("contaminated"), "doc_id") == expected
+    flagged = benchmark_contamination(spark, data_folder()).where("contaminated")
+    assert expected and column(flagged, "doc_id") == expected

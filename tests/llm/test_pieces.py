@@ -16,7 +16,7 @@ from climaloom.llm.transducer import Transducer
 from tests.llm.corpus import ODD_TEXTS, column, data_folder, documents, frame, given, plan_of, with_clutter
 from tests.llm.model_files import model_file
 
-FRAGMENTS = st.sampled_from([" ", "  ", "▁", "\n", "the", "ing", "aa", "a", "===", "-", "0", "é", "語", "🦜", "T", "."])
+FRAGMENTS = st.sampled_from(["  ", "the", "ing", "aa", "===", *" ▁\na-0é語🦜T."])
 TEXTS = st.one_of(st.text(), st.lists(FRAGMENTS, max_size=60).map("".join))
 
 

@@ -7,11 +7,12 @@ from climaloom.llm.tables import SCHEMAS
 from climaloom.plans.lineage import scratch_table
 from tests.llm.corpus import ODD_TEXTS, column, edited, frame, prose, with_clutter
 
+STAGES = dict(corpus_pipeline.STAGES)
 FOOTER, ITEM = prose(100, 40), prose(101, 30)
 
 
 def document(doc_id, text, lang="en", source="own"):
-    return doc_id, text, lang, source, text and len(text) or 0
+    return doc_id, text, lang, source, len(text or "")
 
 
 # A made-up corpus. Documents 0 to 11 are clean but for their footer; each of the others falls at one stage.
@@ -47,7 +48,7 @@ def empty_folder(spark, tmp_path_factory):
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     docs = given = with_clutter(frame(spark, DOCUMENTS, SCHEMAS["documents"]), "score", "n_removed", "rest")
     survivors = [[30, 40, 41, 50], [40, 41, 50], [50], []]
-    for (_, stage), expected in zip(corpus_pipeline.STAGES, survivors, strict=False):
+    for stage, expected in zip(STAGES.values(), survivors, strict=False):
         docs = scratch_table(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes
         assert column(docs, "doc_id") == [*range(12), *expected]
@@ -61,10 +62,10 @@ def test_run_gives_the_ids_of_the_cleaned_texts(spark, folder):
     assert column(corpus_pipeline.run(spark, folder), "token_ids") == expected
 
 
-@pytest.mark.parametrize(("stage", "n_kept"), list(zip(dict(corpus_pipeline.STAGES), [10, 17, 14, 17, 17], strict=True)))
+@pytest.mark.parametrize(("stage", "n_kept"), list(zip(STAGES, [10, 17, 14, 17, 17], strict=True)))
 def test_each_stage_takes_odd_rows(spark, folder, stage, n_kept):
     rows = [*(document(*row) for row in enumerate(ODD_TEXTS)), *[document(None, "the same row")] * 2, (None,) * 5]
-    result = dict(corpus_pipeline.STAGES)[stage](spark, frame(spark, rows, SCHEMAS["documents"]), folder)
+    result = STAGES[stage](spark, frame(spark, rows, SCHEMAS["documents"]), folder)
     assert len(result.collect()) == n_kept
 
 

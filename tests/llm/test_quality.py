@@ -1,5 +1,6 @@
 import itertools
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,22 +10,22 @@ from pyspark.sql import functions as F
 from climaloom.llm.quality import ImportanceModel, labelled_sample, resample
 from climaloom.llm.queries import quality_selection
 from climaloom.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, column, data_folder, documents, frame, given, with_clutter, words_of
+from tests.llm.corpus import ODD_TEXTS, column, data_folder, documents, frame, given, with_clutter
 
 
 def ngrams(texts):
-    return Counter(gram for words in map(words_of, texts) for gram in [*words, *itertools.pairwise(words)])
+    split = (re.findall(r"\w+|\S", text or "") for text in texts)
+    return Counter(gram for words in split for gram in [*words, *itertools.pairwise(words)])
 
 
 def test_weight_is_the_ratio_of_two_ngram_likelihoods(spark):
     target = ["good plain text", "Plain text, good text."]
     raw = [*target, "buy buy buy now", "good buy", None]
-    n_buckets, smoothing = 2**20, 1e-6
-    model = ImportanceModel.fit(documents(spark, target), documents(spark, raw), n_buckets, smoothing)
+    model = ImportanceModel.fit(documents(spark, target), documents(spark, raw), smoothing=0.5)
 
-    in_target, in_raw, prior = ngrams(target), ngrams(raw), n_buckets * smoothing
-    raw_model = {gram: (n + smoothing) / (in_raw.total() + prior) for gram, n in in_raw.items()}
-    ratio = {gram: (in_target[gram] + prior * p) / (in_target.total() + prior) / p for gram, p in raw_model.items()}
+    in_target, in_raw = ngrams(target), ngrams(raw)
+    scale = in_target.total() / in_raw.total()
+    ratio = {gram: (in_target[gram] + 0.5) / (n * scale + 0.5) for gram, n in in_raw.items()}
     expected = [sum(n * math.log(ratio[gram]) for gram, n in ngrams([text]).items()) for text in raw]
     assert column(model.weigh(documents(spark, raw)), "log_weight") == pytest.approx(expected)
 
@@ -57,7 +58,8 @@ def test_held_out_labels_are_ranked_right(spark):
     docs, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
     held_out = F.xxhash64("doc_id") > 0
     model = ImportanceModel.fit(labelled_sample(docs, labels.where(~held_out).where("quality = 1")), docs)
-    judged = model.weigh(docs).selectExpr("doc_id", "quality AS score").join(labels.where(held_out), "doc_id").toPandas()
+    scores = model.weigh(docs).selectExpr("doc_id", "quality AS score")
+    judged = scores.join(labels.where(held_out), "doc_id").toPandas()
     good, bad = (judged.score[judged.quality == label].to_numpy() for label in (1, 0))
     assert (good[:, None] > bad).mean() > 0.85
 

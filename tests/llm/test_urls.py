@@ -45,7 +45,7 @@ def test_hand_worked_urls(spark):
         *[(url, "", "", None, "unlisted") for url in ("shop.test/en/", "", None, None)],
     ]
     result = judged(spark, [case[0] for case in cases], rules, default="unlisted")
-    assert [tuple(row) for row in result.orderBy("page_id").select("url", "host", "path", "rule", "verdict").collect()] == cases
+    assert result.orderBy("page_id").select("url", "host", "path", "rule", "verdict").collect() == cases
     assert "Join" not in plan_of(result) and set(column(result, "best", by="page_id")) == {"mine"}
 
 
@@ -54,7 +54,8 @@ def test_many_rules_against_brute_force(spark, rules_per_pass):
     rng = random.Random(3)
 
     def address(most):
-        return ".".join(rng.choices("abcd", k=rng.randint(2, most))), "/" + "".join(rng.choices("xy/", k=rng.randint(0, most)))
+        host = ".".join(rng.choices("abcd", k=rng.randint(2, most)))
+        return host, "/" + "".join(rng.choices("xy/", k=rng.randint(0, most)))
 
     rules = {address(3): rng.choice(["allow", "block"]) for _ in range(300)}
     pages = [address(5) for _ in range(3000)]
