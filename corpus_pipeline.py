@@ -34,7 +34,8 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document that consisted of such lines alone goes. Any other stays, also if it was null or empty before.
     """
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest")))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest))
     kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.select("rest.*", "text").withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
