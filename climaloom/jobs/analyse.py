@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, LINE_KEY
+from climaloom.functions.layout import ELEMENTS, LINE_KEY, MISSING
 from climaloom.operators.baseline import normals
 from climaloom.operators.decades import class_counts, class_totals, heat_against_cold
-from climaloom.operators.lines import observations, with_values
+from climaloom.operators.lines import of_elements, with_values
 from climaloom.operators.sampling import SEED, sample_lines
 from climaloom.operators.scoring import anomaly_table, score_against
 from climaloom.operators.temp_precip import network_correlation, station_months, yearly_summary
@@ -54,9 +55,10 @@ def analyse_files(
     output_location: str,
     data_format: str = "parquet",
     settings: AnalysisSettings = DEFAULT_SETTINGS,
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """`analyse_lines` on the station files that match a pattern such as `folder/*.dly`."""
-    store = ResultStore(spark, output_location, data_format)
+    store = ResultStore(spark, output_location, data_format, options)
     return analyse_lines(read_station_files(spark, input_pattern), store, settings)
 
 
@@ -70,17 +72,12 @@ def analyse_lines(
     spark = lines.sparkSession
     if settings.sample_fraction is not None:
         lines = sample_lines(lines, settings.sample_fraction, settings.seed)
-    lines = _decoded_once(lines)
-
-    n_lines, n_observations, (n_baseline, n_anomalies), _ = side_by_side(
-        spark,
-        lines.count,
-        observations(lines).count,
-        lambda: _store_anomalies(lines, store, settings),
-        lambda: _store_temp_precip(lines, store),
+    lines, n_read = decoded_once(lines, settings.first_recent_year)
+
+    (n_baseline, n_anomalies), _ = side_by_side(
+        spark, lambda: _store_anomalies(lines, store, settings), lambda: _store_temp_precip(lines, store)
     )
-    stages = {"lines": n_lines, "observations": n_observations, "baseline": n_baseline, "anomalies": n_anomalies}
-    counts = {**stages, **store.row_counts(RESULT_TABLES)}
+    counts = {**n_read, "baseline": n_baseline, "anomalies": n_anomalies, **store.row_counts(RESULT_TABLES)}
     for name, count in counts.items():
         log.info("%s: %d rows", name, count)
     if log.isEnabledFor(logging.INFO):
@@ -88,17 +85,23 @@ def analyse_lines(
     return counts
 
 
-def _decoded_once(lines: DataFrame) -> DataFrame:
-    """The lines in a scratch table of evenly sized files, however small or large the files that they came from."""
-    # Lines of other elements are only counted, so their text can stay behind.
-    text = F.when(F.col("element").isin(*ELEMENTS), F.col("line_text")).alias("line_text")
-    evened = lines.select(*LINE_KEY, text).hint("rebalance", "station_id", "month")
-    return scratch_table(with_values(evened).select(*LINE_KEY, "values"))
+def decoded_once(lines: DataFrame, first_recent_year: int = FIRST_RECENT_YEAR) -> tuple[DataFrame, dict[str, int]]:
+    """The lines of the analysed elements as a scratch table, and the `lines` and `observations` counted on the way.
+
+    The table is partitioned by `element` and `is_recent`, so that each result reads only its part.
+    """
+    all_lines, analysed = Observation(), Observation()
+    texts = lines.select(*LINE_KEY, "line_text").observe(all_lines, F.count("*").alias("lines"))
+    n_observations = F.expr(f"coalesce(sum(size(filter(values, value -> value != {MISSING}))), 0) AS observations")
+    counted = with_values(of_elements(texts, *ELEMENTS)).select(*LINE_KEY, "values").observe(analysed, n_observations)
+    is_recent = F.expr(f"IF(year >= {first_recent_year:d}, 1, 0)")
+    stored = scratch_table(counted.withColumn("is_recent", is_recent), "element", "is_recent")
+    return stored, {**all_lines.get, **analysed.get}
 
 
 def _store_anomalies(lines: DataFrame, store: ResultStore, settings: AnalysisSettings) -> tuple[int, int]:
     baseline = checkpoint(normals(lines, settings.baseline_period, ELEMENTS))
-    recent = score_against(lines.where(f"year >= {settings.first_recent_year:d}"), baseline)
+    recent = score_against(lines.where("is_recent = 1"), baseline)
 
     def by_decade() -> int:
         totals = checkpoint(class_totals(score_against(lines, baseline)))

@@ -1,6 +1,7 @@
 """The whole way from archives to report, in four stages that hand over through storage.
 
-Under the output folder they fill `station_files`, `analysis`, `published` and `report`. `run_log.json` records how
+The first fills `station_files` under the output folder and lists what it wrote in `extracted_files`. The others fill
+the sections `analysis`, `published` and `report` of the sink, by default in that folder too. `run_log.json` records how
 each stage ended and what it counted, which is what lets a stopped run go on where it was.
 """
 
@@ -19,7 +20,7 @@ from climaloom.jobs.publish import publish_analysis
 from climaloom.jobs.report import build_report
 from climaloom.sources.filesystem import Location
 from climaloom.sources.results import ResultStore
-from climaloom.sources.station_files import read_station_folder
+from climaloom.sources.station_files import read_listed_files
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +36,16 @@ class ArchiveToReport:
         archive_folder: str,
         output_folder: str,
         settings: AnalysisSettings = DEFAULT_SETTINGS,
+        sink: ResultStore | None = None,
     ):
         self._spark = spark
         self._archive_folder = archive_folder
         self._settings = settings
         self._run_log = Location(spark, f"{output_folder}/run_log.json")
         self.station_files = f"{output_folder}/station_files"
-        self.analysis = ResultStore(spark, f"{output_folder}/analysis")
-        self.published = ResultStore(spark, f"{output_folder}/published")
-        self.report = ResultStore(spark, f"{output_folder}/report")
+        self._own_tables = ResultStore(spark, output_folder)
+        self._sink = sink or self._own_tables
+        self.analysis, self.published, self.report = map(self._sink.section, ("analysis", "published", "report"))
 
     def run(self, stages: Sequence[str] = STAGES, resume: bool = False) -> dict[str, dict]:
         """Run the chosen stages in order and return the run log. A failed stage raises, and no later one starts.
@@ -88,14 +90,17 @@ class ArchiveToReport:
         log.info("Stage %s: %s", stage, outcome)
 
     def _input_of(self, stage: str) -> str:
-        return self._archive_folder if stage == "extract" else repr(self._settings)
+        return self._archive_folder if stage == "extract" else f"{self._settings} into {self._sink.fingerprint()}"
 
     def _extract(self) -> dict[str, int]:
         done = extract_archives(self._spark, self._archive_folder, self.station_files)
+        self._own_tables.overwrite("extracted_files", done.written)
         return {"written": done.n_written, "in_folder": done.n_in_folder, "broken_archives": done.n_broken_archives}
 
     def _analyse(self) -> dict[str, int]:
-        return analyse_lines(read_station_folder(self._spark, self.station_files), self.analysis, self._settings)
+        """Files that earlier runs left in the folder don't count."""
+        lines = read_listed_files(self._own_tables.read("extracted_files"), self.station_files)
+        return analyse_lines(lines, self.analysis, self._settings)
 
     def _publish(self) -> dict[str, int]:
         return publish_analysis(self.analysis, self.published)

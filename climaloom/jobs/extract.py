@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from climaloom.operators.deliveries import broken_archives, delivered_files, extraction_plan, newest_copies
-from climaloom.plans.lineage import checkpoint
+from climaloom.plans.lineage import scratch_table
 from climaloom.plans.shaping import deal_out
-from climaloom.sources.archives import catalog_archives, extract_members, find_archives, read_member_lines
+from climaloom.sources.archives import catalog_of, extract_members, find_archives, member_lines, unpack_archives
 from climaloom.sources.results import ResultStore
 from climaloom.sources.station_files import file_digest, list_station_files
 
 log = logging.getLogger(__name__)
 
+PROGRESS_SECONDS = 10
+
 # The log names this many broken archives and counts the rest.
 _BROKEN_ARCHIVES_NAMED = 100
 
@@ -29,10 +32,11 @@ class IncompleteExtraction(RuntimeError):
 class Extraction:
     """The outcome of a run.
 
-    `files` is what the folder holds: `file_name`, `archive_id`, `size_bytes` and `sha256`. `broken_archives` has the
-    `archive_id` and `problem` of every archive that was skipped.
+    `written` has the `file_name`, `archive_id` and `size_bytes` of the files that this run wrote. `files` is all that
+    the folder holds, with `sha256` too. `broken_archives` has the `archive_id` and `problem` of those skipped.
     """
 
+    written: DataFrame
     files: DataFrame
     broken_archives: DataFrame
     n_written: int
@@ -43,52 +47,71 @@ class Extraction:
 def extract_archives(spark: SparkSession, archive_folder: str, output_folder: str) -> Extraction:
     """Write the newest copy of every station file into one flat folder, replacing older files, and check the result."""
     started = time.monotonic()
-    archives = find_archives(spark, archive_folder)
-    catalog, n_broken = _inspect(archives)
-    copies = checkpoint(newest_copies(delivered_files(catalog)))
-    n_written = extract_members(archives, copies, output_folder)
-
-    # Spark sizes the copies by the few archives that they came from, and would broadcast however many there are.
-    expected = copies.selectExpr("file_name", "archive_id", "size_bytes AS expected_bytes").hint("merge")
-    found = checkpoint(list_station_files(spark, output_folder).join(expected, "file_name", "left"))
+    unpacked, n_broken = _unpack(find_archives(spark, archive_folder))
+    copies = scratch_table(newest_copies(delivered_files(catalog_of(unpacked))))
+    n_written = _write(unpacked, copies, output_folder, started)
+
+    written = copies.select("file_name", "archive_id", "size_bytes")
+    expected = written.withColumnRenamed("size_bytes", "expected_bytes")
+    found = list_station_files(spark, output_folder).join(expected, "file_name", "left")
     n_in_folder, n_complete = found.selectExpr("count(*)", "count_if(size_bytes = expected_bytes)").first()
     if n_complete != n_written:
         raise IncompleteExtraction(f"{output_folder} holds {n_complete} of the {n_written} files written to it")
 
-    elapsed = time.monotonic() - started
-    log.info("Wrote %d files in %.1f s (%.1f files/s)", n_written, elapsed, n_written / elapsed)
     log.info("%s now holds %d station files", output_folder, n_in_folder)
     files = deal_out(found, "file_name").select(
         "file_name", "archive_id", "size_bytes", file_digest(spark, output_folder).alias("sha256")
     )
-    return Extraction(files, broken_archives(catalog), n_written, n_in_folder, n_broken)
+    return Extraction(written, files, broken_archives(catalog_of(unpacked)), n_written, n_in_folder, n_broken)
 
 
 def resume_extraction(archives: DataFrame, stored: DataFrame, output_folder: str) -> DataFrame:
     """Write only the files that `stored` (`file_name`, `size_bytes`) lacks or has at another size; return the plan."""
-    catalog, _ = _inspect(archives)
-    plan = checkpoint(extraction_plan(newest_copies(delivered_files(catalog)), stored))
-    n_written = extract_members(archives, plan.where("action != 'skip'"), output_folder)
-    log.info("Wrote the %d files that were missing or incomplete", n_written)
+    started = time.monotonic()
+    unpacked, _ = _unpack(archives)
+    plan = scratch_table(extraction_plan(newest_copies(delivered_files(catalog_of(unpacked))), stored))
+    _write(unpacked, plan.where("action != 'skip'"), output_folder, started)
     return plan.select("file_name", "archive_id", "size_bytes", "stored_bytes", "action")
 
 
 def expand_archives(archives: DataFrame, store: ResultStore) -> DataFrame:
     """Store the lines of every copy of every station file as the table `archive_lines`, sparing the small files."""
-    catalog, _ = _inspect(archives)
-    lines = read_member_lines(archives, delivered_files(catalog)).withColumnRenamed("line_text", "value")
+    unpacked, _ = _unpack(archives)
+    catalog = catalog_of(unpacked)
+    lines = member_lines(unpacked, delivered_files(catalog)).withColumnRenamed("line_text", "value")
     store.overwrite_all({"archive_lines": lines, "broken_archives": broken_archives(catalog)})
     return store.read("archive_lines")
 
 
-def _inspect(archives: DataFrame) -> tuple[DataFrame, int]:
-    """The catalog of the archives, and the number of broken ones, which are reported."""
-    catalog = checkpoint(catalog_archives(archives))
-    broken = broken_archives(catalog)
+def _write(unpacked: DataFrame, wanted: DataFrame, output_folder: str, started: float) -> int:
+    """Extract the wanted files. Meanwhile the log shows how many the tasks that have finished wrote."""
+    progress, done = unpacked.sparkSession.sparkContext.accumulator(0), threading.Event()
+
+    def report(n_files: int) -> None:
+        elapsed = time.monotonic() - started
+        log.info("Wrote %d files in %.1f s (%.1f files/s)", n_files, elapsed, n_files / elapsed)
+
+    def keep_reporting() -> None:
+        while not done.wait(PROGRESS_SECONDS):
+            report(progress.value)
+
+    threading.Thread(target=keep_reporting, daemon=True).start()
+    try:
+        n_written = extract_members(unpacked, wanted, output_folder, progress)
+    finally:
+        done.set()
+    report(n_written)
+    return n_written
+
+
+def _unpack(archives: DataFrame) -> tuple[DataFrame, int]:
+    """The stored content of the archives, and the number of broken ones, which are reported."""
+    unpacked = scratch_table(unpack_archives(archives))
+    broken = broken_archives(catalog_of(unpacked))
     named = broken.orderBy("archive_id").take(_BROKEN_ARCHIVES_NAMED)
     for archive in named:
         log.warning("Archive %d is broken and was skipped: %s", *archive)
     n_broken = len(named) if len(named) < _BROKEN_ARCHIVES_NAMED else broken.count()
     if n_broken > len(named):
         log.warning("So were %d more archives", n_broken - len(named))
-    return catalog, n_broken
+    return unpacked, n_broken

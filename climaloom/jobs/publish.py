@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
+from climaloom.jobs.analyse import decoded_once
 from climaloom.operators.decades import class_counts, class_totals, heat_against_cold
 from climaloom.operators.report import with_percentage, with_ratio
 from climaloom.operators.scoring import scored_observations
@@ -31,13 +32,14 @@ def publish(by_class: DataFrame, heat_cold: DataFrame, correlation: DataFrame, s
 
 def publish_analysis(analysis: ResultStore, store: ResultStore) -> dict[str, int]:
     """`publish` the stored results of the analysis job."""
-    if analysis.location == store.location:
+    if analysis.overlaps(store):
         raise ValueError("The analysis results and the published tables share names, so they need separate locations")
     return publish(*(analysis.read(name) for name in PUBLISHED_TABLES), store)
 
 
 def publish_lines(lines: DataFrame, store: ResultStore, period: Period = BASELINE_PERIOD) -> dict[str, int]:
-    """`publish` straight from station lines, computing only what the report needs."""
+    """`publish` straight from station lines, which are read once, computing only what the report needs."""
+    lines, _ = decoded_once(lines)
     totals, correlation = side_by_side(
         store.spark,
         lambda: checkpoint(class_totals(scored_observations(lines, period))),

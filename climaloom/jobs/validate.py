@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from climaloom.operators.quality import with_fault
 from climaloom.sources.results import ResultStore
@@ -17,13 +18,17 @@ class LinesUnaccountedFor(RuntimeError):
 
 
 def validate_lines(lines: DataFrame, element_codes: DataFrame, store: ResultStore) -> DataFrame:
-    """Overwrite `accepted_lines` and `quarantined_lines`, check that no line got lost, and return the quarantine."""
-    quarantined = store.overwrite("quarantined_lines", with_fault(lines, element_codes).where("reason IS NOT NULL"))
-    # Leaving out the quarantined ids costs far less than judging every line a second time.
-    others = lines.select("line_id", "file_name", "line_text").join(quarantined, "line_id", "left_anti")
-    store.overwrite("accepted_lines", others)
-    counts, n_lines = store.row_counts(["accepted_lines", "quarantined_lines"]), lines.count()
+    """Overwrite `validated_lines`, check that no line got lost, and return the quarantine.
+
+    The lines are read and judged once. Each `verdict`, 'accepted' or 'quarantined', is a table of its own below it.
+    """
+    read = Observation()
+    judged = with_fault(lines.observe(read, F.count("*").alias("n_lines")), element_codes).selectExpr(
+        "line_id", "file_name", "reason", "line_text", "IF(reason IS NULL, 'accepted', 'quarantined') AS verdict"
+    )
+    stored = store.overwrite("validated_lines", judged, partition_by=["verdict"])
+    counts, n_lines = dict(stored.groupBy("verdict").count().collect()), read.get["n_lines"]
     if sum(counts.values()) != n_lines:
         raise LinesUnaccountedFor(f"{n_lines} lines were read, but the tables hold {counts}")
     log.info("Of %d lines: %s", n_lines, counts)
-    return quarantined
+    return stored.where("verdict = 'quarantined'").drop("verdict")

@@ -31,8 +31,8 @@ from climaloom.plans.shaping import computed_once, with_keys_in
 
 
 def with_fault(lines: DataFrame, element_codes: DataFrame) -> DataFrame:
-    """`line_id`, `file_name`, `line_text` and the first `reason` for which the line breaks the layout, else null."""
-    known = element_codes.selectExpr("element_code AS element", "true AS known_element")
+    """Add the first `reason` for which the line breaks the layout, else null."""
+    known = element_codes.selectExpr("element_code AS element", "true AS known_element").distinct()
     length = F.length(F.rtrim("line_text"))
     beyond_month = F.slice("values", month_length() + 1, N_SLOTS)
     reason = (
@@ -45,8 +45,9 @@ def with_fault(lines: DataFrame, element_codes: DataFrame) -> DataFrame:
         .when(F.expr("exists(values, value -> value IS NULL)"), "bad_value")
         .when(F.size(F.array_remove(beyond_month, MISSING)) > 0, "impossible_day")
     )
-    judged = lines.join(known, "element", "left")
-    return judged.select("line_id", "file_name", computed_once(reason).alias("reason"), "line_text")
+    # The codes are a fixed list of four-character names.
+    judged = lines.join(F.broadcast(known), "element", "left")
+    return judged.select(*lines.columns, computed_once(reason).alias("reason"))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def z_score_on(day: int | str) -> Column:
 
 def score_against(lines: DataFrame, baseline: DataFrame) -> DataFrame:
     """Every observation scored against a packed baseline. Precipitation and days without a baseline are normal."""
-    temperatures = of_elements(baseline, *TEMPERATURES)
-    return with_scores(slots(join_summary(of_elements(lines, *ELEMENTS), temperatures, MONTH_KEY, "left")))
+    temperatures = join_summary(of_elements(lines, *TEMPERATURES), baseline, MONTH_KEY, "left")
+    return with_scores(slots(temperatures.unionByName(of_elements(lines, "PRCP"), allowMissingColumns=True)))
 
 
 def scored_observations(lines: DataFrame, period: Period = BASELINE_PERIOD) -> DataFrame:

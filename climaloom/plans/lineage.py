@@ -18,7 +18,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = "file://" + tempfile.mkdtemp(prefix="climaloom-")
         Location(spark, folder).remove_on_exit()
@@ -41,8 +41,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: smaller, and later scans read only the columns they need."""
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: smaller, and later scans read only the columns and partitions they need."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 
 _NO_LIMIT = 2**31 - 1
 
-# A scan that leaves cores idle has splits of a few megabytes, so one task could hold this many of them.
-_FEW_SPLITS = 16
-
-
-def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a small scan among all cores if it has too few splits to occupy them. Any other is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= min(cores // 2, _FEW_SPLITS) else scan
-
 
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small for the work they cause. Going by size, adaptive execution would merge them."""

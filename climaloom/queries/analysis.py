@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.jobs.analyse import FIRST_RECENT_YEAR, AnalysisSettings, analyse_files, analyse_lines
 from climaloom.jobs.chain import ArchiveToReport
+from climaloom.jobs.database import load_database
 from climaloom.jobs.publish import publish_lines
 from climaloom.jobs.report import build_report
 from climaloom.operators import baseline, decades, report, scoring, temp_precip
@@ -18,7 +19,7 @@ from climaloom.plans.lineage import scratch_folder
 from climaloom.sources.archives import write_archives
 from climaloom.sources.results import ResultStore
 from climaloom.sources.station_files import FILE_PATTERN, write_station_files
-from climaloom.sources.tables import read_archives, read_lines, read_table
+from climaloom.sources.tables import read_lines, read_table
 
 
 def calendar_day_baseline(spark: SparkSession, data_dir: str, period: Period = BASELINE_PERIOD) -> DataFrame:
@@ -124,12 +125,19 @@ def climate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the archives, as files; return the published heat and cold of each known decade."""
     folder = scratch_folder(spark)
-    write_archives(read_archives(spark, data_dir), f"{folder}/archives")
+    write_archives(read_table(spark, data_dir, "station_archives"), f"{folder}/archives")
     chain = ArchiveToReport(spark, f"{folder}/archives", f"{folder}/output")
     chain.run()
     return chain.published.read("heat_cold_comparison").where("decade IS NOT NULL")
 
 
+def archive_to_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the archives, as files, into four collections of JSON documents; return a profile of every field."""
+    folder = scratch_folder(spark)
+    write_archives(read_table(spark, data_dir, "station_archives"), f"{folder}/archives")
+    return load_database(spark, f"{folder}/archives", f"{folder}/daily", f"{folder}/collections")
+
+
 def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decades.class_counts(decades.class_totals(scoring.scored_observations(read_lines(spark, data_dir))))
 

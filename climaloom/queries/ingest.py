@@ -8,33 +8,35 @@ from climaloom.functions.layout import FLAGS, LINE_KEY
 from climaloom.jobs import extract
 from climaloom.operators import daily_reports, deliveries, lines, sampling
 from climaloom.plans.lineage import scratch_folder
-from climaloom.sources.archives import catalog_archives, write_archives
+from climaloom.sources.archives import unpack_archives, write_archives
 from climaloom.sources.results import ResultStore
 from climaloom.sources.station_files import FILE_PATTERN, read_station_files, write_station_files
-from climaloom.sources.tables import read_archives, read_lines, read_table
+from climaloom.sources.tables import read_lines, read_table
 
 
 def archive_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archives, as files, into one file per station, and list the folder with sizes and checksums."""
     folder = scratch_folder(spark)
-    write_archives(read_archives(spark, data_dir), f"{folder}/archives")
+    write_archives(read_table(spark, data_dir, "station_archives"), f"{folder}/archives")
     return extract.extract_archives(spark, f"{folder}/archives", f"{folder}/daily").files
 
 
 def archive_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the extraction whose remains the store's listing shows, and say for each file what was done."""
     stored = deliveries.listed_station_files(read_table(spark, data_dir, "stored_objects"))
-    return extract.resume_extraction(read_archives(spark, data_dir), stored, f"{scratch_folder(spark)}/daily")
+    archives = read_table(spark, data_dir, "station_archives")
+    return extract.resume_extraction(archives, stored, f"{scratch_folder(spark)}/daily")
 
 
 def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archives straight into a table of numbered lines."""
-    return extract.expand_archives(read_archives(spark, data_dir), ResultStore.scratch(spark))
+    return extract.expand_archives(read_table(spark, data_dir, "station_archives"), ResultStore.scratch(spark))
 
 
 def ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archive is intact, and how many station files, lines and bytes it holds."""
-    return deliveries.archive_totals(catalog_archives(read_archives(spark, data_dir)))
+    archives = read_table(spark, data_dir, "station_archives")
+    return deliveries.archive_totals(unpack_archives(archives, with_content=False))
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +71,10 @@ def sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_lines(read_table(spark, data_dir, "station_lines")).select("line_id", "line_text")
 
 
-def sample_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_stations(spark: SparkSession, data_dir: str, output_location: str | None = None) -> DataFrame:
     """Choose 13 percent of each country's station files and store their lines whole, so that baselines stay intact."""
-    store, all_lines = ResultStore.scratch(spark), read_table(spark, data_dir, "station_lines")
+    store = ResultStore(spark, output_location or scratch_folder(spark))
+    all_lines = read_table(spark, data_dir, "station_lines")
     files = store.overwrite("sampled_files", sampling.sample_files(all_lines))
     store.overwrite("sampled_lines", all_lines.join(files, "file_name", "left_semi"))
     return files

@@ -1,8 +1,8 @@
 """Deliveries of station files as gzip-compressed tar archives.
 
 An `archives` DataFrame has `archive_id`, `uploaded_at` and either `archive_bytes` or, for files of any size,
-`archive_uri`. Tasks stream through an archive and never hold it unpacked. A first pass lists the members and proves
-the archive whole, Spark then decides which members are wanted, and a second pass reads only those.
+`archive_uri`. A gzip stream can't be entered in the middle, so one task streams through each archive, once, and
+hands its members over in blocks. From there on the work is ordinary rows, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -12,49 +12,28 @@ import io
 import itertools
 import tarfile
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from operator import itemgetter
 from typing import Any, BinaryIO
 
-import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from climaloom.functions.layout import FILE_SUFFIX
 from climaloom.plans.shaping import deal_out
-from climaloom.sources.filesystem import CHUNK_BYTES, Location, open_store, write_staged
-from climaloom.sources.station_files import line_blocks
-
-# A gzip stream can't be entered in the middle, but skipping through it is far quicker than storing or splitting its
-# members. So an archive with more station files than this is shared among several tasks.
-MEMBERS_PER_TASK = 5000
+from climaloom.sources.filesystem import CHUNK_BYTES, Location, Stores, write_staged
+from climaloom.sources.rows import Rows, map_rows
+from climaloom.sources.text_blocks import block_text, line_blocks
 
 MANIFEST = "manifest.parquet"
 
-_CATALOG = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "uploaded_at": pa.timestamp("us", "UTC"),
-        "member_no": pa.int32(),
-        "file_name": pa.string(),
-        "size_bytes": pa.int64(),
-        "n_lines": pa.int64(),
-        "n_skipped": pa.int64(),
-        "problem": pa.string(),
-    }
-)
-_LINE_BLOCKS = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "member_no": pa.int32(),
-        "file_name": pa.string(),
-        "lines_before": pa.int64(),
-        "lines": pa.list_(pa.string()),
-    }
+_MEMBER = ["archive_id", "member_no"]
+_UNPACKED = (
+    "archive_id bigint, uploaded_at timestamp, member_no int, file_name string, size_bytes bigint, n_lines bigint,"
+    " n_skipped bigint, problem string, lines_before bigint, block binary, repaired string"
 )
-_MANIFEST = pa.schema({"archive_id": pa.int64(), "uploaded_at": pa.timestamp("us", "UTC"), "name": pa.string()})
-_WRITTEN = pa.schema({"file_name": pa.string()})
+_MANIFEST = "archive_id bigint, uploaded_at timestamp, name string"
 
 # What damaged bytes raise. A failure of the store itself is none of these: it fails the task, which Spark retries.
 _DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError)
@@ -69,7 +48,7 @@ def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     location = Location(spark, folder)
     if (location / MANIFEST).exists():
-        manifest = spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(str(location / MANIFEST))
+        manifest = spark.read.schema(_MANIFEST).parquet(str(location / MANIFEST))
         uri = F.concat(F.lit(f"{location.uri()}/"), F.expr("replace(url_encode(name), '+', '%20')"))
         found = manifest.select("archive_id", "uploaded_at", uri.alias("archive_uri"))
     else:
@@ -84,95 +63,81 @@ def write_archives(archives: DataFrame, folder: str) -> None:
     """Export a table of `archive_bytes` as files with a manifest, the form that `find_archives` reads."""
     location = Location(archives.sparkSession, folder)
     with location.staging_area() as staging:
-        target_uri, staging_uri = location.uri(), staging.uri()
+        stores, target_uri, staging_uri = Stores(archives.sparkSession), location.uri(), staging.uri()
 
-        def export(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-            (store, target), (_, unfinished) = open_store(target_uri), open_store(staging_uri)
-            for archive in _rows(batches):
+        def export(rows: Rows) -> Rows:
+            (store, target), (_, unfinished) = stores.open(target_uri), stores.open(staging_uri)
+            for archive in rows:
                 name = f"{archive['archive_id']}.tar.gz"
                 store.move(write_staged(store, unfinished, [archive.pop("archive_bytes") or b""]), f"{target}/{name}")
                 yield {**archive, "name": name}
 
-        _map_rows(archives, export, _MANIFEST).write.mode("overwrite").parquet(str(location / MANIFEST))
+        map_rows(archives, export, _MANIFEST).write.mode("overwrite").parquet(str(location / MANIFEST))
 
 
-def catalog_archives(archives: DataFrame) -> DataFrame:
-    """What the archives hold: a row per station file, numbered by `member_no`, and a closing row per archive.
+def unpack_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
+    """Everything that the archives hold. Store the result before using it twice, so that each is inflated once.
 
-    The closing row has no `member_no`. It gives `n_skipped` or, for a broken archive, the `problem`; the files listed
-    before such a row don't count.
+    There is a row for each station file, numbered by `member_no`, and one for each `block` of its bytes, which has
+    `lines_before`. An archive's closing row has no `member_no`. It gives `n_skipped` or, for a broken archive, the
+    `problem`; the rows before such a row don't count.
     """
+    stores = Stores(archives.sparkSession)
 
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-        for archive in _rows(batches):
+    def unpack(archive: dict[str, Any]) -> Rows:
+        n_skipped = 0
+        try:
+            for member, content in members(_open(archive, stores)):
+                if content is None:
+                    n_skipped += 1
+                else:
+                    yield from ({**member, **row} for row in _member_rows(content, with_content))
+            yield {"n_skipped": n_skipped}
+        except _DAMAGE as damage:
+            yield {"problem": str(damage)}
+
+    def unpack_all(rows: Rows) -> Rows:
+        for archive in rows:
             origin = {"archive_id": archive["archive_id"], "uploaded_at": archive["uploaded_at"]}
-            n_skipped = 0
-            try:
-                for member, content in _members(archive):
-                    if content is None:
-                        n_skipped += 1
-                    else:
-                        yield {**origin, **member, "n_lines": sum(map(len, line_blocks(content)))}
-                yield {**origin, "n_skipped": n_skipped}
-            except _DAMAGE as damage:
-                yield {**origin, "problem": str(damage)}
+            yield from ({**origin, **row} for row in unpack(archive))
 
-    return _map_rows(archives, describe, _CATALOG)
+    return map_rows(archives, unpack_all, _UNPACKED)
 
 
-def read_member_lines(archives: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lines of the `wanted` (`archive_id`, `member_no`): those two, `file_name`, `line_no` and `line_text`."""
+def catalog_of(unpacked: DataFrame) -> DataFrame:
+    """The rows of the station files and the closing rows, without the content."""
+    return unpacked.where("lines_before IS NULL").drop("lines_before", "block", "repaired")
 
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-        for member, content in _wanted_members(batches):
-            lines_before = 0
-            for lines in line_blocks(content):
-                yield {**member, "lines_before": lines_before, "lines": lines}
-                lines_before += len(lines)
 
-    blocks = _map_rows(_shares_of_work(archives, wanted), split, _LINE_BLOCKS, rows_per_batch=32)
-    return blocks.selectExpr("*", "posexplode(lines) AS (place, line_text)").selectExpr(
-        "archive_id", "member_no", "file_name", "lines_before + place + 1 AS line_no", "line_text"
-    )
+def member_lines(unpacked: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines of the `wanted` (`archive_id`, `member_no`): those two, `file_name`, `line_no` and `line_text`."""
+    text = F.expr("coalesce(repaired, string(substr(block, 1, length(block) - 1)))")
+    blocks = unpacked.where("lines_before IS NOT NULL").join(wanted, _MEMBER, "left_semi")
+    lines = blocks.select("*", F.posexplode_outer(F.split(text, "\n")).alias("place", "line_text"))
+    return lines.selectExpr(*_MEMBER, "file_name", "lines_before + place + 1 AS line_no", "line_text")
 
 
-def extract_members(archives: DataFrame, wanted: DataFrame, folder: str) -> int:
-    """Write the `wanted` members byte for byte into a flat folder and return how many they were."""
-    location = Location(archives.sparkSession, folder)
+def extract_members(unpacked: DataFrame, wanted: DataFrame, folder: str, progress: Accumulator) -> int:
+    """Write the `wanted` members byte for byte into a flat folder, adding each to `progress`; return their number."""
+    location = Location(unpacked.sparkSession, folder)
     with location.staging_area() as staging:
-        target_uri, staging_uri = location.uri(), staging.uri()
-
-        def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-            (store, target), (_, unfinished) = open_store(target_uri), open_store(staging_uri)
-            for member, content in _wanted_members(batches):
-                chunks = iter(partial(content.read, CHUNK_BYTES), b"")
-                store.move(write_staged(store, unfinished, chunks), f"{target}/{member['file_name']}")
-                yield member
-
-        return _map_rows(_shares_of_work(archives, wanted), extract, _WRITTEN).count()
-
+        stores, target_uri, staging_uri = Stores(unpacked.sparkSession), location.uri(), staging.uri()
 
-def _shares_of_work(archives: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Archives with the `member_nos` that one task is to read."""
-    share = F.expr(f"member_no DIV {MEMBERS_PER_TASK} AS share")
-    shares = wanted.groupBy("archive_id", share).agg(F.collect_list("member_no").alias("member_nos"))
-    return deal_out(archives.join(shares.hint("merge"), "archive_id"), "archive_id", "share")
+        def extract(rows: Rows) -> Rows:
+            (store, target), (_, unfinished) = stores.open(target_uri), stores.open(staging_uri)
+            for name, parts in itertools.groupby(rows, itemgetter("file_name")):
+                store.move(write_staged(store, unfinished, (row["block"] or b"" for row in parts)), f"{target}/{name}")
+                progress.add(1)
+                yield {"file_name": name}
 
+        chosen = deal_out(unpacked, *_MEMBER).join(wanted, _MEMBER, "left_semi")
+        in_order = chosen.sortWithinPartitions(*_MEMBER, "lines_before").select("file_name", "block")
+        return map_rows(in_order, extract, "file_name string").count()
 
-def _wanted_members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], BinaryIO]]:
-    for share in _rows(batches):
-        remaining = set(share["member_nos"])
-        for member, content in _members(share):
-            if content is not None and member["member_no"] in remaining:
-                yield {"archive_id": share["archive_id"], **member}, content
-                remaining.remove(member["member_no"])
-                if not remaining:
-                    break
 
-
-def _members(archive: dict[str, Any]) -> Iterator[tuple[dict[str, Any], BinaryIO | None]]:
-    """Each member in turn: a station file with its description and content, any other with neither."""
-    with _open(archive) as packed, gzip.GzipFile(fileobj=packed, mode="rb") as unpacked:
+def members(packed: BinaryIO) -> Iterator[tuple[dict[str, Any], BinaryIO | None]]:
+    """Each member of an archive in turn: a station file with its description and content, any other with neither."""
+    with packed, gzip.GzipFile(fileobj=packed, mode="rb") as unpacked:
         tar = tarfile.open(fileobj=unpacked, mode="r:", tarinfo=_StrictHeader, encoding="utf-8", errors="replace")
         numbers = itertools.count(1)
         while (entry := tar.next()) is not None:
@@ -187,6 +152,18 @@ def _members(archive: dict[str, Any]) -> Iterator[tuple[dict[str, Any], BinaryIO
             pass
 
 
+def _member_rows(content: BinaryIO, with_content: bool) -> Rows:
+    """A block that isn't plain ASCII lines, each ended by a line feed, also comes with its text `repaired`."""
+    n_lines = 0
+    for block in line_blocks(content):
+        is_plain = block.isascii() and block.endswith(b"\n") and b"\r" not in block
+        repaired = None if is_plain else block_text(block)
+        if with_content:
+            yield {"lines_before": n_lines, "block": block, "repaired": repaired}
+        n_lines += block.count(b"\n") if is_plain else repaired.count("\n") + 1
+    yield {"n_lines": n_lines}
+
+
 class _StrictHeader(tarfile.TarInfo):
     """Makes a cut or garbled header an error; by default it would pass for the end of the archive."""
 
@@ -202,25 +179,8 @@ class _StrictHeader(tarfile.TarInfo):
         return header
 
 
-def _open(archive: dict[str, Any]) -> BinaryIO:
+def _open(archive: dict[str, Any], stores: Stores) -> BinaryIO:
     if "archive_uri" in archive:
-        store, path = open_store(archive["archive_uri"])
+        store, path = stores.open(archive["archive_uri"])
         return store.open_input_stream(path, compression=None, buffer_size=CHUNK_BYTES)
     return io.BytesIO(archive["archive_bytes"] or b"")
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
-def _map_rows(source: DataFrame, produce, schema: pa.Schema, rows_per_batch: int = 10_000) -> DataFrame:
-    """`mapInArrow` for a generator of dictionaries."""
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = produce(batches)
-        while some := list(itertools.islice(rows, rows_per_batch)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    return source.mapInArrow(in_batches, from_arrow_schema(schema))

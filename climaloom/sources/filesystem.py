@@ -1,15 +1,17 @@
 """The little file handling that Spark's readers and writers don't offer.
 
-`Location` serves the application and goes through the session's Hadoop configuration. The functions below it serve
-Python tasks, which reach the same store through Arrow's file systems (local, S3, GCS, Azure and HDFS).
+`Location` serves the application and goes through the session's Hadoop configuration. The rest serves Python tasks,
+which reach the same store through Arrow's file systems (local, S3, GCS, Azure and HDFS).
 """
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -17,6 +19,16 @@ from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
 
+# Hadoop's settings for S3, without their prefix `fs.s3a.`, and Arrow's names for them.
+_S3_SETTINGS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+}
+
 
 class Location:
     """A path on any file system that the session can reach."""
@@ -24,7 +36,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -56,6 +68,12 @@ class Location:
         for index in reversed(range(len(entries))):
             yield entries[index].getPath().getName()
 
+    def matches(self) -> list[str]:
+        """This path if it exists, or else the paths that it matches as a pattern."""
+        if self.exists():
+            return [str(self)]
+        return [entry.getPath().toString() for entry in self._store.globStatus(self._path) or []]
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:
@@ -85,9 +103,43 @@ class Location:
             self._store.delete(staging._path, True)
 
 
-def open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and path behind a `Location.uri`."""
-    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+class Stores:
+    """Opens files inside tasks with the session's settings for S3, which it carries there."""
+
+    def __init__(self, spark: SparkSession):
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        names = (*_S3_SETTINGS, "connection.ssl.enabled", "aws.credentials.provider")
+        self._general = {name: hadoop.get(f"fs.s3a.{name}") for name in names}
+        self._by_bucket = dict(hadoop.getPropsWithPrefix("fs.s3a.bucket."))
+
+    def open(self, uri: str) -> tuple[arrow_fs.FileSystem, str]:
+        """The file system and path behind a `Location.uri`."""
+        scheme, bucket, path, *_ = urlsplit(uri)
+        if scheme not in ("s3", "s3a"):
+            return arrow_fs.FileSystem.from_uri(uri)
+        return arrow_fs.S3FileSystem(**self.s3_options(bucket)), bucket + unquote(path)
+
+    def s3_options(self, bucket: str) -> dict[str, str | bool]:
+        """What Arrow needs to reach a bucket. As in Hadoop, its own settings go before the general ones."""
+        settings = {name: self._by_bucket.get(f"{bucket}.{name}", value) or "" for name, value in self._general.items()}
+        return {
+            **{option: settings[name] for name, option in _S3_SETTINGS.items() if settings[name]},
+            "scheme": "http" if settings["connection.ssl.enabled"] == "false" else "https",
+            "anonymous": settings["aws.credentials.provider"].endswith("AnonymousAWSCredentialsProvider"),
+        }
+
+
+def list_files(store: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, int]]:
+    """The names and sizes of the files in a folder; none if there is no such folder.
+
+    A mounted folder is streamed. For other stores, Arrow only offers the listing of a folder as a whole.
+    """
+    if not isinstance(store, arrow_fs.LocalFileSystem):
+        entries = store.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.base_name, entry.size) for entry in entries if entry.is_file)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
 
 
 def read_chunks(store: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:

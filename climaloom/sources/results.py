@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import hashlib
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
@@ -40,6 +42,7 @@ class ResultStore:
         self.location = location
         self._format = data_format
         self._options = {**_TEXT_FORMAT_OPTIONS.get(data_format, {}), **(options or {})}
+        self._table_prefix = ""
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
@@ -47,9 +50,32 @@ class ResultStore:
         """A new, empty store that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
-    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table and return it as read back."""
-        rows.write.format(self._format).options(**self._address(name)).mode("overwrite").save()
+    def section(self, name: str) -> ResultStore:
+        """A store of the same kind whose tables can't clash with these: a subfolder, or a prefix of table names."""
+        section = copy.copy(self)
+        section._schemas = {}
+        if self._format in _DATABASE_OPTIONS:
+            section._table_prefix += f"{name}_"
+        else:
+            section.location += f"/{name}"
+        return section
+
+    def overlaps(self, other: ResultStore) -> bool:
+        """Whether a name means the same table in both stores."""
+        return self._address("") == other._address("") or (
+            self.location == other.location and self._format not in _DATABASE_OPTIONS
+        )
+
+    def fingerprint(self) -> str:
+        """Tells stores apart in a log, without showing the credentials that their addresses may hold."""
+        return hashlib.sha256(json.dumps([self._format, self._address("")], sort_keys=True).encode()).hexdigest()[:12]
+
+    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table and return it as read back. Files get a subfolder for each value of `partition_by`."""
+        writer = rows.write.format(self._format).options(**self._address(name)).mode("overwrite")
+        if self._format not in _DATABASE_OPTIONS:
+            writer = writer.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save()
         if self._format in _TEXT_FORMAT_OPTIONS:
             self._schema_file(name).write_text(rows.schema.json())
         self._schemas[name] = rows.schema
@@ -69,9 +95,11 @@ class ResultStore:
         return reader.load()
 
     def exists(self, name: str) -> bool:
-        """Whether the table has been written."""
-        if self._format not in _DATABASE_OPTIONS:
-            return Location(self.spark, f"{self.location}/{name}").exists()
+        """Whether the table has been written. A folder whose write didn't finish doesn't count."""
+        if self._format in _TEXT_FORMAT_OPTIONS:
+            return self._schema_file(name).exists()
+        if self._format in ("parquet", "orc", "avro"):
+            return Location(self.spark, f"{self.location}/{name}/_SUCCESS").exists()
         try:
             return bool(self.read(name).columns)
         except AnalysisException:
@@ -92,7 +120,7 @@ class ResultStore:
     def _address(self, name: str) -> dict[str, str]:
         if self._format in _DATABASE_OPTIONS:
             database, table = _DATABASE_OPTIONS[self._format]
-            return {**self._options, database: self.location, table: name}
+            return {**self._options, database: self.location, table: self._table_prefix + name}
         return {**self._options, "path": f"{self.location}/{name}"}
 
     def _schema_file(self, name: str) -> Location:

@@ -1,76 +1,106 @@
-"""Folders of station text files, one `<station id>.dly` per station."""
+"""Folders of station text files, one `<station id>.dly` per station.
+
+Spark's text reader passes over files whose names start with `_` or `.`, fails on a colon, and drops a byte order mark.
+So files are listed, cut into parts and fetched by tasks here, and Spark splits what they fetch into lines.
+"""
 
 from __future__ import annotations
 
+import fnmatch
 import hashlib
-import io
+import itertools
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from functools import reduce
 from operator import itemgetter
-from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaloom.functions.layout import FILE_SUFFIX
 from climaloom.operators.lines import parse_lines
-from climaloom.sources.filesystem import CHUNK_BYTES, Location, open_store, read_chunks, write_staged
+from climaloom.plans.shaping import deal_out
+from climaloom.sources.filesystem import Location, Stores, list_files, read_chunks, write_staged
+from climaloom.sources.rows import Rows, map_rows
+from climaloom.sources.text_blocks import block_text, line_blocks, line_start
 
 FILE_PATTERN = f"*{FILE_SUFFIX}"
 
+# A larger file is read by several tasks, unless it is compressed.
+PART_BYTES = 2 << 20
 
-def read_station_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every line of the files that match a pattern such as `folder/*.dly`, parsed and with its `file_name`.
+_FOUND_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-    The name part of the pattern filters one listing of the folder; as a glob it would cost a request per file.
-    """
-    folder, name_pattern = posixpath.split(pattern)
-    return _parsed(spark.read.option("pathGlobFilter", name_pattern).text(folder or "."))
+
+def read_station_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every line of the files that match a pattern such as `folder/*.dly`, parsed and with its `file_name`."""
+    folder_pattern, name_pattern = posixpath.split(pattern)
+    folders = Location(spark, folder_pattern or ".").matches()
+    if not folders:
+        raise FileNotFoundError(f"There is no folder {folder_pattern}")
+    parts = (read_listed_files(list_station_files(spark, folder, name_pattern), folder) for folder in folders)
+    return reduce(DataFrame.union, parts)
 
 
 def stream_station_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
-    """`read_station_files` as a stream that picks up files as they land."""
-    folder, name_pattern = posixpath.split(pattern)
+    """`read_station_files` as a stream that picks up files as they land in one folder.
+
+    A stream takes a name that starts with `_` or `.` for a file that is still being written. Rather than leave one
+    out in silence, it refuses to start while the folder has any.
+    """
+    folder, name_pattern = posixpath.dirname(pattern) or ".", posixpath.basename(pattern)
+    if hidden := list_station_files(spark, folder, name_pattern).where("file_name RLIKE '^[._]'").head():
+        raise ValueError(f"A stream would never read {folder}/{hidden.file_name}; give the file another name")
     reader = spark.readStream.options(pathGlobFilter=name_pattern, maxFilesPerTrigger=files_per_batch)
-    return _parsed(reader.text(folder or "."))
+    landed = reader.load(folder, "binaryFile", _FOUND_FILES).selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "length AS size_bytes"
+    )
+    return read_listed_files(landed, folder)
 
 
-def _parsed(text: DataFrame) -> DataFrame:
-    named = text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "make_valid_utf8(value) AS line_text"
-    )
-    return parse_lines(named)
+def read_listed_files(files: DataFrame, folder: str) -> DataFrame:
+    """Every line of the folder's `files` (`file_name`, `size_bytes`), parsed. A file that is missing fails the read."""
+    stores, uri = Stores(files.sparkSession), Location(files.sparkSession, folder).uri()
 
+    def fetch(parts: Rows) -> Rows:
+        store, root = stores.open(uri)
+        for name, size, part, n_parts in map(dict.values, parts):
+            with (store.open_input_stream if n_parts == 1 else store.open_input_file)(f"{root}/{name}") as source:
+                if n_parts > 1:
+                    start, end = (line_start(source, size * number // n_parts) for number in (part - 1, part))
+                    source = source.get_stream(start, end - start)
+                yield from ({"file_name": name, "text": block_text(block)} for block in line_blocks(source))
 
-def list_station_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `size_bytes` of the station files in a folder, also those whose names Spark takes for hidden."""
-    uri = Location(spark, folder).uri()
+    n_parts = f"IF(file_name RLIKE '[.](gz|bz2|zst)$', 1, size_bytes DIV {PART_BYTES} + 1)"
+    parts = files.selectExpr("file_name", "size_bytes", f"explode(sequence(1, {n_parts})) AS part", f"{n_parts} AS n")
+    texts = map_rows(deal_out(parts, "file_name", "part"), fetch, "file_name string, text string")
+    return parse_lines(texts.select("file_name", F.explode_outer(F.split("text", "\n")).alias("line_text")))
+
+
+def list_station_files(spark: SparkSession, folder: str, name_pattern: str = FILE_PATTERN) -> DataFrame:
+    """`file_name` and `size_bytes` of the files in a folder whose names match the pattern."""
+    stores, uri = Stores(spark), Location(spark, folder).uri()
 
     def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = open_store(uri)
-        entries = store.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
-        files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(FILE_SUFFIX)]
-        if files:
-            listing = pa.table({"file_name": [f.base_name for f in files], "size_bytes": [f.size for f in files]})
-            yield from listing.to_batches(max_chunksize=100_000)
+        files = (file for file in list_files(*stores.open(uri)) if fnmatch.fnmatchcase(file[0], name_pattern))
+        while page := dict(itertools.islice(files, 10_000)):
+            yield pa.record_batch({"file_name": list(page), "size_bytes": list(page.values())})
 
     return spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string, size_bytes bigint")
 
 
 def file_digest(spark: SparkSession, folder: str) -> Column:
     """The SHA-256, in hexadecimal, of the file in the folder that `file_name` names."""
-    uri = Location(spark, folder).uri()
+    stores, uri = Stores(spark), Location(spark, folder).uri()
 
     @F.pandas_udf("string")
     def digest(names: pd.Series) -> pd.Series:
-        store, root = open_store(uri)
+        store, root = stores.open(uri)
 
         def of_file(name: str) -> str:
             with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
@@ -81,31 +111,6 @@ def file_digest(spark: SparkSession, folder: str) -> Column:
     return digest("file_name")
 
 
-def read_station_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_station_files` for a whole folder, including files that Spark would skip or fail on for their names."""
-    uri = Location(spark, folder).uri()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = open_store(uri)
-        for batch in batches:
-            for name in batch.column("file_name").to_pylist():
-                with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    for lines in line_blocks(stream):
-                        yield pa.record_batch({"file_name": [name] * len(lines), "line_text": lines})
-
-    is_awkward = F.col("file_name").rlike("^[._]|:")
-    awkward = list_station_files(spark, folder).where(is_awkward).repartition("file_name")
-    ordinary = read_station_files(spark, f"{folder}/{FILE_PATTERN}").where(~is_awkward)
-    return ordinary.union(parse_lines(awkward.mapInArrow(read, "file_name string, line_text string")))
-
-
-def line_blocks(stream: BinaryIO) -> Iterator[list[str]]:
-    """The lines of a UTF-8 stream without their breaks (LF, CRLF or CR), about a megabyte at a time."""
-    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None)
-    while block := text.read(CHUNK_BYTES) + text.readline():
-        yield block.removesuffix("\n").split("\n")
-
-
 def write_station_files(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Write `line_text` into one file per `file_name`, in the given order, replacing files of the same name.
 
@@ -114,22 +119,24 @@ def write_station_files(lines: DataFrame, folder: str, order: Sequence[str]) ->
     """
     target = Location(lines.sparkSession, folder)
     with target.staging_area() as staging:
-        target_uri, staging_uri = target.uri(), staging.uri()
+        places = Stores(lines.sparkSession), target.uri(), staging.uri()
         in_order = lines.repartitionByRange("file_name", *order).sortWithinPartitions("file_name", *order)
         content = in_order.select("file_name", F.concat("line_text", F.lit("\n")).alias("content"))
         pieces = content.mapInArrow(
-            lambda batches: _write_range(batches, target_uri, staging_uri), "file_name string, place long, path string"
+            lambda batches: _write_range(batches, *places), "file_name string, place long, path string"
         )
         shared = pieces.groupBy("file_name").agg(F.expr("sort_array(collect_list(struct(place, path))).path AS paths"))
-        joined = shared.mapInArrow(lambda batches: _join_pieces(batches, target_uri, staging_uri), "file_name string")
+        joined = shared.mapInArrow(lambda batches: _join_pieces(batches, *places), "file_name string")
         joined.write.format("noop").mode("append").save()
 
 
-def _write_range(batches: Iterator[pa.RecordBatch], target_uri: str, staging_uri: str) -> Iterator[pa.RecordBatch]:
-    (store, target), (_, staging) = open_store(target_uri), open_store(staging_uri)
+def _write_range(
+    batches: Iterator[pa.RecordBatch], stores: Stores, target_uri: str, staging_uri: str
+) -> Iterator[pa.RecordBatch]:
+    (store, target), (_, staging) = stores.open(target_uri), stores.open(staging_uri)
     place = TaskContext.get().partitionId()
     ends = []
-    for name, chunks in groupby(_chunks_by_file(batches), key=itemgetter(0)):
+    for name, chunks in itertools.groupby(_chunks_by_file(batches), key=itemgetter(0)):
         if len(ends) == 2:
             whole = ends.pop()
             store.move(whole["path"], f"{target}/{whole['file_name']}")
@@ -153,8 +160,10 @@ def _chunks_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa
             start = end
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch], target_uri: str, staging_uri: str) -> Iterator[pa.RecordBatch]:
-    (store, target), (_, staging) = open_store(target_uri), open_store(staging_uri)
+def _join_pieces(
+    batches: Iterator[pa.RecordBatch], stores: Stores, target_uri: str, staging_uri: str
+) -> Iterator[pa.RecordBatch]:
+    (store, target), (_, staging) = stores.open(target_uri), stores.open(staging_uri)
     for batch in batches:
         for file in batch.to_pylist():
             chunks = (chunk for path in file["paths"] for chunk in read_chunks(store, path))

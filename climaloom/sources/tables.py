@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climaloom.operators.lines import with_line_key, with_values
-from climaloom.plans.shaping import spread_if_small
+from climaloom.operators.lines import parse_lines
 
 SCHEMAS = {
     "station_lines": "line_id bigint, file_name string, line_text string",
@@ -32,11 +31,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """`station_lines`, parsed into the form that the operators take."""
-    keyed = with_line_key(read_table(spark, data_dir, "station_lines"))
-    # These keys cut a hot station into 36 parts, and most later groupings can use the partitioning as it is.
-    return with_values(spread_if_small(keyed, "station_id", "month", "element"))
-
-
-def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`station_archives`, spread so that every core has some to unpack."""
-    return spread_if_small(read_table(spark, data_dir, "station_archives"), "archive_id")
+    return parse_lines(read_table(spark, data_dir, "station_lines"))

@@ -10,8 +10,8 @@ from climaloom.functions.layout import ELEMENTS
 from climaloom.operators.deliveries import COPY_ORDER, broken_archives, delivered_files, newest_copies
 from climaloom.operators.lines import of_elements, parse_lines, slots
 from climaloom.plans.concurrency import side_by_side
-from climaloom.plans.lineage import checkpoint
-from climaloom.sources.archives import catalog_archives, read_member_lines
+from climaloom.plans.lineage import scratch_table
+from climaloom.sources.archives import catalog_of, member_lines, unpack_archives
 from climaloom.streaming.job import StreamingJob
 
 _FILES = "file_name string, uploaded_at timestamp, archive_id bigint, member_no int, n_lines bigint"
@@ -40,12 +40,13 @@ class ArchiveIngest(StreamingJob):
         return feed.writeStream.foreachBatch(self._unpack)
 
     def _unpack(self, archives: DataFrame, batch_id: int) -> None:
-        catalog = checkpoint(catalog_archives(archives))
+        unpacked = scratch_table(unpack_archives(archives))
+        catalog = catalog_of(unpacked)
         stored = self.files.read(before=batch_id).select("file_name", F.struct(*COPY_ORDER).alias("stored_copy"))
         is_newer = F.col("stored_copy").isNull() | (F.struct(*COPY_ORDER) > F.col("stored_copy"))
-        newer = checkpoint(newest_copies(delivered_files(catalog)).join(stored, "file_name", "left").where(is_newer))
+        newer = scratch_table(newest_copies(delivered_files(catalog)).join(stored, "file_name", "left").where(is_newer))
         # A row without a line number empties the file first; for an empty copy it is the only row.
-        lines = read_member_lines(archives, newer).unionByName(newer.select("file_name"), allowMissingColumns=True)
+        lines = member_lines(unpacked, newer).unionByName(newer.select("file_name"), allowMissingColumns=True)
         side_by_side(
             self.spark,
             lambda: self.lines.upsert(lines, batch_id, removed=F.col("line_no").isNull()),

@@ -27,9 +27,9 @@ def replay_feed(rows: DataFrame, folder: str, table: str, arrival: str, n_batche
 
 
 def replay_lines(lines: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored station lines as a stream of compressed text files, so many that each batch occupies all cores."""
+    """Stored station lines as a stream of text files, so many that each batch occupies all cores."""
     spark = lines.sparkSession
     files_per_batch = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     slices = lines.repartitionByRange(n_batches * files_per_batch, "line_id")
-    slices.select("line_text").write.text(folder, compression="snappy")
-    return stream_station_files(spark, f"{folder}/*.txt.snappy", files_per_batch)
+    slices.select("line_text").write.text(folder)
+    return stream_station_files(spark, f"{folder}/*.txt", files_per_batch)

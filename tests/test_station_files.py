@@ -1,16 +1,20 @@
 """Writing folders of station files and reading them back."""
 
+import gzip
+
 import pytest
 from pyspark.errors import PythonException
 
-from climaloom.sources import station_files
+from climaloom.sources import station_files, text_blocks
+from climaloom.sources.filesystem import Stores
 from climaloom.sources.station_files import (
     list_station_files,
     read_station_files,
-    read_station_folder,
+    stream_station_files,
     write_station_files,
 )
-from tests.builders import files_in, rows, table
+from tests.builders import files_in, line, rows, table
+from tests.datasets import Dataset, write_tables
 from tests.faults import lose_writing_tasks
 
 # One file holds most of the lines, so that several tasks each write a piece of it.
@@ -59,6 +63,59 @@ def test_reading_finds_every_station_file_and_nothing_else(spark, lines, tmp_pat
         (tmp_path / name).write_bytes(content)
     (tmp_path / "folder.dly").mkdir()
     columns = ("file_name", "line_text")
-    assert rows(read_station_folder(spark, str(tmp_path)), *columns) == rows(lines, *columns)
+    assert rows(read_station_files(spark, f"{tmp_path}/*.dly"), *columns) == rows(lines, *columns)
     assert rows(read_station_files(spark, f"{tmp_path}/small?.dly"), "line_text") == [(f"only {i}",) for i in range(10)]
     assert dict(rows(list_station_files(spark, str(tmp_path)))) == {n: len(c) for n, c in expected_files().items()}
+
+
+@pytest.mark.parametrize("part_bytes", [1, 7, 10_000])
+def test_a_file_read_in_parts_gives_each_line_once(spark, tmp_path, monkeypatch, part_bytes):
+    monkeypatch.setattr(station_files, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(text_blocks, "BLOCK_BYTES", 3)
+    # Made-up text with every kind of line break and a deliberately broken character.
+    content = "\ufeffone\r\n\r\rtwö\n\n\r\na longer line than a part\rlast".encode() + b"\xff"
+    (tmp_path / "a.dly").write_bytes(content)
+    (tmp_path / "b.dly").write_bytes(content + b"\r")
+    (tmp_path / "c.dly.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "empty.dly").touch()
+    expected = sorted((each.decode(errors="replace"),) for each in content.splitlines() * 3)
+    assert rows(read_station_files(spark, f"{tmp_path}/*"), "line_text") == expected
+
+
+def test_folders_may_be_a_pattern_but_must_exist(spark, tmp_path):
+    for folder in ("2024", "2025"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.dly").write_text(folder)
+    assert rows(read_station_files(spark, f"{tmp_path}/202?/*.dly"), "line_text") == [("2024",), ("2025",)]
+    with pytest.raises(FileNotFoundError):
+        read_station_files(spark, f"{tmp_path}/2026/*.dly")
+
+
+def test_awkward_names_and_a_byte_order_mark_read_the_same_on_every_path(spark, tmp_path):
+    text = line(2000, 1, [1, 2])
+    named = [("bom.dly", f"\ufeff{text}"), ("_a.dly", text), (".a.dly", text), ("a:b.dly", text)]
+    data = Dataset(spark, write_tables(tmp_path, {"station_lines": [(i, *row) for i, row in enumerate(named)]}))
+    assert rows(data.run("scan_station_files"), "file_name", "n_chars") == sorted((n, len(t)) for n, t in named)
+    assert dict(rows(data.run("climate_analysis_job"))).items() >= {"lines": 4, "observations": 6}.items()
+    assert data.run("daily_observations").num_rows == 6
+    assert rows(data.run("stream_observation_ingest"), "n_observations") == [(6,)]
+
+
+def test_a_stream_refuses_a_folder_with_files_it_cannot_see(spark, tmp_path):
+    (tmp_path / "_a.dly").write_text("x")
+    with pytest.raises(ValueError, match="_a.dly"):
+        stream_station_files(spark, f"{tmp_path}/*.dly", 1)
+
+
+def test_tasks_get_the_object_store_settings_of_the_session(spark):
+    # The endpoint and the credentials are made up for the test, and nothing is contacted.
+    session = spark.newSession()
+    general = {"endpoint": "store.invalid:9000", "endpoint.region": "nowhere", "connection.ssl.enabled": "false"}
+    for name, value in {**general, "access.key": "all", "secret.key": "none", "bucket.own.access.key": "own"}.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    stores = Stores(session)
+    expected = {"endpoint_override": "store.invalid:9000", "region": "nowhere", "scheme": "http", "secret_key": "none"}
+    assert stores.s3_options("other").items() >= {**expected, "access_key": "all"}.items()
+    store, path = stores.open("s3a://own/daily/a%20b.dly")
+    assert path == "own/daily/a b.dly"
+    assert store.__reduce__()[1][0].items() >= {**expected, "access_key": "own"}.items()

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from climaloom.sources import keyed_table
@@ -29,6 +30,36 @@ def test_a_result_reads_back_exactly_and_none_of_the_earlier_rows_survives(spark
     assert reopened.exists("emptied") and not reopened.exists("other")
 
 
+@pytest.mark.parametrize("data_format", ["parquet", "json"])
+def test_a_half_written_table_does_not_exist(spark, tmp_path, data_format):
+    (tmp_path / "baseline/_temporary").mkdir(parents=True)
+    assert not ResultStore(spark, str(tmp_path), data_format).exists("baseline")
+
+
+@pytest.mark.parametrize(
+    ("data_format", "database", "table"), [("mongodb", "connection.uri", "collection"), ("jdbc", "url", "dbtable")]
+)
+def test_a_connector_gets_its_address_and_options(spark, monkeypatch, data_format, database, table):
+    handed_over = {}
+
+    def note(method):
+        def noting(writer, *values, **options):
+            handed_over.update(options or {method: values})
+            return writer
+
+        monkeypatch.setattr(DataFrameWriter, method, noting)
+
+    for method in ("format", "options", "mode", "save"):
+        note(method)
+    monkeypatch.setattr(ResultStore, "read", lambda *_: None)
+    # The address and the user are made up for the test.
+    sink = ResultStore(spark, "db://host.invalid", data_format, {"user": "nobody"})
+    sink.section("published").overwrite("counts", spark.range(1))
+    address = {database: "db://host.invalid", table: "published_counts", "user": "nobody"}
+    assert handed_over == {"format": (data_format,), "mode": ("overwrite",), "save": (), **address}
+    assert not sink.section("published").overlaps(sink.section("analysis"))
+
+
 @pytest.fixture
 def pairs(spark):
     return lambda *content: spark.createDataFrame(content, PAIRS).coalesce(1)
