@@ -1,6 +1,7 @@
 """Stored lines, and results derived from them, kept up to date with a feed of line updates.
 
-The work of a refresh grows with the updates; what they don't touch is neither parsed nor written again.
+Lines are stored by year. A merge reads the years that its updates fall in and writes only what they change. The counts
+by decade must read all years of the stations that are touched, because a corrected baseline moves every score.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from climaloom.operators.scoring import scored_observations
 from climaloom.operators.updates import last_updates, merged_lines, not_yet_applied, unusable_updates
 from climaloom.plans.concurrency import side_by_side
 from climaloom.plans.lineage import scratch_table
+from climaloom.plans.shaping import with_keys_in
 from climaloom.sources.keyed_table import KeyedTable
 from climaloom.sources.tables import SCHEMAS
 
@@ -46,7 +48,7 @@ class LineTable:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self.rows = KeyedTable(spark, f"{location}/lines", _LINES, LINE_KEY)
+        self.rows = KeyedTable(spark, f"{location}/lines", _LINES, LINE_KEY, partition="year")
         self.quarantine = KeyedTable(spark, f"{location}/quarantine", _QUARANTINE, ["update_id"])
 
     def is_loaded(self) -> bool:
@@ -67,7 +69,12 @@ class LineTable:
 
     def pending(self, last: DataFrame, version: int | None = None) -> DataFrame:
         """Those `last_updates` that would change the table."""
-        return not_yet_applied(last, self.rows.read(before=version))
+        return not_yet_applied(last, self.rows.read_around(last, before=version))
+
+    def replaced_by(self, pending: DataFrame) -> DataFrame:
+        """The stored lines that the `pending` updates would replace or withdraw."""
+        stored = self.rows.read_around(pending).where("line_text IS NOT NULL")
+        return with_values(with_keys_in(stored, pending, LINE_KEY))
 
     def apply(self, pending: DataFrame, version: int | None = None) -> None:
         """Write the `pending` updates."""
@@ -84,7 +91,7 @@ class StoredBaseline:
     def __init__(self, spark: SparkSession, location: str, period: Period = BASELINE_PERIOD):
         self._period = period
         self._lines = LineTable(spark, location)
-        self._sums = KeyedTable(spark, f"{location}/baseline", SUMS_SCHEMA, MONTH_KEY)
+        self._sums = KeyedTable(spark, f"{location}/baseline", SUMS_SCHEMA, MONTH_KEY, partition="month")
 
     def is_loaded(self) -> bool:
         """Whether a first baseline has been stored."""
@@ -104,7 +111,7 @@ class StoredBaseline:
         """
         version = self._lines.rows.next_version()
         pending = scratch_table(self._lines.pending(baseline_lines(last_updates(updates), self._period)))
-        replaced = self._lines.read().join(pending, list(LINE_KEY), "left_semi")
+        replaced = self._lines.replaced_by(pending)
         sums = adjusted_sums(self._sums.read_keys(pending, before=version), gained=with_values(pending), lost=replaced)
         self._sums.upsert(sums, version, removed=F.expr("array_max(n) = 0"))
         self._lines.apply(pending, version)
@@ -119,25 +126,32 @@ class StoredDecadeCounts:
 
     def __init__(self, spark: SparkSession, location: str, period: Period = BASELINE_PERIOD):
         self._period = period
+        self._lines = LineTable(spark, location)
         self._by_station = KeyedTable(spark, f"{location}/by_station", _STATION_COUNTS, ["station_id"])
         self._totals = KeyedTable(spark, f"{location}/anomalies_by_decade", CLASS_SCHEMA, CLASS_KEY)
 
+    def is_loaded(self) -> bool:
+        """Whether first counts have been stored."""
+        return self._lines.is_loaded()
+
     def load(self, lines: DataFrame) -> None:
-        """Count all stations afresh."""
-        self._by_station.replace(self._count(lines))
-        self._add_up()
+        """Count all stations afresh, and keep the lines that the counts rest on."""
+        version = self._lines.rows.next_version()
+        self._by_station.replace(self._count(lines), version)
+        self._add_up(version)
+        self._lines.load(lines)
 
-    def refresh(self, lines: DataFrame, updates: DataFrame) -> DataFrame:
-        """Score the stations that the updates touch again, and return `count_before` and `count_after`.
+    def merge(self, updates: DataFrame) -> DataFrame:
+        """Score the stations that the updates change again, and return `count_before` and `count_after`.
 
-        `lines` are those that the stored counts rest on, so they include all earlier updates.
+        An update issued before the one that its line came from changes nothing. The lines are written last, and the
+        new counts are not read until they are, so a run that stops in between can simply be repeated.
         """
-        before = self.read()
-        last = scratch_table(last_updates(updates))
-        touched = last.select("station_id").distinct()
-        counts = self._count(merged_lines(lines.join(touched, "station_id", "left_semi"), last))
-        self._by_station.upsert(touched.join(counts, "station_id", "left"), removed=F.col("count").isNull())
-        self._add_up()
+        before, version = self.read(), self._lines.rows.next_version()
+        pending = scratch_table(self._lines.pending(last_updates(updates)))
+        self._by_station.exchange(pending.select("station_id").distinct(), self.recount(pending), version)
+        self._add_up(version)
+        self._lines.apply(pending, version)
         return (
             before.withColumnRenamed("count", "count_before")
             .unionByName(self.read().withColumnRenamed("count", "count_after"), allowMissingColumns=True)
@@ -145,15 +159,20 @@ class StoredDecadeCounts:
             .agg(*(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in ("count_before", "count_after")))
         )
 
+    def recount(self, pending: DataFrame) -> DataFrame:
+        """The counts that the stations of the `pending` updates will have after them."""
+        touched = with_keys_in(self._lines.read(), pending.select("station_id").distinct(), ["station_id"])
+        return self._count(merged_lines(touched, pending))
+
     def read(self) -> DataFrame:
         """The counts of the whole network as they now stand."""
-        return self._totals.read()
+        return self._totals.read(before=self._lines.rows.next_version())
 
     def _count(self, lines: DataFrame) -> DataFrame:
         return class_counts(class_totals(scored_observations(lines, self._period), "station_id"), "station_id")
 
-    def _add_up(self) -> None:
-        self._totals.replace(added_counts(self._by_station.read()))
+    def _add_up(self, version: int) -> None:
+        self._totals.replace(added_counts(self._by_station.read(before=version + 1)), version)
 
 
 def in_order_of_arrival(updates: DataFrame, n_batches: int) -> Iterator[DataFrame]:

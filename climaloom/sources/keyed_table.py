@@ -3,12 +3,16 @@
 Every write adds a numbered version folder, which counts only once Spark has marked it complete. An upsert writes just
 the keys that changed, so it costs as much as its changes, and a reader sees the table before or after it, never in
 between. One writer at a time is assumed. Nothing is ever deleted; `obsolete_folders` says what could be.
+
+A table that grows with time is partitioned by a year or month of its key, so that a look-up reads only the partitions
+that its keys fall in.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +24,7 @@ from climaloom.sources.filesystem import Location
 # Once a read would need more folders than this, the newest are folded into one.
 MAX_FOLDERS_READ = 16
 
+_PARTITION = "part"
 _FOLDER_NAME = re.compile(r"(\d{12})-(\d{4})-since-(\d+)")
 
 
@@ -33,11 +38,17 @@ class _Version(NamedTuple):
 
 
 class KeyedTable:
-    """A table in which the newest version that mentions a key holds all the rows of that key."""
+    """A table in which the newest version that mentions a key holds all the rows of that key.
+
+    `partition` is a SQL expression of key columns with few integer values, such as `year`.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], partition: str | None = None
+    ):
         self._spark = spark
         self._location = location
+        self._partition = partition and f"coalesce(int({partition}), 0)"
         self._stored_schema = StructType.fromDDL(f"{schema}, _removed boolean, _version bigint")
         self._columns = self._stored_schema.names[:-2]
         self._key = list(key)
@@ -50,12 +61,21 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the version with that number."""
-        return self._newest_rows(self._versions(before)).where("NOT _removed").select(*self._columns)
+        return self._read(before)
+
+    def read_around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """`read`, for only the partitions that the rows of `wanted` fall in."""
+        return self._read(before, self._partitions_of(wanted).__contains__ if self._partition else None)
+
+    def read_onward(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """`read`, from the first partition on that a row of `wanted` falls in."""
+        first = min(self._partitions_of(wanted), default=math.inf)
+        return self._read(before, lambda partition: partition >= first)
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """`read`, for only the keys that occur in `wanted`."""
-        keys = wanted.select(*self._key).distinct()
-        return self.read(before).alias("stored").join(keys.alias("other"), F.expr(self._same_key), "left_semi")
+        stored, keys = self.read_around(wanted, before).alias("stored"), wanted.select(*self._key).distinct()
+        return stored.join(keys.alias("other"), F.expr(self._same_key), "left_semi")
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that were handed to `upsert` or `replace` for that version, those that emptied a key included."""
@@ -77,12 +97,23 @@ class KeyedTable:
         if len(versions) > MAX_FOLDERS_READ:
             self._fold(versions)
 
+    def exchange(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
+        """Take out the keys of the `old` rows and put in the `new` rows, in one `upsert`."""
+        gone = old.select(*self._key, F.lit(True).alias("_gone"))
+        self.upsert(new.unionByName(gone, allowMissingColumns=True), version, removed=F.col("_gone"))
+
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a read of the table nor a repeat of its last write would use."""
         last = self.next_version() - 1
         needed = {*self._versions(), *self._versions(last)}
         return [folder.path for folder in self._folders() if folder.number <= last and folder not in needed]
 
+    def _read(self, before: int | None, is_wanted: Callable[[int], bool] | None = None) -> DataFrame:
+        return self._newest_rows(self._versions(before), is_wanted).where("NOT _removed").select(*self._columns)
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return {partition for (partition,) in rows.selectExpr(self._partition).distinct().collect()}
+
     def _fold(self, versions: Sequence[_Version]) -> None:
         """Merge the newest folders. A large old one is rewritten only once the changes on it reach half its size."""
         sizes = [Location(self._spark, version.path).size_bytes() for version in versions]
@@ -100,7 +131,12 @@ class KeyedTable:
         """Each attempt at a version gets a folder of its own, and the last complete one counts."""
         latest = next((folder for folder in self._folders() if folder.number <= version), None)
         attempt = latest.attempt + 1 if latest and latest.number == version else 0
-        writer = rows.to(self._stored_schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        rows = rows.to(self._stored_schema)
+        writer = rows.write
+        if self._partition:
+            gathered = rows.withColumn(_PARTITION, F.expr(self._partition)).hint("rebalance", _PARTITION)
+            writer = gathered.sortWithinPartitions(_PARTITION, *self._key).write.partitionBy(_PARTITION)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._location}/{version:012d}-{attempt:04d}-since-{since}")
 
     def _folders(self) -> Iterator[_Version]:
@@ -119,16 +155,25 @@ class KeyedTable:
                 before = folder.since
         return versions
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
+    def _scan(self, versions: Sequence[_Version], is_wanted: Callable[[int], bool] | None = None) -> DataFrame:
+        paths = [version.path for version in versions]
+        if is_wanted:
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in Location(self._spark, path).names_descending()
+                if name.startswith(f"{_PARTITION}=") and is_wanted(int(name.partition("=")[2]))
+            ]
+        if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
             return self._spark.range(1).select(*nulls).where(F.lit(False))
-        return self._spark.read.schema(self._stored_schema).parquet(*(version.path for version in versions))
+        return self._spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _newest_rows(self, versions: Sequence[_Version]) -> DataFrame:
+    def _newest_rows(self, versions: Sequence[_Version], is_wanted: Callable[[int], bool] | None = None) -> DataFrame:
         """The rows that no later version supersedes. The oldest folder, usually the largest, is read only once."""
+        stored = self._scan(versions, is_wanted)
         if len(versions) <= 1:
-            return self._scan(versions)
-        newest = self._scan(versions[:-1]).groupBy(*self._key).agg(F.max("_version").alias("_version"))
+            return stored
+        newest = self._scan(versions[:-1], is_wanted).groupBy(*self._key).agg(F.max("_version").alias("_version"))
         superseded = F.expr(f"{self._same_key} AND stored._version < other._version")
-        return self._scan(versions).alias("stored").join(newest.alias("other"), superseded, "left_anti")
+        return stored.alias("stored").join(newest.alias("other"), superseded, "left_anti")

@@ -45,6 +45,6 @@ class StreamingJob(ABC):
         self.start(feed).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        self._tables.append(KeyedTable(self.spark, f"{self.location}/{name}", schema, key))
+    def _table(self, name: str, schema: str, key: Sequence[str], partition: str | None = None) -> KeyedTable:
+        self._tables.append(KeyedTable(self.spark, f"{self.location}/{name}", schema, key, partition))
         return self._tables[-1]

@@ -16,6 +16,11 @@ from climaloom.sources.tables import SCHEMAS
 from climaloom.streaming.job import StreamingJob
 
 
+def _month_of(date: str) -> str:
+    """SQL for the month of a date as a number, by which the tables here are partitioned."""
+    return f"year({date}) * 12 + month({date}) - 1"
+
+
 def _each_once(reports: DataFrame, max_disorder: str | None) -> DataFrame:
     """Drop repeated deliveries. Ids are remembered for ever, unless the feed is only so far out of order."""
     if max_disorder is None:
@@ -38,7 +43,7 @@ class ExtremeAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, baseline: DataFrame):
         super().__init__(spark, location)
         self._baseline = baseline
-        self.alerts = self._table("alerts", self._SCHEMA, ["report_id"])
+        self.alerts = self._table("alerts", self._SCHEMA, ["obs_date", "report_id"], _month_of("obs_date"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -47,7 +52,7 @@ class ExtremeAlerts(StreamingJob):
         return feed.where(F.col("element_code").isin(*TEMPERATURES)).writeStream.foreachBatch(self._alert)
 
     def _alert(self, reports: DataFrame, batch_id: int) -> None:
-        raised = self.alerts.read(before=batch_id)
+        raised = self.alerts.read_around(reports, before=batch_id)
         extreme = scored_reports(reports, self._baseline).where("abs(level) = 2")
         due = extreme.withColumn("anomaly_type", anomaly_type()).select(*raised.columns).distinct()
         self.alerts.upsert(due.join(raised, "report_id", "left_anti"), batch_id)
@@ -151,6 +156,7 @@ class ReportingSessions(StreamingJob):
 
     Reports are first reduced to one span per station and stretch of that many hours, within which no session can
     end. So the sessions of a very busy station are put together from a few spans, not from all of its reports.
+    Sessions are stored by the month in which they end, so a batch never reads those that ended long before it.
     """
 
     def __init__(
@@ -160,7 +166,8 @@ class ReportingSessions(StreamingJob):
         self._max_disorder = max_disorder
         self._max_silence_micros = max_silence_hours * 3600 * 10**6
         schema = "station_id string, first_received timestamp, last_received timestamp, n_reports bigint"
-        self._sessions = self._table("sessions", schema, ["station_id"])
+        last_day = "date_from_unix_date(int(unix_seconds(last_received) DIV 86400))"
+        self._sessions = self._table("sessions", schema, ["station_id", "last_received"], _month_of(last_day))
 
     def result(self) -> DataFrame:
         return self._sessions.read()
@@ -183,19 +190,29 @@ class ReportingSessions(StreamingJob):
         )
         stretch = F.floor(first / self._max_silence_micros).alias("stretch")
         spans = checkpoint(instants.groupBy("station_id", stretch).agg(*joined).drop("stretch"))
+        reach = spans.select(
+            F.col("station_id").alias("reporting_id"),
+            (first - self._max_silence_micros).alias("earliest"),
+            (last + self._max_silence_micros).alias("latest"),
+        )
+        recent = self._sessions.read_onward(reach.selectExpr("timestamp_micros(earliest) AS last_received"), batch_id)
+        meets = F.expr("station_id = reporting_id") & (last >= F.col("earliest")) & (first <= F.col("latest"))
+        touched = checkpoint(recent.join(reach, meets, "left_semi"))
         sessions = (
-            self._sessions.read_keys(spans, before=batch_id)
-            .union(spans)
+            touched.union(spans)
             .withColumn("opens", silence > self._max_silence_micros)
             .withColumn("session", F.count_if("opens").over(in_time))
             .groupBy("station_id", "session")
             .agg(*joined)
         )
-        self._sessions.upsert(sessions, batch_id)
+        self._sessions.exchange(touched, sessions, batch_id)
 
 
 class HeatWaves(StreamingJob):
-    """Runs of hot days from the current TMAX reports. Each batch redraws the waves of the stations that it touches."""
+    """Runs of hot days from the current TMAX reports.
+
+    All runs are stored, by the month in which they end, and a batch redraws only those that its days lie in or next to.
+    """
 
     def __init__(self, spark: SparkSession, location: str, baseline: DataFrame, min_days: int = 3):
         super().__init__(spark, location)
@@ -203,11 +220,11 @@ class HeatWaves(StreamingJob):
         self._min_days = min_days
         day_schema = "station_id string, date date, temperature double"
         wave_schema = "station_id string, start_date date, end_date date, n_days int, peak_temperature double"
-        self._hot_days = self._table("hot_days", day_schema, ["station_id", "date"])
-        self._waves = self._table("waves", wave_schema, ["station_id"])
+        self._hot_days = self._table("hot_days", day_schema, ["station_id", "date"], _month_of("date"))
+        self._runs = self._table("runs", wave_schema, ["station_id", "end_date"], _month_of("end_date"))
 
     def result(self) -> DataFrame:
-        return self._waves.read()
+        return self._runs.read().where(F.col("n_days") >= self._min_days)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         maxima = current_reports(feed.where("element_code = 'TMAX'"))
@@ -217,13 +234,16 @@ class HeatWaves(StreamingJob):
         days = scored_reports(changed, self._baseline).withColumnRenamed("obs_date", "date")
         self._hot_days.upsert(days, batch_id, removed=F.col("level") <= 0)
 
-        touched = self._hot_days.written_in(batch_id).select("station_id").distinct()
-        hot = self._hot_days.read(before=batch_id + 1).join(touched, "station_id", "left_semi")
-        runs = hot.withColumn("run", run_id("station_id")).groupBy("station_id", "run")
-        waves = runs.agg(
+        revised = self._hot_days.written_in(batch_id).selectExpr("station_id AS reporting_id", "date")
+        recent = self._runs.read_onward(revised.selectExpr("date - 1 AS end_date"), before=batch_id)
+        meets = F.expr("station_id = reporting_id AND date >= start_date - 1 AND date <= end_date + 1")
+        touched = checkpoint(recent.join(revised, meets, "left_semi"))
+        in_question = touched.selectExpr("station_id", "explode(sequence(start_date, end_date)) AS date").union(revised)
+        hot = self._hot_days.read_keys(in_question, before=batch_id + 1).withColumn("run", run_id("station_id"))
+        runs = hot.groupBy("station_id", "run").agg(
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
             F.expr("int(count(*)) AS n_days"),
             F.max("temperature").alias("peak_temperature"),
-        ).where(F.col("n_days") >= self._min_days)
-        self._waves.upsert(touched.join(waves, "station_id", "left"), batch_id, removed=F.col("n_days").isNull())
+        )
+        self._runs.exchange(touched, runs, batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from types import ModuleType
 
 import pytest
@@ -37,3 +38,19 @@ def crash_after_a_write() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(Exception, match="power cut"):
         monkeypatch.setattr(KeyedTable, "_write", write_and_crash)
         yield
+
+
+@contextmanager
+def only_touching(table: Path, *partitions: int) -> Iterator[None]:
+    """Expect the block to neither read nor write the other partitions of a `KeyedTable`, which are spoilt meanwhile."""
+
+    def other_files() -> set[Path]:
+        return {file for file in table.rglob("*.parquet") if int(file.parent.name.partition("=")[2]) not in partitions}
+
+    contents = {file: file.read_bytes() for file in other_files()}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert contents and other_files() == set(contents)

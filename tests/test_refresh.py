@@ -4,7 +4,7 @@ import pytest
 
 from climaloom.jobs.refresh import LineTable, StoredBaseline, StoredDecadeCounts, in_order_of_arrival
 from tests.builders import at, line, lines_of, rows, table
-from tests.faults import crash_after_a_write
+from tests.faults import crash_after_a_write, only_touching
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_a_corrected_baseline_year_moves_other_years_to_another_class(spark, tmp
     lines = lines_of(spark, [line(2000, 1, [10]), line(2001, 1, [20]), line(2020, 1, [40]), withdrawn])
     counts = StoredDecadeCounts(spark, str(tmp_path))
     counts.load(lines)
-    assert rows(counts.refresh(lines, updates((1, "upsert", line(2001, 1, [60])), (2, "delete", withdrawn)))) == [
+    assert rows(counts.merge(updates((1, "upsert", line(2001, 1, [60])), (2, "delete", withdrawn)))) == [
         (1970, "normal", 1, 0),
         (2000, "normal", 2, 2),
         (2020, "extreme_heat", 1, 0),
@@ -63,3 +63,23 @@ def test_a_backlog_is_cut_without_losing_or_repeating_an_update(updates):
     batches = [[number for (number,) in rows(batch, "update_id")] for batch in in_order_of_arrival(backlog, 3)]
     assert len(batches) == 3 and all(batches)
     assert sum(batches, []) == list(range(20))
+
+
+def test_counts_survive_a_crash_and_ignore_an_older_update_that_comes_late(spark, tmp_path, updates):
+    counts = StoredDecadeCounts(spark, str(tmp_path))
+    counts.load(lines_of(spark, [line(2000, 1, [10]), line(2001, 1, [20]), line(2020, 1, [40])]))
+    newer, older = updates((9, "upsert", line(2020, 1, [15]))), updates((1, "upsert", line(2020, 1, [-90])))
+    with crash_after_a_write():
+        counts.merge(newer)
+    assert rows(counts.read()) == [(2000, "normal", 2), (2020, "extreme_heat", 1)]
+    for batch in (newer, older):
+        counts.merge(batch)
+        assert rows(counts.read()) == [(2000, "normal", 2), (2020, "normal", 1)]
+
+
+def test_one_update_touches_one_year_of_lines_and_one_month_of_the_baseline(spark, tmp_path, updates):
+    baseline = StoredBaseline(spark, str(tmp_path))
+    baseline.load(lines_of(spark, [line(year, month, [10]) for year in range(1981, 2011) for month in range(1, 13)]))
+    with only_touching(tmp_path / "lines", 1990), only_touching(tmp_path / "baseline", 5):
+        baseline.merge(updates((1, "upsert", line(1990, 5, [40]))))
+    assert dict(rows(baseline.read(), "month", "avg_temperature")) == {**dict.fromkeys(range(1, 13), 1.0), 5: 1.1}

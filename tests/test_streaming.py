@@ -1,8 +1,8 @@
 """The streaming jobs under shuffled input, stops and crashes."""
 
 import random
-from contextlib import nullcontext
-from datetime import date
+from contextlib import ExitStack, nullcontext
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +18,7 @@ from climaloom.streaming.lines import LineUpserts, ObservationIngest, RunningBas
 from climaloom.streaming.reports import DailyRange, ExtremeAlerts, HeatWaves, ReportingSessions, WeeklySummary
 from tests.builders import STATION, arrow_table, at, line, lines_of, rows
 from tests.datasets import assert_same_rows
-from tests.faults import crash_after_a_write
+from tests.faults import crash_after_a_write, only_touching
 from tests.odd_tables import odd_tables
 from tests.unpacking import newest_copies
 
@@ -143,3 +143,30 @@ def test_a_limit_on_disorder_lets_old_report_ids_be_forgotten(spark, tmp_path):
     running.awaitTermination()
     assert rows(job.result(), "n_reports") == [(1,), (2,)]
     assert running.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+@pytest.mark.parametrize(
+    ("job_type", "tables", "n_rows"),
+    [(ExtremeAlerts, ["alerts"], 112), (ReportingSessions, ["sessions"], 37), (HeatWaves, ["hot_days", "runs"], 37)],
+)
+def test_one_report_touches_one_month_of_a_long_history(spark, tmp_path, job_type, tables, n_rows):
+    def hot_day(day):
+        return day, STATION, date(2025, 1, 1) + timedelta(day), "TMAX", 90, at(24 * day)
+
+    usual = [line(1990 + i, month, [20 * i] * 31) for i in (0, 1) for month in range(1, 13)]
+    inputs = [] if job_type is ReportingSessions else [scratch_table(normals(lines_of(spark, usual)))]
+    feed, job = Feed(spark, tmp_path / "feed", "daily_reports"), job_type(spark, str(tmp_path / "job"), *inputs)
+    job.catch_up(feed.land([hot_day(day) for day in range(363) if day % 10 < 3]))
+    with ExitStack() as expectations:
+        for name in tables:
+            expectations.enter_context(only_touching(tmp_path / "job" / name, 12 * 2025 + 11))
+        job.catch_up(feed.land([hot_day(363)]))
+    assert job.result().count() == n_rows
+
+
+def test_one_streamed_update_touches_one_year_of_lines(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "feed", "line_updates"), LineUpserts(spark, str(tmp_path / "job"))
+    job.table.load(lines_of(spark, [line(year, 1, [1]) for year in range(2000, 2020)]))
+    with only_touching(tmp_path / "job/lines", 2007):
+        job.catch_up(feed.land([(1, "delete", line(2007, 1), at(1), at(1))]))
+    assert job.table.read().count() == 19
