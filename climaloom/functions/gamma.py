@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from statistics import NormalDist
-
 import numpy as np
 
 # From this shape on, the cube root of a gamma variable is normal to within 1e-6 (Wilson and Hilferty, 1931).
@@ -32,7 +29,7 @@ def cumulative_probability(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
     probability = np.zeros(len(x))
     narrow = shape >= _NEARLY_NORMAL_SHAPE
     z = (np.cbrt(x[narrow] / shape[narrow]) - 1 + 1 / (9 * shape[narrow])) * 3 * np.sqrt(shape[narrow])
-    probability[narrow] = _each(NormalDist().cdf, z)
+    probability[narrow] = _normal_probability(z)
     wide = ~narrow & (x > 0)
     probability[wide] = _power_series(shape[wide], x[wide])
     return probability
@@ -41,7 +38,7 @@ def cumulative_probability(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
 def _power_series(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
     # Beyond this point the probability is 1 to ten decimals, and the series would only get longer.
     x = np.minimum(x, shape + 10 * np.sqrt(shape) + 25)
-    term = np.exp(shape * np.log(x) - x - _each(math.lgamma, shape + 1))
+    term = np.exp(shape * np.log(x) - x - _log_gamma(shape + 1))
     total, n = term.copy(), 0
     while (term > 1e-17 * total).any():
         n += 1
@@ -51,9 +48,24 @@ def _power_series(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def normal_quantile(probability: np.ndarray) -> np.ndarray:
-    """The standard normal quantile, finite also for probabilities of 0 and 1."""
-    return _each(NormalDist().inv_cdf, np.clip(probability, 1e-15, 1 - 1e-15))
-
-
-def _each(function, values: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(function, values.tolist()), float, len(values))
+    """The standard normal quantile. Probabilities within 1e-9 of 0 or 1 give about -6 and 6."""
+    tail = np.maximum(np.minimum(probability, 1 - probability), 1e-9)
+    # Polya's approximation gives the first guess, and each of Halley's steps triples the right digits.
+    z = -np.sqrt(-np.pi / 2 * np.log(4 * tail * (1 - tail)))
+    for _ in range(5):
+        step = (_normal_probability(z) - tail) * np.sqrt(2 * np.pi) * np.exp(z**2 / 2)
+        z -= step / (1 + z * step / 2)
+    return np.where(probability > 0.5, -z, z)
+
+
+def _normal_probability(z: np.ndarray) -> np.ndarray:
+    """Half the square of a standard normal variable has a gamma distribution of shape 1/2."""
+    return (1 + np.sign(z) * _power_series(np.full(len(z), 0.5), np.maximum(z**2 / 2, 1e-300))) / 2
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """By Stirling's series, after moving the argument up to where that is accurate."""
+    shifted = x + 20
+    series = 1 / (12 * shifted) - 1 / (360 * shifted**3) + 1 / (1260 * shifted**5) - 1 / (1680 * shifted**7)
+    moved = np.log(np.prod([(x + step) / shifted for step in range(20)], axis=0))
+    return (x - 0.5) * np.log(shifted) - shifted + np.log(2 * np.pi) / 2 + series - moved

@@ -5,6 +5,7 @@ Both take the output of `cell_means`. Their matrices are cells by cells, and the
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -66,18 +67,15 @@ class Covariance:
         return self.worldwide + self.regional * np.exp(-distance_km / self.length_km)
 
 
-def infilled_field(cells: DataFrame, reach_km: float | None = 800) -> DataFrame:
-    """A kriged `anomaly` and its `std_error` for every month of the record, in every cell near the network.
+def infilled_field(cells: DataFrame) -> DataFrame:
+    """A kriged `anomaly` and its `std_error` in every cell of the globe, for every month in which any cell reported.
 
-    The domain is all cells within `reach_km` of one that ever reported, or the whole globe for None. `observed` and
-    `n_stations` say what the cell itself reported that month. Far from any report the estimate falls back to the
-    month's worldwide anomaly, and its error rises to the natural spread.
+    `observed` and `n_stations` say what the cell itself reported that month. Far from any report the estimate falls
+    back to the month's worldwide anomaly, and its error rises to the natural spread.
     """
     spark = cells.sparkSession
     field = checkpoint(cells.withColumns({"cell": cell_index(), "number": month_number()}))
-    by_cell = field.groupBy("cell").agg(
-        F.min("number").alias("first"), F.max("number").alias("last"), F.sum(1 / F.col("n_stations")).alias("noisiness")
-    )
+    by_cell = field.groupBy("cell").agg(F.avg(1 / F.col("n_stations")).alias("noisiness"))
     reporting = by_cell.toArrow().sort_by("cell").to_pandas()
     labels = reporting["cell"].to_numpy()
     products, n_shared = side_by_side(
@@ -85,59 +83,62 @@ def infilled_field(cells: DataFrame, reach_km: float | None = 800) -> DataFrame:
         lambda: _products_over_months(field, F.col("anomaly"), labels),
         lambda: _products_over_months(field, F.lit(1.0), labels),
     )
-    covariance = fit_covariance(_cell_distances(labels, labels), products, n_shared, reporting["noisiness"].sum())
+    covariance = fit_covariance(_cell_distances(labels, labels), products, n_shared, reporting["noisiness"].to_numpy())
     log.info("Fitted %s", covariance)
 
-    domain = np.arange(N_CELLS)
-    if reach_km is not None:
-        domain = domain[(_cell_distances(domain, labels) <= reach_km).any(axis=1)]
-    span = (reporting["first"].min(), reporting["last"].max() + 1) if len(labels) else (0, 0)
-    reports = field.groupBy("number").agg(F.expr("sort_array(collect_list(struct(cell, anomaly, n_stations))) AS seen"))
-    months = spark.range(*map(int, span)).toDF("number").join(reports, "number", "left")
-    arrays = (f"coalesce(seen.{name}, array()) AS {name}" for name in ("cell", "anomaly", "n_stations"))
-    estimates = deal_out(months.selectExpr("number", *arrays), "number").mapInArrow(
-        lambda batches: _krige(batches, domain, covariance),
+    months = field.groupBy("number").agg(F.expr("sort_array(collect_list(struct(cell, anomaly, n_stations))) AS seen"))
+    estimates = deal_out(months.select("number", "seen.cell", "seen.anomaly", "seen.n_stations"), "number").mapInArrow(
+        lambda batches: _krige(batches, covariance),
         "number long, cell long, n_stations long, observed double, anomaly double, std_error double",
     )
     return estimates.select(*cell_of_index("cell"), *year_and_month("number"), "*").drop("cell", "number")
 
 
-def fit_covariance(distance_km: np.ndarray, products: np.ndarray, n_shared: np.ndarray, noisiness: float) -> Covariance:
-    """Weighted least squares on the mean products of all cell pairs, trying a range of decay lengths.
+def fit_covariance(
+    distance_km: np.ndarray, products: np.ndarray, n_shared: np.ndarray, noisiness: np.ndarray
+) -> Covariance:
+    """Non-negative weighted least squares on the mean products of all cell pairs, over a range of decay lengths.
 
-    What a cell varies beyond what the curve explains at distance 0 is put down to its stations; `noisiness` is the
-    sum of 1 / n_stations over all cell-months.
+    A cell paired with itself also shows the noise of its stations; `noisiness` is its mean of 1 / n_stations.
     """
-    n_reports = max(n_shared.trace(), 1)
-    variance = max(products.trace() / n_reports, 1e-6)
-    pairs = np.triu(n_shared, 1) > 0
-    weight, seen = np.sqrt(n_shared[pairs]), products[pairs] / n_shared[pairs]
+    pairs = np.triu(n_shared) > 0
+    distances, noise, weight, totals = distance_km[pairs], np.diag(noisiness)[pairs], n_shared[pairs], products[pairs]
+
+    def fit(length_km: float) -> tuple[float, Covariance]:
+        shapes = np.stack([np.ones(len(distances)), np.exp(-distances / length_km), noise])
+        explained, variances = _non_negative_solution((shapes * weight) @ shapes.T, shapes @ totals)
+        worldwide, regional, station_noise = (float(f"{variance:.6g}") for variance in variances)
+        return explained, Covariance(worldwide, regional, round(length_km), station_noise)
+
+    return max(map(fit, np.geomspace(100, 25_600, 49)), key=lambda found: found[0])[1]
 
-    def fit(length_km: float) -> tuple[float, float, float, float]:
-        shapes = np.column_stack([np.ones(len(seen)), np.exp(-distance_km[pairs] / length_km)])
-        worldwide = np.clip(np.linalg.lstsq(shapes * weight[:, None], seen * weight)[0][0], 0, variance / 2)
-        regional = np.linalg.lstsq(shapes[:, 1:] * weight[:, None], (seen - worldwide) * weight)[0][0]
-        regional = np.clip(regional, 0.25 * variance, 0.98 * variance - worldwide)
-        return np.sum(((shapes @ (worldwide, regional) - seen) * weight) ** 2), worldwide, regional, length_km
 
-    _, worldwide, regional, length_km = min(map(fit, np.geomspace(100, 6400, 37)))
-    noise = (variance - worldwide - regional) * n_reports / (noisiness or 1)
-    return Covariance(*(float(f"{figure:.6g}") for figure in (worldwide, regional, length_km, noise)))
+def _non_negative_solution(gram: np.ndarray, moments: np.ndarray) -> tuple[float, np.ndarray]:
+    """The best solution of a few normal equations with no negative part, and the sum of squares that it explains."""
+    best = 0.0, np.zeros(len(moments))
+    for is_free in itertools.product((0, 1), repeat=len(moments)):
+        solution = np.linalg.lstsq(gram * np.outer(is_free, is_free), moments * is_free)[0] * is_free
+        explained = float(f"{solution @ moments:.10g}")
+        if (solution >= 0).all() and explained > best[0]:
+            best = explained, solution
+    return best
 
 
-def _krige(batches: Iterator[pa.RecordBatch], domain: np.ndarray, covariance: Covariance) -> Iterator[pa.RecordBatch]:
-    prior = covariance.between(_cell_distances(domain, domain))
+def _krige(batches: Iterator[pa.RecordBatch], covariance: Covariance) -> Iterator[pa.RecordBatch]:
+    globe = np.arange(N_CELLS)
+    prior = covariance.between(_cell_distances(globe, globe))
     for batch in batches:
         for month in batch.to_pandas().itertuples():
-            at = np.searchsorted(domain, month.cell)
-            noisy = prior[np.ix_(at, at)] + np.diag(covariance.station_noise / month.n_stations)
-            weights = np.linalg.solve(noisy, prior[at])
-            n_stations, observed = np.zeros(len(domain), np.int64), np.zeros(len(domain))
+            at = month.cell
+            # The small constant keeps the system solvable if the fit found no noise at all.
+            noisy = prior[np.ix_(at, at)] + np.diag(covariance.station_noise / month.n_stations + 1e-9)
+            weights = np.linalg.inv(noisy) @ prior[at]
+            n_stations, observed = np.zeros(N_CELLS, np.int64), np.zeros(N_CELLS)
             n_stations[at], observed[at] = month.n_stations, month.anomaly
             yield pa.record_batch(
                 {
-                    "number": np.full(len(domain), month.number),
-                    "cell": domain,
+                    "number": np.full(N_CELLS, month.number),
+                    "cell": globe,
                     "n_stations": n_stations,
                     "observed": pa.array(observed, mask=n_stations == 0),
                     "anomaly": month.anomaly @ weights,

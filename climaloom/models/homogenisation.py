@@ -24,14 +24,24 @@ MIN_MONTHS_PER_SIDE = 18
 MIN_T = 5.0
 MIN_SHIFT = 0.3
 
+# Neighbours are chosen for each epoch of this many months among the records that cover more than half of it.
+_EPOCH_MONTHS = 60
+
+# A month is a spike if it lies this many robust standard deviations from the running median.
+_SPIKE_DEVIATIONS = 6
+
 _NEIGHBOURS_PER_PART = 1000
 
 
-def homogenise(lines: DataFrame, stations: DataFrame, k: int = 10, passes: int = 2) -> DataFrame:
+def homogenise(lines: DataFrame, stations: DataFrame, k: int = 10, tolerance: float = 0.05) -> DataFrame:
     """Monthly mean TMAX and TMIN with the `adjustment` that brings each record to the level of its latest segment.
 
-    Every pass judges a station's raw record against its neighbours as the pass before corrected them. Stations with
-    fewer than two usable neighbours keep their values. `starts_segment` marks the first month after each shift.
+    A record's neighbours are the `k` nearest records of the same element in each of its epochs; `n_neighbours` says
+    how many that makes. With fewer than two it can't be checked and keeps its values. `starts_segment` marks the first
+    month after each shift.
+
+    Every pass judges a raw record against its neighbours as corrected so far, until no record moves by more than
+    `tolerance` degrees. That margin doubles with each pass, so two records can't hand a shift back and forth for ever.
     """
     key = ["station_id", "element"]
     entries = F.sort_array(F.collect_list(F.struct(month_number().alias("month"), "mean"))).alias("entries")
@@ -40,22 +50,27 @@ def homogenise(lines: DataFrame, stations: DataFrame, k: int = 10, passes: int =
         .groupBy(*key)
         .agg(entries)
         .selectExpr(*key, "entries.month AS months", "entries.mean AS means")
-        .selectExpr("*", "array_repeat(0D, size(months)) AS adjustments")
+        .selectExpr("*", "array_repeat(0D, size(months)) AS adjustments", "true AS moved")
     )
-    long_enough = series.where(F.size("months") >= 3 * MIN_MONTHS_PER_SIDE)
-    comparable = located_stations(stations).join(long_enough, "station_id", "left_semi")
-    links = checkpoint(nearest_neighbours(comparable, k).select("station_id", "neighbour_id"))
+    links = checkpoint(_overlapping_neighbours(series, stations, k))
 
     adjust = F.pandas_udf(_adjustments, "array<double>")
-    for _ in range(passes):
+    while not series.where("moved").isEmpty():
         offered = series.selectExpr(
-            "station_id AS neighbour_id", "element", "struct(station_id, months, means, adjustments) AS other"
+            "station_id AS neighbour_id", "element", "moved", "struct(months, means, adjustments) AS other"
         )
-        served = join_in_parts(links, offered, ["neighbour_id"], "station_id", _NEIGHBOURS_PER_PART)
-        circles = served.groupBy(*key).agg(F.collect_list("other").alias("others"))
-        judged = deal_out(series.join(circles, key, "left"), *key)
-        series = checkpoint(judged.withColumn("adjustments", adjust("months", "means", "others")).drop("others"))
+        served = join_in_parts(links, offered, ["neighbour_id", "element"], "station_id", _NEIGHBOURS_PER_PART)
+        circles = served.groupBy(*key).agg(F.collect_list("other").alias("others"), F.bool_or("moved").alias("is_new"))
+        judged = deal_out(series.join(circles.where("is_new AND size(others) >= 2"), key, "left"), *key)
+        change = "array_max(zip_with(proposed, adjustments, (new, old) -> abs(new - old)))"
+        series = checkpoint(
+            judged.withColumn("proposed", adjust("months", "means", "others"))
+            .withColumn("moved", F.expr(f"coalesce({change} > {tolerance}, false)"))
+            .selectExpr(*key, "months", "means", "IF(moved, proposed, adjustments) AS adjustments", "moved")
+        )
+        tolerance *= 2
 
+    series = series.join(links.groupBy(*key).count(), key, "left")
     months = series.selectExpr("*", "posexplode(months) AS (i, number)")
     return months.select(
         *key,
@@ -64,18 +79,27 @@ def homogenise(lines: DataFrame, stations: DataFrame, k: int = 10, passes: int =
         F.expr("adjustments[i] AS adjustment"),
         F.expr("means[i] + adjustments[i] AS homogenised_temperature"),
         F.expr("adjustments[i] != adjustments[greatest(i - 1, 0)] AS starts_segment"),
+        F.expr("int(coalesce(count, 0)) AS n_neighbours"),
     )
 
 
+def _overlapping_neighbours(series: DataFrame, stations: DataFrame, k: int) -> DataFrame:
+    """Rows (`station_id`, `element`, `neighbour_id`). Two records that each cover most of an epoch must overlap."""
+    months = series.selectExpr("station_id", "element", "explode(months) AS month")
+    epochs = months.groupBy("station_id", "element", F.expr(f"month DIV {_EPOCH_MONTHS} AS epoch")).count()
+    present = epochs.where(2 * F.col("count") > _EPOCH_MONTHS).join(located_stations(stations), "station_id")
+    nearest = nearest_neighbours(checkpoint(present), k, within=["element", "epoch"])
+    return nearest.select("station_id", "element", "neighbour_id").distinct()
+
+
 def _adjustments(months: pd.Series, means: pd.Series, others: pd.Series) -> pd.Series:
-    return pd.Series([_adjust_record(*record) for record in zip(months, means, others, strict=True)])
+    records = zip(months, means, others, strict=True)
+    return pd.Series([None if record[-1] is None else _adjust_record(*record) for record in records])
 
 
-def _adjust_record(months: np.ndarray, means: np.ndarray, others: np.ndarray | None) -> np.ndarray:
+def _adjust_record(months: np.ndarray, means: np.ndarray, others: np.ndarray) -> np.ndarray:
     adjustment = np.zeros(len(months))
-    if others is None or len(others) < 2:
-        return adjustment
-    differences = np.stack([_difference(months, means, other) for other in others])
+    differences = _differences(months, means, others)
     edges = [0, *_find_breaks(differences, 0, len(months)), len(months)]
     for start, split, end in zip(edges, edges[1:], edges[2:], strict=False):
         shifts, _ = _split_statistics(differences[:, start:end], min_months=6)
@@ -83,15 +107,31 @@ def _adjust_record(months: np.ndarray, means: np.ndarray, others: np.ndarray | N
     return adjustment
 
 
-def _difference(months: np.ndarray, means: np.ndarray, other: dict) -> np.ndarray:
-    """The station less one neighbour, without the seasonal cycle of that difference; NaN where either is absent."""
-    difference = np.full(len(months), np.nan)
-    _, own, theirs = np.intersect1d(months, other["months"], assume_unique=True, return_indices=True)
-    gap, calendar_month = means[own] - (other["means"] + other["adjustments"])[theirs], months[own] % 12
-    usual = np.bincount(calendar_month, gap, 12) / np.maximum(np.bincount(calendar_month, minlength=12), 1)
-    # A single wild month must not pass for a shift.
-    difference[own] = np.clip(gap - usual[calendar_month], -5, 5)
-    return difference
+def _differences(months: np.ndarray, means: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The station less each neighbour, without the seasonal cycle of that; NaN where either is absent or spikes.
+
+    Running medians follow a shift of any size at once and ignore a single wild month, so neither passes for the other.
+    """
+    gaps = np.full((len(others), len(months)), np.nan)
+    for gap, other in zip(gaps, others, strict=True):
+        _, own, theirs = np.intersect1d(months, other["months"], assume_unique=True, return_indices=True)
+        gap[own] = means[own] - (other["means"] + other["adjustments"])[theirs]
+
+    around_level = gaps - _running_median(gaps, 13)
+    for calendar_month in np.unique(months % 12):
+        chosen = months % 12 == calendar_month
+        gaps[:, chosen] -= _median(around_level[:, chosen].T)[:, None]
+
+    departure = np.abs(gaps - _running_median(gaps, 7))
+    # For normal noise, the median absolute step from one month to the next is about one standard deviation.
+    deviation = np.maximum(_median(np.abs(np.diff(gaps, axis=1)).T), 0.1)
+    return np.where(departure > _SPIKE_DEVIATIONS * deviation[:, None], np.nan, gaps)
+
+
+def _running_median(values: np.ndarray, width: int) -> np.ndarray:
+    padded = np.pad(values, ((0, 0), (width // 2, width // 2)), constant_values=np.nan)
+    windows = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)
+    return _median(windows.reshape(-1, width).T).reshape(values.shape)
 
 
 def _find_breaks(differences: np.ndarray, start: int, end: int) -> list[int]:
@@ -120,7 +160,7 @@ def _split_statistics(differences: np.ndarray, min_months: int) -> tuple[np.ndar
 
 
 def _middle_values(by_neighbour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lower and upper median of each column, ignoring NaN; 0 where fewer than two neighbours have a say."""
+    """The lower and upper median of each column, ignoring NaN; 0 where fewer than two values have a say."""
     ranked, n = np.sort(by_neighbour, axis=0), (~np.isnan(by_neighbour)).sum(axis=0)
     columns = np.arange(ranked.shape[1])
     return np.where(n >= 2, ranked[(n - 1) // 2, columns], 0), np.where(n >= 2, ranked[n // 2, columns], 0)

@@ -1,16 +1,18 @@
 """Climate zones by k-means on each station's yearly cycle of temperature and rain.
 
-k-means is only as good as its start. Many starts are therefore tried at once, each in a task on a bounded draw of
-stations. The best one is chosen on all stations, and refined on all stations.
+k-means is only as good as its start, so many k-means++ starts run abreast. Every pass reads all stations and serves all
+starts, and only sums per start and zone leave the tasks.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climaloom.functions.layout import MISSING
@@ -19,13 +21,15 @@ from climaloom.operators.lines import clean_lines, line_totals
 from climaloom.operators.monthly import PLAUSIBLE_RAIN
 from climaloom.operators.sampling import SEED
 from climaloom.plans.lineage import checkpoint
-from climaloom.plans.ordering import top_rows
 
 _N_FEATURES = 24
-_N_DRAWS = 4
-_STARTS_PER_DRAW = 10
-_STATIONS_PER_DRAW = 1000
-_MAX_REFINEMENTS = 100
+_N_STARTS = 48
+
+# A start has converged once a pass lowers its sum of squares by less than this share.
+_CONVERGED = 1e-4
+
+# The squared distance to a centre that has not been drawn yet.
+_FAR = 1e18
 
 
 def zones(lines: DataFrame, k: int = 6, seed: int = SEED) -> DataFrame:
@@ -44,19 +48,10 @@ def zones(lines: DataFrame, k: int = 6, seed: int = SEED) -> DataFrame:
 
 def cluster(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:
     """k-means on `station_id` and `features`. No zone is empty; with fewer than `k` distinct points there are fewer."""
-    starts = _starting_centres(points, k, seed)
-    if len(starts) == 0:
+    k = min(k, points.select("features").distinct().count())
+    if k == 0:
         return points.selectExpr("station_id", "0 AS zone", "0D AS distance")
-    costs, means = _lloyd_step(points, starts)
-    best = costs.argmin()
-    centres, cost, means = starts[best], costs[best], means[best]
-    for _ in range(_MAX_REFINEMENTS):
-        if np.allclose(centres, means, atol=1e-9):
-            break
-        (next_cost,), (next_means,) = _lloyd_step(points, means[None])
-        if np.isnan(next_means).any() or next_cost > cost * (1 - 1e-4):
-            break
-        centres, cost, means = means, next_cost, next_means
+    centres, means = _best_partition(points, k, seed)
 
     @F.pandas_udf("zone int, distance double")
     def place(features: pd.Series) -> pd.DataFrame:
@@ -75,64 +70,66 @@ def _standardized(points: DataFrame) -> DataFrame:
     return points.selectExpr("station_id", f"CAST(array({scaled}) AS array<double>) AS features")
 
 
-def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """One set of centres per draw, as an array of draws by zones by features."""
-
-    @F.pandas_udf("array<array<double>>")
-    def best_start(draws: pd.Series, features: pd.Series, counts: pd.Series) -> pd.Series:
-        centres = []
-        for draw, drawn, weights in zip(draws, features, counts, strict=True):
-            random, matrix = np.random.default_rng([seed, draw]), np.stack(drawn)
-            tries = [_small_k_means(matrix, weights, min(k, len(matrix)), random) for _ in range(_STARTS_PER_DRAW)]
-            centres.append(list(min(tries, key=lambda attempt: attempt[0])[1]))
-        return pd.Series(centres)
-
-    lots = points.groupBy("features").count().selectExpr("*", f"explode(sequence(1, {_N_DRAWS})) AS draw")
-    drawn = top_rows(lots, ["draw"], [F.xxhash64(F.lit(seed), "draw", "features")], _STATIONS_PER_DRAW)
-    draws = drawn.groupBy("draw").agg(F.expr("sort_array(collect_list(struct(rank, features, count))) AS drawn"))
-    found = draws.select("draw", best_start("draw", "drawn.features", "drawn.count")).collect()
-    return np.array([centres for _, centres in sorted(found)])
-
-
-def _small_k_means(
-    matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """k-means++ and Lloyd's iteration on distinct, weighted points. It stops short rather than let a zone run empty."""
-    centres = matrix[[random.choice(len(matrix), p=weights / weights.sum())]]
-    while len(centres) < k:
-        odds = weights * _squared_distances(matrix, centres).min(axis=1)
-        centres = np.vstack([centres, matrix[random.choice(len(matrix), p=odds / odds.sum())]])
-    best = (np.inf, centres)
-    while True:
-        distances = _squared_distances(matrix, centres)
-        members = weights * (distances.argmin(axis=1) == np.arange(k)[:, None])
-        cost = weights @ distances.min(axis=1)
-        if cost >= best[0] or not members.any(axis=1).all():
-            return best
-        best, centres = (cost, centres), members @ matrix / members.sum(axis=1, keepdims=True)
-
-
-def _lloyd_step(points: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For several sets of centres in one pass: the cost of each, and the means of its zones (NaN for an empty one)."""
-    n_candidates, k, n_features = candidates.shape
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((n_candidates, k, n_features + 2))
+class _Pass(NamedTuple):
+    """For each start: its sum of squares, its zones' means (NaN if empty), and a point drawn far from its centres."""
+
+    costs: np.ndarray
+    means: np.ndarray
+    drawn: np.ndarray
+
+
+def _best_partition(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Run every start until it converges. Returns the centres of the best, and the means of the zones around them."""
+    lots = (F.xxhash64(F.lit(seed), F.lit(number), "station_id") for number in itertools.count())
+    centres = np.full((_N_STARTS, k, len(points.first()["features"])), np.nan)
+    for zone in range(k):
+        centres[:, zone] = _one_pass(points, centres, next(lots)).drawn
+
+    last_costs, converged = np.full(_N_STARTS, np.inf), []
+    while len(centres):
+        costs, means, drawn = _one_pass(points, centres, next(lots))
+        is_empty = np.isnan(means)
+        is_done = ~is_empty.any(axis=(1, 2)) & (costs >= last_costs * (1 - _CONVERGED))
+        converged += zip(costs[is_done], centres[is_done], means[is_done], strict=True)
+        # A zone that has run empty starts again at the drawn point.
+        centres, last_costs = np.where(is_empty, drawn[:, None], means)[~is_done], costs[~is_done]
+    return min(converged, key=lambda start: start[0])[1:]
+
+
+def _one_pass(points: DataFrame, centres: np.ndarray, lot: Column) -> _Pass:
+    """`centres` is starts by zones by features, with NaN for a zone that has no centre yet.
+
+    Each point gets an exponential waiting time at the rate of its squared distance to the nearest centre. The first
+    to finish is a k-means++ draw, and the same one under any partitioning.
+    """
+    n_starts, k, n_features = centres.shape
+
+    def partial_results(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            matrix = np.stack(batch["features"])
-            for candidate, centres in enumerate(candidates):
-                distances = _squared_distances(matrix, centres)
-                summands = np.column_stack([matrix, distances.min(axis=1), np.ones(len(matrix))])
-                sums[candidate] += (distances.argmin(axis=1) == np.arange(k)[:, None]) @ summands
-        yield pd.DataFrame({"place": np.arange(sums.size), "amount": sums.ravel()})
-
-    partials = points.select("features").mapInPandas(partial_sums, "place long, amount double")
-    totals = sorted(partials.groupBy("place").sum("amount").collect())
-    sums = np.array([amount for _, amount in totals]).reshape(n_candidates, k, -1)
+            matrix, rows = np.stack(batch["features"]), []
+            for start, own_centres in enumerate(centres):
+                distances = np.nan_to_num(_squared_distances(matrix, own_centres), nan=_FAR)
+                nearest = distances.min(axis=1)
+                summands = np.column_stack([matrix, nearest, np.ones(len(matrix))])
+                sums = (distances.argmin(axis=1) == np.arange(k)[:, None]) @ summands
+                uniform = ((pd.util.hash_array(batch["lot"].to_numpy() ^ start) >> 12) + 0.5) / 2.0**52
+                speeds = nearest / -np.log(uniform)
+                rows.append((start, sums.ravel(), speeds.max(), matrix[speeds.argmax()]))
+            yield pd.DataFrame(rows, columns=["start", "sums", "speed", "point"])
+
+    partials = points.select("features", lot.alias("lot")).mapInPandas(
+        partial_results, "start int, sums array<double>, speed double, point array<double>"
+    )
+    places = partials.selectExpr("*", "posexplode(sums) AS (place, amount)").groupBy("start", "place")
+    totals = places.agg(F.sum("amount"), F.expr("max_by(get(point, place), speed)")).toArrow()
+    totals = totals.sort_by([("start", "ascending"), ("place", "ascending")])
+    sums, drawn = (totals[place].to_numpy().reshape(n_starts, k, -1) for place in (2, 3))
     sizes = np.where(sums[..., -1:] > 0, sums[..., -1:], np.nan)
     # The last digits depend on the order of addition; left in, they could tip a choice differently in a second run.
-    return sums[..., -2].sum(axis=1).astype(np.float32), (sums[..., :-2] / sizes).round(12)
+    costs, means = sums[..., -2].sum(axis=1).astype(np.float32), (sums[..., :-2] / sizes).round(12)
+    return _Pass(costs, means, drawn[:, 0, :n_features])
 
 
 def _squared_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((matrix[:, None, :] - centres) ** 2).sum(axis=2)
+    gaps = matrix[:, None, :] - centres
+    return np.einsum("ijk,ijk->ij", gaps, gaps)

@@ -12,8 +12,8 @@ from climaloom.functions.statistics import pearson
 from climaloom.operators.monthly import packed_series
 from climaloom.operators.neighbours import located_stations, nearest_neighbours, pairs_within
 from climaloom.operators.scoring import anomalies_by_day, records_with_normals
-from climaloom.plans.lineage import checkpoint
-from climaloom.plans.shaping import computed_once, join_summary
+from climaloom.plans.lineage import checkpoint, scratch_table
+from climaloom.plans.shaping import computed_once, deal_out, join_summary
 
 
 def daily_outliers(
@@ -60,19 +60,21 @@ def pair_correlations(
 ) -> DataFrame:
     """The correlation of monthly anomalies for every pair of stations within `max_km` that share enough months.
 
-    Each series travels through the search as one array, so a pair is reduced in the task that finds it.
+    Pairs are found from coordinates alone. Only then do they get their two series, each as one array, and a pair is
+    reduced in the task where those meet.
     """
-    series = packed_series(anomalies)
-    places = located_stations(stations).select("station_id", "latitude", "longitude")
-    pairs = pairs_within(series.join(places, "station_id"), max_km).selectExpr(
-        "*", "greatest(a.first, b.first) AS first", "least(a.last, b.last) AS last"
-    )
+    series = scratch_table(packed_series(anomalies).where(f"last - first + 1 >= {min_months:d}"))
+    pairs = pairs_within(located_stations(stations).join(series, "station_id", "left_semi"), max_km)
+    for side in ("a", "b"):
+        named = series.selectExpr(f"station_id AS station_{side}", f"struct(first, last, by_month) AS {side}")
+        pairs = deal_out(pairs, f"station_{side}").join(named, f"station_{side}")
+    pairs = pairs.selectExpr("*", "greatest(a.first, b.first) AS first", "least(a.last, b.last) AS last")
     shared = (
         pairs.where(f"last - first + 1 >= {min_months:d}")
         .selectExpr("*", "explode(sequence(first, last)) AS month")
         .selectExpr(
-            "a.station_id AS station_a",
-            "b.station_id AS station_b",
+            "station_a",
+            "station_b",
             "distance_km",
             "a.by_month[month - a.first] AS anomaly_a",
             "b.by_month[month - b.first] AS anomaly_b",

@@ -7,6 +7,7 @@ special. A search is an equi-join on the few cubes that its ball overlaps, follo
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +31,27 @@ def located_stations(stations: DataFrame) -> DataFrame:
     return stations.where("abs(latitude) <= 90 AND abs(longitude) <= 180").withColumns(cell_corner())
 
 
-def nearest_neighbours(located: DataFrame, k: int = 5, max_km: float = 300) -> DataFrame:
+def nearest_neighbours(located: DataFrame, k: int = 5, max_km: float = 300, within: Sequence[str] = ()) -> DataFrame:
     """For each station its `k` nearest others within `max_km`: `rank`, `neighbour_id` and `distance_km`.
 
     The result is exact, yet a dense cluster isn't compared with itself pair by pair: each site searches only as far
-    as it is sure to find enough others. Stations that share a site are searched for once.
+    as it is sure to find enough others. Stations that share a site are searched for once. Rows that differ in the
+    columns `within` are separate networks.
     """
-    positioned = located.selectExpr("station_id", "latitude", "IF(abs(latitude) = 90, 0D, longitude) AS longitude")
-    site = ["latitude", "longitude"]
+    longitude = "IF(abs(latitude) = 90, 0D, longitude) AS longitude"
+    positioned = located.selectExpr(*within, "station_id", "latitude", longitude)
+    site, cube = [*within, "latitude", "longitude"], [*within, "edge", *_CUBE]
     # Ties go to the lower id and no station is its own neighbour, so only the first k + 1 of a site can be chosen.
     eligible = top_rows(positioned, site, ["station_id"], k + 1)
     sites = checkpoint(eligible.groupBy(*site).agg(F.collect_list("station_id").alias("ids")).withColumns(_position()))
 
     edges = [max_km / 2**halvings for halvings in range(math.ceil(math.log2(max_km / _MARGIN_KM)))]
     at_every_edge = sites.withColumn("edge", F.explode(F.lit(edges))).withColumns(_home_cube())
-    targets = at_every_edge.selectExpr("edge", *_CUBE, "latitude AS to_latitude", "longitude AS to_longitude", "ids")
+    targets = at_every_edge.selectExpr(*cube, "latitude AS to_latitude", "longitude AS to_longitude", "ids")
     candidates = (
-        _overlapped_cubes(_search_radii(at_every_edge, k + 1, max_km))
-        .join(targets.hint("merge"), ["edge", *_CUBE])
-        .withColumn("distance_km", distance_km(*site, "to_latitude", "to_longitude"))
+        _overlapped_cubes(_search_radii(at_every_edge, k + 1, max_km, within))
+        .join(targets.hint("merge"), cube)
+        .withColumn("distance_km", distance_km("latitude", "longitude", "to_latitude", "to_longitude"))
         .withColumn("metres", whole_metres(F.col("distance_km")))
         .where((F.col("distance_km") <= F.col("radius")) & (F.col("metres") <= 1000 * max_km))
         .select(*site, F.explode("ids").alias("neighbour_id"), "distance_km", "metres")
@@ -59,14 +62,15 @@ def nearest_neighbours(located: DataFrame, k: int = 5, max_km: float = 300) -> D
     others = f"slice(filter(nearest, near -> near.neighbour_id != station_id), 1, {k:d})"
     return (
         join_summary(positioned, shortlists, site)
-        .selectExpr("station_id", f"posexplode({others}) AS (place, near)")
-        .selectExpr("station_id", "place + 1 AS rank", "near.neighbour_id", "near.distance_km")
+        .selectExpr(*within, "station_id", f"posexplode({others}) AS (place, near)")
+        .selectExpr(*within, "station_id", "place + 1 AS rank", "near.neighbour_id", "near.distance_km")
     )
 
 
 def pairs_within(located: DataFrame, max_km: float) -> DataFrame:
-    """Each pair of stations at most `max_km` apart, once: their rows as structs `a` and `b`, and `distance_km`."""
-    placed = located.select(F.struct("*").alias("row"), *(axis.alias(name) for name, axis in _position().items()))
+    """Each pair of stations at most `max_km` apart, once: `station_a`, `station_b` and `distance_km`."""
+    row = F.struct("station_id", "latitude", "longitude").alias("row")
+    placed = located.select(row, *(axis.alias(name) for name, axis in _position().items()))
     placed = checkpoint(placed.withColumns({"edge": F.lit(float(max_km)), "radius": F.lit(max_km + _MARGIN_KM)}))
     targets = placed.withColumns(_home_cube()).selectExpr(*_CUBE, "row AS b")
     seekers = _overlapped_cubes(placed).selectExpr(*_CUBE, "row AS a")
@@ -75,6 +79,7 @@ def pairs_within(located: DataFrame, max_km: float) -> DataFrame:
         .where("a.station_id < b.station_id")
         .select("a", "b", distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude").alias("distance_km"))
         .where(whole_metres(F.col("distance_km")) <= 1000 * max_km)
+        .selectExpr("a.station_id AS station_a", "b.station_id AS station_b", "distance_km")
     )
 
 
@@ -99,18 +104,18 @@ def _overlapped_cubes(points: DataFrame) -> DataFrame:
     return points.where(f"{' + '.join(gaps)} <= radius * radius")
 
 
-def _search_radii(at_every_edge: DataFrame, n_wanted: int, max_km: float) -> DataFrame:
+def _search_radii(at_every_edge: DataFrame, n_wanted: int, max_km: float, within: Sequence[str]) -> DataFrame:
     """Per site, a `radius` sure to hold `n_wanted` stations (or else `max_km`), and a cube `edge` of similar size.
 
     It is the distance to the far corner of the box around the stations of the site's smallest cube that has enough.
     """
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    cubes = at_every_edge.groupBy("edge", *_CUBE).agg(F.sum(F.size("ids")).alias("n_stations"), *bounds)
+    cubes = at_every_edge.groupBy(*within, "edge", *_CUBE).agg(F.sum(F.size("ids")).alias("n_stations"), *bounds)
     chord = "sqrt({})".format(" + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES))
     arc = f"2 * {EARTH_RADIUS_KM}D * asin(least({chord} / (2 * {EARTH_RADIUS_KM}D), 1))"
     return (
-        join_summary(at_every_edge, cubes.where(F.col("n_stations") >= n_wanted), ["edge", *_CUBE], "left")
-        .groupBy("latitude", "longitude", *_AXES)
+        join_summary(at_every_edge, cubes.where(F.col("n_stations") >= n_wanted), [*within, "edge", *_CUBE], "left")
+        .groupBy(*within, "latitude", "longitude", *_AXES)
         .agg(
             F.expr(f"least(min(IF(n_stations > 0, {arc}, NULL)), {max_km}D) + {_MARGIN_KM}D AS radius"),
             F.expr("coalesce(min(IF(n_stations > 0, edge, NULL)), max(edge)) AS edge"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,10 +14,11 @@ from climaloom.functions.calendar import decade
 from climaloom.operators.decades import station_decades
 from climaloom.operators.sampling import SEED
 from climaloom.plans.lineage import checkpoint
+from climaloom.plans.ordering import numbered
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# Stations that one task resamples together, on average.
+# Stations that one task resamples together.
 _STATIONS_PER_BUCKET = 1000
 
 
@@ -35,23 +37,25 @@ def heat_share_interval(
     """Each decade's share of heat among its anomalies, with a 95 percent bootstrap interval.
 
     Whole stations are drawn, because the days of one station are far from independent. They are dealt into buckets
-    that are resampled independently, so no task sees more than about `stations_per_bucket` of them.
+    of `stations_per_bucket`. Each resample first shares its draws among the buckets, and each bucket then draws among
+    its own stations, which is exactly a draw with replacement from them all.
     """
     stations = checkpoint(station_decades(scored))
     decades = stations.groupBy("decade").agg(
         F.count("*").alias("n_stations"), F.expr("100D * sum(heat_count) / sum(heat_count + cold_count) AS heat_pct")
     )
     figures = ("decade", "n_stations", "heat_pct")
-    bucket = F.expr(f"pmod(xxhash64(station_id), ceil(n_stations / {stations_per_bucket:d})) AS bucket")
+    bucket = F.expr(f"(place - 1) DIV {stations_per_bucket:d} AS bucket")
     members = F.sort_array(F.collect_list(F.struct("heat_count", "cold_count"))).alias("members")
+    placed = numbered(stations, ["decade"], ["station_id"], "place")
     # Years of four characters make at most 1,100 decades.
-    buckets = stations.join(F.broadcast(decades), "decade").groupBy(*figures, bucket).agg(members)
+    buckets = placed.join(F.broadcast(decades), "decade").groupBy(*figures, bucket).agg(members)
 
     @F.pandas_udf("heat array<bigint>, cold array<bigint>")
     def resample(heat: pd.Series, cold: pd.Series, n_stations: pd.Series, numbers: pd.Series) -> pd.DataFrame:
         totals = []
         for heat_counts, cold_counts, n, number in zip(heat, cold, n_stations, numbers, strict=True):
-            draws = _times_drawn(len(heat_counts), n, n_resamples, np.random.default_rng([seed, number]))
+            draws = _times_drawn(number, stations_per_bucket, n, n_resamples, seed)
             totals.append((draws @ heat_counts, draws @ cold_counts))
         return pd.DataFrame(totals, columns=["heat", "cold"])
 
@@ -67,12 +71,15 @@ def heat_share_interval(
     )
 
 
-def _times_drawn(n_members: int, n_stations: int, n_resamples: int, random: np.random.Generator) -> np.ndarray:
+def _times_drawn(bucket: int, per_bucket: int, n_stations: int, n_resamples: int, seed: int) -> np.ndarray:
     """How often each member of a bucket is drawn in each resample.
 
-    Among many stations, these numbers are as good as independent of each other and follow a Poisson distribution
-    (Hanley and MacGibbon, 2006). Few stations share one bucket, and their draw is exact.
+    The stations are halved until the bucket is left, and the draws are split between the halves each time. A split is
+    seeded by the range that it divides, so all tasks agree on it without hearing from each other.
     """
-    if n_members == n_stations:
-        return random.multinomial(n_stations, np.full(n_stations, 1 / n_stations), n_resamples)
-    return random.poisson(1, (n_resamples, n_members))
+    low, high, draws = 0, n_stations, np.full(n_resamples, n_stations)
+    while high - low > per_bucket:
+        middle = low + math.ceil((high - low) / per_bucket / 2) * per_bucket
+        below = np.random.default_rng([seed, low, high]).binomial(draws, (middle - low) / (high - low))
+        low, high, draws = (low, middle, below) if bucket * per_bucket < middle else (middle, high, draws - below)
+    return np.random.default_rng([seed, low, high]).multinomial(draws, np.full(high - low, 1 / (high - low)))

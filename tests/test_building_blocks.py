@@ -4,11 +4,12 @@ import math
 import random
 from collections import defaultdict
 from types import SimpleNamespace
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
-from climaloom.functions.gamma import cumulative_probability, fit_shape
+from climaloom.functions.gamma import cumulative_probability, fit_shape, normal_quantile
 from climaloom.plans.components import connected_components
 from climaloom.plans.concurrency import side_by_side
 from climaloom.plans.lineage import scratch_folder
@@ -89,3 +90,8 @@ def test_actions_side_by_side_keep_their_order_and_their_failures(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_normal_quantiles_match_the_standard_library():
+    probabilities = np.array([1e-6, 1e-3, 0.2, 0.5, 0.5001, 0.9, 0.999])
+    assert normal_quantile(probabilities) == pytest.approx(list(map(NormalDist().inv_cdf, probabilities)), abs=1e-8)

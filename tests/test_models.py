@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from climaloom.models.baselines import normals_from_location
-from climaloom.models.fields import infilled_field
+from climaloom.models.fields import Covariance, fit_covariance, infilled_field
 from climaloom.models.flags import flag_scores
 from climaloom.models.forecast import next_day_forecasts
 from climaloom.models.homogenisation import homogenise
@@ -158,10 +158,31 @@ def test_planted_shifts_are_removed_and_shared_warming_is_kept(spark):
     assert list(np.flatnonzero(series["starts_segment"])) == [100, 240 + 60, 240 + 170]
 
 
-@query("infilled_anomaly_field", "sf0.01")
+def test_large_shifts_are_removed_past_closer_stations_of_other_years(spark):
+    draw, months = np.random.default_rng(5), np.arange(240)
+    shifts = np.zeros((17, len(months)))
+    shifts[0, :100], shifts[1, :150] = 2, 8
+    measured = 15 + draw.normal(0, 1.5, len(months)) + shifts + draw.normal(0, 0.2, shifts.shape)
+    measured[1] += 3 * np.cos(months * np.pi / 6)
+    measured[2, 50] += 60
+    # The last ten stand right beside the first, but had closed before it opened.
+    places = {f"XA{i:09d}": (50 + i / 10 if i < 7 else 50 + i / 1000, 8.0) for i in range(17)}
+    texts = [
+        line((1990 if i < 7 else 1950) + month // 12, month % 12 + 1, [round(10 * mean)] * 20, station=station)
+        for i, station in enumerate(places)
+        for month, mean in enumerate(measured[i])
+    ]
+    lines = lines_of(spark, [*texts, line(1990, 1, [1] * 20, station="XBUNLOCATED")])
+    series = homogenise(lines, stations_at(spark, places)).orderBy("station_id", "year", "month").toPandas()
+    np.testing.assert_allclose(series["adjustment"], [*-shifts.ravel(), 0], atol=0.15)
+    assert list(series.groupby("station_id")["n_neighbours"].first()) == [6] * 7 + [9] * 10 + [0]
+
+
+@query("infilled_anomaly_field")
 def test_infilled_field_has_no_gaps_and_is_surest_where_stations_report(data, name, result):
-    months = 12 * result["year"] + result["month"]
-    assert set(result.groupby(["cell_lat", "cell_lon"]).size()) == {months.max() - months.min() + 1}
+    months = rows(data.sql("SELECT DISTINCT year, month FROM cell_months"))
+    assert result.groupby(["year", "month"]).size().to_dict() == dict.fromkeys(months, 2592)
+    assert set(result.groupby(["cell_lat", "cell_lon"]).size()) == {len(months)}
     assert np.isfinite(result[["anomaly", "std_error"]]).all(axis=None)
     assert result.query("n_stations > 0")["std_error"].mean() < result.query("n_stations == 0")["std_error"].mean()
     reported = data.sql("SELECT cell_lat, cell_lon, year, month, n_stations, anomaly AS observed FROM cell_months")
@@ -183,3 +204,18 @@ def test_infilling_recovers_hidden_cells_within_its_stated_error(spark):
     assert len(hidden) == 0.4 * len(truth)
     assert rmse(errors) < 0.65 * rmse(hidden["truth"])
     assert rmse(errors / hidden["std_error"]) == pytest.approx(1, abs=0.15)
+
+
+def test_a_stray_year_adds_one_month_to_the_field(spark):
+    seen = [(0, 0, 2000, 1, 1, 1.0), (5, 0, 2000, 1, 2, 0.5), (0, 0, 9999, 12, 1, -1.0)]
+    schema = "cell_lat int, cell_lon int, year int, month int, n_stations long, anomaly double"
+    field = infilled_field(spark.createDataFrame(seen, schema))
+    assert rows(field.groupBy("year").count()) == [(2000, 2592), (9999, 2592)]
+
+
+@pytest.mark.parametrize("truth", [Covariance(0.9, 0.05, 800, 0.05), Covariance(0, 0.1, 1600, 2)])
+def test_the_fit_finds_any_mix_of_variances(truth):
+    distances = 500.0 * np.abs(np.arange(20)[:, None] - np.arange(20))
+    products = truth.between(distances) + np.eye(20) * truth.station_noise
+    fitted = fit_covariance(distances, products, np.ones((20, 20)), np.ones(20))
+    assert vars(fitted) == pytest.approx(vars(truth), abs=1e-6)
