@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
 from climaloom.jobs.analyse import FIRST_RECENT_YEAR, AnalysisSettings, analyse_files
+from climaloom.jobs.bulletin import issue_bulletin
 from climaloom.jobs.chain import STAGES, ArchiveToReport
+from climaloom.jobs.curate import curate
+from climaloom.jobs.database import load_database
 from climaloom.jobs.extract import expand_archives, extract_archives, resume_extraction
 from climaloom.jobs.publish import publish_analysis
-from climaloom.jobs.refresh import LineTable, StoredBaseline
+from climaloom.jobs.refresh import LineTable, StoredBaseline, StoredDecadeCounts
+from climaloom.jobs.release import write_release
 from climaloom.jobs.report import build_report
 from climaloom.jobs.validate import validate_lines
 from climaloom.operators.baseline import normals
@@ -43,7 +47,7 @@ _STREAMS = {
     "heat-waves": (HeatWaves, "daily_reports"),
 }
 _NEED_A_BASELINE = (RunningDecadeCounts, ExtremeAlerts, HeatWaves)
-_REFRESHABLE = {"lines": LineTable, "baseline": StoredBaseline}
+_REFRESHABLE = {"lines": LineTable, "baseline": StoredBaseline, "decade-counts": StoredDecadeCounts}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -70,37 +74,60 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _expand(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unpack a folder of archives into a table of lines."""
-    expand_archives(find_archives(spark, args.archives), ResultStore(spark, args.output, args.format))
+    expand_archives(find_archives(spark, args.archives), _output(spark, args))
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the station files that match a pattern, and store the results."""
-    analyse_files(spark, args.pattern, args.output, args.format, _settings(args))
+    analyse_files(spark, args.pattern, args.output, args.format, _settings(args), dict(args.option))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload the tables that the report reads from stored results."""
-    publish_analysis(ResultStore(spark, args.results, args.input_format), ResultStore(spark, args.output, args.format))
+    publish_analysis(_input(spark, args), _output(spark, args))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the report from the published tables."""
-    build_report(ResultStore(spark, args.results, args.input_format), ResultStore(spark, args.output, args.format))
+    build_report(_input(spark, args), _output(spark, args))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, analyse, publish and report in one go."""
-    ArchiveToReport(spark, args.archives, args.output, _settings(args)).run(args.only, args.resume)
+    sink = ResultStore(spark, args.sink or args.output, args.format, dict(args.option))
+    ArchiveToReport(spark, args.archives, args.output, _settings(args), sink).run(args.only, args.resume)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort the table of station lines into accepted and quarantined ones."""
     element_codes = read_table(spark, args.data_dir, "element_codes")
-    validate_lines(read_lines(spark, args.data_dir), element_codes, ResultStore(spark, args.output, args.format))
+    validate_lines(read_lines(spark, args.data_dir), element_codes, _output(spark, args))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a folder of archives into the collections of a database, and check them."""
+    load_database(spark, args.archives, args.station_files, args.output, args.format, dict(args.option)).show(50)
+
+
+def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store one trusted value per site and day, and all other observations with the reason they were dropped."""
+    element_codes = read_table(spark, args.data_dir, "element_codes")
+    curate(read_lines(spark, args.data_dir), element_codes, _output(spark, args)).orderBy("decade").show()
+
+
+def _bulletin(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rank each country's newly reported months among all earlier years."""
+    reports, countries = (read_table(spark, args.data_dir, name) for name in ("daily_reports", "countries"))
+    issue_bulletin(read_lines(spark, args.data_dir), reports, countries, _output(spark, args)).show()
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the corrected lines as one archive per country, with a manifest."""
+    write_release(read_lines(spark, args.data_dir), read_table(spark, args.data_dir, "line_updates"), args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the line updates into stored lines or a stored baseline, which the first run builds."""
+    """Merge the line updates into stored lines, baseline or counts, which the first run builds."""
     stored = _REFRESHABLE[args.table](spark, args.output)
     if not stored.is_loaded():
         stored.load(read_lines(spark, args.data_dir))
@@ -131,10 +158,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
-        result = ResultStore(spark, args.output, args.format).overwrite(args.name, result)
+        result = _output(spark, args).overwrite(args.name, result)
     result.show()
 
 
+def _input(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
+    return ResultStore(spark, args.results, args.input_format, dict(args.input_option))
+
+
+def _output(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
+    return ResultStore(spark, args.output, args.format, dict(args.option))
+
+
 def _settings(args: argparse.Namespace) -> AnalysisSettings:
     return AnalysisSettings(Period(*args.baseline), args.recent_year, args.sample_fraction, args.seed)
 
@@ -155,13 +190,18 @@ def _parser() -> argparse.ArgumentParser:
     extract, expand, run = (add(command, "archives", "output") for command in (_extract, _expand, _run))
     analyse = add(_analyse, "pattern", "output")
     publish, report = (add(command, "results", "output") for command in (_publish, _report))
-    validate = add(_validate, "data_dir", "output")
+    load = add(_load, "archives", "station_files", "output")
+    validate, curation, bulletin = (add(command, "data_dir", "output") for command in (_validate, _curate, _bulletin))
+    add(_release, "data_dir", "output")
     refresh, stream, query = add(_refresh), add(_stream), add(_query)
 
-    for options in (expand, analyse, publish, report, validate, query):
+    pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+    for options in (expand, analyse, publish, report, run, load, validate, curation, bulletin, query):
         options.add_argument("--format", default="parquet", help="format of the tables written (default: parquet)")
+        options.add_argument("--option", help="an option of that format or its connector", **pairs)
     for options in (publish, report):
         options.add_argument("--input-format", default="parquet", help="format of the tables read (default: parquet)")
+        options.add_argument("--input-option", help="an option of that format or its connector", **pairs)
     for options in (analyse, run):
         years = (BASELINE_PERIOD.first_year, BASELINE_PERIOD.last_year)
         options.add_argument("--baseline", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
@@ -170,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--seed", type=int, default=SEED)
     extract.add_argument("--resume", action="store_true", help="write only files that are missing or of another size")
     run.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    run.add_argument("--sink", help="folder or database URL for the tables (default: the output folder)")
     run.add_argument("--only", nargs="+", choices=STAGES, default=STAGES, help="run just these stages")
 
     refresh.add_argument("table", choices=_REFRESHABLE)

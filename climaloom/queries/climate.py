@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climaloom.jobs.bulletin import issue_bulletin
+from climaloom.models.analogues import closest_past_climates
+from climaloom.models.attribution import extremes_without_warming, heavy_rain_by_temperature
 from climaloom.models.trends import trends_by_station
 from climaloom.operators import decades, extremes, indices, monthly, percentiles, precipitation, temp_precip
 from climaloom.operators.scoring import scored_temperatures
+from climaloom.sources.results import ResultStore
 from climaloom.sources.tables import read_lines, read_table
 
 
@@ -100,3 +104,24 @@ def hot_dry_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_temp_precip_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature against precipitation across years, for each station and calendar month."""
     return temp_precip.correlation_by_station_month(temp_precip.station_months(read_lines(spark, data_dir)))
+
+
+def monthly_bulletin_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the history with the report feed, and rank each country's new months among all earlier years."""
+    reports, countries = (read_table(spark, data_dir, name) for name in ("daily_reports", "countries"))
+    return issue_bulletin(read_lines(spark, data_dir), reports, countries, ResultStore.scratch(spark))
+
+
+def warming_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much likelier warming has made extreme heat, and how much rarer extreme cold."""
+    return extremes_without_warming(read_lines(spark, data_dir))
+
+
+def climate_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each station, the five places whose climate of 1981-2010 is most like its climate today."""
+    return closest_past_climates(read_lines(spark, data_dir), read_table(spark, data_dir, "stations"))
+
+
+def heavy_rain_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many percent each station's heavy daily rain grows per degree of the day's temperature."""
+    return heavy_rain_by_temperature(read_lines(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climaloom.jobs.curate import curate
 from climaloom.jobs.validate import validate_lines
 from climaloom.operators import coverage, daily_reports, duplicates, lines, quality, updates
 from climaloom.sources.results import ResultStore
@@ -61,3 +62,8 @@ def reports_against_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each country's daily reports take to arrive, and how many come twice or with a future date."""
     return daily_reports.delays_by_country(read_table(spark, data_dir, "daily_reports"))
+
+
+def curated_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one trusted value per site and day, account for all others, and count heat and cold before and after."""
+    return curate(read_lines(spark, data_dir), read_table(spark, data_dir, "element_codes"), ResultStore.scratch(spark))

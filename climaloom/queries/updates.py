@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climaloom.jobs.refresh import LineTable, StoredBaseline, StoredDecadeCounts, in_order_of_arrival
+from climaloom.jobs.release import write_release
 from climaloom.operators import updates
 from climaloom.plans.lineage import scratch_folder
 from climaloom.sources.results import ResultStore
@@ -41,6 +42,12 @@ def baseline_refresh(spark: SparkSession, data_dir: str, n_batches: int = 3) ->
 
 def decade_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts by decade and class, bring them up to date, and show them before and after."""
-    lines, counts = read_lines(spark, data_dir), StoredDecadeCounts(spark, scratch_folder(spark))
-    counts.load(lines)
-    return counts.refresh(lines, read_table(spark, data_dir, "line_updates"))
+    counts = StoredDecadeCounts(spark, scratch_folder(spark))
+    counts.load(read_lines(spark, data_dir))
+    return counts.merge(read_table(spark, data_dir, "line_updates"))
+
+
+def release_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the corrected lines as one archive per country; return the members as read back."""
+    changes = read_table(spark, data_dir, "line_updates")
+    return write_release(read_lines(spark, data_dir), changes, scratch_folder(spark))

@@ -3,7 +3,7 @@
 import pytest
 
 from climaloom.queries import all_queries, plain_sql
-from tests.datasets import assert_same_rows
+from tests.datasets import assert_same_rows, query
 
 WITH_SQL = [name for name in all_queries() if plain_sql(name)]
 WITHOUT_SQL = [name for name in all_queries() if name not in WITH_SQL]
@@ -17,6 +17,11 @@ def test_query_returns_what_its_sql_states(data, name, tables):
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", WITHOUT_SQL)
+@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "archive_to_database_job"])
 def test_query_gives_no_rows_without_input(result):
     assert result.empty
+
+
+@query("archive_to_database_job", "empty")
+def test_empty_collections_are_profiled_too(result):
+    assert len(result) == 22 and not result[["n_documents", "n_filled", "n_distinct", "abs_total"]].any(axis=None)

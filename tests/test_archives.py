@@ -4,14 +4,20 @@ import gzip
 import hashlib
 import logging
 import os
+import tarfile
+import uuid
 
+import pyarrow as pa
 import pytest
 
 from climaloom.jobs import extract
-from climaloom.sources import archives
+from climaloom.jobs.analyse import RESULT_TABLES
+from climaloom.jobs.release import FaultyRelease, write_release
+from climaloom.queries import plain_sql
+from climaloom.sources import archives, packing
 from climaloom.sources.results import ResultStore
 from climaloom.sources.station_files import list_station_files
-from tests.builders import at, files_in, rows, table, tar
+from tests.builders import at, files_in, line, lines_of, rows, table, tar
 from tests.datasets import Dataset, assert_same_rows, query, write_tables
 from tests.faults import lose_writing_tasks
 from tests.unpacking import as_line_rows, newest_copies, unpack_all
@@ -121,8 +127,7 @@ def test_resumption_writes_only_what_is_missing_or_of_another_size(spark, tmp_pa
     assert files_in(tmp_path) == {"done.dly": b"xyz", "cut.dly": b"abc", "missing.dly": b"abc", "empty.dly": b""}
 
 
-def test_a_large_archive_is_shared_among_tasks_without_losing_a_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "MEMBERS_PER_TASK", 3)
+def test_a_file_of_many_blocks_keeps_its_lines_in_order(spark, tmp_path):
     files = {f"{number}.dly": [f"line {number}"] for number in range(10)}
     files["several_blocks.dly"] = [f"{number:é>300}" for number in range(8000)]
     packed = gzip.compress(tar(*((name, "\r\n".join(lines)) for name, lines in files.items())))
@@ -131,3 +136,71 @@ def test_a_large_archive_is_shared_among_tasks_without_losing_a_line(spark, tmp_
     assert rows(expanded, "file_name", "line_no", "value") == [
         (name, line_no, text) for name, lines in files.items() for line_no, text in enumerate(lines, 1)
     ]
+
+
+@pytest.mark.parametrize("n_members", [3, 12_000])
+def test_an_archive_is_inflated_once_however_many_members_it_has(spark, tmp_path, monkeypatch, n_members):
+    open_archive = archives._open
+    (openings := tmp_path / "openings").mkdir()
+
+    def note_and_open(*arguments):
+        (openings / uuid.uuid4().hex).touch()
+        return open_archive(*arguments)
+
+    monkeypatch.setattr(archives, "_open", note_and_open)
+    (tmp_path / "all.tar.gz").write_bytes(gzip.compress(tar(*((f"{i}.dly", str(i)) for i in range(n_members)))))
+    assert extract.extract_archives(spark, str(tmp_path), str(tmp_path / "daily")).n_in_folder == n_members
+    assert len(files_in(openings)) == 1
+
+
+def test_progress_is_logged_while_files_are_written(spark, tmp_path, delivery, monkeypatch, caplog):
+    monkeypatch.setattr(extract, "PROGRESS_SECONDS", 0.01)
+    with caplog.at_level(logging.INFO, "climaloom"):
+        extract.extract_archives(spark, str(delivery), str(tmp_path / "daily"))
+    assert "Wrote 0 files" in caplog.text and "Wrote 2 files" in caplog.text
+
+
+@query("archive_to_database_job")
+def test_collections_hold_the_results_for_the_newest_copies(spark, tmp_path, data, name):
+    unpacked = Dataset(spark, write_tables(tmp_path, {"station_lines": as_line_rows(newest_copies(data))}))
+    expected = []
+    for collection in RESULT_TABLES:
+        documents = unpacked.duckdb.sql(plain_sql(collection)).to_arrow_table()
+        for field in documents.schema:
+            values = documents[field.name].drop_null().to_pylist()
+            is_text = field.type in (pa.string(), pa.date32())
+            figures = (len(set(values)), None) if is_text else (None, pytest.approx(sum(map(abs, values))))
+            expected.append((collection, field.name, documents.num_rows, len(values), *figures))
+    assert rows(data.result(name)) == sorted(expected)
+
+
+@query("release_archive_job")
+def test_release_holds_the_latest_merged_line_of_every_key(data, name):
+    expected = data.sql("""
+        SELECT station_id[:2] || '.tar.gz' AS archive_name,
+            (row_number() OVER (PARTITION BY archive_name ORDER BY station_id))::INT AS member_no,
+            station_id || '.dly' AS file_name, n_lines, strlen(content) AS size_bytes, sha256(content) AS sha256
+        FROM (
+            SELECT station_id, count(*) AS n_lines,
+                string_agg(line_text || chr(10), '' ORDER BY year, month, element) AS content
+            FROM both_lines
+            WHERE edition = 'merged' AND is_latest AND length(line_text) >= 21 AND station_id ~ '[A-Z0-9]{11}'
+                AND year BETWEEN 1000 AND 9999 AND month BETWEEN 1 AND 12
+            GROUP BY station_id)""")
+    assert_same_rows(data.result(name), expected)
+
+
+def test_a_release_is_one_plain_gzip_stream_and_never_mixes_with_an_earlier_one(spark, tmp_path, monkeypatch):
+    def release(*stations):
+        lines = lines_of(spark, [line(2000, 1, [7], station=station) for station in stations])
+        return write_release(lines, table(spark, "line_updates", []), str(tmp_path))
+
+    lose_writing_tasks(monkeypatch, packing)
+    (tmp_path / "XA.tar.gz").write_text("an earlier release")
+    release("XA000000002", "XA000000001")
+    with tarfile.open(tmp_path / "XA.tar.gz", "r|gz") as archive:
+        content = [(member.name, archive.extractfile(member).read().decode()) for member in archive]
+    assert content == [(f"XA00000000{i}.dly", line(2000, 1, [7], station=f"XA00000000{i}") + "\n") for i in (1, 2)]
+    with pytest.raises(FaultyRelease, match="XA.tar.gz"):
+        release("XB000000001")
+    assert sorted(os.listdir(tmp_path)) == ["XA.tar.gz", "manifest"]

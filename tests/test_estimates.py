@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from climaloom.models.analogues import nearest_climates
 from climaloom.models.trends import year_levels
 from climaloom.models.zones import cluster
-from climaloom.operators.uncertainty import heat_share_interval
+from climaloom.operators.uncertainty import _times_drawn, heat_share_interval
 from tests.builders import line, lines_of, rows
 from tests.datasets import query
 
@@ -191,3 +192,31 @@ def test_zones_are_as_tight_as_the_best_of_ten_k_means_runs(data, result):
 def test_there_are_no_more_zones_than_distinct_points(spark):
     points = spark.range(30).selectExpr("string(id) AS station_id", "array(double(id % 3), 1D) AS features")
     assert rows(cluster(points, 6).groupBy("zone", "distance").count()) == [(zone, 0.0, 10) for zone in range(3)]
+
+
+def test_a_rare_far_group_among_many_stations_gets_its_zone(spark):
+    draw = np.random.default_rng(0)
+    points = np.repeat([[0, 0], [9, 0], [0, 9], [9, 9], [70, 70]], [6000] * 4 + [3], axis=0).astype(float)
+    points += draw.normal(0, 0.05, points.shape)
+    stations = spark.createDataFrame(pd.DataFrame({"station_id": range(len(points)), "features": points.tolist()}))
+    zones = cluster(stations, 6).toPandas().sort_values("station_id")
+    assert (zones["distance"] ** 2).sum() < 2 * 0.05**2 * len(points)
+    assert rows(cluster(stations.repartition(3), 6), "station_id", "zone") == list(enumerate(zones["zone"]))
+
+
+def test_buckets_together_draw_every_station_equally_often_and_exactly_n_in_all():
+    draws = np.hstack([_times_drawn(bucket, 10, 53, 4000, seed=1) for bucket in range(6)])
+    assert draws.shape == (4000, 53) and set(draws.sum(axis=1)) == {53}
+    np.testing.assert_allclose(draws.mean(axis=0), 1, atol=0.06)
+    np.testing.assert_allclose(draws.var(axis=0), 52 / 53, atol=0.1)
+
+
+def test_analogues_are_exact_among_clusters_copies_and_outliers(spark):
+    draw = np.random.default_rng(3)
+    past = draw.normal(0, 8, (40, 1)).repeat(10, axis=0) + draw.normal(0, 0.5, (400, 24))
+    past[:130], past[-2:] = past[0], [[9999.9], [-999.8]]
+    recent = past + draw.normal(1, 0.3, past.shape)
+    climates = pd.DataFrame({"station_id": range(400), "past": past.tolist(), "recent": recent.tolist()})
+    found = nearest_climates(spark.createDataFrame(climates), 5).toPandas().sort_values(["station_id", "rank"])
+    gaps = np.sqrt(((recent[:, None] - past) ** 2).mean(axis=2)) + np.diag([np.inf] * 400)
+    np.testing.assert_allclose(found["gap"], np.sort(gaps)[:, :5].ravel())

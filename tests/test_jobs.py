@@ -5,21 +5,23 @@ import logging
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from climaloom import cli
 from climaloom.jobs import chain
 from climaloom.jobs.analyse import RESULT_TABLES, AnalysisSettings, analyse_lines
 from climaloom.jobs.chain import STAGES, ArchiveToReport
-from climaloom.jobs.publish import publish_analysis
+from climaloom.jobs.curate import ObservationsUnaccountedFor, curate
+from climaloom.jobs.database import IncompleteLoad, load_database
+from climaloom.jobs.publish import publish_analysis, publish_lines
 from climaloom.jobs.refresh import LineTable
 from climaloom.jobs.report import build_report
 from climaloom.jobs.validate import LinesUnaccountedFor, validate_lines
-from climaloom.operators.lines import parse_lines
 from climaloom.queries import all_queries, plain_sql
 from climaloom.sources.results import ResultStore
 from climaloom.sources.tables import read_lines, read_table
-from tests.builders import STATION, files_in, line, rows, table, tar
-from tests.datasets import assert_same_rows
+from tests.builders import STATION, files_in, line, lines_of, rows, table, tar
+from tests.datasets import assert_same_rows, query
 
 # Around a mean of 2 °C, give or take 1: one hot day in 2015, and two hot days and a cold one in 2021.
 TEXTS = [line(1990, 1, [10] * 3), line(1991, 1, [20] * 3), line(1992, 1, [30] * 3)]
@@ -125,15 +127,90 @@ def test_commands_run_one_stage_and_stream_its_files(tmp_path, run, capsys):
 def test_validation_puts_every_line_in_one_of_two_tables(spark, tmp_path, run, dataset):
     folder, store = dataset("odd").folder, ResultStore(spark, str(tmp_path))
     run(f"validate {folder} ~")
-    both = store.read("accepted_lines").union(store.read("quarantined_lines").drop("reason"))
-    assert rows(both) == rows(read_table(spark, folder, "station_lines"))
+    both = store.read("validated_lines/verdict=accepted").union(store.read("validated_lines/verdict=quarantined"))
+    assert rows(both.drop("reason")) == rows(read_table(spark, folder, "station_lines"))
 
 
-def test_validation_fails_if_lines_go_missing(spark, tmp_path):
-    same_id_twice = table(spark, "station_lines", [(1, f"{STATION}.dly", text) for text in (TEXTS[0], "damaged")])
+@pytest.fixture
+def lossy_reads(monkeypatch):
+    """Makes every table below a folder named `lossy` read back as empty."""
+    read = ResultStore.read
+    monkeypatch.setattr(ResultStore, "read", lambda it, name: read(it, name).where(F.lit("/lossy" not in it.location)))
+
+
+@pytest.mark.usefixtures("lossy_reads")
+@pytest.mark.parametrize(
+    ("job", "error"), [(validate_lines, LinesUnaccountedFor), (curate, ObservationsUnaccountedFor)]
+)
+def test_a_job_fails_if_rows_go_missing(spark, tmp_path, job, error):
     known = table(spark, "element_codes", [("TMAX", "highest", "degC", 10, None, None)])
-    with pytest.raises(LinesUnaccountedFor):
-        validate_lines(parse_lines(same_id_twice), known, ResultStore(spark, str(tmp_path)))
+    with pytest.raises(error):
+        job(lines_of(spark, TEXTS), known, ResultStore(spark, f"{tmp_path}/lossy"))
+
+
+@pytest.mark.usefixtures("lossy_reads")
+def test_a_load_fails_if_documents_go_missing(spark, tmp_path, delivery):
+    with pytest.raises(IncompleteLoad):
+        load_database(spark, delivery, f"{tmp_path}/daily", f"{tmp_path}/lossy")
+
+
+def test_chain_ignores_the_files_of_an_earlier_run(spark, tmp_path, delivery, run):
+    (tmp_path / "out/station_files").mkdir(parents=True)
+    (tmp_path / "out/station_files/XB000000001.dly").write_text("\n".join(TEXTS).replace("XA", "XB"))
+    run(f"run {delivery} ~/out --sink ~/sink --format csv --option sep ;")
+    summary = ResultStore(spark, f"{tmp_path}/sink/report", "csv", {"sep": ";"}).read("decade_summary")
+    assert rows(summary, "decade", "heat_count", "cold_count") == [(2010, 1, 0), (2020, 2, 1)]
+
+
+def test_a_failed_publish_raises(spark, tmp_path):
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        publish_lines(lines_of(spark, TEXTS), ResultStore(spark, str(tmp_path), "no_such_connector"))
+
+
+def test_the_log_shows_the_first_rows_of_each_summary_in_key_order(spark, tmp_path, caplog):
+    texts = [line(year, 1, [99], element) for year in range(1900, 1000, -10) for element in ("TMAX", "PRCP")]
+    with caplog.at_level(logging.INFO, "climaloom"):
+        analyse_lines(lines_of(spark, TEXTS + texts), ResultStore(spark, str(tmp_path)))
+    previews = (message.splitlines() for message in caplog.messages if "\n" in message)
+    assert {name: [int(row.split()[0]) for row in shown] for name, _, *shown in previews} == {
+        "anomalies_by_decade": sorted([*range(1010, 1260, 10)] * 2),
+        "heat_cold_comparison": [*range(1010, 1210, 10)],
+        "temp_precip_yearly": [*range(1010, 1210, 10)],
+    }
+
+
+@query("curated_dataset_job")
+def test_curation_follows_from_the_three_checks(data, name):
+    for check in ("line_validation", "implausible_values", "duplicate_station_groups"):
+        data.duckdb.execute(f"CREATE OR REPLACE TABLE {check} AS {plain_sql(check)}")
+    expected = data.sql("""
+        WITH checked AS (
+            SELECT *, coalesce(group_id, station_id) AS site,
+                CASE WHEN line_id IN (SELECT line_id FROM line_validation) THEN 'bad_line'
+                    WHEN NOT is_latest OR date IS NULL OR qflag IS NOT NULL THEN 'not_daily'
+                    WHEN doubted THEN 'implausible' END AS fault
+            FROM scored LEFT JOIN duplicate_station_groups USING (station_id)
+            LEFT JOIN (SELECT DISTINCT station_id, date, element, true AS doubted FROM implausible_values)
+                USING (station_id, date, element)
+        ), fates AS (
+            SELECT *, coalesce(fault, if(station_id > min(station_id) OVER same_day, 'duplicate', 'kept')) AS fate
+            FROM checked WINDOW same_day AS (PARTITION BY site, date, element, fault)
+        ), rescored AS (
+            SELECT *, round((kept - avg(usual) OVER same) / nullif(stddev_samp(usual) OVER same, 0), 9) AS site_z
+            FROM (
+                SELECT *, if(fate = 'kept' AND element <> 'PRCP', value, NULL) AS kept,
+                    if(year BETWEEN 1981 AND 2010, kept, NULL) AS usual FROM fates
+            ) WINDOW same AS (PARTITION BY site, month, day, element)
+        )
+        SELECT decade,
+            count(*) FILTER (fate = 'bad_line') AS n_bad_line, count(*) FILTER (fate = 'not_daily') AS n_not_daily,
+            count(*) FILTER (fate = 'implausible') AS n_implausible,
+            count(*) FILTER (fate = 'duplicate') AS n_duplicate, count(*) FILTER (fate = 'kept') AS n_kept,
+            count(DISTINCT site) FILTER (fate = 'kept') AS n_sites,
+            count(*) FILTER (z > 1) AS raw_heat_count, count(*) FILTER (z < -1) AS raw_cold_count,
+            count(*) FILTER (site_z > 1) AS heat_count, count(*) FILTER (site_z < -1) AS cold_count
+        FROM rescored GROUP BY decade""")
+    assert_same_rows(data.result(name), expected)
 
 
 def test_a_second_refresh_from_the_same_feed_writes_no_lines(spark, tmp_path, run, dataset):

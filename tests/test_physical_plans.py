@@ -6,18 +6,33 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from climaloom.jobs.analyse import analyse_lines, decoded_once
+from climaloom.jobs.publish import publish_lines
+from climaloom.jobs.refresh import StoredDecadeCounts
+from climaloom.jobs.validate import validate_lines
 from climaloom.operators import decades, extremes, lines, monthly, precipitation, quality, scoring, temp_precip
 from climaloom.operators.baseline import calendar_days
 from climaloom.operators.deliveries import extraction_plan
 from climaloom.operators.indices import annual_indices
+from climaloom.operators.neighbour_checks import pair_correlations
 from climaloom.operators.percentiles import percentile_exceedance
+from climaloom.operators.updates import last_updates
+from climaloom.plans.lineage import scratch_table
+from climaloom.sources.results import ResultStore
 from climaloom.sources.station_files import list_station_files
-from climaloom.sources.tables import read_table
-from tests.builders import line, lines_of, rows
+from climaloom.sources.tables import read_lines, read_table
+from tests.builders import at, line, lines_of, rows, table
 
 # The JVM never compiles a method of more bytes than this, which makes it dozens of times slower.
 LONGEST_COMPILED_METHOD = 8000
 
+LOW_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def explained(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as output:
@@ -33,7 +48,7 @@ def counts_by_decade(parsed):
 def parsed(spark, dataset, configure):
     """Lines that are planned like a table too large to broadcast."""
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    return lines.parse_lines(read_table(spark, dataset("odd").folder, "station_lines"))
+    return read_lines(spark, dataset("odd").folder)
 
 
 @pytest.mark.parametrize(
@@ -44,7 +59,7 @@ def parsed(spark, dataset, configure):
         (lines.clean_days, 1, 1),
         (calendar_days, 1, 1),
         (temp_precip.station_months, 1, 1),
-        (counts_by_decade, 2, 4),
+        (counts_by_decade, 3, 4),
         (quality.flag_counts, 1, 2),
         (monthly.monthly_anomalies, 1, 2),
         (precipitation.yearly_extremes, 1, 2),
@@ -80,20 +95,66 @@ def test_a_folder_listing_is_never_broadcast(spark, tmp_path):
     assert "Broadcast" not in explained(extraction_plan(listing, listing))
 
 
-@pytest.mark.parametrize("operator", [counts_by_decade, quality.repeated_lines])
-def test_a_hot_line_key_is_split_among_tasks_in_a_join(spark, configure, operator):
+def test_precipitation_stays_out_of_the_join_with_the_baseline(parsed):
+    _, branches = explained(scoring.scored_observations(parsed)).split("Union")
+    _, last_branch = re.split(r"\n\s*\+- ", branches, maxsplit=1)
+    assert "= PRCP" in last_branch and "Exchange" not in last_branch
+
+
+@pytest.mark.parametrize("job", ["analyse", "publish", "validate"])
+def test_a_job_reads_the_text_once(spark, dataset, job):
+    folder, n_read = dataset("odd").folder, spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    stored = read_table(spark, folder, "station_lines")
+    run = {"analyse": analyse_lines, "publish": publish_lines, "validate": validate_lines}[job]
+    inputs = [read_table(spark, folder, "element_codes")] if job == "validate" else []
+    run(lines.parse_lines(stored.mapInArrow(tally, stored.schema)), *inputs, ResultStore.scratch(spark))
+    assert n_read.value == stored.count()
+
+
+def test_validation_shuffles_no_lines(spark, dataset, parsed):
+    element_codes = read_table(spark, dataset("odd").folder, "element_codes")
+    side_of_lines, _ = explained(quality.with_fault(parsed, element_codes)).split("BroadcastExchange")
+    assert "Exchange" not in side_of_lines
+
+
+def test_decoded_lines_are_read_by_partition(parsed):
+    plan = explained(lines.of_elements(decoded_once(parsed)[0], "PRCP").where("is_recent = 1"), "formatted")
+    assert re.search(r"PartitionFilters: .*element.* = PRCP.*is_recent.* = 1", plan)
+
+
+def test_no_series_enters_the_search_for_close_pairs(spark, dataset, parsed):
+    pairs = pair_correlations(monthly.tmax_anomalies(parsed), read_table(spark, dataset("odd").folder, "stations"))
+    with_cubes = [step for step in explained(pairs, "formatted").split("\n\n") if "cube_x" in step]
+    assert with_cubes and not any("by_month" in step for step in with_cubes)
+
+
+@pytest.fixture
+def skewed(spark):
     busy = [line(2000, 1, [i * day % 977 for day in range(31)]) for i in range(4000)]
     others = [line(2000, 1, range(31), station=f"XB{i:09d}") for i in range(100)]
-    skewed = lines_of(spark, busy + others).repartition(8)
+    return lines_of(spark, busy + others).repartition(8)
+
+
+@pytest.mark.parametrize("operator", [counts_by_decade, quality.repeated_lines])
+def test_a_hot_line_key_is_split_among_tasks_in_a_join(skewed, configure, operator):
     expected = rows(operator(skewed))
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(LOW_SKEW_LIMITS)
     found = operator(skewed)
     assert rows(found) == expected
     assert "SortMergeJoin(skew=true)" in explained(found)
+
+
+def test_a_hot_station_is_split_among_tasks_when_it_is_counted_again(spark, tmp_path, skewed, configure):
+    configure(LOW_SKEW_LIMITS)
+    counts = StoredDecadeCounts(spark, str(tmp_path))
+    counts.load(skewed)
+    update = table(spark, "line_updates", [(1, "upsert", line(2001, 1, [5]), at(1), at(1))])
+    recounted = counts.recount(scratch_table(last_updates(update)))
+    assert sum(row["count"] for row in recounted.collect()) == 4000 * 31 + 1
+    assert re.search(r"SortMergeJoin\(skew=true\) \[station_id#\d+\], .*LeftSemi", explained(recounted))
