@@ -45,12 +45,10 @@ class LanguageModel:
         if not 0 <= order <= _MAX_ORDER:
             raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
         nodes = scratch_table(_count_nodes(labelled, order))
-        n_languages, largest = nodes.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
-        if n_languages and largest > (share := max_nodes // n_languages):
-            # A node is at least as frequent as any deeper one that ends in it, so what is kept is still a tree.
-            ranked = numbered(nodes.withColumn("rarity", -F.col("n")), ["lang"], ["rarity", "depth", "gram"], "rank")
-            nodes = ranked.where(F.col("rank") <= share).select(nodes.columns)
-        table = nodes.toArrow().sort_by("gram")
+        share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
+        # A node is at least as frequent as any deeper one that ends in it, so what is kept is still a tree.
+        ranked = numbered(nodes.withColumn("rarity", -F.col("n")), ["lang"], ["rarity", "depth", "gram"], "rank")
+        table = ranked.where(F.col("rank") <= share).select(nodes.columns).toArrow().sort_by("gram")
         languages = sorted(pc.unique(table["lang"]).to_pylist())
         return cls(order, {lang: ContextTree(table.filter(pc.equal(table["lang"], lang))) for lang in languages})
 
