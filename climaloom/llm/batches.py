@@ -21,22 +21,22 @@ _CHUNK_BYTES = 1 << 20
 _CHUNK_ROWS = 1000
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about a megabyte. A text is never cut."""
-    filled = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES // _CHUNK_ROWS))
-    starts = np.flatnonzero(np.diff(filled // _CHUNK_BYTES, prepend=-1))
+def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about that size. A text is never cut."""
+    filled = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), chunk_bytes // _CHUNK_ROWS))
+    starts = np.flatnonzero(np.diff(filled // chunk_bytes, prepend=-1))
     for start, end in itertools.pairwise([*starts, len(texts)]):
         yield texts[start:end]
 
 
-def from_text(function: Callable[[pa.Array], Mapping[str, Any]], schema: str) -> Column:
+def from_text(function: Callable[[pa.Array], Mapping[str, Any]], schema: str, chunk_bytes: int = _CHUNK_BYTES) -> Column:
     """A struct column computed from `text`. The function gets chunks without nulls and returns an array per field."""
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
     @F.arrow_udf(struct)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in itertools.chain.from_iterable(map(chunks, batches)):
+        for texts in (chunk for batch in batches for chunk in chunks(batch, chunk_bytes)):
             result = function(texts)
             yield pa.StructArray.from_arrays([pa.array(result[f.name], f.type) for f in fields], fields=fields)
 
@@ -64,6 +64,11 @@ def joined_bytes(texts: pa.Array) -> bytes:
     return pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")[0].as_py()
 
 
+def code_points(text: str) -> np.ndarray:
+    """A number for each character."""
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 class WordMemo(dict):
     """The results of a function for the words seen lately. It starts afresh when it has grown to about 64 MB."""
 

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import itertools
+import operator
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climaloom.llm.batches import WordMemo, as_lists, from_text, joined_bytes, offsets_of
+from climaloom.llm.batches import from_text, offsets_of
 from climaloom.llm.columns import with_fields
 from climaloom.llm.piece_model import CONTROL, SPACE, UNKNOWN, PieceModel
 from climaloom.llm.transducer import Transducer
 
+# Each distinct word of a chunk is searched once, so chunks are larger than usual.
+_CHUNK_BYTES = 2 << 20
+_LISTS_AT_A_TIME = 256
+
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -25,19 +31,15 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     are ordinary text. The round trip fails where the model itself loses something, as for a literal U+2581.
     """
     transducer, decoder = Transducer(model), _Decoder(model)
-    paths = WordMemo(transducer.shortest_path)
 
     def encode_chunk(chunk: pa.Array) -> dict:
         texts = chunk.to_pylist()
-        ids = [np.frombuffer(b"".join(map(paths.__getitem__, transducer.segments(text))), "<i4") for text in texts]
-        counts = list(map(len, ids))
-        return {
-            "token_ids": as_lists(np.concatenate(ids), offsets_of(counts)),
-            "n_tokens": counts,
-            "round_trip": [decoder(each) == text for each, text in zip(ids, texts, strict=True)],
-        }
+        ids = transducer.encode(texts)
+        round_trip = list(map(operator.eq, decoder(ids), texts))
+        return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": round_trip}
 
-    return with_fields(docs, from_text(encode_chunk, "token_ids array<int>, n_tokens bigint, round_trip boolean"))
+    schema = "token_ids array<int>, n_tokens bigint, round_trip boolean"
+    return with_fields(docs, from_text(encode_chunk, schema, _CHUNK_BYTES))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -50,8 +52,9 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def spell(lists: pa.Array) -> pa.Array:
-        texts = (decoder(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None for ids in lists)
-        return pa.array(texts, pa.string())
+        parts = (lists[start : start + _LISTS_AT_A_TIME] for start in range(0, len(lists), _LISTS_AT_A_TIME))
+        texts = [text for part in parts for text in decoder(part)]
+        return pa.array(texts, pa.string(), mask=lists.is_null())
 
     return rows.withColumn("text", spell("token_ids"))
 
@@ -65,17 +68,25 @@ class _Decoder:
         surfaces[self._unknown] = model.unknown_surface.encode()
         for byte, place in model.byte_ids().items():
             surfaces[place] = bytes([byte])
-        self._surfaces = pa.array(surfaces, pa.binary())
+        self._spellings = np.frombuffer(b"".join(surfaces), np.uint8)
+        self._starts = offsets_of(list(map(len, surfaces)))
         self._is_control = np.array([piece.kind == CONTROL for piece in model.pieces])
+        self._sizes = np.where(self._is_control, 0, np.diff(self._starts))
         strips = model.add_dummy_prefix or model.collapse_spaces
         self._has_dummy_prefix = [strips and piece.text.startswith(SPACE) for piece in model.pieces]
 
-    def __call__(self, ids: np.ndarray) -> str:
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-        borders = [-1, *np.flatnonzero(self._is_control[ids]), len(ids)]
-        runs = [ids[before + 1 : after] for before, after in itertools.pairwise(borders) if after > before + 1]
-        text = "".join(_as_text(joined_bytes(self._surfaces.take(run))) for run in runs)
-        return text[1:] if runs and self._has_dummy_prefix[runs[0][0]] else text
+    def __call__(self, lists: pa.ListArray) -> Iterator[str]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._sizes)), ids, self._unknown).astype(np.intp)
+        sizes = self._sizes[ids]
+        places = offsets_of(sizes)
+        spelled = self._spellings[np.repeat(self._starts[ids] - places[:-1], sizes) + np.arange(places[-1])].tobytes()
+        is_control = self._is_control[ids]
+        for start, end in itertools.pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()):
+            borders = [start - 1, *(start + np.flatnonzero(is_control[start:end])), end]
+            runs = [(before + 1, after) for before, after in itertools.pairwise(borders) if after > before + 1]
+            text = "".join(_as_text(spelled[places[first] : places[after]]) for first, after in runs)
+            yield text[1:] if runs and self._has_dummy_prefix[ids[runs[0][0]]] else text
 
 
 def _as_text(spelled: bytes) -> str:

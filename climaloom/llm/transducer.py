@@ -10,13 +10,26 @@ from __future__ import annotations
 import itertools
 import math
 import re
-import struct
+from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from climaloom.llm.batches import as_lists, code_points, expand, joined_bytes, offsets_of
+from climaloom.llm.hashing import GOLDEN_GAMMA
 from climaloom.llm.piece_model import BPE, NORMAL, SPACE, UNKNOWN, PieceModel
 
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
 
+# Two symbols that no text spells: what comes before the first piece, and any character that no piece has.
+_START, _FOREIGN = range(2)
+_SPECIAL_SYMBOLS = ("", "\ud800")
+
+_WEIGHT_CACHE_BITS = 21
+
 
 class Normaliser:
     """Applies the longest rule at the leftmost place, then the model's treatment of spaces."""
@@ -104,77 +117,145 @@ class Likelihood:
         return -self._scores.get(piece, self._unknown)
 
 
+class Lexicon:
+    """The pieces as numbered symbols in a trie that is read backwards, so that it finds the arcs into a position.
+
+    A character that is only part of longer pieces is a symbol too, for its fallback arc.
+    """
+
+    def __init__(self, pieces: Sequence[str]):
+        self.symbols = [*_SPECIAL_SYMBOLS, *dict.fromkeys([*pieces, *"".join(pieces)])]
+        self.lengths = np.array(list(map(len, self.symbols)))
+        numbers = {symbol: number for number, symbol in enumerate(self.symbols)}
+
+        states = {"": 0}
+        endings = [[symbol[start:] for start in range(len(symbol))] for symbol in self.symbols]
+        for ending in itertools.chain.from_iterable(endings):
+            states.setdefault(ending, len(states))
+        self._arcs = pd.Index([states[ending[1:]] << 21 | ord(ending[0]) if ending else -1 for ending in states])
+        self._accepted = np.array([numbers.get(ending, _START) for ending in states])
+
+        shorter = [[numbers[ending] for ending in own if ending in numbers] for own in endings]
+        self._shorter = np.array(list(itertools.chain.from_iterable(shorter)))
+        self._n_shorter = np.array(list(map(len, shorter)))
+        self._first_shorter = offsets_of(self._n_shorter)
+
+    def longest_endings(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each character, the longest symbol that ends with it and lies within its segment."""
+        longest = np.full(len(characters), _FOREIGN, np.int32)
+        is_first = np.zeros(len(characters), bool)
+        is_first[offsets[:-1]] = True
+        place, state, depth = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0
+        while len(place):
+            state = self._arcs.get_indexer(state << 21 | characters[place]).clip(0)
+            accepted = self._accepted[state]
+            found = np.flatnonzero(accepted)
+            longest[place[found] + depth] = accepted[found]
+            going = np.flatnonzero((state > 0) & ~is_first[place])
+            place, state, depth = place[going] - 1, state[going], depth + 1
+        return longest
+
+    def arcs_into(self, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All symbols that end where the given ones do, longest first: which of those each belongs to, and itself."""
+        owner, rank = expand(self._n_shorter[longest])
+        return owner, self._shorter[self._first_shorter[longest][owner] + rank]
+
+
 class Transducer:
     """The three machines together. Arcs between pieces are weighed when a path first reaches them."""
 
-    _MAX_WEIGHED_ARCS = 1_000_000
-
     def __init__(self, model: PieceModel):
         ids = model.ids(NORMAL)
         scores = {text: model.pieces[place].score for text, place in ids.items()}
         self._normalise = Normaliser(model)
+        self._lexicon = Lexicon(list(ids))
         self._weighting = MergeOrder(scores) if model.algorithm == BPE else Likelihood(scores)
-        self._weights: dict[str, dict[str, float]] = {}
-        self._n_weighed = 0
-
-        # A state of the lexicon maps characters to states, and the empty string to the piece that ends there.
-        self._root: dict = {}
-        for text in ids:
-            state = self._root
-            for character in text:
-                state = state.setdefault(character, {})
-            state[""] = text
-        for character, state in self._root.items():
-            state.setdefault("", character)
-
-        self._outputs = {text: struct.pack("<i", place) for text, place in ids.items()}
-        self._byte_outputs = {byte: struct.pack("<i", place) for byte, place in model.byte_ids().items()}
-        self._unknown_output = struct.pack("<i", *model.ids(UNKNOWN).values())
-        spans_words = any(SPACE in text.lstrip(SPACE) for text in ids)
-        self._segment = re.compile("(?s).+" if spans_words else f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
-
-    def segments(self, text: str) -> list[str]:
-        """The normalised text, cut where no piece can span. Every path passes the cuts, so each part stands alone."""
-        return self._segment.findall(self._normalise(text))
-
-    def shortest_path(self, segment: str) -> bytes:
-        """Compose with a segment and give the ids along the lightest path, as little-endian 32-bit integers.
+        self._spans_words = any(SPACE in text.lstrip(SPACE) for text in ids)
+        self._cache: tuple[np.ndarray, np.ndarray] | None = None
+
+        (self._unknown,) = model.ids(UNKNOWN).values()
+        self._outputs = np.array([ids.get(symbol, self._unknown) for symbol in self._lexicon.symbols], np.int32)
+        self._byte_outputs = np.array([place for _, place in sorted(model.byte_ids().items())], np.int32)
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids along the shortest path for each text.
+
+        Every path passes the places that no piece can span, such as the starts of words. So the texts are cut there,
+        and each distinct segment is composed with the transducer once.
+        """
+        normalised = list(map(self._normalise, texts))
+        characters, borders = code_points("".join(normalised)), offsets_of(list(map(len, normalised)))
+        is_cut = np.zeros(len(characters) + 1, bool)
+        if not self._spans_words:
+            is_cut[1:-1] = (characters[1:] == ord(SPACE)) & (characters[:-1] != ord(SPACE))
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+
+        buffers = [None, pa.py_buffer(cuts * characters.itemsize), pa.py_buffer(characters)]
+        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        sizes = pc.binary_length(segments.dictionary).to_numpy() // characters.itemsize
+        distinct, offsets = np.frombuffer(joined_bytes(segments.dictionary), np.uint32), offsets_of(sizes)
+        paths = self._outputs_along(distinct, offsets, self._shortest_paths(distinct, offsets)).take(segments.indices)
+        return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, borders)), paths.values)
+
+    def _shortest_paths(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each character, the last symbol on the lightest path that ends with it. All segments advance abreast.
 
         One state per position is enough: unigram weights ignore the last piece, and under BPE only one path to a
         position has a finite weight.
         """
-        size, infinity = len(segment), math.inf
-        distance, arrived_by = [0.0] + [infinity] * size, [""] * (size + 1)
-        for start, character in enumerate(segment):
-            previous, so_far = arrived_by[start], distance[start]
-            weights = self._weights.get(previous) or {}
-            state, end = self._root.get(character) or {"": character}, start + 1
-            while state:
-                if piece := state.get(""):
-                    total = so_far + (weights.get(piece) or self._weigh(previous, piece))
-                    if total < distance[end]:
-                        distance[end], arrived_by[end] = total, piece
-                state = end < size and state.get(segment[end])
-                end += 1
-
-        outputs = []
-        while size:
-            piece = arrived_by[size]
-            output = self._outputs.get(piece) or self._fallback(piece)
+        longest = self._lexicon.longest_endings(characters, offsets)
+        # The entry after the last stands for the start of every segment.
+        distance, arrived_by = np.zeros(len(characters) + 1), np.full(len(characters) + 1, _START)
+        place, end, n_read = offsets[:-1], offsets[1:], 1
+        while len(place):
+            owner, symbol = self._lexicon.arcs_into(longest[place])
+            length = self._lexicon.lengths[symbol]
+            origin = np.where(length < n_read, place[owner] - length, -1)
+            total = distance[origin] + self._weights(arrived_by[origin], symbol)
+            lightest = np.full(len(place), np.inf)
+            np.minimum.at(lightest, owner, total)
+            winners = np.flatnonzero(total == lightest[owner])
+            distance[place], arrived_by[place] = lightest, symbol[winners[np.diff(owner[winners], prepend=-1) > 0]]
+            going = place + 1 < end
+            place, end, n_read = place[going] + 1, end[going], n_read + 1
+        return arrived_by
+
+    def _weights(self, previous: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The weights of arcs, from a cache of fixed size in which each arc has one possible slot."""
+        self._cache = self._cache or (np.zeros(1 << _WEIGHT_CACHE_BITS, np.int64), np.zeros(1 << _WEIGHT_CACHE_BITS))
+        cached_arcs, cached_weights = self._cache
+        arcs = previous << 32 | symbol
+        slots = (arcs.view(np.uint64) * GOLDEN_GAMMA >> 64 - _WEIGHT_CACHE_BITS).view(np.int64)
+        weights, missed = cached_weights[slots], np.flatnonzero(cached_arcs[slots] != arcs)
+        if len(missed):
+            names, (new, which) = self._lexicon.symbols, np.unique(arcs[missed], return_inverse=True)
+            found = [self._weighting.weight(names[arc >> 32], names[arc & 0xFFFFFFFF]) for arc in new.tolist()]
+            weights[missed] = np.array(found)[which]
+            cached_arcs[slots[missed]], cached_weights[slots[missed]] = arcs[missed], weights[missed]
+        return weights
+
+    def _outputs_along(self, characters: np.ndarray, offsets: np.ndarray, arrived_by: np.ndarray) -> pa.ListArray:
+        """Walk each segment's path back from its end, and list what its arcs put out."""
+        is_on_path = np.zeros(len(characters), bool)
+        start, place = offsets[:-1], offsets[1:] - 1
+        while len(place):
+            is_on_path[place] = True
+            place = place - self._lexicon.lengths[arrived_by[place]]
+            start, place = start[place >= start], place[place >= start]
+
+        ends = np.flatnonzero(is_on_path)
+        ids, firsts = self._outputs[arrived_by[ends]], np.searchsorted(ends, offsets)
+        falls_back, n_ids = ids == self._unknown, np.ones(len(ids), np.int64)
+        if len(self._byte_outputs):
+            foreign = characters[ends[falls_back]]
+            n_ids[falls_back] += np.searchsorted([0x80, 0x800, 0x10000], foreign, "right")
+            ids = np.repeat(ids, n_ids)
+            utf8 = np.frombuffer(foreign.tobytes().decode("utf-32-le").encode(), np.uint8)
+            ids[ids == self._unknown] = self._byte_outputs[utf8]
+        else:
             # A run of unknown characters makes one unknown piece.
-            if output != self._unknown_output or outputs[-1:] != [output]:
-                outputs.append(output)
-            size -= len(piece)
-        return b"".join(reversed(outputs))
-
-    def _weigh(self, previous: str, piece: str) -> float:
-        self._n_weighed += 1
-        if self._n_weighed % self._MAX_WEIGHED_ARCS == 0:
-            self._weights.clear()
-        weight = self._weights.setdefault(previous, {})[piece] = self._weighting.weight(previous, piece)
-        return weight
-
-    def _fallback(self, character: str) -> bytes:
-        if not self._byte_outputs:
-            return self._unknown_output
-        return b"".join(self._byte_outputs[byte] for byte in character.encode())
+            n_ids[1:] -= falls_back[1:] & falls_back[:-1]
+            n_ids[firsts[:-1]] = 1
+            ids = np.repeat(ids, n_ids)
+        return as_lists(ids, offsets_of(n_ids)[firsts])

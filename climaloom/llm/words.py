@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from climaloom.llm.batches import expand, joined_bytes, offsets_of
+from climaloom.llm.batches import code_points, expand, joined_bytes, offsets_of
 from climaloom.llm.hashing import KarpRabin
 
 # The same words, as a Java regular expression.
@@ -45,8 +45,7 @@ def split_words(texts: pa.Array, as_written: bool = False) -> Words:
 
     With `as_written`, case is kept, and each further character that isn't white space counts as a word too.
     """
-    spelled = joined_bytes(texts if as_written else pc.utf8_lower(texts)).decode()
-    characters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
+    characters = code_points(joined_bytes(texts if as_written else pc.utf8_lower(texts)).decode())
     borders = offsets_of(pc.utf8_length(texts).to_numpy())
     kinds = _kinds(characters, as_written)
     joins_previous = np.zeros(len(characters) + 1, bool)

@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 import sentencepiece
 from hypothesis import given as for_all
@@ -35,20 +34,16 @@ def library():
     return sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_path()))
 
 
-def ids_of(transducer, text):
-    return np.frombuffer(b"".join(map(transducer.shortest_path, transducer.segments(text))), "<i4").tolist()
-
-
 def assert_encodes_alike(path, texts):
     ours, library = Transducer(PieceModel.load(path)), sentencepiece.SentencePieceProcessor(model_file=str(path))
-    for text in texts:
-        assert ids_of(ours, text) == library.encode(text), text
+    texts = list(texts)
+    assert ours.encode(texts).to_pylist() == library.encode(texts)
 
 
 @settings(max_examples=500, deadline=None)
-@for_all(text=TEXTS)
-def test_shortest_path_is_what_merging_gives(transducer, library, text):
-    assert ids_of(transducer, text) == library.encode(text)
+@for_all(texts=st.lists(TEXTS, min_size=1, max_size=4))
+def test_shortest_path_is_what_merging_gives(transducer, library, texts):
+    assert transducer.encode(texts).to_pylist() == library.encode(texts)
 
 
 @pytest.mark.parametrize("algorithm", ["unigram", "bpe"])
