@@ -36,14 +36,19 @@ _STOCK_REPEATS = 8
 
 @dataclass(frozen=True)
 class Leak:
-    """What counts as a leak. Case and punctuation don't matter, and an item shorter than `min_match` never leaks."""
+    """What counts as a leak. Case and punctuation don't matter, and an item shorter than `min_match` never leaks.
+
+    A single tile of `long_match` words is a leak at any coverage, which catches a paragraph of a long item. That rule
+    doesn't apply to a document that shares nothing with the item but the benchmark's stock wording.
+    """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    long_match: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
-    """Rows (`doc_id`, `item_id`, `coverage`, `spans`), one for each distinct document and item that it leaks.
+    """Rows (`doc_id`, `item_id`, `coverage`, `longest_tile`, `spans`) for each distinct document and item it leaks.
 
     The benchmark has an `item_id` and a `text`. The spans are the tiles in the order of the document, each with its
     `start` and `end` there, in code points from 0, and the `item_word` at which it starts in the item.
@@ -82,7 +87,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> tuple[DataFram
     suspects = excerpts.where("size(seeds) > 0").dropDuplicates(["row_key"])
     pairs = _promising_pairs(suspects, items, leak)
     tiled = _tiled(pairs.join(suspects.drop("seeds"), "row_key").join(items.drop("seeds"), "item_key"), leak.min_match)
-    return excerpts, tiled.where(F.col("coverage") >= leak.min_coverage)
+    is_leak = (F.col("coverage") >= leak.min_coverage) | (F.col("longest_tile") >= leak.long_match)
+    return excerpts, tiled.where(is_leak)
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -127,7 +133,7 @@ def _excerpts(docs: DataFrame, bloom: BloomFilter, min_match: int) -> DataFrame:
 
 
 def _promising_pairs(suspects: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
-    """Rows (`row_key`, `item_key`) for the pairs that share enough seeds to reach the coverage.
+    """Rows (`row_key`, `item_key`) for the pairs that share enough seeds to be a leak.
 
     Joining on stock wording would pair every document that has it with every item. So an item's stock seeds are taken
     as matched without a join, unless they alone could make a leak. No leak is lost that way.
@@ -153,12 +159,13 @@ def _promising_pairs(suspects: DataFrame, items: DataFrame, leak: Leak) -> DataF
     )
     found = suspects.select("row_key", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = found.join(index, "seed").groupBy("row_key", "item_key", "n_words", "n_granted").count()
-    at_most = (F.col("n_granted") + F.col("count") * leak.min_match) / F.col("n_words")
-    return shared.where(at_most >= leak.min_coverage).select("row_key", "item_key")
+    at_most = F.col("n_granted") + F.col("count") * leak.min_match
+    may_leak = (at_most / F.col("n_words") >= leak.min_coverage) | (at_most >= leak.long_match)
+    return shared.where(may_leak).select("row_key", "item_key")
 
 
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
-    """Each pair of an excerpt and an item with its `coverage` and `spans`."""
+    """Each pair of an excerpt and an item with its `coverage`, `longest_tile` and `spans`."""
     tiles_type = DataType.fromDDL("array<struct<in_item: int, in_excerpt: int, n_words: int>>")
     arrow_type = to_arrow_type(tiles_type)
 
@@ -176,6 +183,7 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
         "doc_id",
         "item_id",
         "aggregate(tiles, 0, (total, tile) -> total + tile.n_words) / size(item_words) AS coverage",
+        "array_max(tiles.n_words) AS longest_tile",
         """sort_array(transform(tiles, tile -> named_struct(
             'start', starts[tile.in_excerpt], 'end', ends[tile.in_excerpt + tile.n_words - 1], 'item_word', tile.in_item
         ))) AS spans""",

@@ -47,8 +47,9 @@ def leaks_by_brute_force(texts, items):
         found = set(shingles_of(text, 4))
         for item_id, item in enumerate(map(words_of, items)):
             if found & seeds[item_id]:
-                coverage = sum(tile[2] for tile in tiles_by_brute_force(item, words_of(text), 4)) / len(item)
-                leaks |= {(doc_id, item_id): coverage} if coverage >= 0.5 else {}
+                lengths = [tile[2] for tile in tiles_by_brute_force(item, words_of(text), 4)]
+                if sum(lengths) >= len(item) / 2 or max(lengths) >= 13:
+                    leaks[doc_id, item_id] = sum(lengths) / len(item)
     return leaks
 
 
@@ -89,6 +90,13 @@ def test_limits_of_coverage_and_stock_wording(spark):
     assert {(leak.doc_id, leak.item_id): leak.coverage for leak in leaks} == expected
 
 
+def test_a_long_run_from_a_long_item_leaks_unless_it_is_stock_wording(spark):
+    stock = prose(50, 20)
+    items = benchmark(spark, enumerate(f"{stock} {prose(number, 180)}" for number in range(12)))
+    leaks = find_leaks(documents(spark, [prose(3, 13), prose(4, 12), stock]), items)
+    assert leaks.drop("spans").collect() == [(0, 3, 13 / 200, 13)]
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     items = benchmark(spark, [(2, item), (2, item), (7, item), (None, f"{item} more"), (3, None), (4, ""), (5, "a")])
