@@ -77,8 +77,8 @@ def test_limits_of_coverage_and_stock_wording(spark):
         " ".join(words[:9]),
         " ".join(words[:6] * 5),
         " gap ".join(" ".join(words[start : start + 3]) for start in range(0, 20, 3)),
-        "again and " * 9,
-        "again and " * 10,
+        "again and " * 5 + "gap " + "again and " * 4,
+        "again and " * 5 + "gap " + "again and " * 5,
         stock,
         f"{prose(3, 4)} gap {stock}",
         f"{stock} {prose(4, 3)}",
