@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from climaloom.llm.columns import keyed_rows, row_key
 from climaloom.plans.lineage import scratch_table
-from climaloom.plans.shaping import with_keys_in
+from climaloom.plans.shaping import join_summary, with_keys_in
 
 _PADDING = " \t\r"
 
@@ -59,7 +59,7 @@ def remove_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """
     found = _lines(docs.select(row_key().alias("row_key"), "text")).join(unwanted, "line_hash", "left_semi")
     places = found.groupBy("row_key").agg(F.collect_set("place").alias("places"))
-    marked = keyed_rows(docs).join(places, "row_key", "left").withColumn("lines", F.split("row.text", "\n"))
+    marked = join_summary(keyed_rows(docs), places, ["row_key"], "left").withColumn("lines", F.split("row.text", "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place])")
     text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     n_removed = F.coalesce(F.array_size("places"), F.lit(0)).cast("bigint")

@@ -68,7 +68,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
         F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
         F.max("coverage").alias("coverage"),
     )
-    return excerpts.join(worst, "row_key", "left").selectExpr(
+    return join_summary(excerpts, worst, ["row_key"], "left").selectExpr(
         "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "item_id", "coverage"
     )
 
