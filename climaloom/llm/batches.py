@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -29,7 +29,7 @@ def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Arra
         yield texts[start:end]
 
 
-def from_text(function: Callable[[pa.Array], Mapping[str, Any]], schema: str, chunk_bytes: int = _CHUNK_BYTES) -> Column:
+def from_text(function: Callable[[pa.Array], dict], schema: str, chunk_bytes: int = _CHUNK_BYTES) -> Column:
     """A struct column computed from `text`. The function gets chunks without nulls and returns an array per field."""
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
