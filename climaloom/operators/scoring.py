@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from climaloom.functions.anomaly import anomaly_level, anomaly_type
 from climaloom.functions.calendar import BASELINE_PERIOD, Period
-from climaloom.functions.layout import ELEMENTS, MISSING, TEMPERATURES, value_on
+from climaloom.functions.layout import MISSING, TEMPERATURES, value_on
 from climaloom.operators.baseline import MONTH_KEY, month_sums, normals, pack_normals
 from climaloom.operators.lines import of_elements, slots, station_records
 from climaloom.plans.shaping import join_in_place, join_summary

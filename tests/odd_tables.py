@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import calendar
 import gzip
+import itertools
 import math
 import random
 import tarfile
@@ -76,6 +77,10 @@ def _ordinary_lines(draw: random.Random) -> Iterator[str]:
         for year in (1969, 1980, 1981, *range(2004, 2012), 2019, 2020):
             for month in range(1, 13):
                 yield from (_month(draw, station, year, month, e) for e in ELEMENTS if draw.random() < 0.98)
+    # Two more recent years, which give some stations a climate of today.
+    later = random.Random(8)
+    for station, year, month in itertools.product(WITH_LONG_RECORDS[1::4], (2021, 2022), range(1, 13)):
+        yield from (_month(later, station, year, month, element) for element in ("TMAX", "TMIN"))
 
 
 def _planted_lines() -> Iterator[str]:
