@@ -64,37 +64,42 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     matter. A text shorter than a shingle is only like texts of the same words, and a text without words only like
     identical ones; null and empty texts form one class.
     """
-    classified = _classify(docs, likeness)
+    members = _members(docs, likeness)
     is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    return classified.select(
+    return join_summary(members, _classes(members), ["group"]).select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", is_duplicate.alias("is_duplicate")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class, unchanged: that with the lowest id, a null id coming last."""
-    staying = _classify(docs, likeness).where("row_key = first.row_key")
+    staying = _classes(_members(docs, likeness)).select("first.row_key")
     return with_keys_in(keyed_rows(docs), staying, ["row_key"]).dropDuplicates(["row_key"]).select("row.*")
 
 
-def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each row's `doc_id` and `row_key`, with those of the `first` row of its class and the `class_size`."""
+def _classes(members: DataFrame) -> DataFrame:
+    """Each `group` with the `doc_id` and `row_key` of its `first` row, and its `class_size`."""
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
+    return members.groupBy("group").agg(first.alias("first"), F.count("*").alias("class_size"))
+
+
+def _members(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each row's `doc_id` and `row_key`, and the `group` that is its class."""
     texts = docs.select("doc_id", row_key().alias("row_key"), "text")
     rows = scratch_table(_sketch(texts, likeness))
     distinct = rows.groupBy("bag_key").agg(F.min("row_key").alias("row_key"), F.first("buckets").alias("buckets"))
     nodes = scratch_table(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    colliding = scratch_table(_colliding(nodes))
+    colliding = scratch_table(_with_centres(scratch_table(_colliding(nodes))))
     bags = scratch_table(_bags(texts, nodes.join(colliding, "node", "left_semi"), likeness))
-    links = scratch_table(_verified(_pairs_with_centres(colliding), bags, likeness))
-    unsettled = _unsettled(scratch_table(_grouped(colliding, links))).join(bags, "node")
-    further_links = scratch_table(_verified(_pairs_by_rare_shingles(unsettled, likeness), bags, likeness))
+    groups = _roots(_verified(colliding.select("node", "other").where("node != other"), bags, likeness))
+    unsettled = _unsettled(_grouped(colliding, groups)).join(bags, "node")
+    bridges = _verified(_pairs_by_rare_shingles(unsettled, likeness), bags, likeness)
+    joined = connected_components(bridges.selectExpr("group AS node", "other_group AS other"))
 
-    groups = _grouped(nodes.select("bag_key", "node"), links.unionByName(further_links))
-    members = scratch_table(rows.join(groups, "bag_key").select("doc_id", "row_key", "group"))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
-    classes = members.groupBy("group").agg(first.alias("first"), F.count("*").alias("class_size"))
-    return join_summary(members, classes, ["group"])
+    labelled = _grouped(nodes, groups).join(joined.withColumnRenamed("node", "group"), "group", "left")
+    labels = labelled.selectExpr("bag_key", "coalesce(component, group) AS group")
+    return scratch_table(rows.join(labels, "bag_key").select("doc_id", "row_key", "group"))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -131,47 +136,57 @@ def _bags(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
     return with_fields(chosen, from_text(occurrences, "bag array<bigint>")).drop("text")
 
 
-def _pairs_with_centres(colliding: DataFrame) -> DataFrame:
-    """Each `node` with the most central `other` node in any of its buckets, unless that is itself."""
+def _with_centres(colliding: DataFrame) -> DataFrame:
+    """Each `node` with its `buckets` and the most central `other` node in any of them, which may be itself."""
     members = colliding.select("node", "centrality", F.explode("buckets").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    best = join_summary(members, centres, ["bucket"]).groupBy("node").agg(F.max("centre")["node"].alias("other"))
-    return best.where("node != other")
+    by_node = join_summary(members, centres, ["bucket"]).groupBy("node")
+    return by_node.agg(F.collect_list("bucket").alias("buckets"), F.max("centre")["node"].alias("other"))
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs (`node`, `other`) whose bags really overlap enough."""
+    """The pairs whose `node` and `other` have bags that really overlap enough."""
     both = pairs.join(bags, "node").join(bags.selectExpr("node AS other", "bag AS other_bag"), "other")
     overlap = F.size(F.array_intersect("bag", "other_bag"))
-    return both.where(F.size("other_bag") <= likeness.largest_partner(overlap, F.size("bag"))).select("node", "other")
+    return both.where(F.size("other_bag") <= likeness.largest_partner(overlap, F.size("bag"))).select(pairs.columns)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Links to more central nodes form trees. Each `node` gets the root of its tree as `other`, by pointer jumping."""
+    links = scratch_table(links.withColumn("moved", F.lit(True)))
+    while not links.where("moved").isEmpty():
+        jumps = links.join(links.selectExpr("node AS other", "other AS onward"), "other", "left")
+        links = scratch_table(jumps.selectExpr("node", "nvl(onward, other) AS other", "onward IS NOT NULL AS moved"))
+    return links
 
 
-def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the `group` that the links put each node in."""
-    labelled = nodes.join(connected_components(links), "node", "left")
-    return labelled.withColumn("group", F.coalesce("component", "node")).drop("component")
+def _grouped(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each node's `group`, which is named by its root."""
+    rooted = nodes.join(roots.selectExpr("node", "other AS group"), "node", "left")
+    return rooted.withColumn("group", F.coalesce("group", "node"))
 
 
 def _unsettled(grouped: DataFrame) -> DataFrame:
-    """Rows (`node`, `group`) for the nodes that share a bucket with another group."""
-    members = grouped.select("node", "group", F.explode("buckets").alias("bucket"))
-    return with_keys_in(members, _across_groups(members, "bucket"), ["bucket"]).select("node", "group").distinct()
+    """Rows (`node`, `group`) for the nodes of buckets that hold several groups, unless just a pair already compared."""
+    members = grouped.select("node", "other", "group", F.explode("buckets").alias("bucket"))
+    was_compared = F.expr("count(*) = 2 AND (min_by(other, node) = max(node) OR max_by(other, node) = min(node))")
+    buckets = members.groupBy("bucket").agg((_spans_groups() & ~was_compared).alias("is_open"))
+    return with_keys_in(members, buckets.where("is_open"), ["bucket"]).select("node", "group").distinct()
 
 
-def _across_groups(members: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that several groups have, with their numbers of `holders`."""
-    spread = members.groupBy(key).agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("mixed"))
-    return spread.where("mixed").drop("mixed")
+def _spans_groups() -> Column:
+    return F.min("group") < F.max("group")
 
 
 def _pairs_by_rare_shingles(bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs (`node`, `other`) among which is every link between two groups (Xiao et al., "PPJoin", 2008).
+    """Pairs of nodes, with their groups, which include every link between two groups (Xiao et al., "PPJoin", 2008).
 
     Put the shingles in order from rare to common. Two bags overlap in no more than what is left of each from the first
     shingle they share. So each shingle of a bag has `room` for partners up to some size, and most have room for none.
     """
     held = bags.select("node", "group", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
-    shared = join_summary(held, _across_groups(held, "shingle"), ["shingle"])
+    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups().alias("is_shared"))
+    shared = join_summary(held, spread.where("is_shared"), ["shingle"])
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     placed = shared.select(*held.columns, likeness.largest_partner(left, F.col("size")).alias("room"))
     larger = scratch_table(placed.where(F.col("room") >= F.col("size") * likeness.threshold))
@@ -186,4 +201,4 @@ def _pairs_by_rare_shingles(bags: DataFrame, likeness: Likeness) -> DataFrame:
     fits = "other_size <= least(size, room) AND size <= other_room"
     promising = join_summary(larger, groups, ["shingle"]).where(f"group != other_group AND {fits}")
     pairs = promising.drop("other_size", "other_room").join(smaller, ["shingle", "other_group"]).where(fits)
-    return pairs.where("other_size < size OR other < node").select("node", "other").distinct()
+    return pairs.where("other_size < size OR other < node").select("node", "group", "other", "other_group").distinct()
