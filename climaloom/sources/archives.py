@@ -130,7 +130,7 @@ def extract_members(unpacked: DataFrame, wanted: DataFrame, folder: str, progres
                 progress.add(1)
                 yield {"file_name": name}
 
-        chosen = deal_out(unpacked, *_MEMBER).join(wanted, _MEMBER, "left_semi")
+        chosen = deal_out(unpacked.join(wanted, _MEMBER, "left_semi"), *_MEMBER)
         in_order = chosen.sortWithinPartitions(*_MEMBER, "lines_before").select("file_name", "block")
         return map_rows(in_order, extract, "file_name string").count()
 
