@@ -47,4 +47,4 @@ def test_each_nearby_pair_is_found_once_also_when_cubes_are_split(spark, places,
     monkeypatch.setattr(neighbours, "_STATIONS_PER_PART", 7)
     found = pairs_within(located_stations(stations_at(spark, places)), 100)
     expected = [(a, b) for a in places for b in places if a < b and metres(places[a], places[b]) <= 100_000]
-    assert rows(found, "a.station_id", "b.station_id") == expected
+    assert rows(found, "station_a", "station_b") == expected
