@@ -45,12 +45,12 @@ class LanguageModel:
         if not 0 <= order <= _MAX_ORDER:
             raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
         nodes = scratch_table(_count_nodes(labelled, order))
-        share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
+        languages = sorted(lang for (lang,) in nodes.select("lang").distinct().collect())
         # A node is at least as frequent as any deeper one that ends in it, so what is kept is still a tree.
         ranked = numbered(nodes.withColumn("rarity", -F.col("n")), ["lang"], ["rarity", "depth", "gram"], "rank")
-        table = ranked.where(F.col("rank") <= share).select(nodes.columns).toArrow().sort_by("gram")
-        languages = sorted(pc.unique(table["lang"]).to_pylist())
-        return cls(order, {lang: ContextTree(table.filter(pc.equal(table["lang"], lang))) for lang in languages})
+        kept = scratch_table(ranked.where(F.col("rank") * len(languages) <= max_nodes))
+        tables = (kept.where(kept["lang"] == lang).select("depth", "gram", "n").toArrow() for lang in languages)
+        return cls(order, dict(zip(languages, map(ContextTree, tables), strict=True)))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, its posterior probability `score`, and `bits_per_byte` under it, without a shuffle.
@@ -101,7 +101,7 @@ class ContextTree:
     """One language's counts, as sorted arrays for each depth of context."""
 
     def __init__(self, nodes: pa.Table):
-        depths, grams, counts = (nodes[name].to_numpy() for name in ("depth", "gram", "n"))
+        depths, grams, counts = (column.to_numpy() for column in nodes.sort_by("gram").columns)
         self._levels: list[_Level] = []
         for depth in range(depths.max() + 1):
             shorter = self._levels[-1] if depth else None
