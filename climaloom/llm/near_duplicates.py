@@ -33,6 +33,8 @@ from climaloom.plans.shaping import join_summary, with_keys_in
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
 _TOLERANCE = 1e-6
 
+_PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -183,15 +185,17 @@ def _pairs_by_rare_shingles(bags: DataFrame, likeness: Likeness) -> DataFrame:
 
     Put the shingles in order from rare to common. Two bags overlap in no more than what is left of each from the first
     shingle they share. So each shingle of a bag has `room` for partners up to some size, and most have room for none.
+    Variants of one text that all just miss the threshold do have room for each other; their parities tell them apart.
     """
     held = bags.select("node", "group", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups().alias("is_shared"))
     shared = join_summary(held, spread.where("is_shared"), ["shingle"])
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
     placed = shared.select(*held.columns, likeness.largest_partner(left, F.col("size")).alias("room"))
-    larger = scratch_table(placed.where(F.col("room") >= F.col("size") * likeness.threshold))
+    prefixes = placed.where(F.col("room") >= F.col("size") * likeness.threshold)
+    larger = scratch_table(prefixes.join(_parities(held), "node"))
     smaller = larger.where("room >= size").selectExpr(
-        "shingle", "node AS other", "group AS other_group", "size AS other_size", "room AS other_room"
+        "shingle", "node AS other", *(f"{name} AS other_{name}" for name in ("group", "size", "room", "parity"))
     )
 
     # Whole groups are tried before their members, so the members of one group never meet.
@@ -201,4 +205,19 @@ def _pairs_by_rare_shingles(bags: DataFrame, likeness: Likeness) -> DataFrame:
     fits = "other_size <= least(size, room) AND size <= other_room"
     promising = join_summary(larger, groups, ["shingle"]).where(f"group != other_group AND {fits}")
     pairs = promising.drop("other_size", "other_room").join(smaller, ["shingle", "other_group"]).where(fits)
-    return pairs.where("other_size < size OR other < node").select("node", "group", "other", "other_group").distinct()
+    n_differing = F.expr(" + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS)))
+    most_overlap = (F.col("size") + F.col("other_size") - n_differing) / 2
+    close = pairs.where(F.col("other_size") <= likeness.largest_partner(most_overlap, F.col("size")))
+    return close.where("other_size < size OR other < node").select("node", "group", "other", "other_group").distinct()
+
+
+def _parities(held: DataFrame) -> DataFrame:
+    """Each node's `parity`, a bitmap in which every shingle flips one bit (Sandes et al., "Bitmap Filter", 2017).
+
+    Two bags differ in at least as many shingles as their bitmaps do in bits.
+    """
+    flips = (
+        F.expr(f"bit_xor(IF(pmod(shiftright(shingle, 6), {_PARITY_WORDS}) = {i}, shiftleft(1L, int(shingle & 63)), 0))")
+        for i in range(_PARITY_WORDS)
+    )
+    return held.groupBy("node").agg(F.array(*flips).alias("parity"))

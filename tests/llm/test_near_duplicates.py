@@ -71,6 +71,8 @@ def test_no_link_is_lost_or_invented(spark):
         *(f"{passage} {prose(100 + size, size)}" for size in range(4, 70)),
         *(" ".join(drifting[start : start + 150]) for start in range(0, 540, 12)),
         *[prose(6, 50)] * 200,
+        # Variants of a text that is itself absent. Only those edited at nearly the same place are linked.
+        *(edited(prose(7, 60), seed, 1) for seed in range(40)),
     ]
     expected = classes_by_brute_force(texts)
     classes = duplicate_classes(documents(spark, texts)).toArrow().sort_by("doc_id").to_pydict()
