@@ -33,7 +33,7 @@ from climaloom.plans.shaping import join_summary, with_keys_in
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
 _TOLERANCE = 1e-6
 
-_PARITY_WORDS = 8
+_PARITY_WORDS = range(8)
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,10 @@ class Likeness:
         """How large a bag may be and still be linked to one of `size` with which it shares `overlap` shingles."""
         return overlap * (1 + 1 / self.threshold) - size + _TOLERANCE
 
+    def most_differences(self, size: Column) -> Column:
+        """In how many shingles a bag of `size` can differ from a linked one that is no larger."""
+        return 2 * size * (1 - self.threshold) / (1 + self.threshold) + _TOLERANCE
+
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Rows (`doc_id`, `class_id`, `class_size`, `is_duplicate`), one for each row of `docs`.
@@ -95,8 +99,8 @@ def _members(docs: DataFrame, likeness: Likeness) -> DataFrame:
     colliding = scratch_table(_with_centres(scratch_table(_colliding(nodes))))
     bags = scratch_table(_bags(texts, nodes.join(colliding, "node", "left_semi"), likeness))
     groups = _roots(_verified(colliding.select("node", "other").where("node != other"), bags, likeness))
-    unsettled = _unsettled(_grouped(colliding, groups)).join(bags, "node")
-    bridges = _verified(_pairs_by_rare_shingles(unsettled, likeness), bags, likeness)
+    prefixes = scratch_table(_prefixes(_unsettled(_grouped(colliding, groups)).join(bags, "node"), likeness))
+    bridges = _verified(_pairs_by_rare_shingles(prefixes, likeness), bags, likeness)
     joined = connected_components(bridges.selectExpr("group AS node", "other_group AS other"))
 
     labelled = _grouped(nodes, groups).join(joined.withColumnRenamed("node", "group"), "group", "left")
@@ -180,35 +184,60 @@ def _spans_groups() -> Column:
     return F.min("group") < F.max("group")
 
 
-def _pairs_by_rare_shingles(bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of nodes, with their groups, which include every link between two groups (Xiao et al., "PPJoin", 2008).
+def _prefixes(bags: DataFrame, likeness: Likeness) -> DataFrame:
+    """The shingles through which each node can be linked to another group (Xiao et al., "PPJoin", 2008).
 
     Put the shingles in order from rare to common. Two bags overlap in no more than what is left of each from the first
     shingle they share. So each shingle of a bag has `room` for partners up to some size, and most have room for none.
-    Variants of one text that all just miss the threshold do have room for each other; their parities tell them apart.
+    `previous` is the shingle before it in the bag.
     """
     held = bags.select("node", "group", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups().alias("is_shared"))
-    shared = join_summary(held, spread.where("is_shared"), ["shingle"])
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    placed = shared.select(*held.columns, likeness.largest_partner(left, F.col("size")).alias("room"))
-    prefixes = placed.where(F.col("room") >= F.col("size") * likeness.threshold)
-    larger = scratch_table(prefixes.join(_parities(held), "node"))
-    smaller = larger.where("room >= size").selectExpr(
-        "shingle", "node AS other", *(f"{name} AS other_{name}" for name in ("group", "size", "room", "parity"))
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    placed = join_summary(held, spread.where("is_shared"), ["shingle"]).select(
+        *held.columns,
+        likeness.largest_partner(F.row_number().over(from_the_end), F.col("size")).alias("room"),
+        F.lead("shingle").over(from_the_end).alias("previous"),
     )
+    return placed.where(F.col("room") >= F.col("size") * likeness.threshold).join(_parities(held), "node")
+
+
+def _pairs_by_rare_shingles(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs of a `node` and a smaller `other`, with their groups, which include every link between two groups.
+
+    A pair is passed over at a shingle if it shares the previous one too. Variants of one text that all just miss the
+    threshold have room for each other, but their parities tell them apart.
+    """
 
+    def fits(in_all: str, in_any: str) -> Column:
+        """Whether a link is possible with a bag whose parity has the bits of `in_all` and none beyond `in_any`."""
+        bits = (f"bit_count(({in_all}[{i}] & ~parity[{i}]) | (parity[{i}] & ~{in_any}[{i}]))" for i in _PARITY_WORDS)
+        return (
+            F.expr("other_size <= least(size, room) AND size <= other_room AND (other_size < size OR other < node)")
+            & F.expr("(previous = other_previous) IS NOT TRUE")
+            & (F.expr(" + ".join(bits)) <= likeness.most_differences(F.col("size")))
+        )
+
+    renamed = (f"{name} AS other_{name}" for name in ("group", "size", "room", "previous", "parity"))
+    smaller = prefixes.where("room >= size").selectExpr("shingle", "node AS other", *renamed)
     # Whole groups are tried before their members, so the members of one group never meet.
     groups = smaller.groupBy("shingle", "other_group").agg(
-        F.min("other_size").alias("other_size"), F.max("other_room").alias("other_room")
+        F.min("other").alias("other"),
+        F.min("other_size").alias("other_size"),
+        F.max("other_room").alias("other_room"),
+        _if_unanimous("other_previous").alias("other_previous"),
+        F.array(*(F.bit_and(F.col("other_parity")[i]) for i in _PARITY_WORDS)).alias("in_all"),
+        F.array(*(F.bit_or(F.col("other_parity")[i]) for i in _PARITY_WORDS)).alias("in_any"),
     )
-    fits = "other_size <= least(size, room) AND size <= other_room"
-    promising = join_summary(larger, groups, ["shingle"]).where(f"group != other_group AND {fits}")
-    pairs = promising.drop("other_size", "other_room").join(smaller, ["shingle", "other_group"]).where(fits)
-    n_differing = F.expr(" + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS)))
-    most_overlap = (F.col("size") + F.col("other_size") - n_differing) / 2
-    close = pairs.where(F.col("other_size") <= likeness.largest_partner(most_overlap, F.col("size")))
-    return close.where("other_size < size OR other < node").select("node", "group", "other", "other_group").distinct()
+    tried = join_summary(prefixes, groups, ["shingle"]).where("group != other_group")
+    promising = tried.where(fits("in_all", "in_any")).select(*prefixes.columns, "other_group")
+    close = promising.join(smaller, ["shingle", "other_group"]).where(fits("other_parity", "other_parity"))
+    return close.select("node", "group", "other", "other_group").distinct()
+
+
+def _if_unanimous(name: str) -> Column:
+    """Aggregate: the value that all rows have, or else null."""
+    return F.when((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)), F.min(name))
 
 
 def _parities(held: DataFrame) -> DataFrame:
@@ -216,8 +245,6 @@ def _parities(held: DataFrame) -> DataFrame:
 
     Two bags differ in at least as many shingles as their bitmaps do in bits.
     """
-    flips = (
-        F.expr(f"bit_xor(IF(pmod(shiftright(shingle, 6), {_PARITY_WORDS}) = {i}, shiftleft(1L, int(shingle & 63)), 0))")
-        for i in range(_PARITY_WORDS)
-    )
+    word, bit = f"pmod(shiftright(shingle, 6), {len(_PARITY_WORDS)})", "shiftleft(1L, int(shingle & 63))"
+    flips = (F.expr(f"bit_xor(IF({word} = {i}, {bit}, 0))") for i in _PARITY_WORDS)
     return held.groupBy("node").agg(F.array(*flips).alias("parity"))
