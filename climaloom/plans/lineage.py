@@ -46,3 +46,8 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of steps whose results are stored. It only notices them in a collection."""
+    spark._jvm.System.gc()
