@@ -27,7 +27,7 @@ from climaloom.llm.bag_minhash import Bags, band_buckets
 from climaloom.llm.batches import as_lists, from_text
 from climaloom.llm.columns import keyed_rows, row_key, with_fields
 from climaloom.plans.components import connected_components
-from climaloom.plans.lineage import scratch_table
+from climaloom.plans.lineage import release_shuffles, scratch_table
 from climaloom.plans.shaping import join_summary, with_keys_in
 
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
@@ -98,8 +98,10 @@ def _members(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     colliding = scratch_table(_with_centres(scratch_table(_colliding(nodes))))
     bags = scratch_table(_bags(texts, nodes.join(colliding, "node", "left_semi"), likeness))
+    release_shuffles(docs.sparkSession)
     groups = _roots(_verified(colliding.select("node", "other").where("node != other"), bags, likeness))
     prefixes = scratch_table(_prefixes(_unsettled(_grouped(colliding, groups)).join(bags, "node"), likeness))
+    release_shuffles(docs.sparkSession)
     bridges = _verified(_pairs_by_rare_shingles(prefixes, likeness), bags, likeness)
     joined = connected_components(bridges.selectExpr("group AS node", "other_group AS other"))
 
