@@ -9,6 +9,7 @@ Contractions", 2018).
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,24 +17,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climaloom.plans.lineage import checkpoint
+from climaloom.plans.lineage import scratch_table
 from climaloom.plans.shaping import join_summary
 
 # Arrow batches that a task contracts at a time; this bounds its memory, whatever the size of its partition.
 _BATCHES_AT_A_TIME = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Turn undirected edges (`node`, `other`) into rows (`node`, `component`), the latter being any one member."""
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+    """Turn undirected edges (`node`, `other`) into rows (`node`, `component`), the latter being any one member.
+
+    The fuller the tasks, the less they leave to disagree on, so each is given about `edges_per_task`.
+    """
     passes = []
     for seed in itertools.count():
-        votes = checkpoint(_contract(edges, seed))
-        chosen = votes.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(chosen)
-        disputes = join_summary(votes, chosen, ["node"]).where("root != component")
-        edges = checkpoint(disputes.selectExpr("root AS node", "component AS other").distinct())
-        if edges.isEmpty():
+        edges = scratch_table(edges.select("node", "other"))
+        n_tasks = math.ceil(edges.count() / edges_per_task)
+        if passes and not n_tasks:
             break
+        # A node gets one vote per contraction, not one per edge, so even a hub has few.
+        votes = _contract(edges, max(n_tasks, 1), seed).groupBy("node")
+        roots = scratch_table(votes.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")))
+        passes.append(roots.drop("roots"))
+        edges = roots.selectExpr("explode(roots) AS node", "component AS other").where("node != other").distinct()
 
     labels = passes.pop()
     for finer in reversed(passes):
@@ -55,7 +61,7 @@ def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return root
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     """Rows (`node`, `root`): each node with the representative it was given by each task that saw it."""
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,4 +76,5 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
     node_type = edges.schema["node"].dataType.simpleString()
     # Unlike a repartition, a rebalance may split the edges of a hub among tasks.
-    return both_ways.hint("rebalance", "node").mapInPandas(contract, f"node {node_type}, root {node_type}")
+    by_node = both_ways.hint("rebalance", "node").coalesce(n_tasks)
+    return by_node.mapInPandas(contract, f"node {node_type}, root {node_type}")

@@ -24,12 +24,13 @@ def many_tasks(configure):
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("edges_per_task", [1, 500, 1_000_000])
+def test_components_of_a_long_chain_a_hub_and_loners(spark, edges_per_task):
     names = random.Random(5).sample(range(10**6), 3020)
     chain, hub, loners = names[:2000], names[2000:3000], names[3000:]
     edges = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub), *zip(loners, loners)]
-    groups = defaultdict(list)
-    for node, component in rows(connected_components(spark.createDataFrame(edges, "node bigint, other bigint"))):
+    graph, groups = spark.createDataFrame(edges, "node bigint, other bigint"), defaultdict(list)
+    for node, component in rows(connected_components(graph, edges_per_task)):
         groups[component].append(node)
     assert sorted(groups.values()) == sorted([sorted(chain), sorted(hub), *([node] for node in loners)])
 
