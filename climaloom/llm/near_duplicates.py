@@ -80,7 +80,15 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class, unchanged: that with the lowest id, a null id coming last."""
     staying = _classes(_members(docs, likeness)).select("first.row_key")
-    return with_keys_in(keyed_rows(docs), staying, ["row_key"]).dropDuplicates(["row_key"]).select("row.*")
+    return _once_each(keyed_rows(docs), staying).select("row.*")
+
+
+def _once_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join one of the rows to each wanted `row_key`.
+
+    Each task drops its own repeats first. That leaves no hot key, so the join can reuse the one shuffle of the texts.
+    """
+    return rows.dropDuplicates(["row_key"]).join(wanted, "row_key")
 
 
 def _classes(members: DataFrame) -> DataFrame:
@@ -140,7 +148,7 @@ def _bags(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
         bags = Bags.of(chunk, likeness.shingle_words)
         return {"bag": as_lists(bags.occurrences(), bags.offsets)}
 
-    chosen = texts.join(wanted, "row_key").select("node", "text").dropDuplicates(["node"])
+    chosen = _once_each(texts, wanted).select("node", "text")
     return with_fields(chosen, from_text(occurrences, "bag array<bigint>")).drop("text")
 
 
