@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     edited,
     frame,
     given,
+    plan_of,
     prose,
     shingles_of,
     weighted_jaccard,
@@ -89,6 +90,15 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert bag_of_rows(kept) == bag_of_rows(with_clutter(frame(spark, staying), "first", "bag"))
 
 
+def test_texts_are_shuffled_once_to_drop_rows_even_if_one_row_is_most_of_the_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    staying = [(number, prose(number, 30)) for number in range(3)]
+    kept = drop_near_duplicates(frame(spark, staying + staying[:1] * 3000))
+    # One shuffle is that of the texts, the other that of the keys that stay.
+    assert plan_of(kept).count("Exchange hashpartitioning(row_key") == 2
+    assert bag_of_rows(kept) == Counter(staying)
+
+
 def test_bands_follow_from_the_miss_rate():
     for likeness in (Likeness(), Likeness(threshold=0.6, slots_per_band=3), Likeness(threshold=1)):
         assert (1 - likeness.threshold**likeness.slots_per_band) ** likeness.n_bands <= likeness.miss_rate
