@@ -18,10 +18,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def row_key(id_column: str = "doc_id") -> Column:
+def digest(value: Column) -> Column:
+    """16 bytes that stand for a text or a list of numbers as the key of a join."""
+    return F.unhex(F.substring(F.sha2(value.cast("string"), 256), 1, 32))
+
+
+def row_key() -> Column:
     """16 bytes that name a row by its id and text. Unlike the id, they are never null and never mean two texts."""
-    named = F.concat_ws(":", F.coalesce(F.col(id_column).cast("string"), F.lit("")), "text")
-    return F.unhex(F.substring(F.sha2(named, 256), 1, 32))
+    return digest(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

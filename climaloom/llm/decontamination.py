@@ -4,6 +4,9 @@ A seed is a run of `min_match` words. The corpus is read once, and a Bloom filte
 document to an excerpt: the stretches that may also be in an item. Excerpts are joined to items on their seeds, and
 each promising pair is tiled. A document leaks an item if the tiles cover `min_coverage` of the item's words.
 
+Equal excerpts are searched as one, and so are items of the same words. So a passage that a third of the corpus quotes,
+or an item that the benchmark repeats, is tiled once and not once for each pair of copies.
+
 Only the filter goes to every task, and its size is bounded, so the benchmark may be as large as the corpus.
 """
 
@@ -21,11 +24,11 @@ from pyspark.sql.types import DataType
 
 from climaloom.llm.batches import as_lists, from_text
 from climaloom.llm.bloom import BloomFilter
-from climaloom.llm.columns import keyed_rows, row_key, with_fields
+from climaloom.llm.columns import digest, keyed_rows, row_key, with_fields
 from climaloom.llm.tiling import greedy_tiles
 from climaloom.llm.words import split_words
 from climaloom.plans.lineage import scratch_table
-from climaloom.plans.shaping import join_summary
+from climaloom.plans.shaping import join_summary, with_keys_in
 
 _BITS_PER_SEED = 64
 _GAP = np.uint64(0)
@@ -53,7 +56,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> Da
     The benchmark has an `item_id` and a `text`. The spans are the tiles in the order of the document, each with its
     `start` and `end` there, in code points from 0, and the `item_word` at which it starts in the item.
     """
-    return _search(docs, benchmark, leak)[1].drop("row_key")
+    search = _Search.of(docs, benchmark, leak)
+    quoting = search.excerpts.where("is_suspect").dropDuplicates(["row_key"])
+    leaks = search.leaks.drop("item_id")
+    pairs = quoting.join(leaks, "excerpt_key").join(search.items.select("item_key", "item_id"), "item_key")
+    return pairs.selectExpr(
+        "doc_id",
+        "item_id",
+        "coverage",
+        "longest_tile",
+        """sort_array(transform(tiles, tile -> named_struct(
+            'start', starts[tile.in_excerpt], 'end', ends[tile.in_excerpt + tile.n_words - 1], 'item_word', tile.in_item
+        ))) AS spans""",
+    )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
@@ -62,37 +77,58 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
     The last two describe the most fully leaked item, the lowest id among equals; they are null for a clean document.
     With an empty benchmark, or without words, a document is clean.
     """
-    excerpts, leaks = _search(docs, benchmark, leak)
-    worst = leaks.groupBy("row_key").agg(
-        F.count("*").alias("n_items"),
-        F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
+    search = _Search.of(docs, benchmark, leak)
+    worst = search.leaks.groupBy("excerpt_key").agg(
+        F.sum("n_copies").alias("n_items"),
+        F.min_by("item_id", F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id")).alias("item_id"),
         F.max("coverage").alias("coverage"),
     )
-    return join_summary(excerpts, worst, ["row_key"], "left").selectExpr(
+    judged = join_summary(search.excerpts.where("is_suspect"), worst, ["excerpt_key"], "left")
+    return judged.unionByName(search.excerpts.where("NOT is_suspect"), allowMissingColumns=True).selectExpr(
         "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "item_id", "coverage"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows that leak no item, unchanged."""
-    leaking = scratch_table(_search(docs, benchmark, leak)[1].select("row_key").distinct())
+    search = _Search.of(docs, benchmark, leak)
+    quoting = with_keys_in(search.excerpts.where("is_suspect"), search.leaks, ["excerpt_key"])
+    leaking = scratch_table(quoting.select("row_key").distinct())
     return keyed_rows(docs).join(leaking, "row_key", "left_anti").select("row.*")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> tuple[DataFrame, DataFrame]:
-    """The excerpt of every row, and the leaks."""
-    items = scratch_table(_items(benchmark, leak.min_match))
-    bloom = BloomFilter.of(items.select(F.explode("seeds")), _BITS_PER_SEED)
-    excerpts = scratch_table(_excerpts(docs, bloom, leak.min_match))
-    suspects = excerpts.where("size(seeds) > 0").dropDuplicates(["row_key"])
-    pairs = _promising_pairs(suspects, items, leak)
-    tiled = _tiled(pairs.join(suspects.drop("seeds"), "row_key").join(items.drop("seeds"), "item_key"), leak.min_match)
-    is_leak = (F.col("coverage") >= leak.min_coverage) | (F.col("longest_tile") >= leak.long_match)
-    return excerpts, tiled.where(is_leak)
+@dataclass(frozen=True)
+class _Search:
+    """The excerpt of every row, every distinct item, and the leaks between an `excerpt_key` and an `item_key`.
+
+    A leak stands for `n_copies` items, of which it names the lowest `item_id`.
+    """
+
+    excerpts: DataFrame
+    items: DataFrame
+    leaks: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, benchmark: DataFrame, leak: Leak) -> _Search:
+        items = scratch_table(_items(benchmark, leak.min_match))
+        wordings = items.groupBy("item_key").agg(
+            F.min("item_id").alias("item_id"),
+            F.count("*").alias("n_copies"),
+            *(F.first(name).alias(name) for name in ("item_words", "seeds")),
+        )
+        wordings = scratch_table(wordings)
+        bloom = BloomFilter.of(wordings.select(F.explode("seeds")), _BITS_PER_SEED)
+        excerpts = scratch_table(_excerpts(docs, bloom, leak.min_match))
+        suspects = excerpts.where("is_suspect").select("excerpt_key", "seeds", "words").dropDuplicates(["excerpt_key"])
+
+        pairs = _promising_pairs(suspects, wordings, leak)
+        both = pairs.join(suspects.drop("seeds"), "excerpt_key").join(wordings.drop("seeds"), "item_key")
+        is_leak = (F.col("coverage") >= leak.min_coverage) | (F.col("longest_tile") >= leak.long_match)
+        return cls(excerpts, items, _tiled(both, leak.min_match).where(is_leak))
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    """Each distinct item with its `item_words` and its `seeds`, both in order."""
+    """Each distinct item with its `item_words` and its `seeds`, both in order, and their digest `item_key`."""
 
     def split(texts: pa.Array) -> dict:
         words = split_words(texts)
@@ -102,14 +138,16 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
             "seeds": as_lists(seeds, np.searchsorted(first, words.offsets)),
         }
 
-    items = benchmark.select(row_key("item_id").alias("item_key"), "item_id", "text").distinct()
-    return with_fields(items, from_text(split, "item_words array<bigint>, seeds array<bigint>")).drop("text")
+    texts = benchmark.select("item_id", "text").distinct()
+    items = with_fields(texts, from_text(split, "item_words array<bigint>, seeds array<bigint>")).drop("text")
+    return items.withColumn("item_key", digest(F.col("item_words")))
 
 
 def _excerpts(docs: DataFrame, bloom: BloomFilter, min_match: int) -> DataFrame:
     """The `seeds` of each row that pass the filter, and the `words` they cover with their `starts` and `ends`.
 
-    A tile consists of such seeds, so tiling the excerpt gives the same as tiling the whole text.
+    A tile consists of such seeds, so tiling the excerpt gives the same as tiling the whole text. A row with any
+    `is_suspect`, and rows with the same words have the same `excerpt_key`.
     """
 
     def excerpt(texts: pa.Array) -> dict:
@@ -129,11 +167,12 @@ def _excerpts(docs: DataFrame, bloom: BloomFilter, min_match: int) -> DataFrame:
 
     schema = "seeds array<bigint>, words array<bigint>, starts array<bigint>, ends array<bigint>"
     texts = docs.select(row_key().alias("row_key"), "doc_id", "text")
-    return with_fields(texts, from_text(excerpt, schema)).drop("text")
+    excerpts = with_fields(texts, from_text(excerpt, schema)).drop("text")
+    return excerpts.withColumns({"is_suspect": F.size("seeds") > 0, "excerpt_key": digest(F.col("words"))})
 
 
 def _promising_pairs(suspects: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
-    """Rows (`row_key`, `item_key`) for the pairs that share enough seeds to be a leak.
+    """Rows (`excerpt_key`, `item_key`) for the pairs that share enough seeds to be a leak.
 
     Joining on stock wording would pair every document that has it with every item. So an item's stock seeds are taken
     as matched without a join, unless they alone could make a leak. No leak is lost that way.
@@ -157,15 +196,15 @@ def _promising_pairs(suspects: DataFrame, items: DataFrame, leak: Leak) -> DataF
         F.when(needs_own, F.col("n_stock_words")).otherwise(0).alias("n_granted"),
         F.explode(F.when(needs_own, F.col("own_seeds")).otherwise(F.col("all_seeds"))).alias("seed"),
     )
-    found = suspects.select("row_key", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = found.join(index, "seed").groupBy("row_key", "item_key", "n_words", "n_granted").count()
+    found = suspects.select("excerpt_key", F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = found.join(index, "seed").groupBy("excerpt_key", "item_key", "n_words", "n_granted").count()
     at_most = F.col("n_granted") + F.col("count") * leak.min_match
     may_leak = (at_most / F.col("n_words") >= leak.min_coverage) | (at_most >= leak.long_match)
-    return shared.where(may_leak).select("row_key", "item_key")
+    return shared.where(may_leak).select("excerpt_key", "item_key")
 
 
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
-    """Each pair of an excerpt and an item with its `coverage`, `longest_tile` and `spans`."""
+    """In place of the words of an excerpt and an item, their `tiles`, `coverage` and `longest_tile`."""
     tiles_type = DataType.fromDDL("array<struct<in_item: int, in_excerpt: int, n_words: int>>")
     arrow_type = to_arrow_type(tiles_type)
 
@@ -179,12 +218,8 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
 
     # Marked this way, the tiling isn't copied into the filters on its result.
     return pairs.withColumn("tiles", tile.asNondeterministic()("item_words", "words")).selectExpr(
-        "row_key",
-        "doc_id",
-        "item_id",
+        *pairs.drop("item_words", "words").columns,
+        "tiles",
         "aggregate(tiles, 0, (total, tile) -> total + tile.n_words) / size(item_words) AS coverage",
         "array_max(tiles.n_words) AS longest_tile",
-        """sort_array(transform(tiles, tile -> named_struct(
-            'start', starts[tile.in_excerpt], 'end', ends[tile.in_excerpt + tile.n_words - 1], 'item_word', tile.in_item
-        ))) AS spans""",
     )

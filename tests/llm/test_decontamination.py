@@ -3,6 +3,7 @@ from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
+from climaloom.llm import decontamination
 from climaloom.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from climaloom.llm.queries import benchmark_contamination
 from climaloom.llm.tiling import greedy_tiles
@@ -97,6 +98,25 @@ def test_a_long_run_from_a_long_item_leaks_unless_it_is_stock_wording(spark):
     assert leaks.drop("spans").collect() == [(0, 3, 13 / 200, 13)]
 
 
+def test_copies_of_a_passage_and_of_an_item_are_not_tiled_pair_by_pair(spark, monkeypatch):
+    n_tilings = spark.sparkContext.accumulator(0)
+
+    def counted_tiles(*arguments):
+        n_tilings.add(1)
+        return greedy_tiles(*arguments)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", counted_tiles)
+    item = prose(1000, 20)
+    texts = [f"{prose(number, 1 + number % 7)} {item} {prose(500 + number, 5)}" for number in range(300)]
+    docs, items = documents(spark, texts), benchmark(spark, enumerate([item, item.upper()] * 25, 3))
+    assert bag_of_rows(flag_contaminated(docs, items).drop("doc_id")) == {(True, 50, 3, 1.0): 300}
+    assert n_tilings.value == 1
+
+    leaks = find_leaks(docs, items.where("item_id < 5")).collect()
+    assert len({(leak.doc_id, leak.item_id) for leak in leaks}) == len(leaks) == 600
+    assert {texts[leak.doc_id][span.start : span.end] for leak in leaks for span in leak.spans} == {item}
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     items = benchmark(spark, [(2, item), (2, item), (7, item), (None, f"{item} more"), (3, None), (4, ""), (5, "a")])
