@@ -51,16 +51,21 @@ def stream_station_files(spark: SparkSession, pattern: str, files_per_batch: int
     """`read_station_files` as a stream that picks up files as they land in one folder.
 
     A stream takes a name that starts with `_` or `.` for a file that is still being written. Rather than leave one
-    out in silence, it refuses to start while the folder has any.
+    out in silence, it refuses to start while the folder has any, and fails at its next batch if one lands later.
+    Once the file is renamed, the stream can be started again and loses nothing.
     """
     folder, name_pattern = posixpath.dirname(pattern) or ".", posixpath.basename(pattern)
-    if hidden := list_station_files(spark, folder, name_pattern).where("file_name RLIKE '^[._]'").head():
-        raise ValueError(f"A stream would never read {folder}/{hidden.file_name}; give the file another name")
+    hidden = list_station_files(spark, folder, name_pattern).where("file_name RLIKE '^[._]'")
+    refusal = F.format_string("A stream would never read %s/%s; give the file another name", F.lit(folder), "file_name")
+    if refused := hidden.select(refusal).head():
+        raise ValueError(refused[0])
     reader = spark.readStream.options(pathGlobFilter=name_pattern, maxFilesPerTrigger=files_per_batch)
     landed = reader.load(folder, "binaryFile", _FOUND_FILES).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "length AS size_bytes"
     )
-    return read_listed_files(landed, folder)
+    # A batch evaluates the static side of a join anew. This one removes nothing: it is empty or it fails.
+    guard = hidden.where(F.raise_error(refusal).isNull())
+    return read_listed_files(landed.join(F.broadcast(guard), "file_name", "left_anti"), folder)
 
 
 def read_listed_files(files: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import gzip
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from climaloom.sources import station_files, text_blocks
 from climaloom.sources.filesystem import Stores
@@ -13,6 +13,7 @@ from climaloom.sources.station_files import (
     stream_station_files,
     write_station_files,
 )
+from climaloom.streaming.lines import ObservationIngest
 from tests.builders import files_in, line, rows, table
 from tests.datasets import Dataset, write_tables
 from tests.faults import lose_writing_tasks
@@ -107,6 +108,19 @@ def test_a_stream_refuses_a_folder_with_files_it_cannot_see(spark, tmp_path):
         stream_station_files(spark, f"{tmp_path}/*.dly", 1)
 
 
+def test_a_stream_fails_on_an_unseen_file_that_lands_later_and_reads_it_once_renamed(spark, tmp_path):
+    folder = tmp_path / "daily"
+    folder.mkdir()
+    job = ObservationIngest(spark, str(tmp_path / "out"))
+    feed = stream_station_files(spark, f"{folder}/*.dly", 10)
+    (folder / "a.dly").write_text("XA000000001200001TMAX  100")
+    (folder / "_b.dly").write_text("XA000000002200001TMAX  200")
+    with pytest.raises(StreamingQueryException, match="never read .*_b.dly"):
+        job.catch_up(feed)
+    (folder / "_b.dly").rename(folder / "b.dly")
+    assert sorted(row.temperature for row in job.catch_up(feed).collect()) == [10, 20]
+
+
 def test_tasks_get_the_object_store_settings_of_the_session(spark):
     # The endpoint and the credentials are made up for the test, and nothing is contacted.
     session = spark.newSession()
