@@ -2,10 +2,16 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns they were given, whatever their names. An empty table stays empty.
+
+As a program, `corpus_pipeline.py DATA OUTPUT` keeps the table of every stage and can go on after a crash.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +22,10 @@ from climaloom.llm.near_duplicates import drop_near_duplicates
 from climaloom.llm.piece_model import PieceModel
 from climaloom.llm.pieces import encode
 from climaloom.llm.queries import tokenizer_path
+from climaloom.llm.stages import write_stages
 from climaloom.llm.tables import read_table
 from climaloom.plans.lineage import scratch_table
+from climaloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +79,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that haven't finished yet, and log where each one's table is and how many rows it kept."""
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; name it again to resume a run")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("climaloom").setLevel(logging.INFO)
+    write_stages(build_session(args.master), STAGES, args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
