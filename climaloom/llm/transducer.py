@@ -7,6 +7,7 @@ prices each piece in the tropical semiring, where weights add along a path and t
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import re
@@ -29,6 +30,10 @@ _START, _FOREIGN = range(2)
 _SPECIAL_SYMBOLS = ("", "\ud800")
 
 _WEIGHT_CACHE_BITS = 21
+_PAIR_SLOTS = 1 << 20
+
+# A step on arrays costs as much as about this many steps on single numbers.
+_FEW_SEGMENTS = 16
 
 
 class Normaliser:
@@ -140,6 +145,14 @@ class Lexicon:
         self._n_shorter = np.array(list(map(len, shorter)))
         self._first_shorter = offsets_of(self._n_shorter)
 
+        pairs = {left + right for piece in pieces for left, right in itertools.pairwise(piece)}
+        self._is_apart = np.ones(_PAIR_SLOTS, bool)
+        self._is_apart[_pair_slots(code_points("".join(pairs)))[::2]] = False
+
+    def separates(self, characters: np.ndarray) -> np.ndarray:
+        """For each two neighbours, whether it is certain that no piece holds both."""
+        return self._is_apart.take(_pair_slots(characters))
+
     def longest_endings(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each character, the longest symbol that ends with it and lies within its segment."""
         longest = np.full(len(characters), _FOREIGN, np.int32)
@@ -160,6 +173,15 @@ class Lexicon:
         owner, rank = expand(self._n_shorter[longest])
         return owner, self._shorter[self._first_shorter[longest][owner] + rank]
 
+    def endings(self, longest: int) -> list[int]:
+        """`arcs_into` for a single symbol."""
+        return self._shorter[self._first_shorter[longest] : self._first_shorter[longest + 1]].tolist()
+
+
+def _pair_slots(characters: np.ndarray) -> np.ndarray:
+    """A hash of each two neighbours, which tells all pairs of Latin characters apart."""
+    return (characters[:-1] * 1031 + characters[1:]) & (_PAIR_SLOTS - 1)
+
 
 class Transducer:
     """The three machines together. Arcs between pieces are weighed when a path first reaches them."""
@@ -170,7 +192,6 @@ class Transducer:
         self._normalise = Normaliser(model)
         self._lexicon = Lexicon(list(ids))
         self._weighting = MergeOrder(scores) if model.algorithm == BPE else Likelihood(scores)
-        self._spans_words = any(SPACE in text.lstrip(SPACE) for text in ids)
         self._cache: tuple[np.ndarray, np.ndarray] | None = None
 
         (self._unknown,) = model.ids(UNKNOWN).values()
@@ -180,14 +201,13 @@ class Transducer:
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids along the shortest path for each text.
 
-        Every path passes the places that no piece can span, such as the starts of words. So the texts are cut there,
-        and each distinct segment is composed with the transducer once.
+        Every path passes the places that no piece can span: the starts of words, and most places in scripts without
+        spaces. So the texts are cut there, and each distinct segment is composed with the transducer once.
         """
         normalised = list(map(self._normalise, texts))
         characters, borders = code_points("".join(normalised)), offsets_of(list(map(len, normalised)))
         is_cut = np.zeros(len(characters) + 1, bool)
-        if not self._spans_words:
-            is_cut[1:-1] = (characters[1:] == ord(SPACE)) & (characters[:-1] != ord(SPACE))
+        is_cut[1:-1] = self._lexicon.separates(characters)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -196,7 +216,8 @@ class Transducer:
         sizes = pc.binary_length(segments.dictionary).to_numpy() // characters.itemsize
         distinct, offsets = np.frombuffer(joined_bytes(segments.dictionary), np.uint32), offsets_of(sizes)
         paths = self._outputs_along(distinct, offsets, self._shortest_paths(distinct, offsets)).take(segments.indices)
-        return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, borders)), paths.values)
+        encoded = pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, borders)), paths.values)
+        return encoded if len(self._byte_outputs) else self._merge_unknown(encoded)
 
     def _shortest_paths(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each character, the last symbol on the lightest path that ends with it. All segments advance abreast.
@@ -208,7 +229,7 @@ class Transducer:
         # The entry after the last stands for the start of every segment.
         distance, arrived_by = np.zeros(len(characters) + 1), np.full(len(characters) + 1, _START)
         place, end, n_read = offsets[:-1], offsets[1:], 1
-        while len(place):
+        while len(place) > _FEW_SEGMENTS:
             owner, symbol = self._lexicon.arcs_into(longest[place])
             length = self._lexicon.lengths[symbol]
             origin = np.where(length < n_read, place[owner] - length, -1)
@@ -219,8 +240,22 @@ class Transducer:
             distance[place], arrived_by[place] = lightest, symbol[winners[np.diff(owner[winners], prepend=-1) > 0]]
             going = place + 1 < end
             place, end, n_read = place[going] + 1, end[going], n_read + 1
+        for segment in map(slice, place - (n_read - 1), end):
+            self._finish_alone(longest[segment].data, distance[segment].data, arrived_by[segment].data, n_read - 1)
         return arrived_by
 
+    def _finish_alone(self, longest: memoryview, distance: memoryview, arrived_by: memoryview, n_done: int) -> None:
+        """The same search for the rest of one segment, so that a very long word doesn't hold up its task."""
+        names, endings = self._lexicon.symbols, functools.cache(self._lexicon.endings)
+        weight = functools.lru_cache(1 << 16)(self._weighting.weight)
+        for place in range(n_done, len(longest)):
+            arcs = []
+            for symbol in endings(longest[place]):
+                origin = place - len(names[symbol])
+                before, previous = (distance[origin], arrived_by[origin]) if origin >= 0 else (0.0, _START)
+                arcs.append((before + weight(names[previous], names[symbol]), origin, symbol))
+            distance[place], _, arrived_by[place] = min(arcs)
+
     def _weights(self, previous: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """The weights of arcs, from a cache of fixed size in which each arc has one possible slot."""
         self._cache = self._cache or (np.zeros(1 << _WEIGHT_CACHE_BITS, np.int64), np.zeros(1 << _WEIGHT_CACHE_BITS))
@@ -246,16 +281,20 @@ class Transducer:
 
         ends = np.flatnonzero(is_on_path)
         ids, firsts = self._outputs[arrived_by[ends]], np.searchsorted(ends, offsets)
+        if not len(self._byte_outputs):
+            return as_lists(ids, firsts)
         falls_back, n_ids = ids == self._unknown, np.ones(len(ids), np.int64)
-        if len(self._byte_outputs):
-            foreign = characters[ends[falls_back]]
-            n_ids[falls_back] += np.searchsorted([0x80, 0x800, 0x10000], foreign, "right")
-            ids = np.repeat(ids, n_ids)
-            utf8 = np.frombuffer(foreign.tobytes().decode("utf-32-le").encode(), np.uint8)
-            ids[ids == self._unknown] = self._byte_outputs[utf8]
-        else:
-            # A run of unknown characters makes one unknown piece.
-            n_ids[1:] -= falls_back[1:] & falls_back[:-1]
-            n_ids[firsts[:-1]] = 1
-            ids = np.repeat(ids, n_ids)
+        foreign = characters[ends[falls_back]]
+        n_ids[falls_back] += np.searchsorted([0x80, 0x800, 0x10000], foreign, "right")
+        ids = np.repeat(ids, n_ids)
+        utf8 = np.frombuffer(foreign.tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids[ids == self._unknown] = self._byte_outputs[utf8]
         return as_lists(ids, offsets_of(n_ids)[firsts])
+
+    def _merge_unknown(self, encoded: pa.ListArray) -> pa.ListArray:
+        """Without byte fallback, a run of unknown characters makes one unknown piece."""
+        ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        stays = np.ones(len(ids) + 1, bool)
+        stays[1:-1] = (ids[1:] != self._unknown) | (ids[:-1] != self._unknown)
+        stays[offsets] = True
+        return as_lists(ids[stays[:-1]], offsets_of(stays[:-1])[offsets])

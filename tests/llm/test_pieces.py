@@ -8,10 +8,11 @@ from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
+from climaloom.llm.batches import code_points
 from climaloom.llm.piece_model import PieceModel
 from climaloom.llm.pieces import decode, encode
 from climaloom.llm.queries import sentencepiece_ids, tokenizer_path
-from climaloom.llm.transducer import Transducer
+from climaloom.llm.transducer import Lexicon, Transducer
 from tests.llm.corpus import ODD_TEXTS, column, data_folder, documents, frame, given, plan_of, with_clutter
 from tests.llm.model_files import model_file
 
@@ -58,6 +59,19 @@ def test_made_up_models_with_pieces_across_words(tmp_path, algorithm, byte_fallb
     assert_encodes_alike(path, ("".join(rng.choices("aabbcc é", k=rng.randint(0, 30))) for _ in range(300)))
 
 
+@pytest.mark.parametrize("alphabet", ["x", "acgt", "= ", "日本語のテキスト、。", "ABab01+/", "🦜"])
+@pytest.mark.parametrize("sizes", [[50_000], range(0, 400, 5)])
+def test_long_runs_without_spaces_alone_and_among_others(transducer, library, alphabet, sizes):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(alphabet, k=size)) for size in sizes]
+    assert transducer.encode(texts).to_pylist() == library.encode(texts)
+
+
+def test_texts_are_cut_wherever_no_piece_holds_both_neighbours():
+    separated = Lexicon(["▁ab", "日本", "b"]).separates(code_points("▁ab▁日本語ba"))
+    assert separated.tolist() == [False, False, True, True, False, True, True, True]
+
+
 def test_stored_normalisation_rules_are_compiled(tmp_path):
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     path = model_file(tmp_path, {"▁": -1, "é": -1, "f": -2, "i": -2, "fi": -3}, "unigram", True, True, rules)
