@@ -35,6 +35,9 @@ _TOLERANCE = 1e-6
 
 _PARITY_WORDS = range(8)
 
+# A shingle in the prefixes of more nodes than this is shared among tasks. No result depends on it.
+_NODES_PER_PART = 10_000
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -239,12 +242,24 @@ def _pairs_by_rare_shingles(prefixes: DataFrame, likeness: Likeness) -> DataFram
         F.array(*(F.bit_and(F.col("other_parity")[i]) for i in _PARITY_WORDS)).alias("in_all"),
         F.array(*(F.bit_or(F.col("other_parity")[i]) for i in _PARITY_WORDS)).alias("in_any"),
     )
-    tried = join_summary(prefixes, groups, ["shingle"]).where("group != other_group")
+    tried = _with_groups(prefixes, groups).where("group != other_group")
     promising = tried.where(fits("in_all", "in_any")).select(*prefixes.columns, "other_group")
     close = promising.join(smaller, ["shingle", "other_group"]).where(fits("other_parity", "other_parity"))
     return close.select("node", "group", "other", "other_group").distinct()
 
 
+def _with_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join on the shingle. The nodes of a crowded one are dealt into parts, each of which meets all its groups.
+
+    Adaptive execution wouldn't split such a shingle, whose rows are few for the comparisons they cause.
+    """
+    parts = prefixes.groupBy("shingle").agg(F.ceil(F.count("*") / _NODES_PER_PART).alias("n_parts"))
+    crowded, n_parts = scratch_table(parts.where("n_parts > 1")), F.coalesce("n_parts", F.lit(1))
+    dealt = prefixes.join(crowded, "shingle", "left").withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
+    copied = groups.join(crowded, "shingle", "left").withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return join_summary(dealt.drop("n_parts"), copied.drop("n_parts"), ["shingle", "part"])
+
+
 def _if_unanimous(name: str) -> Column:
     """Aggregate: the value that all rows have, or else null."""
     return F.when((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)), F.min(name))

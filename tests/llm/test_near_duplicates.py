@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from climaloom.llm import near_duplicates
 from climaloom.llm.bag_minhash import Bags
 from climaloom.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from climaloom.llm.queries import near_duplicate_classes
@@ -58,7 +59,9 @@ def test_signature_does_not_depend_on_the_other_texts_of_a_batch():
     assert np.array_equal(Bags.of(pa.array(texts), 5).signatures(64), alone)
 
 
-def test_no_link_is_lost_or_invented(spark):
+@pytest.mark.parametrize("nodes_per_part", [near_duplicates._NODES_PER_PART, 3])
+def test_no_link_is_lost_or_invented(spark, monkeypatch, nodes_per_part):
+    monkeypatch.setattr(near_duplicates, "_NODES_PER_PART", nodes_per_part)
     base, passage, drifting = prose(1, 200), prose(2, 120), prose(3, 700).split()
     texts = [
         *ODD_TEXTS,
