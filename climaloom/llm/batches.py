@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -29,6 +30,24 @@ def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Arra
         yield texts[start:end]
 
 
+def releasing_memory(batches: Iterator[Any]) -> Iterator[Any]:
+    """A task's batches, with freed memory given back to the system before each and after the last.
+
+    Python workers outlive their tasks, and would otherwise hold on to their peak for the rest of the application.
+    """
+
+    def release() -> None:
+        # The system pool shares its heap with NumPy.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    gc.collect()
+    for batch in batches:
+        release()
+        yield batch
+    release()
+
+
 def from_text(function: Callable[[pa.Array], dict], schema: str, chunk_bytes: int = _CHUNK_BYTES) -> Column:
     """A struct column computed from `text`. The function gets chunks without nulls and returns an array per field."""
     struct = StructType.fromDDL(schema)
@@ -36,7 +55,7 @@ def from_text(function: Callable[[pa.Array], dict], schema: str, chunk_bytes: in
 
     @F.arrow_udf(struct)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in (chunk for batch in batches for chunk in chunks(batch, chunk_bytes)):
+        for texts in (chunk for batch in releasing_memory(batches) for chunk in chunks(batch, chunk_bytes)):
             result = function(texts)
             yield pa.StructArray.from_arrays([pa.array(result[f.name], f.type) for f in fields], fields=fields)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climaloom.llm.batches import chunks, from_text, joined_bytes, offsets_of
+from climaloom.llm.batches import chunks, from_text, joined_bytes, offsets_of, releasing_memory
 from climaloom.llm.columns import valid_text, with_fields
 from climaloom.plans.lineage import scratch_table
 from climaloom.plans.ordering import numbered
@@ -161,7 +161,7 @@ def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:
     """Rows (`lang`, `depth`, `gram`, `n`). Tasks count the longest n-grams, and the shorter ones are sums of those."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for lang in pc.unique(batch["lang"]):
                 for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
                     grams, n = np.unique(_ngrams(texts, order)[0], return_counts=True)

@@ -17,8 +17,6 @@ from climaloom.llm.columns import with_fields
 from climaloom.llm.piece_model import CONTROL, SPACE, UNKNOWN, PieceModel
 from climaloom.llm.transducer import Transducer
 
-# Each distinct word of a chunk is searched once, so chunks are larger than usual.
-_CHUNK_BYTES = 2 << 20
 _LISTS_AT_A_TIME = 256
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -39,7 +37,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": round_trip}
 
     schema = "token_ids array<int>, n_tokens bigint, round_trip boolean"
-    return with_fields(docs, from_text(encode_chunk, schema, _CHUNK_BYTES))
+    return with_fields(docs, from_text(encode_chunk, schema))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
