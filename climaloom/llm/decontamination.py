@@ -7,6 +7,10 @@ each promising pair is tiled. A document leaks an item if the tiles cover `min_c
 Equal excerpts are searched as one, and so are items of the same words. So a passage that a third of the corpus quotes,
 or an item that the benchmark repeats, is tiled once and not once for each pair of copies.
 
+Stock wording would pair every document that has it with every item that has it, so it is searched apart. An item's
+stock wording is its passage. Excerpts are joined to the distinct passages on windows of `long_match` words, and one
+tiling of a passage holds for all its items that have no other seed in common with the excerpt.
+
 Only the filter goes to every task, and its size is bounded, so the benchmark may be as large as the corpus.
 """
 
@@ -17,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -28,10 +32,13 @@ from climaloom.llm.columns import digest, keyed_rows, row_key, with_fields
 from climaloom.llm.tiling import greedy_tiles
 from climaloom.llm.words import split_words
 from climaloom.plans.lineage import scratch_table
-from climaloom.plans.shaping import join_summary, with_keys_in
+from climaloom.plans.ordering import numbered
+from climaloom.plans.shaping import deal_out, join_summary, with_keys_in, without_keys_in
 
 _BITS_PER_SEED = 64
 _GAP = np.uint64(0)
+# Unlike an excerpt's gap, so that the two never match.
+_PASSAGE_GAP = 1
 
 # A seed that the benchmark repeats more often than this is stock wording, like "which of the following".
 _STOCK_REPEATS = 8
@@ -41,8 +48,8 @@ _STOCK_REPEATS = 8
 class Leak:
     """What counts as a leak. Case and punctuation don't matter, and an item shorter than `min_match` never leaks.
 
-    A single tile of `long_match` words is a leak at any coverage, which catches a paragraph of a long item. That rule
-    doesn't apply to a document that shares nothing with the item but the benchmark's stock wording.
+    A single tile of `long_match` words is a leak at any coverage, which catches a paragraph of a long item, however
+    many items share it.
     """
 
     min_match: int = 4
@@ -58,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> Da
     """
     search = _Search.of(docs, benchmark, leak)
     quoting = search.excerpts.where("is_suspect").dropDuplicates(["row_key"])
-    leaks = search.leaks.drop("item_id")
+    leaks = search.all_leaks().drop("item_id")
     pairs = quoting.join(leaks, "excerpt_key").join(search.items.select("item_key", "item_id"), "item_key")
     return pairs.selectExpr(
         "doc_id",
@@ -78,7 +85,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
     With an empty benchmark, or without words, a document is clean.
     """
     search = _Search.of(docs, benchmark, leak)
-    worst = search.leaks.groupBy("excerpt_key").agg(
+    worst = search.grouped_leaks().groupBy("excerpt_key").agg(
         F.sum("n_copies").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id")).alias("item_id"),
         F.max("coverage").alias("coverage"),
@@ -92,21 +99,25 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows that leak no item, unchanged."""
     search = _Search.of(docs, benchmark, leak)
-    quoting = with_keys_in(search.excerpts.where("is_suspect"), search.leaks, ["excerpt_key"])
+    quoting = with_keys_in(search.excerpts.where("is_suspect"), search.leaking_excerpts(), ["excerpt_key"])
     leaking = scratch_table(quoting.select("row_key").distinct())
     return keyed_rows(docs).join(leaking, "row_key", "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The excerpt of every row, every distinct item, and the leaks between an `excerpt_key` and an `item_key`.
+    """The excerpt of every row, the distinct `suspects` among them, every distinct item, and those with a passage.
 
-    A leak stands for `n_copies` items, of which it names the lowest `item_id`.
+    `own_leaks` are the leaks between an `excerpt_key` and an `item_key` that the join on seeds finds; all others lie in
+    a passage alone. A leak stands for `n_copies` items, of which it names the lowest `item_id`.
     """
 
+    leak: Leak
     excerpts: DataFrame
+    suspects: DataFrame
     items: DataFrame
-    leaks: DataFrame
+    sharers: DataFrame
+    own_leaks: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, benchmark: DataFrame, leak: Leak) -> _Search:
@@ -121,10 +132,62 @@ class _Search:
         excerpts = scratch_table(_excerpts(docs, bloom, leak.min_match))
         suspects = excerpts.where("is_suspect").select("excerpt_key", "seeds", "words").dropDuplicates(["excerpt_key"])
 
-        pairs = _promising_pairs(suspects, wordings, leak)
+        sorted_out = scratch_table(_set_stock_aside(wordings, leak))
+        pairs = _promising_pairs(suspects, sorted_out, leak)
         both = pairs.join(suspects.drop("seeds"), "excerpt_key").join(wordings.drop("seeds"), "item_key")
         is_leak = (F.col("coverage") >= leak.min_coverage) | (F.col("longest_tile") >= leak.long_match)
-        return cls(excerpts, items, _tiled(both, leak.min_match).where(is_leak))
+        own_leaks = scratch_table(_with_coverage(_tiled(both, leak.min_match)).where(is_leak))
+        return cls(leak, excerpts, suspects.drop("seeds"), items, _sharers(wordings, sorted_out, leak), own_leaks)
+
+    def leaking_excerpts(self) -> DataFrame:
+        """The `excerpt_key` of every leak. A window of a passage is a leak in itself, so it needs no pair or tiling."""
+        found = _windows(self.suspects, "excerpt_key", "words", self.leak)
+        wanted = _windows(self._passages(), "passage_key", "item_words", self.leak).select("window").distinct()
+        return with_keys_in(found, wanted, ["window"]).select("excerpt_key").union(self.own_leaks.select("excerpt_key"))
+
+    def all_leaks(self) -> DataFrame:
+        """A row for each excerpt and each distinct item that it leaks."""
+        pairs = self._quotes().join(self.sharers.drop("item_words"), "passage_key")
+        rest = without_keys_in(pairs, self.own_leaks, ["excerpt_key", "item_key"])
+        tiles = F.transform("tiles", lambda tile: tile.withField("in_item", F.get("places", tile["in_item"])))
+        return self.own_leaks.unionByName(_with_coverage(rest).withColumn("tiles", tiles).drop("passage_key", "places"))
+
+    def grouped_leaks(self) -> DataFrame:
+        """Rows (`excerpt_key`, `n_copies`, `item_id`, `coverage`) that count every leaked item once.
+
+        The items that leak by one passage alone make one row. They have the same tiles, so it names the shortest.
+        """
+        members = self.sharers.drop("item_words", "places").withColumn("lacks_id", F.isnull("item_id"))
+        ranked = numbered(members, ["passage_key"], ["n_words", "lacks_id", "item_id", "item_key"], "rank")
+        totals = ranked.groupBy("passage_key").agg(F.sum("n_copies").alias("n_members"))
+        taken = (
+            self.own_leaks.join(ranked.select("item_key", "passage_key", "rank"), "item_key")
+            .groupBy("excerpt_key", "passage_key")
+            .agg(F.sum("n_copies").alias("n_taken"), F.collect_list("rank").alias("ranks"))
+        )
+        quotes = join_summary(self._quotes(), totals, ["passage_key"])
+        rest = quotes.join(taken, ["excerpt_key", "passage_key"], "left").selectExpr(
+            "excerpt_key",
+            "passage_key",
+            "n_tiled",
+            "n_members - coalesce(n_taken, 0) AS n_copies",
+            "coalesce(array_min(array_except(sequence(1L, array_size(ranks) + 1), ranks)), 1) AS rank",
+        )
+        shortest = _with_coverage(join_summary(rest, ranked.drop("n_copies"), ["passage_key", "rank"]))
+        columns = ["excerpt_key", "n_copies", "item_id", "coverage"]
+        return self.own_leaks.select(columns).union(shortest.select(columns))
+
+    def _passages(self) -> DataFrame:
+        return self.sharers.select("passage_key", "item_words").dropDuplicates(["passage_key"])
+
+    def _quotes(self) -> DataFrame:
+        """The tiles of each `excerpt_key` and `passage_key` that have a window in common."""
+        passages = self._passages()
+        found = _windows(self.suspects, "excerpt_key", "words", self.leak)
+        wanted = _windows(passages, "passage_key", "item_words", self.leak)
+        pairs = join_summary(found, wanted, ["window"]).select("excerpt_key", "passage_key").distinct()
+        both = join_summary(pairs, passages, ["passage_key"]).join(self.suspects, "excerpt_key")
+        return _tiled(deal_out(both, "excerpt_key", "passage_key"), self.leak.min_match)
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -171,11 +234,10 @@ def _excerpts(docs: DataFrame, bloom: BloomFilter, min_match: int) -> DataFrame:
     return excerpts.withColumns({"is_suspect": F.size("seeds") > 0, "excerpt_key": digest(F.col("words"))})
 
 
-def _promising_pairs(suspects: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
-    """Rows (`excerpt_key`, `item_key`) for the pairs that share enough seeds to be a leak.
+def _set_stock_aside(items: DataFrame, leak: Leak) -> DataFrame:
+    """Rows (`item_key`, `n_words`, `seeds`, `granted`): the seeds to join on, and the places taken as matched.
 
-    Joining on stock wording would pair every document that has it with every item. So an item's stock seeds are taken
-    as matched without a join, unless they alone could make a leak. No leak is lost that way.
+    An item's stock seeds are left out and the words they cover are granted, unless they alone reach `min_coverage`.
     """
     seeds = items.selectExpr("item_key", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)")
     is_stock = F.col("count") > _STOCK_REPEATS
@@ -186,25 +248,60 @@ def _promising_pairs(suspects: DataFrame, items: DataFrame, leak: Leak) -> DataF
         .agg(
             F.collect_list("seed").alias("all_seeds"),
             F.collect_list(F.when(~is_stock, F.col("seed"))).alias("own_seeds"),
-            F.size(F.array_distinct(F.flatten(F.collect_list(F.when(is_stock, covered))))).alias("n_stock_words"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.when(is_stock, covered))))).alias("stock_places"),
         )
     )
-    needs_own = F.col("n_stock_words") / F.col("n_words") < leak.min_coverage
-    index = sorted_out.select(
+    needs_own = F.size("stock_places") / F.col("n_words") < leak.min_coverage
+    return sorted_out.select(
         "item_key",
         "n_words",
-        F.when(needs_own, F.col("n_stock_words")).otherwise(0).alias("n_granted"),
-        F.explode(F.when(needs_own, F.col("own_seeds")).otherwise(F.col("all_seeds"))).alias("seed"),
+        F.when(needs_own, F.col("own_seeds")).otherwise(F.col("all_seeds")).alias("seeds"),
+        F.when(needs_own, F.col("stock_places")).otherwise(F.array()).alias("granted"),
+    )
+
+
+def _sharers(items: DataFrame, sorted_out: DataFrame, leak: Leak) -> DataFrame:
+    """The items with enough granted words for a long tile, with only that passage left of their `item_words`.
+
+    A gap follows each stretch. `places` leads back into the item, and equal passages have the same `passage_key`.
+    """
+    long_enough = sorted_out.where(F.size("granted") >= leak.long_match).drop("seeds")
+    places = "flatten(transform(granted, (at, i) -> if(get(granted, i + 1) = at + 1, array(at), array(at, -1))))"
+    words = F.transform("places", lambda place: F.coalesce(F.get("item_words", place), F.lit(_PASSAGE_GAP)))
+    return (
+        long_enough.join(items.drop("seeds"), "item_key")
+        .withColumn("places", F.expr(places))
+        .withColumn("item_words", words)
+        .withColumn("passage_key", digest(F.col("item_words")))
+        .drop("granted")
     )
+
+
+def _windows(rows: DataFrame, key: str, words: str, leak: Leak) -> DataFrame:
+    """Rows (`key`, `window`) with the digest of each distinct run of `words` that would be a long tile."""
+    length = max(leak.long_match, leak.min_match)
+
+    def window(start: Column) -> Column:
+        run = F.slice(words, start, length)
+        return F.when(~F.arrays_overlap(run, F.lit([int(_GAP), _PASSAGE_GAP])), digest(run))
+
+    windows = F.array_compact(F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), window))
+    return rows.where(F.size(words) >= length).select(key, F.explode(windows).alias("window")).distinct()
+
+
+def _promising_pairs(suspects: DataFrame, sorted_out: DataFrame, leak: Leak) -> DataFrame:
+    """Rows (`excerpt_key`, `item_key`, `n_words`) for the pairs whose common seeds and granted words may be a leak."""
+    index = sorted_out.selectExpr("item_key", "n_words", "size(granted) AS n_granted", "seeds")
+    index = index.withColumn("seed", F.explode("seeds")).drop("seeds")
     found = suspects.select("excerpt_key", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = found.join(index, "seed").groupBy("excerpt_key", "item_key", "n_words", "n_granted").count()
     at_most = F.col("n_granted") + F.col("count") * leak.min_match
     may_leak = (at_most / F.col("n_words") >= leak.min_coverage) | (at_most >= leak.long_match)
-    return shared.where(may_leak).select("excerpt_key", "item_key")
+    return shared.where(may_leak).select("excerpt_key", "item_key", "n_words")
 
 
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
-    """In place of the words of an excerpt and an item, their `tiles`, `coverage` and `longest_tile`."""
+    """In place of the words of an excerpt and an item, their `tiles` of `n_tiled` words, and `longest_tile`."""
     tiles_type = DataType.fromDDL("array<struct<in_item: int, in_excerpt: int, n_words: int>>")
     arrow_type = to_arrow_type(tiles_type)
 
@@ -220,6 +317,10 @@ def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
     return pairs.withColumn("tiles", tile.asNondeterministic()("item_words", "words")).selectExpr(
         *pairs.drop("item_words", "words").columns,
         "tiles",
-        "aggregate(tiles, 0, (total, tile) -> total + tile.n_words) / size(item_words) AS coverage",
+        "aggregate(tiles, 0, (total, tile) -> total + tile.n_words) AS n_tiled",
         "array_max(tiles.n_words) AS longest_tile",
     )
+
+
+def _with_coverage(tiled: DataFrame) -> DataFrame:
+    return tiled.withColumn("coverage", F.col("n_tiled") / F.col("n_words"))

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
@@ -91,21 +92,75 @@ def test_limits_of_coverage_and_stock_wording(spark):
     assert {(leak.doc_id, leak.item_id): leak.coverage for leak in leaks} == expected
 
 
-def test_a_long_run_from_a_long_item_leaks_unless_it_is_stock_wording(spark):
+def test_a_long_run_from_a_long_item_leaks_even_if_many_items_share_it(spark):
     stock = prose(50, 20)
     items = benchmark(spark, enumerate(f"{stock} {prose(number, 180)}" for number in range(12)))
     leaks = find_leaks(documents(spark, [prose(3, 13), prose(4, 12), stock]), items)
-    assert leaks.drop("spans").collect() == [(0, 3, 13 / 200, 13)]
+    shared = [(2, number, 20 / 200, 20) for number in range(12)]
+    assert sorted(leaks.drop("spans").collect()) == [(0, 3, 13 / 200, 13), *shared]
 
 
-def test_copies_of_a_passage_and_of_an_item_are_not_tiled_pair_by_pair(spark, monkeypatch):
-    n_tilings = spark.sparkContext.accumulator(0)
+def test_shared_passages_against_brute_force(spark):
+    one, two, phrase = prose(50, 30), prose(51, 16), prose(52, 5)
+    words = one.split()
+    items = [
+        *(f"{prose(n, 40 + n // 2)} {one} {prose(100 + n, 40)}" for n in range(9)),
+        *(f"{two} {prose(n, 60)} {phrase} {prose(100 + n, 9)} {one if n % 2 else ''}" for n in range(9, 19)),
+    ]
+    items.append(items[1])
+    texts = [
+        one,
+        " ".join(words[5:18]),
+        " ".join(words[5:17]),
+        " ".join([*words[:12], "gap", *words[12:24]]),
+        f"{one} gap {phrase} gap {two}",
+        f"{one} {prose(103, 6)}",
+        f"{two} gap {prose(0, 14)}",
+        " ".join([*prose(0, 40).split()[-2:], *words[:27], "gap", *words[:28]]),
+        # In the first item alone, a tile with a word of its own spoils the next, so the second is covered better.
+        " ".join([prose(0, 40).split()[-1], *words[:6], "gap", *words[4:9], "gap", *words[15:]]),
+        phrase,
+    ]
+    expected = leaks_by_brute_force(texts, items)
+    docs, table = documents(spark, texts), benchmark(spark, enumerate(items))
+
+    leaks = find_leaks(docs, table).collect()
+    assert sorted(((leak.doc_id, leak.item_id), leak.coverage) for leak in leaks) == sorted(expected.items())
+    for leak in leaks:
+        for span in leak.spans:
+            quoted = words_of(texts[leak.doc_id][span.start : span.end])
+            assert words_of(items[leak.item_id])[span.item_word :][: len(quoted)] == quoted
+
+    flags = []
+    for doc_id in range(len(texts)):
+        leaked = {item_id: coverage for (doc, item_id), coverage in expected.items() if doc == doc_id}
+        worst = max(leaked, key=leaked.get, default=None)
+        flags.append((doc_id, bool(leaked), len(leaked), worst, leaked.get(worst)))
+    assert sorted(flag_contaminated(docs, table).collect()) == flags
+    assert column(drop_contaminated(docs, table), "doc_id") == [2, 3, 9]
+
+
+@pytest.fixture
+def n_tilings(spark, monkeypatch):
+    count = spark.sparkContext.accumulator(0)
 
     def counted_tiles(*arguments):
-        n_tilings.add(1)
+        count.add(1)
         return greedy_tiles(*arguments)
 
     monkeypatch.setattr(decontamination, "greedy_tiles", counted_tiles)
+    return count
+
+
+def test_a_shared_passage_is_not_tiled_item_by_item(spark, n_tilings):
+    passage = prose(1000, 60)
+    items = [f"{prose(n, n % 90)} {passage} {prose(500 + n, 90 - n % 90)}" for n in range(200)]
+    flags = flag_contaminated(documents(spark, [passage] * 30), benchmark(spark, enumerate(items)))
+    assert bag_of_rows(flags.drop("doc_id")) == {(True, 200, 0, 60 / 150): 30}
+    assert n_tilings.value == 1
+
+
+def test_copies_of_a_passage_and_of_an_item_are_not_tiled_pair_by_pair(spark, n_tilings):
     item = prose(1000, 20)
     texts = [f"{prose(number, 1 + number % 7)} {item} {prose(500 + number, 5)}" for number in range(300)]
     docs, items = documents(spark, texts), benchmark(spark, enumerate([item, item.upper()] * 25, 3))
