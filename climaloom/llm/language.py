@@ -9,6 +9,7 @@ An n-gram of up to seven bytes is one integer, with the latest byte lowest. Text
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,20 +37,24 @@ class LanguageModel:
     trees: dict[str, ContextTree]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageModel:
+    def fit(cls, labelled: DataFrame, order: int = 4, max_nodes: int | None = None) -> LanguageModel:
         """Count every byte of every `text` whose `lang` isn't null.
 
-        The model travels to every task, so it has at most `max_nodes` nodes, shared equally among the languages. A
-        tree that outgrows its share loses its rarest nodes, and shorter contexts stand in for them.
+        The model keeps every count, so it grows with the distinct n-grams, and it travels to every task. To bound it,
+        give `max_nodes`. Nothing is pruned while the total fits. Beyond that the largest trees lose their rarest nodes,
+        and shorter contexts stand in for them, so code lengths are no longer exact.
         """
         if not 0 <= order <= _MAX_ORDER:
             raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
         nodes = scratch_table(_count_nodes(labelled, order))
-        languages = sorted(lang for (lang,) in nodes.select("lang").distinct().collect())
-        # A node is at least as frequent as any deeper one that ends in it, so what is kept is still a tree.
-        ranked = numbered(nodes.withColumn("rarity", -F.col("n")), ["lang"], ["rarity", "depth", "gram"], "rank")
-        kept = scratch_table(ranked.where(F.col("rank") * len(languages) <= max_nodes))
-        tables = (kept.where(kept["lang"] == lang).select("depth", "gram", "n").toArrow() for lang in languages)
+        sizes = dict(nodes.groupBy("lang").count().collect())
+        if max_nodes is not None and sum(sizes.values()) > max_nodes:
+            share = _largest_share(list(sizes.values()), max_nodes)
+            # A node is at least as frequent as any deeper one that ends in it, so what is kept is still a tree.
+            ranked = numbered(nodes.withColumn("rarity", -F.col("n")), ["lang"], ["rarity", "depth", "gram"], "rank")
+            nodes = scratch_table(ranked.where(F.col("rank") <= share))
+        languages = sorted(sizes)
+        tables = (nodes.where(nodes["lang"] == lang).select("depth", "gram", "n").toArrow() for lang in languages)
         return cls(order, dict(zip(languages, map(ContextTree, tables), strict=True)))
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -157,6 +162,12 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
+def _largest_share(sizes: list[int], max_nodes: int) -> int:
+    """The most nodes that a tree may keep, if smaller trees pass on what they don't need of `max_nodes`."""
+    shares = range(1, max(sizes) + 1)
+    return bisect.bisect_right(shares, max_nodes, key=lambda share: sum(min(size, share) for size in sizes))
+
+
 def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:
     """Rows (`lang`, `depth`, `gram`, `n`). Tasks count the longest n-grams, and the shorter ones are sums of those."""
 

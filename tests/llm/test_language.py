@@ -1,4 +1,5 @@
 import math
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -57,6 +58,27 @@ def test_probabilities_add_up_to_one_also_in_a_pruned_tree(spark, max_nodes):
         assert np.exp2(-tree.bits(int.from_bytes(context) * 256 + np.arange(256))).sum() == pytest.approx(1)
 
 
+def tree_sizes(model):
+    return {lang: sum(len(level.grams) for level in tree._levels) for lang, tree in model.trees.items()}
+
+
+def test_rare_languages_pass_on_the_nodes_they_do_not_need(spark):
+    rows = [*TRAINING, *((letter, f"rare {letter}") for letter in "uvwxyz")]
+    whole, texts = fit(spark, rows), pa.array([text for text, _ in rows])
+    sizes = tree_sizes(whole)
+    just_fitting = fit(spark, rows, max_nodes=sum(sizes.values()))
+    assert tree_sizes(just_fitting) == sizes
+    np.testing.assert_array_equal(just_fitting.code_lengths(texts), whole.code_lengths(texts))
+    assert tree_sizes(fit(spark, rows, max_nodes=6 * 5 + 2 * 400)) == sizes | {"first": 400, "second": 400}
+
+
+def test_nothing_is_pruned_unless_asked(spark):
+    text = prose(0, 270_000, string.ascii_letters + string.digits)
+    padded = "\0" * 4 + text
+    n_nodes = sum(len({padded[end - n : end] for end in range(5, len(padded) + 1)}) for n in range(1, 6))
+    assert n_nodes > 2_000_000 and tree_sizes(fit(spark, [(text, "large")])) == {"large": n_nodes}
+
+
 def test_odd_texts(spark):
     identified = fit(spark).identify(with_clutter(documents(spark, ODD_TEXTS), "score"))
     for row in identified.collect():
