@@ -76,6 +76,14 @@ def monthly_lines(reports: DataFrame) -> DataFrame:
     )
 
 
+def reported_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
+    """The lines of the stations, real months and elements that have a report. Other months are never shuffled."""
+    keys = checkpoint(_in_line_terms(reports).where(is_real_month()).select(*LINE_KEY).distinct())
+    # The calendar has 108,000 real months, however many reports there are.
+    months = F.broadcast(keys.select("year", "month").distinct())
+    return with_keys_in(lines.join(months, ["year", "month"], "left_semi"), keys, LINE_KEY)
+
+
 def compared_with_lines(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """For each month with current readings, on how many days they agree with the daily values of the month's line."""
     readings = of_elements(_in_line_terms(current_reports(reports)), *ELEMENTS).where("value IS NOT NULL")

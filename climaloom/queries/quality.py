@@ -55,8 +55,9 @@ def duplicate_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_against_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the daily reports and the updated monthly lines tell different stories, by station and month."""
     last = updates.last_updates(read_table(spark, data_dir, "line_updates"))
-    merged = updates.merged_lines(read_lines(spark, data_dir), last)
-    return daily_reports.compared_with_lines(read_table(spark, data_dir, "daily_reports"), merged)
+    reports = read_table(spark, data_dir, "daily_reports")
+    merged = updates.merged_lines(daily_reports.reported_lines(read_lines(spark, data_dir), reports), last)
+    return daily_reports.compared_with_lines(reports, merged)
 
 
 def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
