@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaloom.functions.calendar import FIRST_YEAR, decade, month_length
+from climaloom.functions.calendar import FIRST_YEAR, decade, month_length, month_number
 from climaloom.functions.layout import (
     ELEMENTS,
     FILE_SUFFIX,
@@ -29,6 +29,9 @@ from climaloom.operators.lines import (
 from climaloom.plans.ordering import run_id
 from climaloom.plans.shaping import computed_once, with_keys_in
 
+# A value seldom equals this many days beside it by chance.
+_TELLING_REPEATS = 3
+
 
 def with_fault(lines: DataFrame, element_codes: DataFrame) -> DataFrame:
     """Add the first `reason` for which the line breaks the layout, else null."""
@@ -78,15 +81,23 @@ def flag_counts(lines: DataFrame) -> DataFrame:
 
 def implausible_values(lines: DataFrame, element_codes: DataFrame, stuck_days: int = 7) -> DataFrame:
     """One row per daily value and `problem`: 'out_of_range', 'min_above_max' or 'stuck' for `stuck_days` or more."""
-    with_partners = "stack(3, 'TMAX', tmax, tmin, 'TMIN', tmin, tmax, 'PRCP', prcp, NULL) AS (element, values, partner)"
+    reach = min(max(stuck_days // 2, 0), _TELLING_REPEATS)
+    with_partners = (
+        "stack(3, 'TMAX', tmax, tmin, around_tmax, 'TMIN', tmin, tmax, around_tmin, 'PRCP', prcp, NULL, NULL)"
+        " AS (element, values, partner, around)"
+    )
     paired = (
         lines_abreast(lines, *ELEMENTS)
+        .withColumns({f"around_{name}": _with_margins(name, reach) for name in ("tmax", "tmin")})
         .selectExpr("station_id", "year", "month", with_partners)
         .join(element_codes.withColumnRenamed("element_code", "element"), "element", "left")
         .selectExpr("*", "CASE element WHEN 'TMAX' THEN 1 WHEN 'TMIN' THEN -1 END AS side")
     )
-    # Only a value at the edge of its line or equal to one beside it can be part of a run; the rest skip the shuffle.
-    may_repeat = "day IN (1, month_length) OR value IN (get(values, day - 2), get(values, day))"
+    # Every day of a long enough run has `reach` equal days right before or right after it; the rest skip the shuffle.
+    may_repeat = " OR ".join(
+        " AND ".join(f"value <=> get(around, slot + {first + step})" for step in range(reach + 1))
+        for first in (0, reach)
+    )
     suspects = slots(paired).selectExpr(
         "station_id",
         "date",
@@ -105,3 +116,15 @@ def implausible_values(lines: DataFrame, element_codes: DataFrame, stuck_days: i
     )
     problems = judged.unpivot([*same_value, "date"], ["out_of_range", "min_above_max", "stuck"], "problem", "found")
     return problems.where("found").select("station_id", "date", "element", "problem", "value")
+
+
+def _with_margins(values: str, n_days: int) -> Column:
+    """An array of `lines_abreast` between the last `n_days` of the month before and the first of the month after."""
+    in_time = Window.partitionBy("station_id").orderBy("year", "month")
+
+    def margin(offset: int, start: int) -> Column:
+        is_adjacent = F.lead(month_number(), offset).over(in_time) == month_number() + offset
+        days = F.slice(F.lead(values, offset).over(in_time), start, n_days)
+        return F.coalesce(F.when(is_adjacent, days), F.lit([MISSING] * n_days))
+
+    return F.concat(margin(-1, -n_days), values, margin(1, 1)) if n_days else F.col(values)
