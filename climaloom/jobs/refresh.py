@@ -161,7 +161,9 @@ class StoredDecadeCounts:
 
     def recount(self, pending: DataFrame) -> DataFrame:
         """The counts that the stations of the `pending` updates will have after them."""
-        touched = with_keys_in(self._lines.read(), pending.select("station_id").distinct(), ["station_id"])
+        # Stored ids have a known size. Going by that of the updates, Spark would shuffle all lines to meet them.
+        stations = scratch_table(pending.select("station_id").distinct())
+        touched = with_keys_in(self._lines.read(), stations, ["station_id"])
         return self._count(merged_lines(touched, pending))
 
     def read(self) -> DataFrame:

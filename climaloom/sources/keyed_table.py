@@ -137,7 +137,7 @@ class KeyedTable:
             gathered = rows.withColumn(_PARTITION, F.expr(self._partition)).hint("rebalance", _PARTITION)
             writer = gathered.sortWithinPartitions(_PARTITION, *self._key).write.partitionBy(_PARTITION)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._location}/{version:012d}-{attempt:04d}-since-{since}")
+        writer.parquet(f"{self._location}/{version:012d}-{attempt:04d}-since-{since}", compression="zstd")
 
     def _folders(self) -> Iterator[_Version]:
         for name in Location(self._spark, self._location).names_descending():

@@ -158,3 +158,12 @@ def test_a_hot_station_is_split_among_tasks_when_it_is_counted_again(spark, tmp_
     recounted = counts.recount(scratch_table(last_updates(update)))
     assert sum(row["count"] for row in recounted.collect()) == 4000 * 31 + 1
     assert re.search(r"SortMergeJoin\(skew=true\) \[station_id#\d+\], .*LeftSemi", explained(recounted))
+
+
+def test_many_updates_of_few_stations_leave_the_other_stations_unshuffled(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    counts = StoredDecadeCounts(spark, str(tmp_path))
+    counts.load(lines_of(spark, [line(2000, 1, [1]), line(2000, 1, [1], station="XB000000001")]))
+    feed = [(i, "upsert", line(1000 + i, 1, [i * day % 977 for day in range(31)]), at(1), at(1)) for i in range(900)]
+    plan = explained(counts.recount(scratch_table(last_updates(table(spark, "line_updates", feed)))))
+    assert set(re.findall(r"(\w+Join) \[station_id#\d+\], .*LeftSemi", plan)) == {"BroadcastHashJoin"}
