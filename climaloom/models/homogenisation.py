@@ -8,7 +8,7 @@ shift belongs to the station if most of its neighbours see it, which follows the
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from climaloom.functions.calendar import month_number, year_and_month
 from climaloom.functions.layout import TEMPERATURES
 from climaloom.operators.monthly import monthly_means
 from climaloom.operators.neighbours import located_stations, nearest_neighbours
-from climaloom.plans.lineage import checkpoint
+from climaloom.plans.lineage import checkpoint, scratch_table
 from climaloom.plans.shaping import deal_out, join_in_parts
 
 # A shift needs this many shared months on each side, this many standard errors, and this many degrees.
@@ -44,33 +44,33 @@ def homogenise(lines: DataFrame, stations: DataFrame, k: int = 10, tolerance: fl
     `tolerance` degrees. That margin doubles with each pass, so two records can't hand a shift back and forth for ever.
     """
     key = ["station_id", "element"]
-    entries = F.sort_array(F.collect_list(F.struct(month_number().alias("month"), "mean"))).alias("entries")
+    entry = F.struct(month_number().alias("month"), "mean", "total", F.col("n_days").cast("byte").alias("n_days"))
     series = checkpoint(
         monthly_means(lines, *TEMPERATURES)
         .groupBy(*key)
-        .agg(entries)
-        .selectExpr(*key, "entries.month AS months", "entries.mean AS means")
-        .selectExpr("*", "array_repeat(0D, size(months)) AS adjustments", "true AS moved")
+        .agg(F.sort_array(F.collect_list(entry)).alias("e"))
+        .selectExpr(*key, "e.month AS months", "e.mean AS means", "e.total AS totals", "e.n_days AS n_days")
     )
     links = checkpoint(_overlapping_neighbours(series, stations, k))
 
-    adjust = F.pandas_udf(_adjustments, "array<double>")
-    while not series.where("moved").isEmpty():
-        offered = series.selectExpr(
-            "station_id AS neighbour_id", "element", "moved", "struct(months, means, adjustments) AS other"
-        )
-        served = join_in_parts(links, offered, ["neighbour_id", "element"], "station_id", _NEIGHBOURS_PER_PART)
-        circles = served.groupBy(*key).agg(F.collect_list("other").alias("others"), F.bool_or("moved").alias("is_new"))
-        judged = deal_out(series.join(circles.where("is_new AND size(others) >= 2"), key, "left"), *key)
+    # A record is copied to all its neighbours. Small integers say the same as months and means, and compress better.
+    steps = "transform(months, (month, i) -> month - coalesce(get(months, i - 1), 0)) AS steps"
+    packed = series.selectExpr(*key, steps, "totals", "n_days")
+    state = series.selectExpr(*key, "array_repeat(0D, size(months)) AS adjustments", "true AS moved")
+    while not (due := scratch_table(_circles_to_judge(links, state))).isEmpty():
+        offered = packed.join(state.drop("moved"), key).withColumnRenamed("station_id", "neighbour_id")
+        served = join_in_parts(due, offered, ["neighbour_id", "element"], "station_id", _NEIGHBOURS_PER_PART)
+        circles = deal_out(served, *key).groupBy(*key)
+        proposals = circles.applyInArrow(_proposal, "station_id string, element string, proposed array<double>")
         change = "array_max(zip_with(proposed, adjustments, (new, old) -> abs(new - old)))"
-        series = checkpoint(
-            judged.withColumn("proposed", adjust("months", "means", "others"))
+        state = checkpoint(
+            state.join(proposals, key, "left")
             .withColumn("moved", F.expr(f"coalesce({change} > {tolerance}, false)"))
-            .selectExpr(*key, "months", "means", "IF(moved, proposed, adjustments) AS adjustments", "moved")
+            .selectExpr(*key, "IF(moved, proposed, adjustments) AS adjustments", "moved")
         )
         tolerance *= 2
 
-    series = series.join(links.groupBy(*key).count(), key, "left")
+    series = series.join(state, key).join(links.groupBy(*key).count(), key, "left")
     months = series.selectExpr("*", "posexplode(months) AS (i, number)")
     return months.select(
         *key,
@@ -92,12 +92,32 @@ def _overlapping_neighbours(series: DataFrame, stations: DataFrame, k: int) -> D
     return nearest.select("station_id", "element", "neighbour_id").distinct()
 
 
-def _adjustments(months: pd.Series, means: pd.Series, others: pd.Series) -> pd.Series:
-    records = zip(months, means, others, strict=True)
-    return pd.Series([None if record[-1] is None else _adjust_record(*record) for record in records])
+def _circles_to_judge(links: DataFrame, state: DataFrame) -> DataFrame:
+    """The links of each record that has two or more neighbours of which one `moved`, and a link to itself."""
+    flags = state.selectExpr("station_id AS neighbour_id", "element", "moved")
+    return (
+        links.join(flags, ["neighbour_id", "element"])
+        .groupBy("station_id", "element")
+        .agg(F.collect_list("neighbour_id").alias("others"), F.bool_or("moved").alias("is_new"))
+        .where("is_new AND size(others) >= 2")
+        .selectExpr("station_id", "element", "explode(array_append(others, station_id)) AS neighbour_id")
+    )
+
+
+def _proposal(circle: pa.Table) -> pa.Table:
+    """One record's `proposed` adjustments, from a row for itself and one for each of its neighbours."""
+    records = {}
+    for row, member in enumerate(circle["neighbour_id"].to_pylist()):
+        steps, totals, n_days, adjustments = (
+            circle[name][row].values.to_numpy() for name in ("steps", "totals", "n_days", "adjustments")
+        )
+        records[member] = {"months": steps.cumsum(), "means": totals / (10.0 * n_days), "adjustments": adjustments}
+    own = records.pop(circle["station_id"][0].as_py())
+    proposed = _adjust_record(own["months"], own["means"], list(records.values()))
+    return circle.select(["station_id", "element"]).slice(0, 1).append_column("proposed", pa.array([proposed]))
 
 
-def _adjust_record(months: np.ndarray, means: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _adjust_record(months: np.ndarray, means: np.ndarray, others: list[dict]) -> np.ndarray:
     adjustment = np.zeros(len(months))
     differences = _differences(months, means, others)
     edges = [0, *_find_breaks(differences, 0, len(months)), len(months)]
@@ -107,7 +127,7 @@ def _adjust_record(months: np.ndarray, means: np.ndarray, others: np.ndarray) ->
     return adjustment
 
 
-def _differences(months: np.ndarray, means: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _differences(months: np.ndarray, means: np.ndarray, others: list[dict]) -> np.ndarray:
     """The station less each neighbour, without the seasonal cycle of that; NaN where either is absent or spikes.
 
     Running medians follow a shift of any size at once and ignore a single wild month, so neither passes for the other.
