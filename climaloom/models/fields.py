@@ -32,6 +32,9 @@ from climaloom.plans.shaping import deal_out
 
 log = logging.getLogger(__name__)
 
+# A task works through the globe this many cells at a time, which keeps its temporary matrices small.
+_BLOCK_CELLS = 144
+
 
 def leading_pattern(cells: DataFrame) -> DataFrame:
     """The first principal component of the area-weighted monthly field: a `loading` per cell and its share."""
@@ -126,13 +129,14 @@ def _non_negative_solution(gram: np.ndarray, moments: np.ndarray) -> tuple[float
 
 def _krige(batches: Iterator[pa.RecordBatch], covariance: Covariance) -> Iterator[pa.RecordBatch]:
     globe = np.arange(N_CELLS)
-    prior = covariance.between(_cell_distances(globe, globe))
+    prior = np.empty((N_CELLS, N_CELLS))
+    for block in _cell_blocks():
+        prior[block] = covariance.between(_cell_distances(globe[block], globe))
     for batch in batches:
         for month in batch.to_pandas().itertuples():
             at = month.cell
             # The small constant keeps the system solvable if the fit found no noise at all.
-            noisy = prior[np.ix_(at, at)] + np.diag(covariance.station_noise / month.n_stations + 1e-9)
-            weights = np.linalg.inv(noisy) @ prior[at]
+            anomaly, variance = _posterior(prior, at, month.anomaly, covariance.station_noise / month.n_stations + 1e-9)
             n_stations, observed = np.zeros(N_CELLS, np.int64), np.zeros(N_CELLS)
             n_stations[at], observed[at] = month.n_stations, month.anomaly
             yield pa.record_batch(
@@ -141,12 +145,30 @@ def _krige(batches: Iterator[pa.RecordBatch], covariance: Covariance) -> Iterato
                     "cell": globe,
                     "n_stations": n_stations,
                     "observed": pa.array(observed, mask=n_stations == 0),
-                    "anomaly": month.anomaly @ weights,
-                    "std_error": np.sqrt(np.maximum(prior.diagonal() - (weights * prior[at]).sum(axis=0), 0)),
+                    "anomaly": anomaly,
+                    "std_error": np.sqrt(np.maximum(variance, 0)),
                 }
             )
 
 
+def _posterior(prior: np.ndarray, at: np.ndarray, seen: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and variance of every cell, given what was `seen` in the cells `at` and the `noise` variance of that."""
+    noisy = prior[np.ix_(at, at)]
+    noisy[np.diag_indices(len(at))] += noise
+    precision = np.linalg.inv(noisy)
+    mean, variance = np.empty(N_CELLS), prior.diagonal().copy()
+    for block in _cell_blocks():
+        shared = prior[at, block]
+        weights = precision @ shared
+        mean[block] = seen @ weights
+        variance[block] -= (weights * shared).sum(axis=0)
+    return mean, variance
+
+
+def _cell_blocks() -> Iterator[slice]:
+    return (slice(start, start + _BLOCK_CELLS) for start in range(0, N_CELLS, _BLOCK_CELLS))
+
+
 def _cell_distances(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Kilometres between the centres of two lists of cells."""
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Rows of the matrix that a task holds in dense form at a time.
 _DENSE_ROWS = 1024
 
+# Rows of the product that a task works out, or hands back, at a time.
+_PRODUCT_ROWS = 128
+
 _MAX_NEWTON_STEPS = 200
 
 
@@ -47,9 +50,13 @@ def gram_matrix(sparse_rows: DataFrame, labels: np.ndarray) -> np.ndarray:
                 dense = np.zeros((len(block), len(used)))
                 row = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
                 dense[row, column] = entries.field("value").to_numpy()
-                partial[np.ix_(used, used)] += dense.T @ dense
-        i, j = np.nonzero(np.triu(partial))
-        yield pa.record_batch({"i": i, "j": j, "product": partial[i, j]})
+                for first in range(0, len(used), _PRODUCT_ROWS):
+                    band = slice(first, first + _PRODUCT_ROWS)
+                    partial[np.ix_(used[band], used[first:])] += dense[:, band].T @ dense[:, first:]
+        for first in range(0, size, _PRODUCT_ROWS):
+            upper = np.triu(partial[first : first + _PRODUCT_ROWS], first)
+            i, j = np.nonzero(upper)
+            yield pa.record_batch({"i": first + i, "j": j, "product": upper[i, j]})
 
     partials = sparse_rows.select("entries").mapInArrow(multiply, "i long, j long, product double")
     totals = partials.groupBy("i", "j").agg(F.sum("product")).toArrow()
