@@ -70,6 +70,13 @@ def unflagged_values() -> Column:
     return _read_slots(f"IF(substr(bytes, start + {_flag_offset('qflag')}, 1) = binary(' '), {_SLOT_VALUE}, NULL)")
 
 
+def has_quality_flag() -> Column:
+    """Whether any slot of `line_bytes` failed a quality check."""
+    offset = _flag_offset("qflag")
+    passed = f".{{{offset}}} .{{{SLOT_WIDTH - offset - 1}}}"
+    return ~F.col("line_bytes").cast("string").rlike(f"^.{{{KEY_WIDTH}}}(?:{passed}){{{N_SLOTS}}}")
+
+
 def _read_slots(reading: str) -> Column:
     """An array of what a SQL expression makes of the line's `bytes` and the `start` of each slot.
 

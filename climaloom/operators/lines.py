@@ -103,9 +103,13 @@ def observations(lines: DataFrame) -> DataFrame:
 
 
 def trusted_lines(lines: DataFrame, *elements: str) -> DataFrame:
-    """The lines of these elements in real months, their `values` cut to the month and without the flagged ones."""
+    """The lines of these elements in real months, their `values` cut to the month and without the flagged ones.
+
+    Lines that were decoded earlier and have no text any more bring those as `unflagged`.
+    """
     real = of_elements(lines, *elements).where(is_real_month())
-    return real.withColumn("values", F.slice(unflagged_values(), 1, month_length()))
+    unflagged = unflagged_values() if "line_bytes" in lines.columns else F.col("unflagged")
+    return real.withColumn("values", F.slice(unflagged, 1, month_length()))
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:
