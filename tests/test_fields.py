@@ -1,8 +1,12 @@
 """The matrices of the whole globe are worked through in blocks."""
 
+import subprocess
+import sys
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from climaloom.functions.geo import N_CELLS
@@ -11,11 +15,18 @@ from climaloom.plans.linear import gram_matrix
 
 
 def test_kriging_holds_little_more_than_the_prior():
+    # Tracing covers every thread of a process, so it runs apart from the Spark session.
+    script = "from tests.test_fields import trace_kriging; trace_kriging()"
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
+def trace_kriging():
     cells = np.arange(0, N_CELLS, 3)
     month = {"number": [0], "cell": [cells], "anomaly": [np.sin(cells)], "n_stations": [np.ones(len(cells), int)]}
+    batch = pa.record_batch(pd.DataFrame(month))
     tracemalloc.start()
     try:
-        (field,) = _krige([pa.record_batch(month)], Covariance(0.1, 1.0, 1000, 0.0))
+        (field,) = _krige([batch], Covariance(0.1, 1.0, 1000, 0.0))
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
