@@ -25,7 +25,8 @@ LINE_KEY = ("station_id", "year", "month", "element")
 DAYS = range(1, N_SLOTS + 1)
 EMPTY_SLOT = str(MISSING).ljust(SLOT_WIDTH)
 
-_SLOT_VALUE = f"try_cast(string(substr(bytes, start, {VALUE_WIDTH})) AS int)"
+_VALUE_AT = f"try_cast(string(substr({{bytes}}, {{start}}, {VALUE_WIDTH})) AS int)"
+_SLOT_VALUE = _VALUE_AT.format(bytes="bytes", start="start")
 _SLOTS_BEGUN = f"greatest(int(ceil((length(line_text) - {KEY_WIDTH}) / {SLOT_WIDTH})), 0)"
 
 
@@ -65,6 +66,11 @@ def slot_values() -> Column:
     return _read_slots(_SLOT_VALUE)
 
 
+def slot_value() -> Column:
+    """The one of `slot_values` at `slot` (from 0), read without building the array."""
+    return F.expr(_VALUE_AT.format(bytes="line_bytes", start=f"{KEY_WIDTH + 1} + {SLOT_WIDTH} * slot"))
+
+
 def unflagged_values() -> Column:
     """`slot_values`, with null for every value that failed a quality check."""
     return _read_slots(f"IF(substr(bytes, start + {_flag_offset('qflag')}, 1) = binary(' '), {_SLOT_VALUE}, NULL)")

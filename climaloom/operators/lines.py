@@ -21,6 +21,7 @@ from climaloom.functions.layout import (
     key_fields,
     line_bytes,
     slot_flag,
+    slot_value,
     slot_values,
     slots_begun,
     unflagged_values,
@@ -67,15 +68,31 @@ def wide_days(lines: DataFrame) -> DataFrame:
 
 def slots(lines: DataFrame) -> DataFrame:
     """One row per `slot` (from 0) that holds a raw `value`, with its `day` and `date`, null if there is no such day."""
-    return (
+    return _dated_values(
         lines.withColumns({"month_start": month_start(), "month_length": month_length()})
         # Before an inner explode, Spark would decode the line twice more, to check that the array isn't empty.
         .selectExpr("*", "posexplode_outer(values) AS (slot, value)")
-        .selectExpr("*", "slot + 1 AS day", "IF(slot < month_length, date_add(month_start, slot), NULL) AS date")
-        .where(f"value != {MISSING}")
     )
 
 
+def _slots_in_text(lines: DataFrame) -> DataFrame:
+    """The `slots` of lines as they were sent. Unlike building `values`, all of this runs as generated code."""
+    # As plain columns, these would be worked out anew for every slot.
+    per_line = F.struct(
+        "station_id", "element", "line_bytes", month_start().alias("month_start"), month_length().alias("month_length")
+    )
+    return _dated_values(
+        lines.select("year", "month", F.inline(F.array(per_line)))
+        .selectExpr("*", f"explode(sequence(0, {N_SLOTS - 1})) AS slot")
+        .withColumn("value", computed_once(slot_value()))
+    )
+
+
+def _dated_values(all_slots: DataFrame) -> DataFrame:
+    date = "IF(slot < month_length, date_add(month_start, slot), NULL) AS date"
+    return all_slots.selectExpr("*", "slot + 1 AS day", date).where(f"value != {MISSING}")
+
+
 def line_totals(lines: DataFrame, keep: str = f"value != {MISSING}") -> DataFrame:
     """Per line, `n_days` with a raw `value` that meets the SQL condition, their `total` and the `highest` of them."""
     kept = lines.withColumn("kept", computed_once(F.expr(f"filter(values, value -> {keep})")))
@@ -88,9 +105,13 @@ def flagged_slots(lines: DataFrame) -> DataFrame:
     return slots(lines).withColumns({flag: slot_flag(flag) for flag in FLAGS})
 
 
-def observations(lines: DataFrame) -> DataFrame:
-    """The fact table: one row per observation, as a `temperature` in °C or a `precipitation` in mm."""
-    return slots(of_elements(lines, *ELEMENTS)).selectExpr(
+def observations(lines: DataFrame, *, from_text: bool = False) -> DataFrame:
+    """The fact table: one row per observation, as a `temperature` in °C or a `precipitation` in mm.
+
+    `from_text` is faster for lines that come straight from `parse_lines`: it reads their text instead of `values`.
+    """
+    read_slots = _slots_in_text if from_text else slots
+    return read_slots(of_elements(lines, *ELEMENTS)).selectExpr(
         "station_id",
         "date",
         "year",

@@ -8,8 +8,9 @@ from climaloom.functions.layout import FLAGS, LINE_KEY
 from climaloom.jobs import extract
 from climaloom.operators import daily_reports, deliveries, lines, sampling
 from climaloom.plans.lineage import scratch_folder
+from climaloom.plans.splits import handed_to, small_split_session
 from climaloom.sources.archives import unpack_archives, write_archives
-from climaloom.sources.results import ResultStore
+from climaloom.sources.results import OBSERVATION_ENCODING, ResultStore
 from climaloom.sources.station_files import FILE_PATTERN, read_station_files, write_station_files
 from climaloom.sources.tables import read_lines, read_table
 
@@ -93,4 +94,7 @@ def unpivot_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table of daily temperature and precipitation."""
-    return ResultStore.scratch(spark).overwrite("observations", lines.observations(read_lines(spark, data_dir)))
+    session = small_split_session(spark)
+    store = ResultStore(session, scratch_folder(spark), options=OBSERVATION_ENCODING)
+    observations = lines.observations(read_lines(session, data_dir), from_text=True)
+    return handed_to(spark, store.overwrite("observations", observations))

@@ -31,6 +31,15 @@ _TEXT_FORMAT_OPTIONS = {
     },
 }
 
+# Parquet options for observations. Calendar fields rise in small steps, and their differences (version 2, without a
+# dictionary) are smaller and quicker to write. Nearly every page holds all days, months and elements, so the ranges
+# of those would let no reader skip one.
+OBSERVATION_ENCODING = {
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in ("date", "year", "month", "day")},
+    **{f"parquet.column.statistics.enabled#{column}": "false" for column in ("month", "day", "element")},
+}
+
 
 class ResultStore:
     """Tables in a folder, in any file format of Spark, or in a database whose connector is on the class path."""

@@ -12,6 +12,7 @@ from climaloom.operators.baseline import MONTH_KEY, SUMS_SCHEMA, baseline_lines,
 from climaloom.operators.decades import CLASS_KEY, CLASS_SCHEMA, added_counts, class_counts, class_totals
 from climaloom.operators.lines import observations
 from climaloom.operators.scoring import score_against
+from climaloom.plans.splits import handed_to, small_split_session
 from climaloom.streaming.job import StreamingJob
 
 _OBSERVATIONS = (
@@ -24,10 +25,12 @@ class ObservationIngest(StreamingJob):
     """Appends the observations of arriving lines to the fact table. The file sink's log makes that exactly once."""
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_OBSERVATIONS).parquet(f"{self.location}/observations")
+        reader = small_split_session(self.spark).read.schema(_OBSERVATIONS)
+        return handed_to(self.spark, reader.parquet(f"{self.location}/observations"))
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return observations(feed).writeStream.format("parquet").option("path", f"{self.location}/observations")
+        writer = observations(feed, from_text=True).writeStream.format("parquet")
+        return writer.option("path", f"{self.location}/observations")
 
 
 class RunningBaseline(StreamingJob):
